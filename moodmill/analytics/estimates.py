@@ -12,6 +12,7 @@ from moodmill.functions.polarity import POLARITIES
 from moodmill.operators.reports import score_histogram
 from moodmill.operators.sampling import sample_per_group
 from moodmill.operators.scoring import Scorer
+from moodmill.sources.posts import current_posts
 from moodmill.storage.scratch import materialize
 from moodmill.storage.store import Store
 from moodmill.storage.table import Table, by_week
@@ -107,10 +108,15 @@ def audience_overlap(posts: DataFrame, topics: DataFrame) -> DataFrame:
     )
 
 
-def sampled_shares(posts: DataFrame, scorer: Scorer, size: int = 2_000) -> DataFrame:
-    """Each topic's polarity shares, from scoring only a repeatable sample of its posts."""
-    texts = materialize(posts.where("full_text IS NOT NULL").select("topic", "id", "full_text"))
-    sample = sample_per_group(texts, ["topic"], "id", size)
+def sampled_shares(deliveries: DataFrame, scorer: Scorer, size: int = 2_000) -> DataFrame:
+    """Each topic's polarity shares, from scoring only a repeatable sample of its current posts.
+
+    The sample is drawn from keys alone, and only the texts that were drawn are fetched.
+    """
+    keys = deliveries.selectExpr("topic", "id", "seq", "full_text IS NOT NULL AS has_text")
+    population = materialize(current_posts(keys).where("has_text"))
+    drawn = materialize(sample_per_group(population, ["topic"], "id", size).select("seq", "n"))
+    sample = current_posts(deliveries.join(drawn, "seq"))
     return (
         scorer.score(sample, "full_text")
         .groupBy("topic", "n")

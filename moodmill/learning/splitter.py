@@ -16,7 +16,7 @@ from moodmill.functions.tokens import NON_SPACE
 from moodmill.operators.lookup import Lookup
 from moodmill.operators.rowwise import RowSteps
 from moodmill.operators.sentences import ENDING, candidate_pieces, split_pieces
-from moodmill.storage.scratch import materialize_with_metrics
+from moodmill.storage.scratch import materialize, materialize_with_metrics
 
 # The paper's constants: how surely a full stop follows an abbreviation, and its two thresholds.
 ABBREVIATION_STOP_RATE = 0.99
@@ -55,7 +55,8 @@ def learn_boundary_words(lines: DataFrame, text: str) -> DataFrame:
         _count_uses(lines, text), words="sum(n)", stops="sum(IF(has_stop, n, 0))"
     )
     size = corpus["words"] or 1
-    abbreviations = _abbreviations(uses, stop_rate=((corpus["stops"] or 0) + 1) / (size + 2))
+    stop_rate = ((corpus["stops"] or 0) + 1) / (size + 2)
+    abbreviations = materialize(_abbreviations(uses, stop_rate))
 
     sure_opening = f"position = {_OPENING} OR position = {_AFTER_STOP} AND is_abbreviation IS NULL"
     words = (

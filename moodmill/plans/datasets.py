@@ -64,7 +64,8 @@ def run_dataset_job(
 
     watchlist = Watchlist(spark, keywords)
     prepared = store.prepared_texts.read_where(**this_run).select("upload_id", "text")
-    scored = materialize(scorer.score(watchlist.match(prepared, "text", ignore_case=ignore_case)))
+    matches = watchlist.tag(prepared, "text", ignore_case=ignore_case).where("size(topics) > 0")
+    scored = materialize(scorer.score(matches)).withColumn("topic", F.explode("topics"))
     store.scored_texts.replace(scored)
     return Report(store.scored_texts.read_folders_of(scored), TEXTS, watchlist)
 

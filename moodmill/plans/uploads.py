@@ -72,11 +72,11 @@ def run_upload_job(
     run again.
     """
     store = Store(uploads.sparkSession, store_root)
-    pending = uploads.join(store.upload_verdicts.read(), "upload_id", "left_anti")
-    parsed, texts = _archive(pending, store, rule_words)
+    parsed, texts = _archive(store.upload_verdicts.missing(uploads), store, rule_words)
 
     mentions = texts.where("contains(text, keyword)").selectExpr("keyword AS topic", "upload_id", "text")
-    matches = materialize(scorer.score(mentions))
+    # One large file may hold most of the matches; dealing them out is cheap next to scoring them.
+    matches = materialize(scorer.score(mentions.hint("rebalance")))
     store.scored_texts.replace(store.scored_texts.newer_than_stored(matches, F.col("upload_id")))
 
     store.upload_verdicts.append(_verdicts(parsed, texts, matches))

@@ -37,4 +37,4 @@ def approx_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_polarity_shares(spark: SparkSession, folder: str) -> DataFrame:
     """A preview of every topic's polarity shares from a sample of 2,000 of its posts."""
     landed = Landed(spark, folder)
-    return estimates.sampled_shares(landed.current_posts(), landed.scorer)
+    return estimates.sampled_shares(landed.table("posts"), landed.scorer)

@@ -47,9 +47,9 @@ def has_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the three datasets mention each watched keyword at all."""
     landed = Landed(spark, folder)
     datasets = {
-        "in_text": landed.table("text_lines").select("line_text"),
-        "in_csv": landed.table("airline_messages").select("message"),
-        "in_json": landed.table("forum_posts").select("body"),
+        "in_text": landed.texts("text_lines").select("line_text"),
+        "in_csv": landed.texts("airline_messages").select("message"),
+        "in_json": landed.texts("forum_posts").select("body"),
     }
     return mentions.presence(datasets, landed.watchlist)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,13 +27,22 @@ def build_session(
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for one block. Settings that the session's owner has made are respected."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def override_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for one block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Apply for one block those of the SQL settings that the session's owner has left open."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return override_settings(spark, unset)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.sources.schemas import BY_TABLE_NAME
-from moodmill.storage.filesystem import total_bytes
+from moodmill.storage.filesystem import input_size
 
 USUAL_ROW_GROUP_BYTES = 128 * 2**20
 
@@ -20,9 +20,8 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Input of any real size is returned as it is, without a shuffle.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) >= cores or total_bytes(spark, files) >= cores * USUAL_ROW_GROUP_BYTES:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files, size = input_size(rows)
+    if files >= cores or size >= cores * USUAL_ROW_GROUP_BYTES:
         return rows
     return rows.repartition(cores)

@@ -1,11 +1,10 @@
-"""The few file-system calls that the DataFrame API lacks, made through Hadoop so any scheme works."""
+"""The few file-system calls that the DataFrame API lacks. They work for any Hadoop scheme."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -22,20 +21,23 @@ def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return [path for path in paths if system.exists(to_path(path))]
 
 
-def total_bytes(spark: SparkSession, file_uris: Sequence[str]) -> int:
-    """The combined size of files that are named as ``DataFrame.inputFiles`` names them."""
-    total = 0
-    for path in map(unquote, file_uris):
-        system, to_path = _hadoop(spark, path)
-        total += system.getFileStatus(to_path(path)).getLen()
-    return total
+def input_size(rows: DataFrame) -> tuple[int, int]:
+    """The number of files behind a scan and its estimated bytes, from the listing Spark has made."""
+    statistics = rows._jdf.queryExecution().optimizedPlan().stats()
+    return len(rows._jdf.inputFiles()), int(statistics.sizeInBytes())
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that is removed again when the application ends."""
-    system, to_path = _hadoop(spark, path)
-    folder = to_path(path)
-    if system.exists(folder):
-        raise FileExistsError(path)
-    system.mkdirs(folder)
-    system.deleteOnExit(folder)
+class TemporaryFolder:
+    """A folder that is made here and now, and is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._system, to_path = _hadoop(spark, path)
+        self._folder = to_path(path)
+        if self._system.exists(self._folder):
+            raise FileExistsError(path)
+        self._system.mkdirs(self._folder)
+        self._system.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        self._system.delete(self._folder, True)
+        self._system.cancelDeleteOnExit(self._folder)

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.storage.filesystem import create_temporary_folder
+from moodmill.storage.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session falls back to a local one."""
@@ -26,10 +31,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/moodmill-{label}-{uuid.uuid4().hex}"
-    create_temporary_folder(spark, folder)
-    return folder
+    """A new folder on shared storage that lasts until its scope, or else the application, ends."""
+    path = f"{shared_folder(spark)}/moodmill-{label}-{uuid.uuid4().hex}"
+    _scope.get([]).append(TemporaryFolder(spark, path))
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, so long runs don't pile them up."""
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

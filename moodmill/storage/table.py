@@ -17,10 +17,11 @@ from pyspark.sql.types import StructType
 from moodmill.operators.ranking import newest
 from moodmill.session import default_settings
 from moodmill.storage.filesystem import existing
-from moodmill.storage.scratch import materialize
+from moodmill.storage.scratch import materialize, scratch_scope
 
 # Opening a file costs more than filling a small one, so even small writes should use every core.
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -100,11 +101,27 @@ class Table:
         """Add rows. Turn ``regroup`` off to save the shuffle when they all share one folder."""
         self._write(rows, "append", regroup)
 
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose keys are not stored yet. ``rows`` is read twice.
+
+        Stored rows are only looked for in the range of the first key column that ``rows`` spans,
+        so when that column grows with time, Parquet statistics skip nearly the whole table.
+        """
+        if not self.exists():
+            return rows
+        lead = self.key[0]
+        placed = rows.selectExpr(f"struct({', '.join(self._folder_columns)}) AS folder", lead)
+        spans = placed.groupBy("folder").agg(F.min(lead), F.max(lead)).collect()
+        if not spans:
+            return rows
+        folders, lows, highs = zip(*spans)
+        stored = self._read([self._folder(values) for values in folders])
+        nearby = stored.where(F.col(lead).between(min(lows), max(highs)))
+        return rows.join(nearby, list(self.key), "left_anti")
+
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows whose keys are not stored yet, so that a repeated call adds nothing."""
-        if self.exists():
-            rows = rows.join(self.read_folders_of(rows), list(self.key), "left_anti")
-        self.append(rows)
+        self.append(self.missing(rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` belong in. Others stay, so no rows means no change."""
@@ -133,14 +150,16 @@ class Table:
         applied. Only the batch's folders are rewritten, and only the stored rows that the batch
         challenges are compared.
         """
-        merged = newest(batch.select(*self.columns), self.key, self.version)
-        if self.exists():
-            fresh = materialize(merged)
+        fresh = newest(batch.select(*self.columns), self.key, self.version)
+        if not self.exists():
+            self.replace(fresh)
+            return
+        with scratch_scope():
+            fresh = materialize(fresh)
             stored = self.read_folders_of(fresh)
             contested = stored.join(fresh, list(self.key), "left_semi").unionByName(fresh)
             untouched = stored.join(fresh, list(self.key), "left_anti")
-            merged = untouched.unionByName(newest(contested, self.key, self.version))
-        self.replace(merged)
+            self.replace(untouched.unionByName(newest(contested, self.key, self.version)))
 
     @property
     def _folder_columns(self) -> list[str]:
@@ -157,7 +176,10 @@ class Table:
             return self.spark.range(0).where("false").select(no_rows).select("row.*")
         levels = ", ".join(f"{name} string" for name in self.layout.folders)
         reader = self.spark.read.schema(f"{self.schema}, {levels}").option("basePath", self.path)
-        return reader.parquet(*found).drop(*self.layout.folders)
+        # By default Spark starts one listing task per folder.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {LISTING_TASKS_SETTING: cores}):
+            return reader.parquet(*found).drop(*self.layout.folders)
 
     def _write(
         self, rows: DataFrame, mode: str, regroup: bool = True, scope: str = "dynamic"

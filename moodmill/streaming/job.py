@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.operators.scoring import Scorer
-from moodmill.session import default_settings
-from moodmill.storage.scratch import materialize
+from moodmill.session import default_settings, override_settings
+from moodmill.storage.scratch import materialize, scratch_scope
 from moodmill.storage.store import Store
 from moodmill.storage.table import Layout, Table
 
@@ -46,7 +46,7 @@ class StreamJob(ABC):
         """Start or resume. Without a ``trigger`` the job stops once it has caught up."""
         writer = (
             self.prepare(stream)
-            .writeStream.foreachBatch(self.apply)
+            .writeStream.foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.store.root}/streams/{self.name}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
         )
@@ -68,6 +68,13 @@ class StreamJob(ABC):
     def table(self, name: str, schema: str, layout: Layout, **keys: Sequence[str]) -> Table:
         return self.store.table(f"streams/{self.name}/{name}", schema, layout, **keys)
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream turns adaptive execution off. Its own plan is fixed by now, and what
+        # follows relies on adaptive execution to split hot keys and large folders.
+        adaptive = {"spark.sql.adaptive.enabled": "true"}
+        with scratch_scope(), override_settings(batch.sparkSession, adaptive):
+            self.apply(batch, batch_id)
+
 
 def accumulate(table: Table, increments: DataFrame, batch_id: int, *totals: Column) -> None:
     """Fold one batch's ``increments`` into running totals by the table's key, exactly once.

@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with the rows of a DuckDB statement."""
+"""Comparing a query's result with the rows of a DuckDB statement."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import math
 from collections.abc import Iterable
 
 import duckdb
-from pyspark.sql import DataFrame
 
 from moodmill.sources.schemas import BY_TABLE_NAME
 
@@ -29,11 +28,13 @@ def run_sql(folder: str, statement: str) -> list[tuple]:
         return connection.sql(statement).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(
+    dtypes: list[tuple[str, str]], rows: list[tuple], folder: str, statement: str
+) -> None:
     """Column names, column types and the bag of rows must all agree."""
     described = [(row[0], row[1]) for row in run_sql(folder, f"DESCRIBE {statement}")]
-    assert [(name, DUCKDB_TYPES.get(kind, kind)) for name, kind in result.dtypes] == described
-    assert_same_rows(result.collect(), run_sql(folder, statement))
+    assert [(name, DUCKDB_TYPES.get(kind, kind)) for name, kind in dtypes] == described
+    assert_same_rows(rows, run_sql(folder, statement))
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
