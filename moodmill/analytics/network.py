@@ -15,9 +15,8 @@ def reply_threads(scored: DataFrame) -> DataFrame:
 
     A post is a root unless it answers a known post with a smaller id.
     """
-    posts = materialize(
-        scored.selectExpr("id AS node", "IF(in_reply_to_id < id, in_reply_to_id, NULL) AS answers", "polarity")
-    )
+    answers = "IF(in_reply_to_id < id, in_reply_to_id, NULL) AS answers"
+    posts = materialize(scored.selectExpr("id AS node", answers, "polarity"))
     links = posts.join(posts.selectExpr("node AS answers"), "answers").selectExpr(
         "inline(array(struct(node, answers AS parent), struct(answers AS node, NULL AS parent)))"
     )

@@ -43,7 +43,8 @@ def calibrate_neutral_band(messages: DataFrame, scorer: Scorer) -> DataFrame:
     counted by the narrowest band that holds them; the bands are tried on those few counts.
     """
     narrowest = F.ceil(F.abs(points()) / (POINTS_PER_SCORE // BANDS)).alias("narrowest")
-    counts = scorer.score(messages.where(IS_RATED), "message").groupBy("rating", "polarity", narrowest).count()
+    scored = scorer.score(messages.where(IS_RATED), "message")
+    counts = scored.groupBy("rating", "polarity", narrowest).count()
     outcomes = counts.selectExpr("*", f"explode(sequence(0, {BANDS - 1})) AS band").selectExpr(
         "band", "IF(rating = IF(band >= narrowest, 'neutral', polarity), count, 0) AS correct", "count"
     )

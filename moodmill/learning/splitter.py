@@ -2,8 +2,8 @@
 
 It follows Kiss and Strunk, "Unsupervised Multilingual Sentence Boundary Detection"
 (Computational Linguistics 32, 2006). An abbreviation is a short word that sticks to its full
-stop. After one, or after an initial or an ellipsis, a sentence ends only if the next word is a
-capitalised sentence starter. Training reads the text once, into a table of word counts.
+stop. After one, or after an initial, a sentence ends only if the next word is a capitalised
+sentence starter. Training reads the text once, into a table of word counts.
 """
 
 from __future__ import annotations
@@ -29,84 +29,66 @@ MAX_EVIDENCE = 50
 # A word counts as never capitalised inside a sentence below this share of its uses there.
 MAX_STRAY_CAPITALS = 0.01
 
-# Where a word stands: after a certain sentence end, after a full stop, or inside a sentence.
-_OPENING, _AFTER_STOP, _INSIDE = "'opening'", "'after_stop'", "'inside'"
-
-
-def _stem(word: str) -> str:
-    return rf"lower(regexp_extract({word}, r'[\p{{L}}\p{{N}}](?:.*[\p{{L}}\p{{M}}\p{{N}}])?', 0))"
-
-
-def _has_stop(word: str) -> str:
-    return rf"{word} RLIKE r'[\p{{L}}\p{{M}}\p{{N}}]\.\z'"
-
-
-def _capitalised(word: str) -> str:
-    return rf"{word} RLIKE r'\A\p{{Punct}}*\p{{Lu}}'"
+ELLIPSIS = "..."
 
 
 def learn_boundary_words(lines: DataFrame, text: str) -> DataFrame:
-    """The words that matter at sentence boundaries: ``is_abbreviation``, ``is_starter`` and uses ``n``.
+    """The words that matter at sentence boundaries, with ``is_abbreviation`` and ``is_starter``.
 
     A starter opens sentences far more often than chance has it, or is a lower-case word that is
-    not capitalised anywhere else.
+    capitalised nowhere else. The ellipsis is listed as an abbreviation if writers mostly go on
+    with their sentence after it.
     """
     uses, corpus = materialize_with_metrics(
-        _count_uses(lines, text), words="sum(n)", stops="sum(IF(has_stop, n, 0))"
+        _count_uses(lines, text),
+        stop_rate=_rate("has_stop", "true"),
+        capitals_at_opening=_rate("letter_case = 'title'", "position = 'opening'"),
+        capitals_inside=_rate("letter_case = 'title'", "position = 'inside'"),
+        capitals_after_ellipsis=_rate("letter_case = 'title'", "position = 'after_ellipsis'"),
     )
-    size = corpus["words"] or 1
-    stop_rate = ((corpus["stops"] or 0) + 1) / (size + 2)
-    abbreviations = materialize(_abbreviations(uses, stop_rate))
+    abbreviations = materialize(_abbreviations(uses, corpus["stop_rate"]))
+    starters = _starters(uses, abbreviations)
 
-    sure_opening = f"position = {_OPENING} OR position = {_AFTER_STOP} AND is_abbreviation IS NULL"
-    words = (
-        uses.join(abbreviations.toDF("previous", "is_abbreviation"), "previous", "left")
-        .groupBy("word")
-        .agg(
-            F.sum("n").alias("n"),
-            F.expr(f"sum(IF({sure_opening}, n, 0)) AS openings"),
-            F.expr(f"sum(IF(position = {_INSIDE} AND letter_case = 'lower', n, 0)) AS lower_inside"),
-            F.expr(f"sum(IF(position = {_INSIDE} AND letter_case = 'title', n, 0)) AS title_inside"),
-        )
-    )
-    words, corpus = materialize_with_metrics(words, openings="sum(openings)")
-    opening_rate = f"{((corpus['openings'] or 0) + 1) / (size + 2)!r}D"
-    evidence = _log_likelihood_ratio("openings", "n", "openings / n", opening_rate)
-    frequent = f"openings / n > {opening_rate} AND {evidence} >= {MIN_STARTER_SCORE}"
-    telling_capital = f"lower_inside > 0 AND title_inside <= {MAX_STRAY_CAPITALS} * lower_inside"
-    return (
-        words.join(abbreviations, "word", "left")
-        .selectExpr(
-            "word",
-            "is_abbreviation IS TRUE AS is_abbreviation",
-            f"{frequent} OR {telling_capital} AS is_starter",
-            "n",
-        )
-        .where("word != '' AND (is_abbreviation OR is_starter)")
-    )
+    halfway = (corpus["capitals_at_opening"] + corpus["capitals_inside"]) / 2
+    if corpus["capitals_after_ellipsis"] < halfway:
+        abbreviations = abbreviations.union(lines.sparkSession.sql(f"SELECT '{ELLIPSIS}', true"))
+    return abbreviations.join(starters, "word", "full").fillna(False)
 
 
 def split_learned(rows: DataFrame, text: str, boundary_words: DataFrame) -> DataFrame:
     """Replace the column ``text`` by one row per sentence, as ``sentence_no`` and ``text``."""
-    lookup = Lookup(boundary_words.selectExpr("word AS key", "struct(is_abbreviation, is_starter) AS entry"))
+    entries = boundary_words.selectExpr("word AS key", "struct(is_abbreviation, is_starter) AS entry")
+    last_stem = f"IF(endswith(word, '..'), '{ELLIPSIS}', {_stem('word')})"
     steps = (
         candidate_pieces(rows, text)
         .let(
             _first_words=f"transform(_pieces, piece -> regexp_extract(piece, r'{NON_SPACE}+', 0))",
-            _stems=f"transform(concat(_last_words, _first_words), word -> {_stem('word')})",
+            _stems=f"""concat(
+                transform(_last_words, word -> {last_stem}),
+                transform(_first_words, word -> {_stem("word")}))""",
         )
-        .look_up(lookup, "_stems", into="_learned")
+        .look_up(Lookup(entries), "_stems", into="_learned")
     )
-    doubtful = rf"""{_has_stop("_last_words[i]")} AND _learned[i].is_abbreviation
-        OR _last_words[i] RLIKE r'\A\p{{Lu}}\.\z|\.\.\z'"""
-    next_opens = f"""{_capitalised("get(_first_words, i + 1)")}
+    doubtful = r"""endswith(_last_words[i], '.') AND _learned[i].is_abbreviation
+        OR _last_words[i] RLIKE r'\A\p{Lu}\.\z'"""
+    next_opens = r"""get(_first_words, i + 1) RLIKE r'\A\p{Punct}*\p{Lu}'
         AND get(_learned, size(_pieces) + i + 1).is_starter"""
     return split_pieces(steps, text, ends_sentence=f"({doubtful}) IS NOT TRUE OR ({next_opens})")
 
 
+def _stem(word: str) -> str:
+    """SQL: the word from its first to its last letter or digit, in lower case."""
+    return rf"lower(regexp_extract({word}, r'[\pL\pN](?:.*[\pL\pM\pN])?', 0))"
+
+
+def _rate(event: str, among: str) -> str:
+    """SQL aggregate: how often uses of one kind show ``event``; never exactly 0 or 1."""
+    hits = f"coalesce(sum(IF(({among}) AND {event}, n, 0)), 0)"
+    return f"({hits} + 1) / (coalesce(sum(IF({among}, n, 0)), 0) + 2)"
+
+
 def _count_uses(lines: DataFrame, text: str) -> DataFrame:
     """How often each word occurs in each spelling and position, and after which stopped word."""
-    before = "get(_words, i - 1)"
     use = rf"""named_struct(
         'word', _stems[i],
         'has_stop', _stopped[i],
@@ -114,15 +96,17 @@ def _count_uses(lines: DataFrame, text: str) -> DataFrame:
             WHEN word RLIKE r'\A\p{{Ll}}' THEN 'lower'
             WHEN word RLIKE r'\A\p{{Lu}}(?!\p{{Lu}})' THEN 'title' END,
         'position', CASE
-            WHEN i = 0 THEN {_OPENING}
-            WHEN _stopped[i - 1] THEN {_AFTER_STOP}
-            WHEN {before} NOT RLIKE r'{ENDING}\z' THEN {_INSIDE}
-            WHEN NOT endswith({before}, '..') THEN {_OPENING} END,
+            WHEN i = 0 THEN 'opening'
+            WHEN _stopped[i - 1] THEN 'after_stop'
+            WHEN endswith(_words[i - 1], '..') THEN 'after_ellipsis'
+            WHEN _words[i - 1] RLIKE r'{ENDING}\z' THEN 'opening'
+            ELSE 'inside' END,
         'previous', IF(get(_stopped, i - 1), _stems[i - 1], NULL))"""
-    steps = RowSteps(lines.select(quoted(text))).let(
-        _words=f"regexp_extract_all({quoted(text)}, r'{NON_SPACE}+', 0)",
+    has_stop = r"endswith(word, '.') AND word RLIKE r'[\pL\pM\pN]\.\z'"
+    steps = RowSteps(lines.selectExpr(f"{quoted(text)} AS line")).let(
+        _words=f"regexp_extract_all(line, r'{NON_SPACE}+', 0)",
         _stems=f"transform(_words, word -> {_stem('word')})",
-        _stopped=f"transform(_words, word -> endswith(word, '.') AND {_has_stop('word')})",
+        _stopped=f"transform(_words, word -> {has_stop})",
     )
     uses = steps.explode(f"transform(_words, (word, i) -> {use})")
     keys = ["word", "has_stop", "letter_case", "position", "previous"]
@@ -131,23 +115,47 @@ def _count_uses(lines: DataFrame, text: str) -> DataFrame:
 
 def _abbreviations(uses: DataFrame, stop_rate: float) -> DataFrame:
     """The words that pass the paper's test, which favours short words with inner full stops."""
+    seen = f"least(sum(n), {MAX_EVIDENCE})"
     counts = (
-        uses.where(r"word RLIKE r'\A[\p{L}\p{M}.]+\z'")
+        uses.where(r"word RLIKE r'\A[\pL\pM.]+\z'")
         .groupBy("word")
         .agg(
-            F.expr(f"least(sum(n), {MAX_EVIDENCE}) AS seen"),
-            F.expr(f"least(sum(n), {MAX_EVIDENCE}) * sum(IF(has_stop, n, 0)) / sum(n) AS stopped"),
+            F.expr(f"{seen} AS seen"),
+            F.expr(f"{seen} * sum(IF(has_stop, n, 0)) / sum(n) AS stopped"),
         )
     )
     letters = "length(replace(word, '.'))"
-    evidence = _log_likelihood_ratio("stopped", "seen", f"{ABBREVIATION_STOP_RATE}D", f"{stop_rate!r}D")
+    evidence = _likelihood_ratio("stopped", "seen", f"{ABBREVIATION_STOP_RATE}D", stop_rate)
     score = f"""{evidence} * exp(-{letters}) * (length(word) - {letters} + 1)
         * power({letters}, stopped - seen)"""
-    return counts.where(f"{score} >= {MIN_ABBREVIATION_SCORE}").selectExpr("word", "true AS is_abbreviation")
+    passing = counts.where(f"{score} >= {MIN_ABBREVIATION_SCORE}")
+    return passing.selectExpr("word", "true AS is_abbreviation")
+
+
+def _starters(uses: DataFrame, abbreviations: DataFrame) -> DataFrame:
+    opens = "position = 'opening' OR position = 'after_stop' AND is_abbreviation IS NULL"
+    counts = (
+        uses.where("word != ''")
+        .join(abbreviations.toDF("previous", "is_abbreviation"), "previous", "left")
+        .groupBy("word")
+        .agg(
+            F.sum("n").alias("n"),
+            F.expr(f"sum(IF({opens}, n, 0)) AS openings"),
+            F.expr("sum(IF(position = 'inside' AND letter_case = 'lower', n, 0)) AS lower_inside"),
+            F.expr("sum(IF(position = 'inside' AND letter_case = 'title', n, 0)) AS title_inside"),
+        )
+    )
+    counts, corpus = materialize_with_metrics(
+        counts, chance="coalesce((sum(openings) + 1) / (sum(n) + 2), 0.5D)"
+    )
+    evidence = _likelihood_ratio("openings", "n", "openings / n", corpus["chance"])
+    frequent = f"openings / n > {corpus['chance']!r}D AND {evidence} >= {MIN_STARTER_SCORE}"
+    telling_capital = f"lower_inside > 0 AND title_inside <= {MAX_STRAY_CAPITALS} * lower_inside"
+    return counts.where(f"{frequent} OR {telling_capital}").selectExpr("word", "true AS is_starter")
 
 
-def _log_likelihood_ratio(hits: str, trials: str, rate: str, chance: str) -> str:
-    """SQL: how much better ``rate`` explains so many hits than ``chance`` does."""
+def _likelihood_ratio(hits: str, trials: str, rate: str, chance: float) -> str:
+    """SQL: twice the log of how much better ``rate`` explains so many hits than ``chance`` does."""
     misses = f"({trials} - {hits})"
-    return f"""2 * (IF({hits} > 0, {hits} * ln(({rate}) / {chance}), 0)
-        + IF({misses} > 0, {misses} * ln((1 - {rate}) / (1 - {chance})), 0))"""
+    return f"""2 * (IF({hits} > 0, {hits} * ln(({rate}) / {chance!r}D), 0)
+        + IF({misses} > 0, {misses} * ln((1 - {rate}) / {1 - chance!r}D), 0))"""

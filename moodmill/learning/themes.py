@@ -2,8 +2,8 @@
 
 A theme is a short list of weighted words. All topics are clustered at once, by alternating two
 steps: every complaint joins the theme with which it shares the most weight, and every theme takes
-the words that best set its complaints apart from the rest of the topic. Themes start from the
-single words most typical of the topic's complaints, so nothing is random.
+the words that its complaints use far more than posts in general do. Themes start from the single
+words most typical of the topic's complaints, so nothing is random.
 """
 
 from __future__ import annotations
@@ -16,71 +16,90 @@ from moodmill.operators.lookup import Lookup
 from moodmill.operators.ranking import top_k
 from moodmill.operators.rowwise import RowSteps
 from moodmill.operators.scoring import Scorer
-from moodmill.storage.scratch import materialize
+from moodmill.storage.scratch import materialize, materialize_with_metrics
 
 NO_THEME = 0
 MIN_POSTS_PER_WORD = 2
-
-# Every post also holds the empty term, whose count is therefore the number of posts.
-_EACH_TERM = "explode(array_append(terms, '')) AS term"
+# The likelihood-ratio statistic that chance exceeds once in 10,000 words.
+MIN_EVIDENCE = 15.1
 
 
 def complaint_themes(
-    posts: DataFrame, scorer: Scorer, themes: int = 6, words: int = 8, iterations: int = 2
+    posts: DataFrame, scorer: Scorer, themes: int = 8, words: int = 6, iterations: int = 2
 ) -> DataFrame:
     """Up to ``themes`` rows per topic, numbered by size, and theme 0 for complaints that fit none.
 
     Gives each theme's ``typical_words``, its number ``n`` and ``share`` of the topic's complaints,
     their mean score and the most negative of them as ``example_id``.
     """
-    own_words = "split(lower(topic), ' ')"
-    posts = materialize(
-        scorer.score_with_terms(posts.where("full_text IS NOT NULL"), "full_text").selectExpr(
-            "topic", "id", "compound_score", f"array_except(terms, {own_words}) AS terms"
-        )
+    scored = scorer.score_with_terms(posts.where("full_text IS NOT NULL"), "full_text")
+    without_keyword = "array_except(terms, split(lower(topic), ' ')) AS terms"
+    posts, corpus = materialize_with_metrics(
+        scored.selectExpr("topic", "id", "compound_score", without_keyword), size="count(*)"
+    )
+    background = materialize(
+        posts.select(F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.expr(f"try_divide(count(*), {corpus['size']}) AS usual_share"))
     )
-    background = materialize(_term_shares(posts, ["topic"]).selectExpr("topic", "term", "share AS usual"))
     complaints = posts.where("compound_score < 0")
 
-    seeds = _typical_words(complaints.withColumn("theme", F.lit(1)), background, themes)
+    seeds = _overused_words(complaints.withColumn("theme", F.lit(1)), background, themes)
     model = materialize(seeds.selectExpr("topic", "rank AS theme", "term", "weight", "1 AS rank"))
     for _ in range(iterations):
         members = _assign(complaints, model).where(f"theme != {NO_THEME}")
-        model = materialize(_typical_words(members, background, words))
+        overused = _overused_words(members, background, words)
+        typical = overused.where(f"rank = 1 OR evidence >= {MIN_EVIDENCE}")
+        model = materialize(_without_echoes(typical))
     return _describe(_assign(complaints, model), model)
 
 
-def _term_shares(posts: DataFrame, by: list[str]) -> DataFrame:
-    """The ``count`` and ``share`` of each group's posts that hold each term."""
-    counts = materialize(posts.selectExpr(*by, _EACH_TERM).groupBy(*by, "term").count())
-    sizes = counts.where("term = ''").selectExpr(*by, "count AS size")
-    frequent = counts.where(f"term != '' AND count >= {MIN_POSTS_PER_WORD}")
-    return frequent.join(sizes, by).withColumn("share", F.expr("count / size"))
+def _overused_words(members: DataFrame, background: DataFrame, limit: int) -> DataFrame:
+    """The terms whose count in a theme is hardest to explain by their usual share of posts."""
+    # Every post is also given the empty term, whose count is thus the size of the theme.
+    each_term = members.selectExpr("topic", "theme", "explode(array_append(terms, '')) AS term")
+    counts = materialize(each_term.groupBy("topic", "theme", "term").count())
+    sizes = counts.where("term = ''").selectExpr("topic", "theme", "count AS size")
+    overused = (
+        counts.where(f"count >= {MIN_POSTS_PER_WORD}")
+        .join(sizes, ["topic", "theme"])
+        .join(background, "term")
+        .selectExpr(
+            "*",
+            "size * usual_share AS expected",
+            "2 * (count * ln(count / expected) - count + expected) AS evidence",
+            "evidence / size AS weight",
+        )
+        .where("count >= expected")
+    )
+    return top_k(overused, ["topic", "theme"], [F.desc("evidence"), F.desc("count"), "term"], limit)
 
 
-def _typical_words(members: DataFrame, background: DataFrame, limit: int) -> DataFrame:
-    """Each theme's terms that contribute most to its divergence from the whole topic."""
-    weighed = (
-        _term_shares(members, ["topic", "theme"])
-        .join(background, ["topic", "term"])
-        .where("share >= usual")
-        .withColumn("weight", F.expr("share * ln(share / usual)"))
+def _without_echoes(model: DataFrame) -> DataFrame:
+    """Drop each theme whose leading word belongs to an earlier one, which then takes it in."""
+    owner = F.min("theme").over(Window.partitionBy("topic", "term"))
+    original = F.bool_or(F.expr("rank = 1 AND owner = theme"))
+    return (
+        model.withColumn("owner", owner)
+        .withColumn("original", original.over(Window.partitionBy("topic", "theme")))
+        .where("original")
     )
-    return top_k(weighed, ["topic", "theme"], [F.desc("weight"), F.desc("count"), "term"], limit)
 
 
 def _assign(complaints: DataFrame, model: DataFrame) -> DataFrame:
+    """Add each complaint's best ``theme``, the first among equals."""
     votes = model.groupBy(F.expr("term || ' ' || topic AS key")).agg(
         F.expr("sort_array(collect_list(struct(theme, weight))) AS entry")
     )
-    affinity = "aggregate(_votes, 0D, (total, vote) -> total + IF(vote.theme = theme, vote.weight, 0))"
+    affinity = "aggregate(_votes, 0D, (sum, vote) -> sum + IF(vote.theme = theme, vote.weight, 0))"
     return (
         RowSteps(complaints)
         .let(_keys="transform(terms, term -> term || ' ' || topic)")
         .look_up(Lookup(votes), "_keys", into="_found")
         .let(
             _votes="flatten(array_compact(_found))",
-            _ranking=f"transform(array_distinct(_votes.theme), theme -> struct(-{affinity}, theme AS theme))",
+            _ranking=f"""transform(array_distinct(_votes.theme),
+                theme -> named_struct('distance', -{affinity}, 'theme', theme))""",
         )
         .add(theme=f"coalesce(array_min(_ranking).theme, {NO_THEME})")
     )
@@ -92,9 +111,8 @@ def _describe(assigned: DataFrame, model: DataFrame) -> DataFrame:
         mean_score().alias("mean_compound"),
         F.expr("min(struct(compound_score, id)).id AS example_id"),
     )
-    labels = model.groupBy("topic", "theme").agg(
-        F.expr("array_join(sort_array(collect_list(struct(rank, term))).term, ' ') AS typical_words")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+    labels = model.groupBy("topic", "theme").agg(F.array_join(in_order, " ").alias("typical_words"))
     topic = Window.partitionBy("topic")
     themeless = F.col("theme") == NO_THEME
     by_size = F.row_number().over(topic.orderBy(themeless, F.desc("n"), "theme"))

@@ -73,7 +73,8 @@ class TestVideos:
         assert rows_of(report.scored, "video_id", "compound_score") == [("a", 0), ("b", None)]
 
         run_video_job("tea", responses(response(2, [item("a", "good tea", "e2")])), store.root, scorer)
-        assert rows_of(store.raw_videos.read(), "etag", "snippet.title") == [("e1", "tea"), ("e2", "good tea")]
+        archived = rows_of(store.raw_videos.read(), "etag", "snippet.title")
+        assert archived == [("e1", "tea"), ("e2", "good tea")]
         assert rows_of(store.unkeyed_videos.read(), "id.video_id") == [("b",)]
 
     def test_an_empty_response_reports_nothing_and_leaves_the_scores(self, store, scorer):
@@ -97,8 +98,8 @@ class TestDatasets:
     def test_text_files_are_split_and_every_run_appends(self, run, store):
         files = {"a.txt": "Good tea. Dr. Lee left\r\n\r\n", "b.TXT": "bad tea. Tea"}
         run(files)
-        report = run(files)
-        assert rows_of(report.scored, "text", "polarity") == [("Good tea.", "positive"), ("bad tea.", "negative")]
+        scored = run(files).scored
+        assert rows_of(scored, "text", "polarity") == [("Good tea.", "positive"), ("bad tea.", "negative")]
         dataset = {"format": "txt", "file_name": "my data"}
         assert store.raw_files.read_where(**dataset).count() == 2 * 3
         assert store.prepared_texts.read_where(**dataset).count() == 2 * 4

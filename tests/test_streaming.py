@@ -50,8 +50,8 @@ def test_an_edit_moves_a_post_and_an_older_version_does_not(store, scorer, deliv
 def test_hours_count_first_deliveries_however_late(store, scorer, deliver):
     job = HourlySentiment(store, scorer)
     skipped_by_summer_time = at(days=6, hours=2)
-    first = [post(n, 1, "bad") for n in range(30, 1, -1)]
-    deliver(job, posts(*first, post(1, 1), post(31, 2, None), post(32, 3, created_at=at(days=6, minutes=179))))
+    versions = [post(n, 1, "bad") for n in range(30, 1, -1)] + [post(1, 1, "good")]
+    deliver(job, posts(*versions, post(31, 2, None), post(32, 3, created_at=at(days=6, minutes=179))))
     later = posts(post(40, 1, "bad"), post(41, 2), post(42, 4, "x"), post(43, 5, created_at=None))
     assert rows_of(deliver(job, later, failing_after="hours")) == [
         ("t", at(), 1, 0, 1, 0.2294),
