@@ -15,7 +15,7 @@ from moodmill.operators.scoring import Scorer
 from moodmill.sources.posts import current_posts
 from moodmill.storage.scratch import materialize
 from moodmill.storage.store import Store
-from moodmill.storage.table import Table, by_week
+from moodmill.storage.table import Layout, Table
 
 # Sketches of 2^14 entries: a standard error of 0.8%, and exact for small sets.
 SKETCH_BITS = 14
@@ -23,9 +23,9 @@ TRACKED_TERMS = 10_000
 
 
 def author_sketch_table(store: Store) -> Table:
-    """Where a store keeps the output of :func:`daily_author_sketches`."""
+    """Where a store keeps :func:`daily_author_sketches`; days can be replaced one by one."""
     schema = "topic string, polarity string, day date, n_posts bigint, authors binary"
-    return store.table("summaries/authors", schema, by_week("day"))
+    return store.table("summaries/authors", schema, Layout({"date": "day"}))
 
 
 def daily_author_sketches(scored: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.sentiment import CAPITALS_BOOST, DEGREE_SHIFT, ContextRules, shouted, units
-from moodmill.functions.sql import constant
+from moodmill.functions.sql import constant, let
 from moodmill.functions.tokens import tokens
 from moodmill.operators.lookup import MAX_INLINE_ENTRIES, Lookup
 from moodmill.operators.rowwise import RowSteps
@@ -76,9 +76,9 @@ class IdiomScorer(Scorer):
         super().__init__(lexicon, rule_words, max_inline_words)
 
         listed = lexicon.selectExpr("token AS key").union(rule_words.select("word"))
-        phrases = listed.where("contains(key, ' ')").distinct()
-        self._longest_phrase = phrases.agg(F.max(F.size(F.split("key", " ")))).first()[0]
-        self._phrases = Lookup(phrases.selectExpr("key", "array(true) AS entry"), max_inline_words)
+        phrases = listed.where("contains(key, ' ')").selectExpr("split(key, ' ') AS words")
+        by_first_word = phrases.groupBy(F.expr("words[0] AS key")).agg(F.collect_set("words").alias("entry"))
+        self._phrases = Lookup(by_first_word, max_inline_words)
 
         names = constant(_emoji_names(), "map<string,array<string>>")
         emoji = lexicon.sparkSession.sql(f"SELECT explode({names}) AS (key, entry)")
@@ -95,22 +95,24 @@ class IdiomScorer(Scorer):
 
     def _join_phrases(self, steps: RowSteps) -> RowSteps:
         """Merge the words of each phrase. The longest phrase wins, and of two that overlap the first."""
-        lengths = range(self._longest_phrase, 1, -1)
-        for n in lengths:
-            runs = f"transform(_read, (word, i) -> lower(array_join(slice(_read, i + 1, {n}), ' ')))"
-            steps = steps.let(**{f"_runs{n}": runs}).look_up(self._phrases, f"_runs{n}", f"_phrases{n}")
-        longest = " ".join(f"WHEN _phrases{n}[i] IS NOT NULL THEN {n}" for n in lengths)
-
-        def inside(spans: str) -> str:
-            return " OR ".join(f"get({spans}, i - {n - 1}) >= {n}" for n in lengths)
-
-        return steps.let(
-            _offered=f"transform(_read, (word, i) -> CASE {longest} ELSE 1 END)",
-            _spans=f"transform(_offered, (n, i) -> IF(n > 1 AND ({inside('_offered')}), 1, n))",
-            _tokens=f"""filter(
-                transform(_spans, (n, i) ->
-                    IF(n = 1, _read[i], array_join(slice(_read, i + 1, n), ' '))),
-                (token, i) -> ({inside("_spans")}) IS NOT TRUE)""",
+        fitting = "filter(phrases, phrase -> slice(_lowered, i + 1, size(phrase)) = phrase)"
+        longest = f"coalesce(array_max(transform({fitting}, phrase -> size(phrase))), 1)"
+
+        def covered(spans: str) -> str:
+            return f"exists(sequence(1, _longest - 1), back -> back <= i AND {spans}[i - back] > back)"
+
+        spans = f"transform(_offered, (n, i) -> IF(n > 1 AND {covered('_offered')}, 1, n))"
+        merged = f"""filter(
+            transform(_spans, (n, i) -> array_join(slice(_read, i + 1, n), ' ')),
+            (token, i) -> NOT {covered("_spans")})"""
+        return (
+            steps.let(_lowered="transform(_read, word -> lower(word))")
+            .look_up(self._phrases, "_lowered", into="_phrases")
+            .let(
+                _offered=f"transform(_phrases, (phrases, i) -> {longest})",
+                _longest="array_max(_offered)",
+                _tokens=f"IF(_longest > 1, {let({'_spans': spans}, merged)}, _read)",
+            )
         )
 
 

@@ -13,7 +13,7 @@ def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
     """How many different people praise or criticise each topic, from stored daily sketches."""
     landed = Landed(spark, folder)
     sketches = estimates.author_sketch_table(landed.store)
-    sketches.overwrite(estimates.daily_author_sketches(landed.scored_posts()))
+    sketches.replace(estimates.daily_author_sketches(landed.scored_posts()))
     return estimates.distinct_authors(sketches.read())
 
 

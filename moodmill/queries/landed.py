@@ -12,6 +12,7 @@ from moodmill.operators.scoring import Scorer
 from moodmill.plans.posts import score_posts
 from moodmill.sources.posts import current_posts, distinct_posts
 from moodmill.sources.tables import read_table, spread
+from moodmill.sources.videos import current_videos
 from moodmill.storage.scratch import scratch_folder
 from moodmill.storage.store import Store
 
@@ -57,3 +58,10 @@ class Landed:
     def scored_distinct_posts(self) -> DataFrame:
         """The newest version of every post, once, scored."""
         return score_posts(distinct_posts(self.table("posts")), self.scorer)
+
+    def current_videos(self) -> DataFrame:
+        return current_videos(self.table("video_responses"))
+
+    def scored_videos(self) -> DataFrame:
+        """The newest item of every video under each of its topics, with its title scored."""
+        return self.scorer.score(self.current_videos(), "video_title")

@@ -25,7 +25,8 @@ def _replay(spark: SparkSession, folder: str, job: type[StreamJob], table: str)
 
 def stream_post_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The scored posts that a stream of raw JSON documents leaves behind."""
-    scored = _replay(spark, folder, PostScores, "post_documents")
+    landed = Landed(spark, folder)
+    scored = replay(PostScores(landed.store, landed.scorer), landed.texts("post_documents"))
     return scored.select("topic", "seq", *POST_COLUMNS, *SCORE_COLUMNS)
 
 

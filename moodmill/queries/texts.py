@@ -19,7 +19,6 @@ from moodmill.queries.shared_sql import (
     scores_of,
     sentences_of,
 )
-from moodmill.sources.videos import current_videos
 
 
 def split_sentences(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,6 +92,18 @@ def score_sentiment_idioms(spark: SparkSession, folder: str) -> DataFrame:
     return scorer.score(landed.texts("text_lines"), "line_text").drop("line_text")
 
 
+def polarity_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Every airline message's compound score and class; both are null if there is no message."""
+    landed = Landed(spark, folder)
+    scored = landed.scorer.score(landed.texts("airline_messages"), "message")
+    return scored.select("record_id", "airline", "compound_score", "polarity")
+
+
+POLARITY_LABEL_SQL = f"""
+    WITH {scores_of("airline_messages", "message")}
+    SELECT record_id, airline, compound_score, polarity FROM scored"""
+
+
 def polarity_shares(spark: SparkSession, folder: str, keyword: str = "tion") -> DataFrame:
     """How the sentences of all documents that mention a keyword split into the three classes."""
     landed = Landed(spark, folder)
@@ -120,7 +131,7 @@ def source_comparison(spark: SparkSession, folder: str) -> DataFrame:
     lines = sentences.split_sentences(landed.texts("text_lines"), "line_text", landed.rule_words)
     feeds = {
         "posts": landed.current_posts().select("topic", "full_text"),
-        "videos": current_videos(landed.table("video_responses")).select("topic", "video_title"),
+        "videos": landed.current_videos().select("topic", "video_title"),
     }
     datasets = {
         "txt": lines.select("text"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.operators.text_column import detect_text_columns, explode_cells, profile_columns
+from moodmill.operators import text_column
 from moodmill.plans import uploads as jobs
 from moodmill.queries import shared_sql as sql
 from moodmill.queries.landed import Landed
@@ -154,7 +154,7 @@ def _cells(landed: Landed, data_format: str) -> DataFrame:
     """The cells of all uploads of one format. Malformed files are listed in the store."""
     parsed = materialize(_parsed(landed, data_format))
     landed.store.malformed_files.append_missing(malformed_uploads(parsed))
-    return explode_cells(explode_records(parsed)).where("column_name IS NOT NULL")
+    return text_column.explode_cells(explode_records(parsed)).where("column_name IS NOT NULL")
 
 
 def _tabular_records(landed: Landed, *formats: str) -> DataFrame:
@@ -189,7 +189,7 @@ SCAN_CSV_RAW_SQL = f"WITH {_FILES}, {_CSV} SELECT * FROM csv_cells"
 
 def scan_csv_typed(spark: SparkSession, folder: str) -> DataFrame:
     """The inferred type of every column of every well-formed CSV upload."""
-    columns = profile_columns(_tabular_records(Landed(spark, folder), "csv"))
+    columns = text_column.profile_columns(_tabular_records(Landed(spark, folder), "csv"))
     return columns.where("column_name IS NOT NULL").drop("max_length")
 
 
@@ -224,7 +224,7 @@ MALFORMED_FILES_SQL = f"""
 
 def string_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The longest value in every string column of each CSV and JSON upload."""
-    columns = profile_columns(_tabular_records(Landed(spark, folder), "csv", "json"))
+    columns = text_column.profile_columns(_tabular_records(Landed(spark, folder), "csv", "json"))
     return columns.where("data_type = 'string'").drop("data_type", "n_values")
 
 
@@ -233,13 +233,25 @@ STRING_COLUMN_PROFILE_SQL = f"WITH {_COLUMNS} SELECT * FROM string_columns"
 
 def detect_text_column(spark: SparkSession, folder: str) -> DataFrame:
     """The text column of each well-formed CSV and JSON upload, or nulls if it has none."""
-    return detect_text_columns(_tabular_records(Landed(spark, folder), "csv", "json"))
+    return text_column.detect_text_columns(_tabular_records(Landed(spark, folder), "csv", "json"))
 
 
 DETECT_TEXT_COLUMN_SQL = f"""
     WITH {_COLUMNS} SELECT * FROM well_formed LEFT JOIN text_columns USING (upload_id)"""
 
 
+def project_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the CSV and JSON uploads, cut down to its value in the text column."""
+    records = explode_records(materialize(_parsed(Landed(spark, folder), "csv", "json")))
+    texts = text_column.project_text(records, text_column.detect_text_columns(records))
+    return texts.select("upload_id", "record_no", "text")
+
+
+PROJECT_TEXT_SQL = f"""
+    WITH {_STORED}
+    SELECT upload_id, text_no AS record_no, text FROM prepared_texts JOIN well_formed USING (upload_id)"""
+
+
 def append_raw(spark: SparkSession, folder: str) -> DataFrame:
     """What the raw archive holds per format and file name once every readable upload is in it."""
     landed = Landed(spark, folder)

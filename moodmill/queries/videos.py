@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodmill.analytics import videos as analytics
 from moodmill.functions.polarity import SCORE_COLUMNS
+from moodmill.operators.reports import VIDEOS, top_examples
 from moodmill.plans import videos as jobs
 from moodmill.queries import shared_sql as sql
 from moodmill.queries.landed import Landed
@@ -13,6 +15,8 @@ from moodmill.sources import videos as feed
 from moodmill.sources.videos import VIDEO_COLUMNS
 from moodmill.streaming.replay import ordered_batches
 
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 _MATCHES = f"""{sql.WATCHED}, {sql.one_video_per("video_id")},
     matches AS (
         SELECT w.topic, v.* EXCLUDE (topic),
@@ -21,6 +25,22 @@ _MATCHES = f"""{sql.WATCHED}, {sql.one_video_per("video_id")},
         ON contains(lower(video_title), lower(w.topic)) OR contains(lower(description), lower(w.topic)))"""
 
 
+def explode_video_items(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per item of every response, videos or not, with the whole item as JSON."""
+    items = feed.explode_items(Landed(spark, folder).table("video_responses"))
+    whole = F.to_json(F.struct("etag", "id", "snippet"), _JSON_OPTIONS)
+    return items.select("seq", "topic", "item_no", "id.kind", whole.alias("item"))
+
+
+EXPLODE_VIDEO_ITEMS_SQL = """
+    SELECT seq, topic, item_no::INT AS item_no, v.id.kind AS kind,
+        json_object('etag', v.etag, 'id', v.id, 'snippet', if(v.snippet IS NULL, NULL, struct_update(
+            v.snippet, published_at := strftime(v.snippet.published_at, '%Y-%m-%dT%H:%M:%S.%f'))))
+        ::VARCHAR AS item
+    FROM (SELECT *, unnest(video_items) AS v, generate_subscripts(video_items, 1) AS item_no
+          FROM video_responses)"""
+
+
 def flatten_videos(spark: SparkSession, folder: str) -> DataFrame:
     """One row per item of every response, with the four video columns."""
     items = feed.explode_items(Landed(spark, folder).table("video_responses"))
@@ -83,11 +103,39 @@ SCORE_VIDEOS_SQL = f"""
     WITH {sql.SCORED_VIDEOS} SELECT topic, {sql.VIDEO_COLUMNS}, {sql.SCORES} FROM scored"""
 
 
+def _top_videos(landed: Landed, polarity: str) -> DataFrame:
+    examples = top_examples(landed.scored_videos().where(F.col("polarity") == polarity), VIDEOS)
+    return examples.select("topic", "rank", *VIDEO_COLUMNS, *SCORE_COLUMNS)
+
+
+def _top_videos_sql(polarity: str) -> str:
+    return f"""
+    WITH {sql.SCORED_VIDEOS}
+    SELECT topic,
+        row_number() OVER (PARTITION BY topic ORDER BY abs(compound_score) DESC, video_id)::INT AS rank,
+        {sql.VIDEO_COLUMNS}, {sql.SCORES}
+    FROM scored WHERE polarity = '{polarity}' QUALIFY rank <= 5"""
+
+
+def top_positive(spark: SparkSession, folder: str) -> DataFrame:
+    """The five videos with the most positive titles in every topic."""
+    return _top_videos(Landed(spark, folder), "positive")
+
+
+TOP_POSITIVE_SQL = _top_videos_sql("positive")
+
+
+def top_negative(spark: SparkSession, folder: str) -> DataFrame:
+    """The five videos with the most negative titles in every topic."""
+    return _top_videos(Landed(spark, folder), "negative")
+
+
+TOP_NEGATIVE_SQL = _top_videos_sql("negative")
+
+
 def channel_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """How favourably each channel covers each topic."""
-    landed = Landed(spark, folder)
-    videos = feed.current_videos(landed.table("video_responses"))
-    return analytics.channel_sentiment(landed.scorer.score(videos, "video_title"))
+    return analytics.channel_sentiment(Landed(spark, folder).scored_videos())
 
 
 CHANNEL_SENTIMENT_SQL = f"""
@@ -100,8 +148,7 @@ CHANNEL_SENTIMENT_SQL = f"""
 def title_description_gap(spark: SparkSession, folder: str) -> DataFrame:
     """How often a video's description disagrees with its title, per topic."""
     landed = Landed(spark, folder)
-    videos = feed.current_videos(landed.table("video_responses"))
-    return analytics.title_description_gap(videos, landed.scorer)
+    return analytics.title_description_gap(landed.current_videos(), landed.scorer)
 
 
 TITLE_DESCRIPTION_GAP_SQL = f"""

@@ -21,7 +21,7 @@ def spread(rows: DataFrame) -> DataFrame:
     Input of any real size is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    files, size = input_size(rows)
-    if files >= cores or size >= cores * USUAL_ROW_GROUP_BYTES:
+    size = input_size(rows)
+    if size.files >= cores or size.bytes >= cores * USUAL_ROW_GROUP_BYTES:
         return rows
     return rows.repartition(cores)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,10 +22,15 @@ def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return [path for path in paths if system.exists(to_path(path))]
 
 
-def input_size(rows: DataFrame) -> tuple[int, int]:
-    """The number of files behind a scan and its estimated bytes, from the listing Spark has made."""
+class InputSize(NamedTuple):
+    files: int
+    bytes: int
+
+
+def input_size(rows: DataFrame) -> InputSize:
+    """The size of a scan, from the listing that Spark has already made."""
     statistics = rows._jdf.queryExecution().optimizedPlan().stats()
-    return len(rows._jdf.inputFiles()), int(statistics.sizeInBytes())
+    return InputSize(len(rows._jdf.inputFiles()), int(statistics.sizeInBytes()))
 
 
 class TemporaryFolder:

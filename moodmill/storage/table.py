@@ -16,13 +16,16 @@ from pyspark.sql.types import StructType
 
 from moodmill.operators.ranking import newest
 from moodmill.session import default_settings
-from moodmill.storage.filesystem import existing
+from moodmill.storage.filesystem import existing, input_size
 from moodmill.storage.scratch import materialize, scratch_scope
 
 # Opening a file costs more than filling a small one, so even small writes should use every core.
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Up to this share of the stored bytes, a batch is cheaper to look up than to sort in with the rest.
+SMALL_BATCH_SHARE = 0.05
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -117,7 +120,7 @@ class Table:
         folders, lows, highs = zip(*spans)
         stored = self._read([self._folder(values) for values in folders])
         nearby = stored.where(F.col(lead).between(min(lows), max(highs)))
-        return rows.join(nearby, list(self.key), "left_anti")
+        return rows if nearby.isEmpty() else rows.join(nearby, list(self.key), "left_anti")
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows whose keys are not stored yet, so that a repeated call adds nothing."""
@@ -128,8 +131,8 @@ class Table:
         self._write(rows, "overwrite")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be read from this table, its whole content."""
-        self._write(rows, "overwrite", scope="static")
+        """Make ``rows``, even none, the whole content of a table that has a single folder."""
+        self._write(rows, "overwrite", scope="static" if rows.isEmpty() else "dynamic")
 
     def newer_than_stored(self, rows: DataFrame, version: Column) -> DataFrame:
         """Each topic's rows of the greatest ``version``, unless a greater one is stored already.
@@ -147,19 +150,25 @@ class Table:
         """Keep the newest whole row of each key, be it stored or new.
 
         The outcome depends neither on how rows are cut into batches nor on how often a batch is
-        applied. Only the batch's folders are rewritten, and only the stored rows that the batch
-        challenges are compared.
+        applied. Only the batch's folders are rewritten.
         """
-        fresh = newest(batch.select(*self.columns), self.key, self.version)
+        batch = batch.select(*self.columns)
         if not self.exists():
-            self.replace(fresh)
+            self.replace(self._newest(batch))
             return
         with scratch_scope():
-            fresh = materialize(fresh)
-            stored = self.read_folders_of(fresh)
-            contested = stored.join(fresh, list(self.key), "left_semi").unionByName(fresh)
-            untouched = stored.join(fresh, list(self.key), "left_anti")
-            self.replace(untouched.unionByName(newest(contested, self.key, self.version)))
+            batch = materialize(self._newest(batch))
+            stored = self.read_folders_of(batch)
+            if input_size(batch).bytes > SMALL_BATCH_SHARE * input_size(stored).bytes:
+                merged = self._newest(stored.unionByName(batch))
+            else:
+                contested = stored.join(batch, list(self.key), "left_semi").unionByName(batch)
+                untouched = stored.join(batch, list(self.key), "left_anti")
+                merged = untouched.unionByName(self._newest(contested))
+            self.replace(merged)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return newest(rows, self.key, self.version)
 
     @property
     def _folder_columns(self) -> list[str]:

@@ -15,7 +15,7 @@ from moodmill.plans.videos import archive_items
 from moodmill.sources import schemas
 from moodmill.sources.posts import POST_KEY, current_posts
 from moodmill.sources.videos import explode_items, video_sightings
-from moodmill.storage.scratch import materialize
+from moodmill.storage.scratch import materialize, materialize_with_metrics
 from moodmill.storage.store import COUNTS
 from moodmill.storage.table import BY_BATCH, WHOLE, Layout, Table
 from moodmill.streaming.job import StreamJob, accumulate, sums
@@ -56,17 +56,11 @@ class PolarityCounts(StreamJob):
         schema = f"topic string, {COUNTS}, n_unscored bigint, batch_id bigint"
         return self.table("counts", schema, WHOLE, key=("topic",))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key = list(POST_KEY)
-        scored = self.scorer.score(current_posts(batch), "full_text")
-        arrivals = materialize(
-            scored.selectExpr(*key, "seq", "coalesce(polarity, 'unscored') AS entered")
-        )
-        history = self.moves.read().where(f"batch_id < {batch_id}").join(arrivals, key, "left_semi")
-        standing = newest(history, key).selectExpr(*key, "seq AS standing_seq", "entered AS exited")
-        moves = arrivals.join(standing, key, "left").where("standing_seq IS NULL OR seq > standing_seq")
-        self.moves.replace(moves.withColumn("batch_id", F.lit(batch_id)))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*POST_KEY, "seq", "full_text")
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.moves.replace(self._moves_in(batch, batch_id))
         net = (
             F.expr(f"count_if(entered = '{name}') - count_if(exited = '{name}') AS n_{name}")
             for name in _CLASSES
@@ -74,12 +68,30 @@ class PolarityCounts(StreamJob):
         increments = self.moves.read_where(batch_id=batch_id).groupBy("topic").agg(*net)
         accumulate(self.counts, increments, batch_id, *sums(*(f"n_{name}" for name in _CLASSES)))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*POST_KEY, "seq", "full_text")
-
     def result(self) -> DataFrame:
         return self.counts.read().drop("batch_id")
 
+    def _moves_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's posts that are new or newer, with the class each enters and the one it exits."""
+        key = list(POST_KEY)
+        scored = self.scorer.score(current_posts(batch), "full_text")
+        arrivals, ids = materialize_with_metrics(
+            scored.selectExpr(*key, "seq", "coalesce(polarity, 'unscored') AS entered"),
+            least="min(id)",
+            greatest="max(id)",
+        )
+        history = (
+            self.moves.read()
+            .where((F.col("batch_id") < batch_id) & F.col("id").between(ids["least"], ids["greatest"]))
+            .join(arrivals, key, "left_semi")
+        )
+        standing = newest(history, key).selectExpr(*key, "seq AS standing_seq", "entered AS exited")
+        return (
+            arrivals.join(standing, key, "left")
+            .where("standing_seq IS NULL OR seq > standing_seq")
+            .withColumn("batch_id", F.lit(batch_id))
+        )
+
 
 class VideoReports(StreamJob):
     """Archives every response, and keeps each topic's scores at its latest response with videos."""

@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.session import default_settings
 from moodmill.storage.scratch import scratch_folder
 from moodmill.streaming.job import StreamJob
 
@@ -27,8 +28,13 @@ def replay(job: StreamJob, rows: DataFrame, order: str = "seq", batches: int = 3
 
     The job stops after each batch and resumes from its checkpoint for the next.
     """
-    landing = scratch_folder(rows.sparkSession, "landing")
+    spark = rows.sparkSession
+    landing = scratch_folder(spark, "landing")
     for batch in ordered_batches(rows, order, batches):
         batch.write.mode("append").parquet(landing)
-        job.start(job.read_landing(landing)).awaitTermination()
+        # Adaptive execution cannot resize state, so give it a partition per core, not Spark's 200.
+        cores = str(spark.sparkContext.defaultParallelism)
+        with default_settings(spark, {"spark.sql.shuffle.partitions": cores}):
+            query = job.start(job.read_landing(landing))
+        query.awaitTermination()
     return job.result()

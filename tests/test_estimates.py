@@ -19,7 +19,7 @@ def test_distinct_authors_count_an_account_once_over_all_days(spark, store):
         "CASE WHEN id = 1 THEN NULL WHEN id < 9 THEN '' ELSE string(id % 100000) END AS screen_name",
     )
     table = estimates.author_sketch_table(store)
-    table.overwrite(estimates.daily_author_sketches(scored))
+    table.replace(estimates.daily_author_sketches(scored))
     large, small = rows_of(estimates.distinct_authors(table.read()), "topic", "n_posts", "n_authors")
     assert small == ("small", 7, 1)
     assert large[1] == 299_991 and abs(large[2] - 100_000) < 3_000

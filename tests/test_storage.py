@@ -42,7 +42,9 @@ def test_replacing_leaves_other_topics_files_alone_and_no_rows_change_nothing(ta
     assert table.read_where(topic="b").inputFiles() == files
 
 
-def test_upserts_keep_the_greatest_seq_in_any_order_and_however_often(table):
+@pytest.mark.parametrize("small_batch_share", [0, 1000])
+def test_upserts_keep_the_greatest_seq_in_any_order_and_however_often(table, monkeypatch, small_batch_share):
+    monkeypatch.setattr("moodmill.storage.table.SMALL_BATCH_SHARE", small_batch_share)
     first = frame(SCHEMA, [("a", 1, 1, "old"), ("a", 2, 9, "newest"), ("b", 1, 2, "other topic")])
     second = frame(SCHEMA, [("a", 1, 4, None), ("a", 1, 3, "lost"), ("a", 2, 5, "late"), ("a", 3, 6, "x")])
     table.upsert(first.union(first))
