@@ -2,21 +2,32 @@
 
 A mention is a literal substring. No character is a wildcard, word boundaries don't matter,
 nothing is trimmed, and null text mentions nothing.
+
+Trying every keyword on every text would be a cross join in all but name. Instead, fragments of a
+text are looked up in an index of the keywords, and only the few candidates found there are tried.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import zlib
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.sql import constant, quoted
 from moodmill.operators.lookup import MAX_INLINE_BYTES, Lookup
 from moodmill.operators.rowwise import RowSteps
 
-# Up to here, trying every keyword on a text is faster than looking up the text's fragments.
-MAX_SCANNED_KEYWORDS = 1_000
+MAX_INLINE_KEYWORDS = 10_000
+
+# A text is probed for GRAM bytes at every STRIDE-th byte. That costs as much as trying
+# MIN_INDEXED_KEYWORDS keywords, and cannot miss one of at least GRAM + STRIDE - 1 bytes.
+GRAM = 3
+STRIDE = 4
+MIN_INDEXED_KEYWORDS = 24
+SLOTS_PER_KEYWORD = 32
+
 ANCHOR_LENGTHS = (1, 2, 4, 8, 16, 32)
 
 Keywords = DataFrame | Iterable[str] | str
@@ -36,17 +47,18 @@ class Watchlist:
     """Keywords that are all matched in one pass over the rows.
 
     ``keywords`` is a DataFrame with a ``topic`` column, or plain strings. The empty keyword
-    would match everything and is never searched for.
+    would match everything and is never searched for. Up to ``max_inline`` keywords travel with the
+    plan; more are indexed by Spark, with the same result.
     """
 
     def __init__(
-        self, spark: SparkSession, keywords: Keywords, max_scanned: int = MAX_SCANNED_KEYWORDS
+        self, spark: SparkSession, keywords: Keywords, max_inline: int = MAX_INLINE_KEYWORDS
     ) -> None:
         if not isinstance(keywords, DataFrame):
             listed = [keywords] if isinstance(keywords, str) else list(keywords)
             keywords = spark.sql(f"SELECT explode({constant(listed, 'array<string>')}) AS topic")
         self._keywords = keywords.select("topic")
-        self._max_scanned = max_scanned
+        self._max_inline = max_inline
 
     @property
     def topics(self) -> DataFrame:
@@ -83,13 +95,10 @@ class Watchlist:
         haystacks = {f"_haystack{n}": fold.format(quoted(text)) for n, text in enumerate(texts)}
         steps = RowSteps(rows).let(**haystacks)
 
-        listed = needles.limit(self._max_scanned + 1).collect()
-        everything = constant(
-            [row.asDict() for row in sorted(set(listed))],
-            "array<struct<topic:string,needle:string>>",
-        )
-        if len(listed) <= self._max_scanned and len(everything) <= MAX_INLINE_BYTES:
-            steps = steps.let(_candidates=everything)
+        listed = needles.limit(self._max_inline + 1).collect()
+        size = sum(len(keyword.topic) + len(keyword.needle) for keyword in listed)
+        if len(listed) <= self._max_inline and size <= MAX_INLINE_BYTES:
+            steps = _probed_candidates(steps, haystacks, sorted(set(listed)))
         else:
             steps = _anchored_candidates(steps, haystacks, needles.distinct())
 
@@ -97,8 +106,31 @@ class Watchlist:
         return steps.let(_found=f"filter(_candidates, keyword -> {mentioned})")
 
 
-def _anchored_candidates(steps: RowSteps, haystacks: Iterable[str], needles: DataFrame) -> RowSteps:
-    """Narrow a long list down to the keywords whose beginning, their anchor, occurs in the text."""
+def _probed_candidates(steps: RowSteps, haystacks: Collection[str], keywords: Sequence[Row]) -> RowSteps:
+    """The keywords that share a gram with a probe of the text, and those too short to probe for."""
+    needles = (keyword.needle.encode() for keyword in keywords)
+    indexed = {n: needle for n, needle in enumerate(needles) if len(needle) >= GRAM + STRIDE - 1}
+    table = constant([keyword.asDict() for keyword in keywords], "array<struct<topic:string,needle:string>>")
+    if len(indexed) < MIN_INDEXED_KEYWORDS:
+        return steps.let(_candidates=table)
+
+    slots: list[list[int]] = [[] for _ in range(SLOTS_PER_KEYWORD * len(indexed))]
+    for number, needle in indexed.items():
+        for start in range(STRIDE):
+            slots[zlib.crc32(needle[start : start + GRAM]) % len(slots)].append(number)
+    slot = f"int(crc32(substr(_bytes, start, {GRAM})) % {len(slots)})"
+    probes = f"""transform(
+        sequence(1, length(_bytes) + 1, {STRIDE}), start -> {constant(slots, "array<array<int>>")}[{slot}])"""
+    too_short = constant([n for n in range(len(keywords)) if n not in indexed], "array<int>")
+    return steps.let(
+        _bytes=f"binary(concat_ws('', {', '.join(haystacks)}))",
+        _numbers=f"sort_array(array_union({too_short}, flatten({probes})))",
+        _candidates=f"transform(_numbers, number -> {table}[number])",
+    )
+
+
+def _anchored_candidates(steps: RowSteps, haystacks: Collection[str], needles: DataFrame) -> RowSteps:
+    """The keywords whose anchor, a long beginning of one of a few lengths, occurs in the text."""
     fitting = F.expr(f"array_max(filter(array{ANCHOR_LENGTHS}, n -> n <= length(needle)))")
     needles = needles.withColumn("anchor_length", fitting)
     lengths = [row[0] for row in needles.select("anchor_length").distinct().collect()]

@@ -15,20 +15,21 @@ def test_one_keyword_is_a_case_sensitive_substring():
 
 
 @pytest.mark.parametrize("ignore_case", [False, True])
-@pytest.mark.parametrize("max_scanned", [1000, 2])
-def test_short_and_long_lists_equal_brute_force(spark, max_scanned, ignore_case):
+@pytest.mark.parametrize(("further", "max_inline"), [(0, 1000), (60, 1000), (60, 2)])
+def test_short_long_and_huge_lists_equal_brute_force(spark, further, max_inline, ignore_case):
     rng = random.Random(5)
-    pieces = [*KEYWORDS, "b", " ", "\n", "v2x0", "é", "\N{PARTY POPPER}"]
-    values = [None, *("".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(30))]
+    keywords = sorted({*KEYWORDS, *("".join(rng.choices("abcDé ", k=4 + n % 9)) for n in range(further))})
+    pieces = [*keywords, "b", " ", "\n", "v2x0", "é", "\N{PARTY POPPER}"]
+    values = [None, *("".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(300))]
     pairs = [(n, rng.choice(values), rng.choice(values)) for n in range(400)] + [(400, None, None)]
     fold = str.lower if ignore_case else str
     expected = sorted(
         (n, keyword)
         for n, *both in pairs
-        for keyword in KEYWORDS
+        for keyword in keywords
         if keyword and any(fold(keyword) in fold(text) for text in both if text)
     )
-    watchlist = Watchlist(spark, KEYWORDS + KEYWORDS, max_scanned)
+    watchlist = Watchlist(spark, keywords + keywords, max_inline)
     rows = frame("id int, title string, body string", pairs)
     matches = watchlist.match(rows, "title", "body", ignore_case=ignore_case)
     assert rows_of(matches, "id", "topic") == expected
