@@ -31,7 +31,7 @@ MAX_EXCLAMATIONS = 4
 BOOST_BY_QUESTION_MARKS = (0, 0, 0.36, 0.54, 0.96)
 NORMALISATION = 15
 
-REACH = len(DEGREE_PERCENT_BY_DISTANCE)
+NEGATED_VERB = r"'n\'t'"
 
 
 def units(weight: float) -> str:
@@ -40,74 +40,81 @@ def units(weight: float) -> str:
 
 
 def shouted(place: str) -> str:
-    """SQL test for a token in capitals in a text that is not all capitals."""
-    return f"(_mixed_case AND _tokens[{place}] RLIKE r'{ALL_CAPITALS}')"
+    """SQL test for a token in capitals in a text that is not all capitals.
+
+    Most tokens begin with a to z, which is much cheaper to see than matching the pattern.
+    """
+    token = f"_tokens[{place}]"
+    return f"(({token} < 'a' OR {token} > 'z') AND _mixed_case AND {token} RLIKE r'{ALL_CAPITALS}')"
 
 
 @dataclass(frozen=True)
 class ContextRules:
-    """SQL tests on the token at place ``i`` and the one ``back`` places before it."""
+    """SQL about the token at place ``i``, whose entry is ``entry``, and the one ``back`` places before."""
 
-    carries_opinion: str = "_entries[i].valence != 0"
-    cannot_modify: str = "_entries[i - back].valence IS NOT NULL"
+    carries_opinion: str = "entry.valence != 0"
+    modifies: str = f"""IF(_entries[i - back] IS NULL,
+        contains(_words[i - back], {NEGATED_VERB}), _entries[i - back].modifies)"""
     degree_shift: str = f"coalesce(_entries[i - back].degree, 0) * {units(DEGREE_SHIFT)}"
-    negates: str = r"back <= _entries[i - back].negation_reach OR contains(_words[i - back], 'n\'t')"
+    negates: str = f"_entries[i - back].kind = 'negator' OR contains(_words[i - back], {NEGATED_VERB})"
 
     def steps(self) -> dict[str, str]:
-        """Steps up to ``_hits``: the place ``i`` and final valence ``v`` of each opinion word."""
-        distances = ", ".join(str(back) for back in range(1, REACH + 1))
+        """Steps up to ``_valences``: every token's final valence, zero for most."""
+        distances = tuple(range(1, len(DEGREE_PERCENT_BY_DISTANCE) + 1))
         decay = f"element_at(array{DEGREE_PERCENT_BY_DISTANCE}, back)"
-        after_capitals = f"""entry.valence + CASE
-            WHEN NOT {shouted("i")} THEN 0
-            WHEN entry.valence > 0 THEN {units(CAPITALS_BOOST)}
-            ELSE -{units(CAPITALS_BOOST)} END"""
-        after_modifier = f"""IF(back > i OR ({self.cannot_modify}), v,
+        after_capitals = f"""IF({shouted("i")},
+            entry.valence + bigint(sign(entry.valence)) * {units(CAPITALS_BOOST)},
+            entry.valence)"""
+        after_modifier = f"""IF(back <= i AND ({self.modifies}),
             (v + bigint(sign(v)) * ({self.degree_shift}) * {decay} div 100)
-                * IF({self.negates}, {NEGATION_PERCENT}, 100) div 100)"""
+                * IF({self.negates}, {NEGATION_PERCENT}, 100) div 100,
+            v)"""
         after_contrast = f"""CASE
             WHEN _pivot < 0 OR _pivot = i THEN v
             WHEN i < _pivot THEN v * {BEFORE_CONTRAST_PERCENT} div 100
             ELSE v * {AFTER_CONTRAST_PERCENT} div 100 END"""
-        valence = (
-            f"aggregate(array({distances}), {after_capitals},"
-            f" (v, back) -> {after_modifier}, v -> {after_contrast})"
-        )
+        valence = f"""aggregate(
+            array{distances}, {after_capitals}, (v, back) -> {after_modifier}, v -> {after_contrast})"""
         return {
             "_pivot": f"array_position(_words, '{CONTRAST_WORD}') - 1",
             "_mixed_case": f"exists(_tokens, token -> token NOT RLIKE r'{ALL_CAPITALS}')",
-            "_hits": f"""filter(
-                transform(_entries, (entry, i) ->
-                    IF({self.carries_opinion}, named_struct('i', i, 'v', {valence}), NULL)),
-                hit -> hit.v != 0)""",
+            "_valences": f"transform(_entries, (entry, i) -> IF({self.carries_opinion}, {valence}, 0L))",
         }
 
 
-def _occurrences(mark: str) -> str:
-    return f"octet_length(_text) - octet_length(replace(_text, '{mark}'))"
+def _occurrences(mark: str, most: int) -> str:
+    return f"least(octet_length(_text) - octet_length(replace(_text, '{mark}')), {most})"
+
 
+_BY_QUESTION_MARKS = f"array({', '.join(map(units, BOOST_BY_QUESTION_MARKS))})"
+
+# From ``_valences`` to the text's net valence with the emphasis of its punctuation.
+STRENGTH = {
+    "_hits": "filter(_valences, v -> v != 0)",
+    "_emphasis": f"""IF(size(_hits) = 0, 0,
+        {_occurrences("!", MAX_EXCLAMATIONS)} * {units(EXCLAMATION_BOOST)}
+        + {_BY_QUESTION_MARKS}[{_occurrences("?", len(BOOST_BY_QUESTION_MARKS) - 1)}])""",
+    "_strength": f"""aggregate(_hits, 0L, (net, v) -> net + v,
+        net -> (net + bigint(sign(net)) * _emphasis) / {UNIT})""",
+}
+COMPOUND_SCORE = f"round(_strength / sqrt(_strength * _strength + {NORMALISATION}), 4)"
 
-# From ``_hits`` to the text's net valence and its positive, negative and whole mass.
-TOTALS = {
-    "_net": "aggregate(_hits.v, 0L, (total, v) -> total + v)",
-    "_up": f"aggregate(_hits.v, 0L, (total, v) -> IF(v > 0, total + {UNIT} + v, total))",
-    "_down": f"aggregate(_hits.v, 0L, (total, v) -> IF(v < 0, total + {UNIT} - v, total))",
-    "_emphasis": f"""least({_occurrences("!")}, {MAX_EXCLAMATIONS}) * {units(EXCLAMATION_BOOST)}
-        + array({", ".join(map(units, BOOST_BY_QUESTION_MARKS))})
-            [least({_occurrences("?")}, {len(BOOST_BY_QUESTION_MARKS) - 1})]""",
-    "_strength": f"(_net + bigint(sign(_net)) * _emphasis) / {UNIT}",
-    "_whole": f"""greatest(1, _up + _down + IF(_up = _down, 0, _emphasis)
-        + (size(_tokens) - size(_hits)) * {UNIT})""",
+# From there to the text's positive, negative and whole mass.
+MASSES = {
+    "_up": f"aggregate(_hits, 0L, (mass, v) -> IF(v > 0, mass + {UNIT} + v, mass))",
+    "_down": f"aggregate(_hits, 0L, (mass, v) -> IF(v < 0, mass + {UNIT} - v, mass))",
+    "_whole": f"_up + _down + IF(_up = _down, 0, _emphasis) + (size(_tokens) - size(_hits)) * {UNIT}",
 }
 
 
 def _proportion(side: str, other: str) -> str:
     """``side`` over the whole mass to three decimals, halves rounded up without rounding error."""
     mass = f"CAST({side} + IF({side} > {other}, _emphasis, 0) AS DECIMAL(20))"
-    return f"((2000 * {mass}) div _whole + 1) div 2 / 1000"
+    return f"IF({side} = 0, 0D, ((2000 * {mass}) div _whole + 1) div 2 / 1000)"
 
 
 SCORES = {
-    "compound_score": f"round(_strength / sqrt(_strength * _strength + {NORMALISATION}), 4)",
+    "compound_score": COMPOUND_SCORE,
     "positive_score": _proportion("_up", "_down"),
     "negative_score": _proportion("_down", "_up"),
 }

@@ -60,7 +60,9 @@ class IdiomScorer(Scorer):
     rules = ContextRules(
         carries_opinion=f"""{ContextRules.carries_opinion}
             AND NOT (_words[i] = 'no' AND get(_entries, i + 1).valence IS NOT NULL)""",
-        cannot_modify=f"{ContextRules.cannot_modify} AND _words[i - back] != 'no'",
+        modifies=f"""{ContextRules.modifies}
+            OR _words[i - back] = 'no'
+            OR _words[i - back] = 'least' AND _entries[i - back].valence IS NULL""",
         degree_shift=f"""coalesce(_entries[i - back].degree
             * ({units(DEGREE_SHIFT)} + IF({shouted("i - back")}, {units(CAPITALS_BOOST)}, 0)), 0)""",
         negates=f"""{ContextRules.negates}

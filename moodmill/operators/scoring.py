@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.polarity import SCORE_COLUMNS, polarity
-from moodmill.functions.sentiment import REACH, SCORES, TOTALS, UNIT, ContextRules
+from moodmill.functions.sentiment import (
+    COMPOUND_SCORE,
+    MASSES,
+    NEGATED_VERB,
+    SCORES,
+    STRENGTH,
+    UNIT,
+    ContextRules,
+)
 from moodmill.functions.sql import quoted
 from moodmill.functions.tokens import ONLY_LETTERS, tokens
 from moodmill.operators.lookup import MAX_INLINE_ENTRIES, Lookup
@@ -17,17 +25,19 @@ def vocabulary(lexicon: DataFrame, rule_words: DataFrame | None) -> DataFrame:
     """One entry per word that the lexicon or the rules know.
 
     Its ``valence`` is null unless the lexicon lists the word, and zero for a listed degree word.
+    A word that the lexicon lists never ``modifies`` the words after it.
     """
     words = lexicon.selectExpr("token AS key", "double(valence) AS valence", "string(NULL) AS kind")
     if rule_words is not None:
         words = words.union(rule_words.selectExpr("word", "NULL", "kind"))
     merged = words.groupBy("key").agg(F.expr("max(valence) AS valence"), F.expr("max(kind) AS kind"))
+    modifier = f"kind IN ('booster', 'dampener', 'negator') OR contains(key, {NEGATED_VERB})"
     return merged.selectExpr(
         "key",
         f"""struct(
             bigint(rint(valence * IF(kind IN ('booster', 'dampener'), 0, {UNIT}))) AS valence,
             CASE kind WHEN 'booster' THEN 1 WHEN 'dampener' THEN -1 END AS degree,
-            IF(kind = 'negator', {REACH}, NULL) AS negation_reach,
+            IF(valence IS NULL AND ({modifier}), true, NULL) AS modifies,
             kind
         ) AS entry""",
     )
@@ -57,7 +67,7 @@ class Scorer:
 
     def compound(self, rows: DataFrame, text: str, into: str) -> DataFrame:
         """Add only the compound score, as ``into``; for rows that hold several texts."""
-        return self._weighed(rows, text).let(**TOTALS).add(**{into: SCORES["compound_score"]})
+        return self._weighed(rows, text).let(**STRENGTH).add(**{into: COMPOUND_SCORE})
 
     def terms(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``terms``: the lower-cased words, letters only, that neither table lists."""
@@ -78,11 +88,12 @@ class Scorer:
 
     def explain(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """One row per token that moves the score: ``token_no``, ``token`` and exact ``valence``."""
+        places = "array_compact(transform(_valences, (v, i) -> IF(v != 0, i, NULL)))"
         return self._weighed(rows, text).explode(
-            f"""transform(_hits, hit -> named_struct(
-                'token_no', hit.i + 1,
-                'token', _tokens[hit.i],
-                'valence', CAST(hit.v AS DECIMAL(16)) * {1 / UNIT}BD))"""
+            f"""transform({places}, i -> named_struct(
+                'token_no', i + 1,
+                'token', _tokens[i],
+                'valence', CAST(_valences[i] AS DECIMAL(16)) * {1 / UNIT}BD))"""
         )
 
     def _tokenize(self, steps: RowSteps) -> RowSteps:
@@ -99,7 +110,7 @@ class Scorer:
         return self._looked_up(rows, text).let(**self.rules.steps())
 
     def _add_scores(self, rows: DataFrame, text: str, **more: str) -> DataFrame:
-        steps = self._weighed(rows.drop(*SCORE_COLUMNS, "polarity"), text).let(**TOTALS)
+        steps = self._weighed(rows.drop(*SCORE_COLUMNS, "polarity"), text).let(**STRENGTH, **MASSES)
         return steps.add(**SCORES, **more).withColumn("polarity", polarity())
 
 
