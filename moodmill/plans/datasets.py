@@ -18,6 +18,7 @@ from moodmill.sources.datasets import as_records, detect_format, read_dataset
 from moodmill.sources.tables import spread
 from moodmill.storage.scratch import materialize
 from moodmill.storage.store import Store
+from moodmill.storage.table import Table
 
 
 def run_dataset_job(
@@ -36,22 +37,23 @@ def run_dataset_job(
     """Archive a dataset, find its texts, then match, score, store and report every keyword.
 
     The texts of text files are their sentences; those of CSV and JSON files are the whole values
-    of ``text_column``, by default the column with the longest string. The format defaults to
-    what the file names say and ``name`` to the folder's. Every run appends the dataset to the raw
-    and prepared stores again. The files are parsed once; later steps read the archived rows.
+    of ``text_column``. By default that is the column with the longest string, among those whose
+    inferred type is string. The format defaults to what the file names say and ``name`` to the
+    folder's. Every run appends the dataset to the raw and prepared stores again, and each step
+    reads what the one before has stored.
     """
     spark = rule_words.sparkSession
     store = Store(spark, store_root)
     data_format = data_format or detect_format(spark, folder)
-    this_run = {
-        "format": data_format,
-        "file_name": name or folder.rstrip("/").rpartition("/")[2],
-        "upload_id": time.time_ns(),
-    }
+    name = name or folder.rstrip("/").rpartition("/")[2]
+    run_id = time.time_ns()
+
+    def stored_by_this_run(table: Table) -> DataFrame:
+        return spread(table.read_where(format=data_format, file_name=name, upload_id=run_id))
 
     rows = read_dataset(spark, folder, data_format, options)
-    store.raw_files.append(as_records(rows, *this_run.values()), regroup=False)
-    records = spread(store.raw_files.read_where(**this_run))
+    store.raw_files.append(as_records(rows, data_format, name, run_id), regroup=False)
+    records = stored_by_this_run(store.raw_files)
 
     if data_format == "txt":
         texts = split_sentences(records.withColumn("text", F.get("cells", 0)), "text", rule_words)
@@ -60,13 +62,14 @@ def run_dataset_job(
         if column not in rows.columns:
             raise ValueError(f"{folder} has no text column; its columns are {rows.columns}.")
         texts = records.withColumn("text", text_in(str(rows.columns.index(column))))
-    store.prepared_texts.append(texts.withColumnRenamed("record_no", "text_no"), regroup=False)
+    store.prepared_texts.append(texts.withColumn("text_no", F.lit(None)), regroup=False)
 
     watchlist = Watchlist(spark, keywords)
-    prepared = store.prepared_texts.read_where(**this_run).select("upload_id", "text")
+    prepared = stored_by_this_run(store.prepared_texts).select("text")
     matches = watchlist.tag(prepared, "text", ignore_case=ignore_case).where("size(topics) > 0")
     scored = materialize(scorer.score(matches)).withColumn("topic", F.explode("topics"))
-    store.scored_texts.replace(scored)
+    # A dataset has no place in the order of uploads, so any later upload may replace its scores.
+    store.scored_texts.replace(scored.withColumn("upload_id", F.lit(None)))
     return Report(store.scored_texts.read_folders_of(scored), TEXTS, watchlist)
 
 

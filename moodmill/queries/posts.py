@@ -8,13 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.functions.polarity import SCORE_COLUMNS
+from moodmill.operators.batches import ordered_batches
 from moodmill.plans import posts as jobs
 from moodmill.plans.documents import ingest_documents
 from moodmill.queries import shared_sql as sql
 from moodmill.queries.landed import Landed
 from moodmill.sources import posts as feed
 from moodmill.sources.posts import POST_COLUMNS
-from moodmill.streaming.replay import ordered_batches
 
 _MATCHES = f"""{sql.WATCHED}, {sql.one_post_per("id")},
     matches AS (

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.operators import text_column
+from moodmill.operators.batches import ordered_batches
 from moodmill.plans import uploads as jobs
 from moodmill.queries import shared_sql as sql
 from moodmill.queries.landed import Landed
 from moodmill.sources.uploads import FORMATS, explode_records, malformed_uploads, parse_uploads, route
 from moodmill.storage.scratch import materialize
-from moodmill.streaming.replay import ordered_batches
 
 _FILES = r"""
     files AS (

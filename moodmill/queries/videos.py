@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from moodmill.analytics import videos as analytics
 from moodmill.functions.polarity import SCORE_COLUMNS
+from moodmill.operators.batches import ordered_batches
 from moodmill.operators.reports import VIDEOS, top_examples
 from moodmill.plans import videos as jobs
 from moodmill.queries import shared_sql as sql
 from moodmill.queries.landed import Landed
 from moodmill.sources import videos as feed
 from moodmill.sources.videos import VIDEO_COLUMNS
-from moodmill.streaming.replay import ordered_batches
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 

@@ -49,8 +49,11 @@ def read_dataset(
     """
     if data_format not in FORMATS:
         raise ValueError(f"Unsupported format {data_format!r}; use one of {', '.join(FORMATS)}.")
-    reader = spark.read.options(**{**READER_OPTIONS[data_format], **(options or {})})
-    return reader.format("text" if data_format == "txt" else data_format).load(folder)
+    options = {**READER_OPTIONS[data_format], **(options or {})}
+    if data_format == "csv" and _has_distinct_names(spark, folder, options):
+        # Fail on a file with another header rather than read its cells under the wrong names.
+        options.setdefault("enforceSchema", "false")
+    return spark.read.format("text" if data_format == "txt" else data_format).options(**options).load(folder)
 
 
 def as_records(rows: DataFrame, data_format: str, name: str, upload_id: int) -> DataFrame:
@@ -72,6 +75,12 @@ def as_records(rows: DataFrame, data_format: str, name: str, upload_id: int) ->
     )
 
 
+def _has_distinct_names(spark: SparkSession, folder: str, options: Mapping[str, str]) -> bool:
+    """Spark renames empty and repeated column names, and can then no longer compare headers."""
+    header = spark.read.options(**{**options, "header": "false", "inferSchema": "false"}).csv(folder).first()
+    return header is not None and len({name.lower() for name in header if name}) == len(header)
+
+
 def _json_type(data_type: DataType) -> str:
     names = {NumericType: "number", BooleanType: "boolean", StructType: "object", ArrayType: "array"}
     return next((name for kind, name in names.items() if isinstance(data_type, kind)), "string")

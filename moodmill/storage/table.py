@@ -72,9 +72,9 @@ class Table:
     key: Sequence[str] = ()
     version: Sequence[str] = ("seq",)
 
-    @cached_property
+    @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).fieldNames()
+        return self._struct.fieldNames()
 
     def exists(self) -> bool:
         return bool(existing(self.spark, [self.path]))
@@ -170,6 +170,10 @@ class Table:
     def _newest(self, rows: DataFrame) -> DataFrame:
         return newest(rows, self.key, self.version)
 
+    @cached_property
+    def _struct(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     @property
     def _folder_columns(self) -> list[str]:
         return [f"CAST({sql} AS STRING) AS {name}" for name, sql in self.layout.folders.items()]
@@ -181,7 +185,7 @@ class Table:
     def _read(self, folders: Sequence[str]) -> DataFrame:
         found = existing(self.spark, folders)
         if not found:
-            no_rows = F.lit(None).cast(StructType.fromDDL(self.schema)).alias("row")
+            no_rows = F.lit(None).cast(self._struct).alias("row")
             return self.spark.range(0).where("false").select(no_rows).select("row.*")
         levels = ", ".join(f"{name} string" for name in self.layout.folders)
         reader = self.spark.read.schema(f"{self.schema}, {levels}").option("basePath", self.path)
@@ -190,11 +194,9 @@ class Table:
         with default_settings(self.spark, {LISTING_TASKS_SETTING: cores}):
             return reader.parquet(*found).drop(*self.layout.folders)
 
-    def _write(
-        self, rows: DataFrame, mode: str, regroup: bool = True, scope: str = "dynamic"
-    ) -> None:
+    def _write(self, rows: DataFrame, mode: str, regroup: bool = True, scope: str = "dynamic") -> None:
         levels = list(self.layout.folders)
-        placed = rows.to(StructType.fromDDL(self.schema)).selectExpr("*", *self._folder_columns)
+        placed = rows.select(*self.columns).to(self._struct).selectExpr("*", *self._folder_columns)
         if regroup:
             # Rebalancing gathers each folder's rows but splits a large folder over many tasks.
             placed = placed.hint("rebalance", *levels)

@@ -2,27 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from moodmill.operators.batches import ordered_batches
 from moodmill.session import default_settings
 from moodmill.storage.scratch import scratch_folder
 from moodmill.streaming.job import StreamJob
 
 
-def ordered_batches(rows: DataFrame, order: str, batches: int) -> list[DataFrame]:
-    """Cut rows into consecutive ranges of the non-null column ``order``, of about equal size."""
-    fractions = [step / batches for step in range(1, batches)]
-    cuts = rows.agg(F.percentile_approx(order, fractions, 100)).first()[0] if fractions else None
-    if not cuts:
-        return [rows]
-    value = F.col(order)
-    between = [(value > low) & (value <= high) for low, high in pairwise(cuts)]
-    return [rows.where(part) for part in (value <= cuts[0], *between, value > cuts[-1])]
-
-
 def replay(job: StreamJob, rows: DataFrame, order: str = "seq", batches: int = 3) -> DataFrame:
     """Stream ``rows`` through a job that has not run before, and return its result.
 

@@ -114,6 +114,22 @@ class TestDatasets:
         assert rows_of(store.raw_files.read(), "cells")[0] == (["007", None, "x"],)
         assert rows_of(run(files, text_column="other").scored, "text") == [("tea",)]
 
+    def test_csv_headers_may_repeat_a_name_but_must_agree_between_files(self, run):
+        assert rows_of(run({"a.csv": "x,x,\n1,tea,\n"}).scored, "text") == [("tea",)]
+        with pytest.raises(Exception, match="header does not conform"):
+            run({"a.csv": "n,t\n1,tea\n", "b.csv": "t,n\ntea,2\n"})
+
+    def test_a_later_upload_replaces_a_datasets_scores(self, run, store, scorer, rule_words):
+        run({"a.txt": "good tea"})
+        run_upload_job(uploads(("b.txt", "tea", "bad tea")), store.root, scorer, rule_words)
+        assert rows_of(store.scored_texts.read(), "text") == [("bad tea",)]
+
+    @pytest.mark.parametrize("name", ["a.txt", "a.csv", "a.json"])
+    def test_a_byte_order_mark_is_dropped(self, run, name):
+        body = {"a.txt": "tea", "a.csv": "t\ntea", "a.json": '{"t": "tea"}'}[name]
+        report = run({name: "\N{ZERO WIDTH NO-BREAK SPACE}" + body}, text_column="t")
+        assert rows_of(report.scored, "text") == [("tea",)]
+
     def test_json_files_may_differ_in_keys(self, run, store):
         nested = {"note": "a very long nested text about tea"}
         files = {
