@@ -3,6 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import DataType, StructType
+
+# The kind of variant value from which each Spark type may be taken.
+_VARIANT_KINDS = {
+    "string": "STRING",
+    "timestamp_ntz": "STRING",
+    "int": "BIGINT",
+    "bigint": "BIGINT",
+    "boolean": "BOOLEAN",
+    "array<string>": "ARRAY<STRING>",
+}
 
 
 def let_last_duplicate_key_win(spark: SparkSession) -> None:
@@ -38,19 +49,14 @@ def json_type(value: str) -> str:
         WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END"""
 
 
-# The kind of variant value from which each Spark type may be taken.
-_VARIANT_KINDS = {
-    "string": "STRING",
-    "timestamp_ntz": "STRING",
-    "int": "BIGINT",
-    "bigint": "BIGINT",
-    "boolean": "BOOLEAN",
-    "array<string>": "ARRAY<STRING>",
-}
+def typed_value(data_type: DataType, path: str = "$[0]") -> str:
+    """SQL: the value at ``path`` of ``_document`` as ``data_type``, a struct field by field.
 
-
-def field(path: str, data_type: str) -> str:
-    """SQL: a field of ``_document``; null if it is missing, too large or of another JSON type."""
-    value = f"try_variant_get(_document, '$[0].{path}')"
-    fits = f"schema_of_variant({value}) = '{_VARIANT_KINDS[data_type]}'"
-    return f"IF({fits}, try_cast({value} AS {data_type}), NULL)"
+    Nothing is converted from another JSON type. A field that is missing, too large or of another
+    type is null, and leaves the other fields intact.
+    """
+    if isinstance(data_type, StructType):
+        fields = (f"'{f.name}', {typed_value(f.dataType, f'{path}.{f.name}')}" for f in data_type)
+        return f"named_struct({', '.join(fields)})"
+    value, name = f"try_variant_get(_document, '{path}')", data_type.simpleString()
+    return f"IF(schema_of_variant({value}) = '{_VARIANT_KINDS[name]}', try_cast({value} AS {name}), NULL)"

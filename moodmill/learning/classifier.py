@@ -7,6 +7,8 @@ are partitioned. Hashing fixes the model's size, so predicting is a map-only ste
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -61,18 +63,18 @@ def evaluate(model: NaiveBayesModel, held_out: DataFrame) -> DataFrame:
 
 
 def run_classifier_job(messages: DataFrame, store_root: str) -> tuple[DataFrame, DataFrame]:
-    """Train and save a model, then label every message with the saved one.
+    """Train a model, save it as a new version, and label every message with the saved one.
 
     Returns the labelled messages and the evaluation on the test split, which is stored as well.
     """
     store = Store(messages.sparkSession, store_root)
     split = with_split(messages)
-    path = f"{store.root}/models/polarity/model"
-    train(split.where("split = 'train'")).write().overwrite().save(path)
-    model = NaiveBayesModel.load(path)
+    version = f"models/polarity/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    train(split.where("split = 'train'")).save(f"{store.root}/{version}/model")
+    model = NaiveBayesModel.load(f"{store.root}/{version}/model")
 
     schema = "n_test bigint, accuracy double, baseline_accuracy double"
-    evaluation = store.table("models/polarity/evaluation", schema, WHOLE)
+    evaluation = store.table(f"{version}/evaluation", schema, WHOLE)
     evaluation.replace(evaluate(model, split.where("split = 'test'")))
     return predict(model, split), evaluation.read()
 

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from moodmill.storage.scratch import materialize, materialize_with_metrics
 
+# A node's edges are kept as lists of about this length, so that no row or group grows with a hub.
+TARGETS_PER_ROW = 256
+
 
 def find_roots(forest: DataFrame) -> DataFrame:
     """Each ``node``'s ``root`` and ``depth``, given its ``parent``, which is null for a root.
@@ -91,15 +94,19 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     degrees = edges.selectExpr(ends).groupBy("node").agg(F.sum("leaves").alias("degree"))
     nodes, metrics = materialize_with_metrics(degrees, nodes="count(*)")
     size = metrics["nodes"] or 1
-    weighted = materialize(edges.join(nodes.toDF("source", "degree"), "source"))
+    outgoing = materialize(
+        edges.join(nodes.toDF("source", "degree"), "source")
+        .groupBy("source", "degree", F.expr(f"pmod(hash(target), degree div {TARGETS_PER_ROW} + 1) AS part"))
+        .agg(F.collect_list("target").alias("targets"))
+    )
 
     received = nodes.selectExpr("node AS source", "0D AS received").limit(0)
     even_share = 1 / size
     for _ in range(iterations):
-        sent = F.expr(f"{damping}D * ({even_share!r}D + coalesce(received, 0)) / degree")
-        flows = weighted.join(received, "source", "left").groupBy("target").agg(F.sum(sent))
+        sent = f"{damping}D * ({even_share!r}D + coalesce(received, 0)) / degree AS sent"
+        flows = outgoing.join(received, "source", "left").selectExpr("explode(targets) AS target", sent)
         received, metrics = materialize_with_metrics(
-            flows.toDF("source", "received"), travelled="sum(received)"
+            flows.groupBy("target").sum("sent").toDF("source", "received"), travelled="sum(received)"
         )
         even_share = (1 - (metrics["travelled"] or 0)) / size
     return nodes.join(received.toDF("node", "received"), "node", "left").selectExpr(

@@ -15,7 +15,7 @@ from moodmill.sources.uploads import FORMATS, file_format
 # With `multiLine` a file is read by one task; turn it off for huge files of one-line records.
 READER_OPTIONS = {
     "txt": {},
-    "csv": {"header": "true", "multiLine": "true", "escape": '"'},
+    "csv": {"header": "true", "multiLine": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'},
     "json": {"multiLine": "true", "mode": "FAILFAST"},
 }
 

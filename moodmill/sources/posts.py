@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodmill.functions import json_values
-from moodmill.functions.json_values import field
 from moodmill.operators.matching import Watchlist
 from moodmill.operators.ranking import newest, top_k
 from moodmill.operators.rowwise import RowSteps
+from moodmill.sources import schemas
 
-POST_COLUMNS = (
-    "tweet_id", "full_text", "user", "retweet_count", "favorite_count", "lang", "retweeted",
-)
+POST_COLUMNS = ("tweet_id", "full_text", "user", "retweet_count", "favorite_count", "lang", "retweeted")
 POST_KEY = ("id", "topic")
 SEARCH_LANGUAGE = "en"
 SEARCH_RESULTS = 10
@@ -69,26 +68,10 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     does not fit its declared type is null and leaves the rest intact.
     """
     json_values.let_last_duplicate_key_win(documents.sparkSession)
-    steps = RowSteps(documents).let(
-        **json_values.document_steps("payload"), _id=field("id", "bigint")
-    )
-    return steps.add(
-        defect=f"""CASE
-            WHEN _document IS NULL OR NOT {json_values.opens_object("payload")} THEN 'malformed'
-            WHEN _id IS NULL THEN 'bad_id' END""",
-        id="_id",
-        created_at=field("created_at", "timestamp_ntz"),
-        full_text=field("full_text", "string"),
-        author=f"""named_struct(
-            'screen_name', {field("user.screen_name", "string")},
-            'name', {field("user.name", "string")},
-            'followers_count', {field("user.followers_count", "int")})""",
-        retweet_count=field("retweet_count", "int"),
-        favorite_count=field("favorite_count", "int"),
-        lang=field("lang", "string"),
-        retweeted=field("retweeted", "boolean"),
-        in_reply_to_id=field("in_reply_to_id", "bigint"),
-        entities=f"""named_struct(
-            'hashtags', {field("entities.hashtags", "array<string>")},
-            'mentions', {field("entities.mentions", "array<string>")})""",
-    )
+    post = json_values.typed_value(StructType.fromDDL(schemas.POST_PAYLOAD))
+    steps = RowSteps(documents).let(**json_values.document_steps("payload"), _post=post)
+    defect = f"""CASE
+        WHEN _document IS NULL OR NOT {json_values.opens_object("payload")} THEN 'malformed'
+        WHEN _post.id IS NULL THEN 'bad_id' END"""
+    parsed = steps.add(defect=defect, post="_post")
+    return parsed.selectExpr("* EXCEPT (post)", "post.*").withColumnRenamed("user", "author")

@@ -9,6 +9,12 @@ POSTS = """seq bigint, topic string, fetched_at timestamp_ntz, id bigint, create
 # Posts that are still unparsed JSON.
 POST_DOCUMENTS = "seq bigint, topic string, fetched_at timestamp_ntz, payload string"
 
+# The fields that are read from such a payload. It may hold any others as well.
+POST_PAYLOAD = """id bigint, created_at timestamp_ntz, full_text string,
+    `user` struct<screen_name: string, name: string, followers_count: int>,
+    retweet_count int, favorite_count int, lang string, retweeted boolean, in_reply_to_id bigint,
+    entities struct<hashtags: array<string>, mentions: array<string>>"""
+
 VIDEO_ITEM = """etag string, id struct<kind: string, video_id: string>,
     snippet struct<published_at: timestamp_ntz, channel_id: string, channel_title: string,
         title: string, description: string>"""

@@ -21,7 +21,12 @@ TOPICS = {
     "": "drinks",
     "unused": "films",
 }
-WORDS = [*LEXICON, *RULE_WORDS, *"tea TEA Tea CAFÉ 007 station BAD!! so. isn't ?? \"x,y\"".split(), "\n"]
+WORDS = [
+    *LEXICON,
+    *RULE_WORDS,
+    *"tea tea TEA Tea CAFÉ 007 station BAD!! so. isn't ?? #".split(),
+    *['"x,y"', "\\", '\\"', "\n", "\r", "\r\n", "\0", ""],
+]
 HANDLES = ["ann", "Ann", "bob", "cy", "", "\N{FULLWIDTH LATIN SMALL LETTER A}", "\N{PARTY POPPER}"]
 TAGS = ["Good", "good", "BAD", "okay", "x", "y", "Z", ""]
 IDS = [-(2**63), -1, *range(60), 2**53 + 1, 2**63 - 1]

@@ -66,7 +66,7 @@ def test_components_of_a_shuffled_chain_a_star_and_a_pair():
 
 def test_page_rank_equals_plain_iteration_with_dead_ends():
     rng = random.Random(8)
-    edges = {(rng.randrange(25), rng.randrange(5, 40)) for _ in range(90)}
+    edges = {(rng.randrange(25), rng.randrange(5, 40)) for _ in range(90)} | {(7, n) for n in range(600)}
     targets = defaultdict(list)
     for source, target in edges:
         targets[source].append(target)
