@@ -8,6 +8,8 @@ from __future__ import annotations
 
 CELL_TYPES = ("int", "bigint", "double", "boolean", "date", "timestamp")
 
+# What a typed cell can begin with. Checking this first spares most text all the patterns.
+_FIRST_CHARACTERS = "-0123456789tTfF"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
@@ -19,6 +21,7 @@ def _bits(*names: str) -> int:
 def fitting_types(cell: str) -> str:
     """SQL: the bit set of types that the untrimmed cell fits; null for a null cell."""
     return rf"""CASE
+        WHEN NOT contains('{_FIRST_CHARACTERS}', left({cell}, 1)) THEN 0
         WHEN {cell} RLIKE r'\A-?[0-9]+\z' THEN CASE
             WHEN try_cast({cell} AS INT) IS NOT NULL THEN {_bits("int", "bigint", "double")}
             WHEN try_cast({cell} AS BIGINT) IS NOT NULL THEN {_bits("bigint", "double")}

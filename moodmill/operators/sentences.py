@@ -50,8 +50,8 @@ def split_sentences(
         )
         return split_pieces(steps, text, ends_sentence="_abbreviated[i] IS NULL")
 
-    spelled = "|".join(re.escape(word) for word in sorted(listed) if word == word.lower())
-    unless_listed = rf"(?<!(?<!{NON_SPACE})(?iu:{spelled}))" if spelled else ""
+    spelled = "|".join(_any_case(word) for word in sorted(listed) if word == word.lower())
+    unless_listed = rf"(?<!(?<!{NON_SPACE})(?:{spelled}))" if spelled else ""
     boundary = constant([rf"({ENDING}){unless_listed}{SPACE}"], "array<string>")
     marked = rf"regexp_replace({quoted(text)}, {boundary}[0], '$1\n')"
     return _split_lines(RowSteps(rows), text, marked)
@@ -71,6 +71,12 @@ def split_pieces(steps: RowSteps, text: str, ends_sentence: str) -> DataFrame:
     return _split_lines(steps, text, f"array_join({marked}, '')")
 
 
+def _any_case(word: str) -> str:
+    """A pattern for the word with any of its letters in upper case."""
+    forms = (letter + letter.upper() if letter.upper().lower() == letter else letter for letter in word)
+    return "".join(f"[{re.escape(both)}]" for both in forms)
+
+
 def _split_lines(steps: RowSteps, text: str, marked: str) -> DataFrame:
     sentences = steps.explode(
         f"""transform(

@@ -21,7 +21,8 @@ def screen_documents(documents: DataFrame, store: Store) -> DataFrame:
 
 def upsert_scores(parsed: DataFrame, store: Store, scorer: Scorer) -> None:
     """Score the newest valid version of each post and merge it into the scored posts."""
-    store.scored_posts.upsert(score_posts(current_posts(parsed.where("defect IS NULL")), scorer))
+    scored = score_posts(current_posts(parsed.where("defect IS NULL")), scorer)
+    store.scored_posts.upsert(scored, unique_keys=True)
 
 
 def ingest_documents(documents: DataFrame, store_root: str, scorer: Scorer) -> DataFrame:

@@ -12,6 +12,7 @@ from moodmill.operators.scoring import Scorer
 from moodmill.plans.report import Report
 from moodmill.sources.lexicons import apply_edits
 from moodmill.sources.posts import current_posts, flatten_posts, search_posts
+from moodmill.sources.tables import spread
 from moodmill.storage.scratch import materialize
 from moodmill.storage.store import Store
 
@@ -36,7 +37,7 @@ def run_post_job(
     store = Store(posts.sparkSession, store_root)
     watchlist = Watchlist(posts.sparkSession, keywords)
     matches = materialize(search_posts(posts, watchlist, limit))
-    store.raw_posts.upsert(matches)
+    store.raw_posts.upsert(matches, unique_keys=True)
     store.scored_posts.replace(score_posts(matches, scorer))
     return Report(store.scored_posts.read_folders_of(matches), POSTS, watchlist)
 
@@ -64,7 +65,7 @@ def rescore_archive(
     """
     store = Store(lexicon.sparkSession, store_root)
     store.lexicon.overwrite(materialize(apply_edits(lexicon, edits)))
-    stored = store.scored_posts.read().withColumnsRenamed(
+    stored = spread(store.scored_posts.read()).withColumnsRenamed(
         {"compound_score": "old_score", "polarity": "old_polarity"}
     )
     rescored = materialize(Scorer(store.lexicon.read(), rule_words).score(stored, "full_text"))

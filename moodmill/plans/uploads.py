@@ -12,6 +12,7 @@ from moodmill.operators import reports
 from moodmill.operators.scoring import Scorer
 from moodmill.operators.sentences import split_sentences
 from moodmill.operators.text_column import detect_text_columns, project_text
+from moodmill.sources.tables import spread
 from moodmill.sources.uploads import explode_records, parse_uploads
 from moodmill.storage.scratch import materialize
 from moodmill.storage.store import Store
@@ -75,8 +76,7 @@ def run_upload_job(
     parsed, texts = _archive(store.upload_verdicts.missing(uploads), store, rule_words)
 
     mentions = texts.where("contains(text, keyword)").selectExpr("keyword AS topic", "upload_id", "text")
-    # One large file may hold most of the matches; dealing them out is cheap next to scoring them.
-    matches = materialize(scorer.score(mentions.hint("rebalance")))
+    matches = materialize(scorer.score(spread(mentions)))
     store.scored_texts.replace(store.scored_texts.newer_than_stored(matches, F.col("upload_id")))
 
     store.upload_verdicts.append(_verdicts(parsed, texts, matches))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.sources.schemas import BY_TABLE_NAME
-from moodmill.storage.filesystem import input_size
+from moodmill.storage.filesystem import scanned_bytes
 
 USUAL_ROW_GROUP_BYTES = 128 * 2**20
 
@@ -16,12 +16,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out rows that come from too few row groups to keep all cores busy with text work.
+    """Deal out a scan that may hold too few row groups to keep all cores busy with text work.
 
-    Input of any real size is returned as it is, without a shuffle.
+    A row group is read by one task however the file is split. Input of at least one row group per
+    core is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = input_size(rows)
-    if size.files >= cores or size.bytes >= cores * USUAL_ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(cores)
+    return rows if scanned_bytes(rows) >= cores * USUAL_ROW_GROUP_BYTES else rows.repartition(cores)

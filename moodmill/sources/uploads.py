@@ -15,6 +15,8 @@ from moodmill.operators.rowwise import RowSteps
 
 FORMATS = ("txt", "csv", "json")
 
+_IDS_PER_SECOND = 10**9
+
 _LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"
 # A cell in double quotes, in which a quote is doubled, or a bare cell that opens with none.
 _CELL = r'(?>"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
@@ -36,16 +38,24 @@ def route(uploads: DataFrame) -> DataFrame:
 
 
 def read_upload_folder(spark: SparkSession, folder: str, keyword: str) -> DataFrame:
-    """Every file below ``folder`` as an upload for ``keyword``, ordered by modification time."""
+    """Every file below ``folder`` as an upload for ``keyword``.
+
+    An upload's id is the second of its last change followed by a hash of its path and keyword. Ids
+    thus follow the order of arrival, and a file keeps its id for as long as it is unchanged.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.withColumn("keyword", F.lit(keyword)).selectExpr(
-        f"unix_seconds(modificationTime) * {10**9}"
-        f" + pmod(xxhash64(path, keyword), {10**9}) AS upload_id",
+    uploads = files.withColumn("keyword", F.lit(keyword)).selectExpr(
+        f"unix_seconds(modificationTime) * {_IDS_PER_SECOND}"
+        f" + pmod(xxhash64(path, keyword), {_IDS_PER_SECOND}) AS upload_id",
         "substring_index(path, '/', -1) AS file_name",
         "keyword",
         "convert_timezone('UTC', modificationTime) AS uploaded_at",
         "make_valid_utf8(string(content)) AS body",
     )
+    by_id = uploads.groupBy("upload_id").agg(F.count("*").alias("files"), F.min("file_name").alias("name"))
+    if clash := by_id.where("files > 1").first():
+        raise ValueError(f"{clash.name} would share its id with another file; touch it and run again.")
+    return uploads
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:

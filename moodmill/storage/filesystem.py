@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,15 +21,9 @@ def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return [path for path in paths if system.exists(to_path(path))]
 
 
-class InputSize(NamedTuple):
-    files: int
-    bytes: int
-
-
-def input_size(rows: DataFrame) -> InputSize:
-    """The size of a scan, from the listing that Spark has already made."""
-    statistics = rows._jdf.queryExecution().optimizedPlan().stats()
-    return InputSize(len(rows._jdf.inputFiles()), int(statistics.sizeInBytes()))
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of a scan as the planner sees it, from the listing that it has already made."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 class TemporaryFolder:

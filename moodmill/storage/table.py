@@ -16,11 +16,11 @@ from pyspark.sql.types import StructType
 
 from moodmill.operators.ranking import newest
 from moodmill.session import default_settings
-from moodmill.storage.filesystem import existing, input_size
+from moodmill.storage.filesystem import existing, scanned_bytes
 from moodmill.storage.scratch import materialize, scratch_scope
 
-# Opening a file costs more than filling a small one, so even small writes should use every core.
-WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+MIN_TASK_BYTES = 512 * 2**10
+MAX_TASK_BYTES = 128 * 2**20
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Up to this share of the stored bytes, a batch is cheaper to look up than to sort in with the rest.
@@ -146,20 +146,21 @@ class Table:
         standing = materialize(versions.groupBy("topic").agg(F.max("_version").alias("_version")))
         return offered.join(standing, ["topic", "_version"], "left_semi").drop("_version")
 
-    def upsert(self, batch: DataFrame) -> None:
+    def upsert(self, batch: DataFrame, unique_keys: bool = False) -> None:
         """Keep the newest whole row of each key, be it stored or new.
 
         The outcome depends neither on how rows are cut into batches nor on how often a batch is
-        applied. Only the batch's folders are rewritten.
+        applied. Only the batch's folders are rewritten. ``unique_keys`` saves a shuffle for a
+        batch that is known to hold no key twice.
         """
-        batch = batch.select(*self.columns)
+        batch = (batch if unique_keys else self._newest(batch)).select(*self.columns)
         if not self.exists():
-            self.replace(self._newest(batch))
+            self.replace(batch)
             return
         with scratch_scope():
-            batch = materialize(self._newest(batch))
+            batch = materialize(batch)
             stored = self.read_folders_of(batch)
-            if input_size(batch).bytes > SMALL_BATCH_SHARE * input_size(stored).bytes:
+            if scanned_bytes(batch) > SMALL_BATCH_SHARE * scanned_bytes(stored):
                 merged = self._newest(stored.unionByName(batch))
             else:
                 contested = stored.join(batch, list(self.key), "left_semi").unionByName(batch)
@@ -201,6 +202,16 @@ class Table:
             # Rebalancing gathers each folder's rows but splits a large folder over many tasks.
             placed = placed.hint("rebalance", *levels)
             placed = placed.sortWithinPartitions(*levels, *self.layout.order)
-        with default_settings(rows.sparkSession, WRITE_SETTINGS):
+        with default_settings(rows.sparkSession, _task_sizes(rows)):
             writer = placed.write.mode(mode).option("partitionOverwriteMode", scope)
             writer.partitionBy(*levels).parquet(self.path)
+
+
+def _task_sizes(rows: DataFrame) -> dict[str, str]:
+    """Settings under which a write of any size uses every core, even if one folder gets most rows."""
+    per_core = scanned_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+    task_bytes = min(max(per_core, MIN_TASK_BYTES), MAX_TASK_BYTES)
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }

@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
         "spark.sql.leafNodeDefaultParallelism": "3",
         # Lets sessions that run side by side share their generated code.
         "spark.sql.artifact.isolation.enabled": "false",

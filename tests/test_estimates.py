@@ -3,12 +3,45 @@
 import math
 from collections import Counter
 
+import pytest
+
 from moodmill.analytics import estimates
-from moodmill.queries import estimates as queries
-from moodmill.queries.shared_sql import SCORED_POSTS
+from moodmill.queries.catalog import QUERIES
+from moodmill.queries.shared_sql import IS_TERM, SCORED_POSTS, scored_posts_per
 from tests.comparison import assert_same_rows, run_sql
+from tests.odd_tables import odd_rows, write_tables
 from tests.samples import frame, post, posts, rows_of
 
+EXACT_ANSWERS = {
+    "approx_distinct_authors": f"""
+        WITH {SCORED_POSTS}
+        SELECT topic, polarity, count(*), count(DISTINCT screen_name)
+        FROM dated WHERE screen_name IS NOT NULL GROUP BY ALL""",
+    "approx_score_quantiles": f"""
+        WITH {SCORED_POSTS},
+        sorted AS (
+            SELECT topic, list(compound_score ORDER BY compound_score) AS scores, count(*) AS n
+            FROM scored WHERE full_text IS NOT NULL GROUP BY topic)
+        SELECT topic, pct, n, scores[(pct * n + 99) // 100]
+        FROM (SELECT *, unnest([5, 25, 50, 75, 95]) AS pct FROM sorted)""",
+    "approx_frequent_terms": f"""
+        WITH {scored_posts_per("id")}
+        SELECT polarity, word, count(*) AS n, (sum(n) OVER (PARTITION BY polarity))::BIGINT
+        FROM scored JOIN tokens USING (scored_text) WHERE {IS_TERM} GROUP BY polarity, word""",
+    "approx_audience_overlap": """
+        WITH audiences AS (
+            SELECT topic, sector, list(DISTINCT author.screen_name) AS handles
+            FROM posts JOIN topics USING (topic) WHERE author.screen_name IS NOT NULL GROUP BY ALL)
+        SELECT a.topic, b.topic, sector,
+            len(list_distinct(a.handles || b.handles)), len(list_intersect(a.handles, b.handles))
+        FROM audiences a JOIN audiences b USING (sector) WHERE a.topic < b.topic""",
+    "sampled_polarity_shares": f"""
+        WITH {SCORED_POSTS}
+        SELECT topic, count(*), count(*), avg((polarity = 'positive')::INT),
+            avg((polarity = 'negative')::INT), avg((polarity = 'neutral')::INT)
+        FROM scored WHERE full_text IS NOT NULL GROUP BY topic""",
+}
+
 
 def test_distinct_authors_count_an_account_once_over_all_days(spark, store):
     scored = spark.range(300_000).selectExpr(
@@ -73,9 +106,9 @@ def test_sampled_shares_are_close_and_ignore_older_versions_and_copies(scorer):
     assert large[:3] == ("t", 6_000, 2_000) and abs(large[3] - 0.7) < 0.04
 
 
-def test_a_sample_that_holds_every_post_gives_the_exact_shares(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
-    shares = ", ".join(f"avg((sign(compound_score) = {sign})::INT)" for sign in (1, -1, 0))
-    exact = f"""WITH {SCORED_POSTS} SELECT topic, count(*), count(*), {shares}
-        FROM scored WHERE full_text IS NOT NULL GROUP BY topic"""
-    assert_same_rows(queries.sampled_polarity_shares(spark, folder).collect(), run_sql(folder, exact))
+@pytest.mark.parametrize("name", EXACT_ANSWERS)
+def test_estimates_are_exact_on_small_odd_tables(spark, tmp_path, name):
+    folder = write_tables(tmp_path, odd_rows())
+    exact = run_sql(folder, EXACT_ANSWERS[name])
+    assert exact
+    assert_same_rows(QUERIES[name](spark, folder).collect(), exact)

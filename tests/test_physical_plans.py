@@ -61,8 +61,8 @@ def test_keywords_and_pairs_need_no_cross_join(spark, folder, plan_of, name):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
-def test_input_with_enough_files_is_not_spread(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(0, 1000, numPartitions=cores).write.parquet(str(tmp_path / "rows"))
-    rows = spark.read.parquet(str(tmp_path / "rows"))
+def test_only_input_of_few_row_groups_is_spread(spark, folder, plan_of, monkeypatch):
+    rows = read_table(spark, folder, "text_lines")
+    assert "RoundRobinPartitioning" in plan_of(spread(rows))
+    monkeypatch.setattr("moodmill.sources.tables.USUAL_ROW_GROUP_BYTES", 10)
     assert spread(rows) is rows

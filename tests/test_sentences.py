@@ -41,3 +41,10 @@ def test_both_ways_of_finding_abbreviations_equal_brute_force(rule_words, max_pa
 def test_without_abbreviations_every_full_stop_ends_a_sentence():
     split = split_sentences(texts("Dr. Lee"), "text", frame(schemas.RULE_WORDS, []))
     assert rows_of(split, "text") == [("Dr.",), ("Lee",)]
+
+
+def test_abbreviations_are_literal_and_match_only_what_lower_cases_to_them():
+    listed = [(word, "abbreviation") for word in ("é.", "ms.", "a^&]'$.", "Mr.", "straße.")]
+    words = ["É.", "A^&]'$.", "STRAßE.", "m\N{LATIN SMALL LETTER LONG S}.", "Mr.", "end"]
+    split = split_sentences(texts(" ".join(words)), "text", frame(schemas.RULE_WORDS, listed))
+    assert [row[-1] for row in rows_of(split)] == [" ".join(words[:4]), "Mr.", "end"]

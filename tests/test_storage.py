@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from moodmill.session import default_settings, override_settings
+from moodmill.session import default_settings
 from moodmill.storage.scratch import materialize, scratch_scope, shared_folder
 from moodmill.storage.table import BY_TOPIC, WHOLE
 from tests.samples import frame, rows_of
@@ -95,9 +95,9 @@ def test_a_hot_topic_is_written_by_several_tasks(spark, table):
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
         "IF(id % 100 = 0, 'cold', 'hot') AS topic", "id", "id AS seq", "sha2(string(id), 256) AS text"
     )
-    with override_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
-        table.replace(rows)
+    table.replace(materialize(rows))
     assert len(table.read_where(topic="hot").inputFiles()) > 2
+    assert len(table.read_where(topic="cold").inputFiles()) == 1
     assert table.read().count() == 60_000
 
 
