@@ -10,6 +10,7 @@ from moodmill.sources import schemas
 from moodmill.sources.posts import POST_KEY
 from moodmill.sources.videos import ITEM_ORDER
 from moodmill.storage.table import BY_FILE, BY_TOPIC, WHOLE, Layout, Table, by_week
+from moodmill.storage.upserts import UpsertTable
 
 SCORES = "compound_score double, positive_score double, negative_score double, polarity string"
 COUNTS = "n_positive bigint, n_negative bigint, n_neutral bigint"
@@ -39,19 +40,15 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-        self.raw_posts = self.table("raw/posts", schemas.POSTS, BY_TOPIC, key=POST_KEY)
-        self.raw_documents = self.table("raw/documents", _RAW_DOCUMENTS, BY_TOPIC, key=POST_KEY)
-        self.raw_videos = self.table(
-            "raw/videos", _RAW_VIDEOS, BY_TOPIC, key=("etag", "topic"), version=ITEM_ORDER
-        )
-        self.raw_files = self.table(
-            "raw/files", _RAW_FILES, BY_FILE, key=("upload_id", "record_no")
-        )
+        self.raw_posts = self._upserted("raw/posts", schemas.POSTS, POST_KEY)
+        self.raw_documents = self._upserted("raw/documents", _RAW_DOCUMENTS, POST_KEY)
+        self.raw_videos = self._upserted("raw/videos", _RAW_VIDEOS, ("etag", "topic"), ITEM_ORDER)
+        self.raw_files = self.table("raw/files", _RAW_FILES, BY_FILE, key=("upload_id", "record_no"))
         self.prepared_texts = self.table(
             "prepared/texts", _PREPARED_TEXTS, BY_FILE, key=("upload_id", "text_no")
         )
 
-        self.scored_posts = self.table("scored/posts", _SCORED_POSTS, BY_TOPIC, key=POST_KEY)
+        self.scored_posts = self._upserted("scored/posts", _SCORED_POSTS, POST_KEY)
         self.scored_videos = self.table("scored/videos", _SCORED_VIDEOS, BY_TOPIC)
         self.scored_texts = self.table("scored/texts", _SCORED_TEXTS, BY_TOPIC)
 
@@ -65,6 +62,11 @@ class Store:
         self.upload_verdicts = self.table("uploads/verdicts", _VERDICTS, WHOLE, key=("upload_id",))
         self.lexicon = self.table("lexicon/current", schemas.LEXICON, WHOLE)
 
-    def table(self, name: str, schema: str, layout: Layout, **keys: Sequence[str]) -> Table:
+    def table(self, name: str, schema: str, layout: Layout, key: Sequence[str] = ()) -> Table:
         """A table of this store, for jobs that keep one of their own."""
-        return Table(self.spark, f"{self.root}/{name}", schema, layout, **keys)
+        return Table(self.spark, f"{self.root}/{name}", schema, layout, key)
+
+    def _upserted(
+        self, name: str, schema: str, key: Sequence[str], version: Sequence[str] = ("seq",)
+    ) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.root}/{name}", schema, BY_TOPIC, key, version)

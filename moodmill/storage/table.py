@@ -14,17 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodmill.operators.ranking import newest
 from moodmill.session import default_settings
 from moodmill.storage.filesystem import existing, scanned_bytes
-from moodmill.storage.scratch import materialize, scratch_scope
+from moodmill.storage.scratch import materialize
 
 MIN_TASK_BYTES = 512 * 2**10
 MAX_TASK_BYTES = 128 * 2**20
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-# Up to this share of the stored bytes, a batch is cheaper to look up than to sort in with the rest.
-SMALL_BATCH_SHARE = 0.05
+# The value of each folder level.
+Folder = Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -61,8 +60,7 @@ def by_week(time: str) -> Layout:
 class Table:
     """A Parquet table with a declared schema. One that was never written reads as empty.
 
-    ``key`` identifies a row, and of two rows with one key the newer is greater in ``version``.
-    Rows with the same key must belong in the same folder.
+    ``key`` identifies a row. Rows with the same key must belong in the same folder.
     """
 
     spark: SparkSession
@@ -70,7 +68,6 @@ class Table:
     schema: str
     layout: Layout
     key: Sequence[str] = ()
-    version: Sequence[str] = ("seq",)
 
     @property
     def columns(self) -> list[str]:
@@ -81,14 +78,19 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._read([self.path])
+        return self._read(None)
+
+    def empty(self) -> DataFrame:
+        """No rows, in the table's schema."""
+        row = F.lit(None).cast(self._struct).alias("row")
+        return self.spark.range(0).where("false").select(row).select("row.*")
 
     def read_where(self, **values: object) -> DataFrame:
         """Rows with the given values, which must name one folder. No other folder is even listed."""
         wanted = self.spark.sql("VALUES (0)").select(
             *(F.lit(value).alias(name) for name, value in values.items())
         )
-        rows = self._read([self._folder(wanted.selectExpr(*self._folder_columns).first())])
+        rows = self._read([wanted.selectExpr(*self._folder_columns).first()])
         for name, value in values.items():
             rows = rows.where(F.col(name) == value)
         return rows
@@ -97,8 +99,7 @@ class Table:
         """Everything stored in the folders that ``rows`` belong in."""
         if self.layout is WHOLE or not self.exists():
             return self.read()
-        touched = rows.selectExpr(*self._folder_columns).distinct().collect()
-        return self._read([self._folder(values) for values in touched])
+        return self._read(rows.selectExpr(*self._folder_columns).distinct().collect())
 
     def append(self, rows: DataFrame, regroup: bool = True) -> None:
         """Add rows. Turn ``regroup`` off to save the shuffle when they all share one folder."""
@@ -118,8 +119,7 @@ class Table:
         if not spans:
             return rows
         folders, lows, highs = zip(*spans)
-        stored = self._read([self._folder(values) for values in folders])
-        nearby = stored.where(F.col(lead).between(min(lows), max(highs)))
+        nearby = self._read(folders).where(F.col(lead).between(min(lows), max(highs)))
         return rows if nearby.isEmpty() else rows.join(nearby, list(self.key), "left_anti")
 
     def append_missing(self, rows: DataFrame) -> None:
@@ -146,31 +146,6 @@ class Table:
         standing = materialize(versions.groupBy("topic").agg(F.max("_version").alias("_version")))
         return offered.join(standing, ["topic", "_version"], "left_semi").drop("_version")
 
-    def upsert(self, batch: DataFrame, unique_keys: bool = False) -> None:
-        """Keep the newest whole row of each key, be it stored or new.
-
-        The outcome depends neither on how rows are cut into batches nor on how often a batch is
-        applied. Only the batch's folders are rewritten. ``unique_keys`` saves a shuffle for a
-        batch that is known to hold no key twice.
-        """
-        batch = (batch if unique_keys else self._newest(batch)).select(*self.columns)
-        if not self.exists():
-            self.replace(batch)
-            return
-        with scratch_scope():
-            batch = materialize(batch)
-            stored = self.read_folders_of(batch)
-            if scanned_bytes(batch) > SMALL_BATCH_SHARE * scanned_bytes(stored):
-                merged = self._newest(stored.unionByName(batch))
-            else:
-                contested = stored.join(batch, list(self.key), "left_semi").unionByName(batch)
-                untouched = stored.join(batch, list(self.key), "left_anti")
-                merged = untouched.unionByName(self._newest(contested))
-            self.replace(merged)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return newest(rows, self.key, self.version)
-
     @cached_property
     def _struct(self) -> StructType:
         return StructType.fromDDL(self.schema)
@@ -179,15 +154,15 @@ class Table:
     def _folder_columns(self) -> list[str]:
         return [f"CAST({sql} AS STRING) AS {name}" for name, sql in self.layout.folders.items()]
 
-    def _folder(self, values: Sequence[str]) -> str:
-        levels = (f"{name}={value}" for name, value in zip(self.layout.folders, values))
+    def _path_of(self, folder: Folder) -> str:
+        levels = (f"{name}={value}" for name, value in zip(self.layout.folders, folder))
         return "/".join([self.path, *levels])
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        found = existing(self.spark, folders)
+    def _read(self, folders: Sequence[Folder] | None) -> DataFrame:
+        """The rows of the given folders, or of all."""
+        found = existing(self.spark, [self.path] if folders is None else [*map(self._path_of, folders)])
         if not found:
-            no_rows = F.lit(None).cast(self._struct).alias("row")
-            return self.spark.range(0).where("false").select(no_rows).select("row.*")
+            return self.empty()
         levels = ", ".join(f"{name} string" for name in self.layout.folders)
         reader = self.spark.read.schema(f"{self.schema}, {levels}").option("basePath", self.path)
         # By default Spark starts one listing task per folder.

@@ -65,8 +65,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
-    def table(self, name: str, schema: str, layout: Layout, **keys: Sequence[str]) -> Table:
-        return self.store.table(f"streams/{self.name}/{name}", schema, layout, **keys)
+    def table(self, name: str, schema: str, layout: Layout, key: Sequence[str] = ()) -> Table:
+        """One of the job's own tables."""
+        return self.store.table(f"streams/{self.name}/{name}", schema, layout, key)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful stream turns adaptive execution off. Its own plan is fixed by now, and what

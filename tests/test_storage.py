@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodmill.session import default_settings
+from moodmill.storage import upserts
 from moodmill.storage.scratch import materialize, scratch_scope, shared_folder
 from moodmill.storage.table import BY_TOPIC, WHOLE
 from tests.samples import frame, rows_of
@@ -42,22 +43,43 @@ def test_replacing_leaves_other_topics_files_alone_and_no_rows_change_nothing(ta
     assert table.read_where(topic="b").inputFiles() == files
 
 
-@pytest.mark.parametrize("small_batch_share", [0, 1000])
-def test_upserts_keep_the_greatest_seq_in_any_order_and_however_often(table, monkeypatch, small_batch_share):
-    monkeypatch.setattr("moodmill.storage.table.SMALL_BATCH_SHARE", small_batch_share)
-    first = frame(SCHEMA, [("a", 1, 1, "old"), ("a", 2, 9, "newest"), ("b", 1, 2, "other topic")])
-    second = frame(SCHEMA, [("a", 1, 4, None), ("a", 1, 3, "lost"), ("a", 2, 5, "late"), ("a", 3, 6, "x")])
-    table.upsert(first.union(first))
-    files = table.read_where(topic="b").inputFiles()
-    for batch in (second, second, frame(SCHEMA, [])):
-        table.upsert(batch)
-    assert rows_of(table.read()) == [
-        ("a", 1, 4, None),
-        ("a", 2, 9, "newest"),
-        ("a", 3, 6, "x"),
-        ("b", 1, 2, "other topic"),
-    ]
-    assert table.read_where(topic="b").inputFiles() == files
+class TestUpserts:
+    FIRST = (("a", 1, 1, "old"), ("a", 2, 9, "newest"), ("b", 1, 2, "other topic"))
+    SECOND = (("a", 1, 4, None), ("a", 1, 3, "lost"), ("a", 2, 5, "late"), ("a", 3, 6, "x"))
+    MERGED = (("a", 1, 4, None), ("a", 2, 9, "newest"), ("a", 3, 6, "x"), ("b", 1, 2, "other topic"))
+
+    @pytest.fixture(params=["merged at once", "left pending"])
+    def table(self, request, spark, tmp_path, monkeypatch):
+        if request.param == "left pending":
+            monkeypatch.setattr(upserts, "CHEAP_REWRITE_BYTES", 0)
+            monkeypatch.setattr(upserts, "MAX_REWRITE_PER_NEW_BYTE", 0)
+        table = upserts.UpsertTable(spark, str(tmp_path / "rows"), SCHEMA, BY_TOPIC, ("id", "topic"))
+        table.upsert(frame(SCHEMA, self.FIRST * 2))
+        before = set(table.read().inputFiles())
+        for batch in (self.SECOND, self.SECOND, ()):
+            table.upsert(frame(SCHEMA, batch))
+        rewritten = before - set(table.read().inputFiles())
+        assert ["topic_key=a-" in path for path in rewritten] == [True] * (request.param == "merged at once")
+        return table
+
+    def test_the_greatest_seq_wins_in_any_order_and_however_often(self, table):
+        assert rows_of(table.read()) == list(self.MERGED)
+        assert rows_of(table.read_where(topic="a")) == list(self.MERGED[:3])
+        assert rows_of(table.read_folders_of(frame(SCHEMA, self.MERGED[3:]))) == list(self.MERGED[3:])
+
+    def test_plain_readers_see_everything_once_nothing_is_pending(self, spark, table):
+        table.merge_pending()
+        assert rows_of(spark.read.parquet(table.path), *table.columns) == list(self.MERGED)
+        assert not any("pending" in path for path in table.read().inputFiles())
+
+    def test_a_large_batch_takes_the_pending_rows_along(self, spark, table, monkeypatch):
+        monkeypatch.undo()
+        table.upsert(frame(SCHEMA, [("c", 1, 1, "x")]))
+        assert rows_of(spark.read.parquet(table.path), *table.columns) == [*self.MERGED, ("c", 1, 1, "x")]
+
+    def test_no_pending_row_outlives_the_replacement_of_its_topic(self, table):
+        table.replace(table.read().where("id = 3"))
+        assert rows_of(table.read()) == list(self.MERGED[2:])
 
 
 def test_appending_doubles_rows_unless_only_missing_ones_are_asked_for(table):
