@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column costs more than planning a short job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Text work takes long per byte, so a few megabytes are already worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # One batch of a job generates more than the default 100 classes, and the next needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -26,9 +26,9 @@ from moodmill.streaming.job import StreamJob, accumulate, sums
 class FirstSeenJob(StreamJob):
     """Hands :meth:`apply_new` the scored first delivery of each post that a batch introduces.
 
-    Spark's streaming deduplication keeps only keys in its state, but picks an arbitrary row when a
-    key comes twice in one batch. So it is used just to mark the keys that are new, and the batch
-    then picks their rows by ``seq``.
+    Spark's streaming deduplication sends every copy of a key to one task, and picks an arbitrary one.
+    Instead, the stream's state counts each key's deliveries, which is added up before the shuffle.
+    A key is new if all its deliveries so far lie in this batch, and its row is then picked by ``seq``.
     """
 
     input_schema = schemas.POSTS
@@ -37,13 +37,13 @@ class FirstSeenJob(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         deliveries = stream.select(*self.key, "seq", F.struct(*self.columns).alias("post"))
-        marks = stream.select(*self.key).dropDuplicates().withColumn("is_new", F.lit(True))
-        return deliveries.unionByName(marks, allowMissingColumns=True)
+        totals = stream.groupBy(*self.key).agg(F.count("*").alias("deliveries_so_far"))
+        return deliveries.unionByName(totals, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_posts = (
             batch.groupBy(*self.key)
-            .agg(F.min_by("post", "seq").alias("post"), F.bool_or("is_new").alias("is_new"))
+            .agg(F.expr("min_by(post, seq) AS post"), F.expr("count(seq) = max(deliveries_so_far) AS is_new"))
             .where("is_new")
             .select(*self.key, "post.*")
         )

@@ -46,7 +46,8 @@ class StreamJob(ABC):
         """Start or resume. Without a ``trigger`` the job stops once it has caught up."""
         writer = (
             self.prepare(stream)
-            .writeStream.foreachBatch(self._run_batch)
+            .writeStream.outputMode("update")
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.store.root}/streams/{self.name}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
         )
