@@ -18,8 +18,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a scan that may hold too few row groups to keep all cores busy with text work.
 
-    A row group is read by one task however the file is split. Input of at least one row group per
-    core is returned as it is, without a shuffle.
+    A row group is read by one task however the file is split. Input of at least one row group or
+    file per core is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if scanned_bytes(rows) >= cores * USUAL_ROW_GROUP_BYTES else rows.repartition(cores)
+    if scanned_bytes(rows) >= cores * USUAL_ROW_GROUP_BYTES or len(rows.inputFiles()) >= cores:
+        return rows
+    return rows.repartition(cores)

@@ -21,6 +21,16 @@ def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return [path for path in paths if system.exists(to_path(path))]
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
+    system, to_path = _hadoop(spark, path)
+    stream = system.create(to_path(path), False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def scanned_bytes(rows: DataFrame) -> int:
     """The size of a scan as the planner sees it, from the listing that it has already made."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -57,10 +57,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     they are broadcast only if they fit the session's threshold, and are otherwise shuffled in
     a form that lets adaptive execution split hot keys.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_table(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``compute`` returns, and free the tables that it made on the way."""
+    folder = scratch_folder(spark, "stage")
+    with scratch_scope():
+        return _write_table(compute(), folder)
 
 
 def materialize_with_metrics(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
@@ -68,3 +72,8 @@ def materialize_with_metrics(rows: DataFrame, **aggregates: str) -> tuple[DataFr
     observation = Observation()
     metrics = (F.expr(sql).alias(name) for name, sql in aggregates.items())
     return materialize(rows.observe(observation, *metrics)), observation.get
+
+
+def _write_table(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
