@@ -76,17 +76,19 @@ class _Reader(HTMLParser):
         # Each open element's tag, its path, and whether its text is read.
         self._stack = [("", self.paths[()], True)]
         self._open: Counter[str] = Counter()
+        self._path = self.paths[()]
         self._parts: list[str] = []
         self._link_chars = 0
         self._in_link = self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = dict(attrs)
+        attributes, reading = dict(attrs), self._stack[-1][2]
         if tag in BLOCKS:
-            self.end_block()
+            if reading:
+                self.end_block()
             while self._stack[-1][0] == "p" or self._stack[-1][0] in ENDED_BY.get(tag, ()):
                 self._pop()
-        elif tag == "br":
+        elif tag == "br" and reading:
             if self._after_break:
                 self.end_block()
             self._parts.append(" ")
@@ -95,30 +97,32 @@ class _Reader(HTMLParser):
             self._in_link = "href" in attributes
         hidden = tag in UNREAD or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         if tag not in VOID and (tag in BLOCKS or hidden or self._open[tag]):
-            _, path, read = self._stack[-1]
-            self._stack.append((tag, self._step(path, tag, attributes) if tag in BLOCKS else path, read and not hidden))
+            _, outer, reading = self._stack[-1]
+            path = self._step(outer, tag, attributes) if tag in BLOCKS else outer
+            self._stack.append((tag, path, reading and not hidden))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS:
-            self.end_block()
-        if tag in BLOCKS or tag == "a":
-            self._in_link = False
         if self._open[tag]:
             while self._pop() != tag:
                 pass
+        if tag in BLOCKS and self._stack[-1][2]:
+            self.end_block()
+        if tag in BLOCKS or tag == "a":
+            self._in_link = False
 
     def handle_data(self, data: str) -> None:
-        if self._stack[-1][2]:
+        _, path, reading = self._stack[-1]
+        if reading:
+            self._path = path
             self._parts.append(data)
             self._link_chars += len(data.strip()) * self._in_link
             self._after_break &= data.isspace()
 
     def end_block(self) -> None:
-        if self._parts and self._stack[-1][2]:
-            if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(self._stack[-1][1], text, self._link_chars))
-            self._parts, self._link_chars = [], 0
+        if text := " ".join("".join(self._parts).split()):
+            self.blocks.append(Block(self._path, text, self._link_chars))
+        self._parts, self._link_chars = [], 0
 
     def _pop(self) -> str:
         tag = self._stack.pop()[0]

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from moodmill.llm.arrays import Slab, SparseRows, owners
 from moodmill.llm.cluster import ship_library
 from moodmill.llm.frames import column, pack, unpack, valid_text
-from moodmill.operators.ranking import top_k
+from moodmill.operators.sampling import sample_per_group
+from moodmill.storage.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -68,7 +69,7 @@ class LanguageModel:
         idf = _inverse_frequencies(examples.select("text"))
 
         def cluster(sample: pa.Table) -> pa.Table:
-            texts = Slab.of(sample.sort_by("rank")["text"])
+            texts = Slab.of(sample.sort_by("hash")["text"])
             vectors = [row for _, slab in texts.split() for row in _vectors(slab, idf) if len(row[0])]
             found = list(_centroids(vectors, centroids_per_language, rejected_share))
             return pa.table(
@@ -79,8 +80,9 @@ class LanguageModel:
                 }
             )
 
-        clusters = _sample(examples, texts_per_language).groupBy("language").applyInArrow(cluster, _CENTROID)
-        fitted = clusters.toArrow().sort_by("language")
+        with scratch_scope():
+            clusters = _sample(examples, texts_per_language).groupBy("language").applyInArrow(cluster, _CENTROID)
+            fitted = clusters.toArrow().sort_by("language")
         centroids = fitted["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, 2**FEATURE_BITS)
         return cls(idf, centroids.T.copy(), fitted["language"].to_numpy(), fitted["least_cosine"].to_numpy())
 
@@ -139,9 +141,10 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _sample(examples: DataFrame, size: int) -> DataFrame:
-    """Each language's ``size`` distinct texts with the least hashes. Only those texts are shuffled."""
+    """Up to ``size`` distinct texts of each language. Only those texts are shuffled."""
     hashed = examples.withColumn("hash", F.xxhash64("text"))
-    chosen = top_k(hashed.select("language", "hash").distinct(), ["language"], ["hash"], size)
+    distinct = materialize(hashed.select("language", "hash").distinct())
+    chosen = sample_per_group(distinct, ["language"], "hash", size)
     return hashed.join(F.broadcast(chosen), ["language", "hash"]).distinct()
 
 
@@ -174,7 +177,8 @@ def _vectors(texts: Slab, idf: np.ndarray) -> SparseRows:
 
 def _ngram_counts(texts: Slab) -> SparseRows:
     """The n-grams of lower-case letters and word boundaries that hold at least one letter."""
-    padded = [f" {text.decode()}{' ' * (LONGEST_NGRAM - 1)}" for text in texts.to_arrow().to_pylist()]
+    margin = " " * (LONGEST_NGRAM - 1)
+    padded = [margin + text.decode() + margin for text in texts.to_arrow().to_pylist()]
     letters = _lower_letters().take(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"))
     row_of = owners(np.cumsum([0, *map(len, padded)]))
     hashes, rows, features = np.zeros_like(letters), [], []

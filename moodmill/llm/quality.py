@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from moodmill.llm.arrays import GOLDEN, Slab, SparseRows, hash_spans, mix, owners
 from moodmill.llm.cluster import ship_library
 from moodmill.llm.frames import column
-from moodmill.storage.scratch import materialize_with_metrics, scratch_scope
+from moodmill.operators.sampling import sample_per_group
+from moodmill.storage.scratch import materialize, materialize_with_metrics, scratch_scope
 
 # Kinds of byte, numbered from 0; any other byte is of one further kind.
 _KINDS = (string.whitespace, string.punctuation, string.ascii_lowercase, string.ascii_uppercase, string.digits)
@@ -98,17 +99,17 @@ class QualityModel:
         spark = docs.sparkSession
         ship_library(spark)
         texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
-        chosen = (
+        labelled = (
             labels.select(column(id_column).alias("id"), column(label_column).cast("double").alias("label"))
             .where("label IN (0, 1)")
             .distinct()
             .join(texts.select("id"), "id", "left_semi")
-            .orderBy(F.xxhash64("id"), "id", "label")
-            .limit(max_examples)
+            .selectExpr("*", "xxhash64(id, label) AS hash", "0 AS pool")
         )
-        examples = texts.join(F.broadcast(chosen), "id").select("text", "label").distinct()
         state = np.zeros((2, 2**feature_bits + 1))
         with scratch_scope():
+            chosen = sample_per_group(materialize(labelled), ["pool"], "hash", max_examples).select("id", "label")
+            examples = texts.join(F.broadcast(chosen), "id").select("text", "label").distinct()
             examples, found = materialize_with_metrics(
                 examples.withColumn("hash", F.xxhash64("text")), size="count(*)"
             )
