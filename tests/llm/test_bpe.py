@@ -67,7 +67,8 @@ def test_an_empty_corpus_gives_a_codec_that_still_works_on_odd_ids(tokenizer):
     assert codec.encode(corpus.docs([])).isEmpty()
     half_a_character = tokenizer.encode("a\N{PARTY POPPER}").ids[:-1]
     lists = frame("n int, ids array<int>", enumerate([None, [], [None, -1, 10**6, 64], half_a_character]))
-    assert rows_of(codec.decode(lists), "n", "text") == list(enumerate(["", "", "a", tokenizer.decode(half_a_character)]))
+    expected = ["", "", "a", tokenizer.decode(half_a_character)]
+    assert rows_of(codec.decode(lists), "n", "text") == list(enumerate(expected))
 
 
 def test_words_are_counted_over_all_texts(merger):

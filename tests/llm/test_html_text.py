@@ -23,12 +23,14 @@ LAYOUTS = {
     "named": f"""<div class="page has-sidebar"><div class="cookieNotice">{REMARK}</div><div class="post">{STORY}
         <div class="ad-slot">{REMARK}</div><form>Your name: <input><button>Send</button></form></div>
         <div id="sidebar"><p>{REMARK}</p></div></div>""",
-    "meaningless names": f"""<div class="x1">{MENU}</div><div class="q"><h1>The mill</h1><div class="k"><p>{FIRST}<p>Yes.
-        <p>{SECOND}{MENU}</div></div><div class="z">{f"<div class='c'><b>Ann</b><p>{REMARK}</p></div>" * 20}</div>""",
+    "meaningless names": f"""<div class="x1">{MENU}</div><div class="q"><h1>The mill</h1>
+        <div class="k"><p>{FIRST}<p>Yes.<p>{SECOND}{MENU}</div></div>
+        <div class="z">{f"<div class='c'><b>Ann</b><p>{REMARK}</p></div>" * 20}</div>""",
     "no names": f"<div>{MENU}<p>{REMARK}</p></div><div>{STORY}</div><div><p>{REMARK}</p></div>",
     "table": f"<table><tr><td>{MENU}<td class='m'>{STORY}<tr><td class='f'>{REMARK}</table>",
     "line breaks": f"<div>{MENU}</div><div><h1>The mill</h1>{FIRST}<br><br>Yes.<br> <br>{SECOND}</div><div>Bye</div>",
-    "sections": f"""<article><header><h1><a href="/">The mill</a></h1></header><section><p><b>{FIRST}<br><p>Yes.</section>
+    "sections": f"""<article><header><h1><a href="/">The mill</a></h1></header>
+        <section><p><b>{FIRST}<br><p>Yes.</section>
         <section><div><p>{SECOND}</div></section><p hidden>No<p style="display: none">No</article>""",
 }
 

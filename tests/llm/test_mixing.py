@@ -37,7 +37,8 @@ def listed() -> list[tuple]:
     sources = ["hot"] * 200 + ["mid"] * 90 + ["tiny"] * 3 + [None] * 25 + ["unweighted"] * 5
     sizes = [3000, *(rng.randrange(60) for _ in sources[1:])]
     rows = [(n, " ".join(f"{n}:{k}" for k in range(sizes[n])), source) for n, source in enumerate(sources)]
-    return [*rows, (900, None, "blank"), (901, " \n", "hot"), (None, " no:0\tno:1 ", "tiny"), *[(902, "x:0", "tiny")] * 2]
+    odd = [(900, None, "blank"), (901, " \n", "hot"), (None, " no:0\tno:1 ", "tiny"), *[(902, "x:0", "tiny")] * 2]
+    return rows + odd
 
 
 @pytest.fixture(scope="module")
