@@ -8,21 +8,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodmill.learning.splitter import trained_splitter
 from moodmill.operators.idioms import IdiomScorer
 from moodmill.operators.scoring import Scorer
+from moodmill.operators.sentences import Splitter
 from moodmill.plans.datasets import run_dataset_job
+from moodmill.plans.documents import ingest_documents, ingest_video_documents
 from moodmill.plans.posts import run_post_job
 from moodmill.plans.report import Report
+from moodmill.plans.stored import SOURCES, backfill_keywords, report_from_store
 from moodmill.plans.uploads import run_upload_job
 from moodmill.plans.videos import run_video_job
 from moodmill.queries.catalog import QUERIES
 from moodmill.session import build_session
 from moodmill.sources import schemas
-from moodmill.sources.lexicons import MAX_VALENCE, english_rule_words, read_word_list
+from moodmill.sources.lexicons import MAX_VALENCE, english_lexicon, english_rule_words, read_word_list
 from moodmill.sources.uploads import FORMATS, read_upload_folder
 
 Tables = dict[str, DataFrame]
 
+_RAW_FEEDS = {
+    "posts": (schemas.POST_DOCUMENTS, ingest_documents),
+    "videos": (schemas.VIDEO_DOCUMENTS, ingest_video_documents),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -59,21 +68,36 @@ def _dataset(spark: SparkSession, args: argparse.Namespace) -> Tables:
         args.keyword,
         args.store,
         _scorer(spark, args),
-        _rule_words(spark, args),
+        _splitter(spark, args),
         data_format=args.format,
         text_column=args.text_column,
         options=dict(args.option),
         ignore_case=args.ignore_case,
+        run_id=args.run_id,
     )
     return _tables(report)
 
 
 def _uploads(spark: SparkSession, args: argparse.Namespace) -> Tables:
     uploads = read_upload_folder(spark, args.input, args.keyword)
-    report = run_upload_job(uploads, args.store, _scorer(spark, args), _rule_words(spark, args))
+    report = run_upload_job(uploads, args.store, _scorer(spark, args), _splitter(spark, args))
     return {"verdicts": report.verdicts, "examples": report.examples, "points": report.points}
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    schema, ingest = _RAW_FEEDS[args.kind]
+    return {"outcomes": ingest(spark.read.schema(schema).parquet(args.input), args.store, _scorer(spark, args))}
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    return _tables(report_from_store(spark, args.store, args.source, args.keyword))
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    report = backfill_keywords(spark, args.keyword, args.store, _scorer(spark, args))
+    return {**_tables(report), "files": report.by_file}
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return {args.name: QUERIES[args.name](spark, args.tables)}
 
@@ -89,11 +113,17 @@ def _rule_words(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return english_rule_words(spark)
 
 
+def _splitter(spark: SparkSession, args: argparse.Namespace) -> Splitter | DataFrame:
+    return trained_splitter() if args.learn_sentences else _rule_words(spark, args)
+
+
 def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
     if args.lexicon:
         lexicon = spark.read.schema(schemas.LEXICON).parquet(args.lexicon)
-    else:
+    elif args.word_list:
         lexicon = read_word_list(spark, args.word_list, args.max_rating)
+    else:
+        lexicon = english_lexicon(spark)
     return (IdiomScorer if args.idioms else Scorer)(lexicon, _rule_words(spark, args))
 
 
@@ -102,40 +132,59 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="save each result as Parquet below this new folder")
     result.add_argument("--rows", type=int, default=20, help="rows to show without --output")
 
-    job = argparse.ArgumentParser(add_help=False, parents=[result])
-    job.add_argument("input", help="the file or folder to read")
-    job.add_argument("--store", required=True, help="root folder of the archives and scores")
-    words = job.add_mutually_exclusive_group(required=True)
-    words.add_argument("--lexicon", help="Parquet table of token and valence")
+    stored = argparse.ArgumentParser(add_help=False, parents=[result])
+    stored.add_argument("--store", required=True, help="root folder of the archives and scores")
+
+    scoring = argparse.ArgumentParser(add_help=False, parents=[stored])
+    words = scoring.add_mutually_exclusive_group()
+    words.add_argument("--lexicon", help="Parquet table of token and valence (default: English)")
     words.add_argument("--word-list", help="text file with a token, a tab and a rating per line")
-    job.add_argument("--max-rating", type=float, default=MAX_VALENCE, help="of the word list")
-    job.add_argument("--rule-words", help="Parquet table of word and kind (default: English)")
-    job.add_argument("--idioms", action="store_true", help="also understand emoji and idioms")
+    scoring.add_argument("--max-rating", type=float, default=MAX_VALENCE, help="of the word list")
+    scoring.add_argument("--rule-words", help="Parquet table of word and kind (default: English)")
+    scoring.add_argument("--idioms", action="store_true", help="also understand emoji and idioms")
+
+    job = argparse.ArgumentParser(add_help=False, parents=[scoring])
+    job.add_argument("input", help="the file or folder to read")
 
-    watching = argparse.ArgumentParser(add_help=False, parents=[job])
+    file_job = argparse.ArgumentParser(add_help=False, parents=[job])
+    file_job.add_argument("--learn-sentences", action="store_true", help="learn abbreviations from the texts")
+
+    watching = argparse.ArgumentParser(add_help=False)
     watching.add_argument("-k", "--keyword", action="append", required=True, help="repeatable")
 
     parser = argparse.ArgumentParser(prog="moodmill", description="Measure opinion about keywords.")
     commands = parser.add_subparsers(dest="command", required=True)
 
     for name, run in (("posts", _posts), ("videos", _videos)):
-        feed = commands.add_parser(name, parents=[watching], help=f"report on landed {name}")
+        feed = commands.add_parser(name, parents=[job, watching], help=f"report on landed {name}")
         feed.add_argument("--limit", type=int, help="use only the best matches of each keyword")
         feed.set_defaults(run=run)
 
-    dataset = commands.add_parser("dataset", parents=[watching], help="report on one dataset")
+    dataset = commands.add_parser("dataset", parents=[file_job, watching], help="report on one dataset")
     dataset.add_argument("--format", choices=FORMATS, help="default: by the file names")
     dataset.add_argument("--text-column", help="default: the column with the longest string")
     dataset.add_argument("--ignore-case", action="store_true")
+    dataset.add_argument("--run-id", type=int, help="give the same number to a retry")
     dataset.add_argument(
-        "--option", nargs=2, action="append", default=[], help="name and value for Spark's reader"
+        "--option", nargs=2, action="append", default=[], help="name and value for Spark's CSV reader"
     )
     dataset.set_defaults(run=_dataset)
 
-    uploads = commands.add_parser("uploads", parents=[job], help="judge each file of a folder")
+    uploads = commands.add_parser("uploads", parents=[file_job], help="judge each file of a folder")
     uploads.add_argument("-k", "--keyword", required=True)
     uploads.set_defaults(run=_uploads)
 
+    ingest = commands.add_parser("ingest", parents=[job], help="take in a Parquet table of raw JSON")
+    ingest.add_argument("--kind", choices=_RAW_FEEDS, required=True)
+    ingest.set_defaults(run=_ingest)
+
+    report = commands.add_parser("report", parents=[stored, watching], help="report on stored scores")
+    report.add_argument("source", choices=SOURCES)
+    report.set_defaults(run=_report)
+
+    backfill = commands.add_parser("backfill", parents=[scoring, watching], help="search the prepared texts")
+    backfill.set_defaults(run=_backfill)
+
     query = commands.add_parser("query", parents=[result], help="run a ready-made query")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("tables", help="the folder of landed Parquet tables")

@@ -15,6 +15,20 @@ _VARIANT_KINDS = {
     "array<string>": "ARRAY<STRING>",
 }
 
+# What Spark's parser cannot read: values nested deeper, keys longer, or a variant of more bytes than this.
+MAX_DEPTH = 1200
+MAX_KEY_CHARS = 50_000
+MAX_BYTES = 128 * 2**20
+
+_PARSER_OPTIONS = f"""map(
+    'maxStringLen', '{MAX_BYTES}', 'maxNumLen', '{MAX_BYTES}', 'maxNestingDepth', '{MAX_DEPTH + 1}',
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"""
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A variant holds other numbers as doubles, so those are wrapped in an object with this key.
+_SHORT_NUMBER = r"-?\d{1,19}+(?:\.\d{1,19}+)?+(?![\d.eE])"
+_ANY_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+_NUMBER_KEY = '"moodmill:number as written"'
+
 
 def let_last_duplicate_key_win(spark: SparkSession) -> None:
     """By default Spark rejects a whole document that repeats a key.
@@ -32,11 +46,35 @@ def document_steps(text: str) -> dict[str, str]:
     """
     return {
         "_check": f"string(xxhash64({text}))",
-        "_parsed": f"try_parse_json('[' || {text} || ',' || _check || ']')",
+        "_parsed": f"from_json('[' || {text} || ',' || _check || ']', 'variant', {_PARSER_OPTIONS})",
         "_document": "IF(try_variant_get(_parsed, '$[1]', 'string') = _check, _parsed, NULL)",
     }
 
 
+def failure(text: str) -> str:
+    """SQL for text that was not read: ``over_limit`` if it is beyond the parser, else ``malformed``."""
+    brackets = rf"regexp_extract_all(regexp_replace({text}, r'{_STRING}', ''), r'[\[\]{{}}]', 0)"
+    depth = f"""aggregate({brackets}, 0, (depth, bracket) ->
+        IF(depth > {MAX_DEPTH}, depth, depth + IF(bracket IN ('[', '{{'), 1, -1)))"""
+    keys = rf"filter(regexp_extract_all({text}, r'{_STRING}\s*+:?', 0), found -> endswith(found, ':'))"
+    # A variant can be larger than its text.
+    beyond = f"""octet_length({text}) > {MAX_BYTES // 2} OR {depth} > {MAX_DEPTH}
+        OR exists({keys}, key -> octet_length(key) > {MAX_KEY_CHARS})"""
+    return f"IF({beyond}, 'over_limit', 'malformed')"
+
+
+def with_numbers_as_written(text: str) -> str:
+    """SQL: JSON text in which no number can lose digits or overflow. Read its values by :func:`source_text`."""
+    before = rf'(?:[^"\d-]++|{_STRING}|{_SHORT_NUMBER})*+'
+    return rf"""IF({text} RLIKE r'\d(?:[eE]|\d{{19}})',
+        regexp_replace({text}, r'\G({before})({_ANY_NUMBER})', '$1{{{_NUMBER_KEY}:"$2"}}'), {text})"""
+
+
+def source_text(value: str) -> str:
+    """SQL: a variant as JSON text, with the numbers that :func:`with_numbers_as_written` wrapped."""
+    return rf"""regexp_replace(to_json({value}), r'\{{{_NUMBER_KEY}:"([^"]++)"\}}', '$1')"""
+
+
 def opens_object(text: str) -> str:
     """SQL test whether JSON text is an object, provided that it is well-formed."""
     return rf"{text} RLIKE r'\A[ \t\r\n]*\{{'"
@@ -46,17 +84,18 @@ def json_type(value: str) -> str:
     """SQL: ``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``."""
     return f"""CASE substring_index(schema_of_variant({value}), '<', 1)
         WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
-        WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END"""
+        WHEN 'OBJECT' THEN IF(try_variant_get({value}, '$[{_NUMBER_KEY}]') IS NULL, 'object', 'number')
+        WHEN 'ARRAY' THEN 'array' ELSE 'number' END"""
 
 
-def typed_value(data_type: DataType, path: str = "$[0]") -> str:
-    """SQL: the value at ``path`` of ``_document`` as ``data_type``, a struct field by field.
+def typed_value(data_type: DataType, path: str = "$[0]", document: str = "_document") -> str:
+    """SQL: the value at ``path`` of ``document`` as ``data_type``, a struct field by field.
 
     Nothing is converted from another JSON type. A field that is missing, too large or of another
     type is null, and leaves the other fields intact.
     """
     if isinstance(data_type, StructType):
-        fields = (f"'{f.name}', {typed_value(f.dataType, f'{path}.{f.name}')}" for f in data_type)
+        fields = (f"'{f.name}', {typed_value(f.dataType, f'{path}.{f.name}', document)}" for f in data_type)
         return f"named_struct({', '.join(fields)})"
-    value, name = f"try_variant_get(_document, '{path}')", data_type.simpleString()
+    value, name = f"try_variant_get({document}, '{path}')", data_type.simpleString()
     return f"IF(schema_of_variant({value}) = '{_VARIANT_KINDS[name]}', try_cast({value} AS {name}), NULL)"

@@ -15,7 +15,7 @@ from moodmill.functions.sql import quoted
 from moodmill.functions.tokens import NON_SPACE
 from moodmill.operators.lookup import Lookup
 from moodmill.operators.rowwise import RowSteps
-from moodmill.operators.sentences import ENDING, candidate_pieces, split_pieces
+from moodmill.operators.sentences import ENDING, Splitter, candidate_pieces, split_pieces
 from moodmill.storage.scratch import materialize, materialize_with_metrics
 
 # The paper's constants: how surely a full stop follows an abbreviation, and its two thresholds.
@@ -23,9 +23,6 @@ ABBREVIATION_STOP_RATE = 0.99
 MIN_ABBREVIATION_SCORE = 0.3
 MIN_STARTER_SCORE = 30
 
-# The paper's score grows with the corpus without bound, and one slip in a million would veto an
-# abbreviation. A word's counts are therefore scaled down to at most this many occurrences.
-MAX_EVIDENCE = 50
 # A word counts as never capitalised inside a sentence below this share of its uses there.
 MAX_STRAY_CAPITALS = 0.01
 
@@ -67,7 +64,7 @@ def split_learned(rows: DataFrame, text: str, boundary_words: DataFrame) -> Data
                 transform(_last_words, word -> {last_stem}),
                 transform(_first_words, word -> {_stem("word")}))""",
         )
-        .look_up(Lookup(entries), "_stems", into="_learned")
+        .look_up(Lookup(entries, joined=True), "_stems", into="_learned")
     )
     doubtful = r"""endswith(_last_words[i], '.') AND _learned[i].is_abbreviation
         OR _last_words[i] RLIKE r'\A\p{Lu}\.\z'"""
@@ -76,6 +73,11 @@ def split_learned(rows: DataFrame, text: str, boundary_words: DataFrame) -> Data
     return split_pieces(steps, text, ends_sentence=f"({doubtful}) IS NOT TRUE OR ({next_opens})")
 
 
+def trained_splitter(boundary_words: DataFrame | None = None) -> Splitter:
+    """A splitter for the file jobs. Without ``boundary_words`` it learns from the texts that it splits."""
+    return lambda rows, text: split_learned(rows, text, boundary_words or learn_boundary_words(rows, text))
+
+
 def _stem(word: str) -> str:
     """SQL: the word from its first to its last letter or digit, in lower case."""
     return rf"lower(regexp_extract({word}, r'[\pL\pN](?:.*[\pL\pM\pN])?', 0))"
@@ -114,20 +116,20 @@ def _count_uses(lines: DataFrame, text: str) -> DataFrame:
 
 
 def _abbreviations(uses: DataFrame, stop_rate: float) -> DataFrame:
-    """The words that pass the paper's test, which favours short words with inner full stops."""
-    seen = f"least(sum(n), {MAX_EVIDENCE})"
+    """The words that pass the paper's test, which favours short words with inner full stops.
+
+    The paper penalises every use without a stop, so that in a large corpus one slip in a million
+    would veto an abbreviation. Here only the slips beyond the expected rate count against a word.
+    """
     counts = (
         uses.where(r"word RLIKE r'\A[\pL\pM.]+\z'")
         .groupBy("word")
-        .agg(
-            F.expr(f"{seen} AS seen"),
-            F.expr(f"{seen} * sum(IF(has_stop, n, 0)) / sum(n) AS stopped"),
-        )
+        .agg(F.expr("sum(n) AS seen"), F.expr("sum(IF(has_stop, n, 0)) AS stopped"))
     )
     letters = "length(replace(word, '.'))"
     evidence = _likelihood_ratio("stopped", "seen", f"{ABBREVIATION_STOP_RATE}D", stop_rate)
     score = f"""{evidence} * exp(-{letters}) * (length(word) - {letters} + 1)
-        * power({letters}, stopped - seen)"""
+        * power({letters}, least(stopped - {ABBREVIATION_STOP_RATE}D * seen, 0))"""
     passing = counts.where(f"{score} >= {MIN_ABBREVIATION_SCORE}")
     return passing.selectExpr("word", "true AS is_abbreviation")
 

@@ -12,10 +12,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.storage.scratch import materialize, materialize_with_metrics
+from moodmill.storage.scratch import Iterations, materialize, materialize_result, materialize_with_metrics
 
 # A node's edges are kept as lists of about this length, so that no row or group grows with a hub.
 TARGETS_PER_ROW = 256
+# A node with more edges than this would overload the partition of its source.
+HUB_DEGREE = 2**20
 
 
 def find_roots(forest: DataFrame) -> DataFrame:
@@ -89,10 +91,14 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     edges, is dealt evenly to all nodes. That is one number per iteration, so only what nodes
     receive along edges is kept in a table.
     """
+    return materialize_result(edges.sparkSession, lambda: _ranks(edges, iterations, damping))
+
+
+def _ranks(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     edges = materialize(edges)
     ends = "inline(array(struct(source AS node, 1 AS leaves), struct(target AS node, 0 AS leaves)))"
     degrees = edges.selectExpr(ends).groupBy("node").agg(F.sum("leaves").alias("degree"))
-    nodes, metrics = materialize_with_metrics(degrees, nodes="count(*)")
+    nodes, metrics = materialize_with_metrics(degrees, nodes="count(*)", hubs=f"count_if(degree > {HUB_DEGREE})")
     size = metrics["nodes"] or 1
     outgoing = materialize(
         edges.join(nodes.toDF("source", "degree"), "source")
@@ -100,15 +106,25 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         .agg(F.collect_list("target").alias("targets"))
     )
 
+    # The lists are shuffled once and cached, so that an iteration moves only ranks. Those of hubs stay spread.
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = outgoing.where(f"degree <= {HUB_DEGREE}").repartition(partitions, "source")
+    placed = placed.sortWithinPartitions("source").persist()
+    senders = [placed, outgoing.where(f"degree > {HUB_DEGREE}")] if metrics["hubs"] else [placed]
+
     received = nodes.selectExpr("node AS source", "0D AS received").limit(0)
-    even_share = 1 / size
-    for _ in range(iterations):
-        sent = f"{damping}D * ({even_share!r}D + coalesce(received, 0)) / degree AS sent"
-        flows = outgoing.join(received, "source", "left").selectExpr("explode(targets) AS target", sent)
-        received, metrics = materialize_with_metrics(
-            flows.groupBy("target").sum("sent").toDF("source", "received"), travelled="sum(received)"
-        )
-        even_share = (1 - (metrics["travelled"] or 0)) / size
+    even_share, steps = 1 / size, Iterations()
+    try:
+        for _ in range(iterations):
+            sent = f"{damping}D * ({even_share!r}D + coalesce(received, 0)) / degree AS sent"
+            ranked = reduce(DataFrame.union, (lists.join(received, "source", "left") for lists in senders))
+            flows = ranked.selectExpr("explode(targets) AS target", sent)
+            received, metrics = steps.write(
+                flows.groupBy("target").sum("sent").toDF("source", "received"), travelled="sum(received)"
+            )
+            even_share = (1 - (metrics["travelled"] or 0)) / size
+    finally:
+        placed.unpersist()
     return nodes.join(received.toDF("node", "received"), "node", "left").selectExpr(
         "node", f"{even_share!r}D + coalesce(received, 0) AS rank"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.sentiment import CAPITALS_BOOST, DEGREE_SHIFT, ContextRules, shouted, units
 from moodmill.functions.sql import constant, let
 from moodmill.functions.tokens import tokens
-from moodmill.operators.lookup import MAX_INLINE_ENTRIES, Lookup
+from moodmill.operators.lookup import Lookup
 from moodmill.operators.rowwise import RowSteps
 from moodmill.operators.scoring import Scorer
 
@@ -41,20 +41,25 @@ RULE_PHRASES = {
 }
 
 # The Unicode blocks of symbols and pictographs, and the marks that only style or join emoji.
-EMOJI_BLOCKS = ((0x2600, 0x27BF), (0x1F300, 0x1FAFF))
-_EMOJI_STYLING = r"[\x{FE0F}\x{200D}\x{1F3FB}-\x{1F3FF}]"
-_EMOJI = "[" + "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in EMOJI_BLOCKS) + "]"
+EMOJI_BLOCKS = ((0x2600, 0x27BF), (0x2B00, 0x2BFF), (0x1F100, 0x1FAFF))
+_SELECTOR, _SKIN_TONE, _JOINER = r"\x{FE0F}", r"[\x{1F3FB}-\x{1F3FF}]", r"\x{200D}"
+_SYMBOL = "[" + "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in EMOJI_BLOCKS) + "]"
+_STYLED = f"{_SYMBOL}(?:{_SELECTOR}|{_SKIN_TONE})*+"
+_EMOJI = rf"{_STYLED}(?:{_JOINER}{_STYLED})*+|[#*0-9]{_SELECTOR}?\x{{20E3}}"
 
 
 class IdiomScorer(Scorer):
     """A :class:`Scorer` with these further cases; a text that has none of them scores the same.
 
-    * An emoji is a token of its own. Unless the lexicon lists it, it reads as its Unicode name.
+    * An emoji is a token of its own, with or without a variation selector. Unless the lexicon lists
+      it, it reads as its entry in ``emoji_names``, or else as its first symbol, by Unicode name.
     * An idiom, a rule phrase such as "kind of", or a lexicon entry of several words is one token.
     * A degree word in capitals is stronger.
     * "no" negates the next two words, and a third after "or". Directly before a lexicon
       word it has no valence of its own.
     * "least" negates the next word, except in "at least" and "very least".
+
+    ``idioms`` has ``phrase`` and ``valence``, and ``emoji_names`` has ``emoji`` and ``emoji_name``.
     """
 
     rules = ContextRules(
@@ -71,27 +76,35 @@ class IdiomScorer(Scorer):
     )
 
     def __init__(
-        self, lexicon: DataFrame, rule_words: DataFrame, max_inline_words: int = MAX_INLINE_ENTRIES
+        self,
+        lexicon: DataFrame,
+        rule_words: DataFrame,
+        joined: bool = False,
+        idioms: DataFrame | None = None,
+        emoji_names: DataFrame | None = None,
     ) -> None:
-        lexicon = _with_defaults(lexicon.select("token", "valence"), IDIOMS)
+        lexicon = lexicon.select("token", "valence")
+        if idioms is not None:
+            lexicon = lexicon.union(idioms.selectExpr("phrase AS token", "valence").join(lexicon, "token", "left_anti"))
+        lexicon = _with_defaults(lexicon, IDIOMS)
         rule_words = _with_defaults(rule_words.select("word", "kind"), RULE_PHRASES)
-        super().__init__(lexicon, rule_words, max_inline_words)
+        super().__init__(lexicon, rule_words, joined)
 
         listed = lexicon.selectExpr("token AS key").union(rule_words.select("word"))
         phrases = listed.where("contains(key, ' ')").selectExpr("split(key, ' ') AS words")
         by_first_word = phrases.groupBy(F.expr("words[0] AS key")).agg(F.collect_set("words").alias("entry"))
-        self._phrases = Lookup(by_first_word, max_inline_words)
-
-        names = constant(_emoji_names(), "map<string,array<string>>")
-        emoji = lexicon.sparkSession.sql(f"SELECT explode({names}) AS (key, entry)")
-        self._emoji = Lookup(emoji.join(listed, "key", "left_anti"), max_inline_words)
+        self._phrases = Lookup(by_first_word, joined)
+        self._emoji = Lookup(_emoji_readings(listed, emoji_names), joined)
 
     def _tokenize(self, steps: RowSteps) -> RowSteps:
-        spaced = f"regexp_replace(_text, r'({_EMOJI}){_EMOJI_STYLING}*', ' $1 ')"
+        first_symbol = f"IF(piece RLIKE r'\\A{_SYMBOL}', left(piece, 1), '')"
+        spellings = f"transform(_pieces, piece -> array(piece, {_unstyled('piece')}, {first_symbol}))"
+        reading = "coalesce(_names[3 * i], _names[3 * i + 1], _names[3 * i + 2], array(piece))"
         steps = (
-            steps.let(_pieces=tokens(spaced))
-            .look_up(self._emoji, "_pieces", into="_names")
-            .let(_read="flatten(zip_with(_names, _pieces, (name, piece) -> coalesce(name, array(piece))))")
+            steps.let(_pieces=tokens(f"regexp_replace(_text, r'{_EMOJI}', ' $0 ')"))
+            .let(_spellings=f"flatten({spellings})")
+            .look_up(self._emoji, "_spellings", into="_names")
+            .let(_read=f"flatten(transform(_pieces, (piece, i) -> {reading}))")
         )
         return self._join_phrases(steps)
 
@@ -118,6 +131,22 @@ class IdiomScorer(Scorer):
         )
 
 
+def _unstyled(emoji: str) -> str:
+    return f"replace({emoji}, '\N{VARIATION SELECTOR-16}')"
+
+
+def _emoji_readings(listed: DataFrame, emoji_names: DataFrame | None) -> DataFrame:
+    """The tokens that each spelling of an emoji reads as: itself if listed, else its first name."""
+    names = constant(_emoji_names(), "map<string,array<string>>")
+    readings = listed.where(f"key RLIKE r'\\A(?:{_EMOJI})\\z'").selectExpr("key", "array(key) AS entry", "0 AS choice")
+    readings = readings.union(listed.sparkSession.sql(f"SELECT explode({names}), 2"))
+    if emoji_names is not None:
+        readings = readings.union(emoji_names.selectExpr("emoji", tokens("emoji_name"), "1"))
+    spelled = readings.selectExpr("*", f"explode(array(key, {_unstyled('key')})) AS spelling")
+    best = F.expr("min(struct(choice, spelling != key, entry)).entry AS entry")
+    return spelled.groupBy(F.col("spelling").alias("key")).agg(best)
+
+
 def _emoji_names() -> dict[str, list[str]]:
     characters = (chr(code) for first, last in EMOJI_BLOCKS for code in range(first, last + 1))
     names = {character: unicodedata.name(character, "").lower().split() for character in characters}

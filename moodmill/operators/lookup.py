@@ -18,13 +18,14 @@ ENTRIES_PER_MAP = 3
 class Lookup:
     """A table of unique string ``key`` values, each with an ``entry`` struct or array.
 
-    A table within the size bounds travels with the plan and is searched inside each row, which
-    needs no shuffle and works on streams. A larger one is joined, with the same result.
+    By default the table travels with the plan and is searched inside each row, which is lazy, needs
+    no shuffle and works on streams; a table too large for that is refused. A ``joined`` table may
+    have any size and gives the same result, but writes the rows to scratch space and shuffles them.
     """
 
-    def __init__(self, table: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES) -> None:
-        self._maps = _as_constant(table, max_inline_entries)
-        self._table = table if self.is_inline else materialize(table)
+    def __init__(self, table: DataFrame, joined: bool = False) -> None:
+        self._maps = None if joined else _as_constant(table)
+        self._table = materialize(table) if joined else table
 
     @property
     def is_inline(self) -> bool:
@@ -51,16 +52,22 @@ class Lookup:
         return joined.withColumn(into, entries).drop("_row")
 
 
-def _as_constant(table: DataFrame, max_entries: int) -> tuple[str, int] | None:
-    """The table as a constant array of maps and their number, or None if it is too large.
+def _as_constant(table: DataFrame) -> tuple[str, int]:
+    """The table as a constant array of maps, and their number. Its size is checked before it is fetched.
 
     Spark searches a map key by key, so the keys are dealt by hash into many tiny maps.
     """
-    entries = table.limit(max_entries + 1).selectExpr("hash(key)", "key", "to_json(entry)").collect()
-    if len(entries) > max_entries:
-        return None
+    listed = table.limit(MAX_INLINE_ENTRIES + 1).selectExpr("hash(key) AS code", "key", "to_json(entry) AS entry")
+    size = "zeroifnull(sum(octet_length(key || entry)))"
+    fits = f"count(*) <= {MAX_INLINE_ENTRIES} AND {size} <= {MAX_INLINE_BYTES}"
+    (document,) = listed.selectExpr(f"IF({fits}, to_json(sort_array(collect_list(struct(*)))), NULL)").collect()[0]
+    if document is None:
+        raise ValueError(
+            f"A table of over {MAX_INLINE_ENTRIES} entries or {MAX_INLINE_BYTES} bytes cannot travel with the plan."
+            " Pass joined=True, and on a stream work inside foreachBatch."
+        )
+    entries = json.loads(document)
     maps: list[dict] = [{} for _ in range(len(entries) // ENTRIES_PER_MAP + 1)]
-    for code, key, entry in sorted(entries):
-        maps[code % len(maps)][key] = json.loads(entry)
-    sql = constant(maps, f"array<map<string,{table.schema['entry'].dataType.simpleString()}>>")
-    return (sql, len(maps)) if len(sql) <= MAX_INLINE_BYTES else None
+    for found in entries:
+        maps[found["code"] % len(maps)][found["key"]] = json.loads(found["entry"])
+    return constant(maps, f"array<map<string,{table.schema['entry'].dataType.simpleString()}>>"), len(maps)

@@ -10,7 +10,7 @@ text are looked up in an index of the keywords, and only the few candidates foun
 from __future__ import annotations
 
 import zlib
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +21,12 @@ from moodmill.operators.rowwise import RowSteps
 
 MAX_INLINE_KEYWORDS = 10_000
 
-# A text is probed for GRAM bytes at every STRIDE-th byte. That costs as much as trying
-# MIN_INDEXED_KEYWORDS keywords, and cannot miss one of at least GRAM + STRIDE - 1 bytes.
-GRAM = 3
-STRIDE = 4
-MIN_INDEXED_KEYWORDS = 24
-SLOTS_PER_KEYWORD = 32
+# Probing a text for ``gram`` bytes at every ``stride``-th byte cannot miss a keyword of at least
+# gram + stride - 1 bytes. Each keyword is found by the first of these (gram, stride) that fits it.
+PROBES = ((3, 4), (3, 2), (3, 1), (2, 1), (1, 1))
+# Probing at every byte costs as much as trying this many keywords, so fewer are simply tried.
+KEYWORDS_PER_FULL_PROBE = 96
+SLOTS_PER_GRAM = 8
 
 ANCHOR_LENGTHS = (1, 2, 4, 8, 16, 32)
 
@@ -43,22 +43,34 @@ def mentioning(
     return rows.where(haystack.contains(needle))
 
 
+def per_topic(tagged: DataFrame) -> DataFrame:
+    """Rows that :meth:`Watchlist.tag` has tagged, once for each of their ``topics``, as ``topic``."""
+    return tagged.withColumn("topic", F.explode("topics")).drop("topics")
+
+
 class Watchlist:
     """Keywords that are all matched in one pass over the rows.
 
     ``keywords`` is a DataFrame with a ``topic`` column, or plain strings. The empty keyword
     would match everything and is never searched for. Up to ``max_inline`` keywords travel with the
-    plan; more are indexed by Spark, with the same result.
+    plan as they are; more are indexed by Spark, with the same result. Choose ``joined`` for a list
+    whose index is too large to travel with the plan too.
     """
 
     def __init__(
-        self, spark: SparkSession, keywords: Keywords, max_inline: int = MAX_INLINE_KEYWORDS
+        self, spark: SparkSession, keywords: Keywords, max_inline: int = MAX_INLINE_KEYWORDS, joined: bool = False
     ) -> None:
         if not isinstance(keywords, DataFrame):
             listed = [keywords] if isinstance(keywords, str) else list(keywords)
             keywords = spark.sql(f"SELECT explode({constant(listed, 'array<string>')}) AS topic")
         self._keywords = keywords.select("topic")
         self._max_inline = max_inline
+        self._joined = joined
+
+    @classmethod
+    def of(cls, spark: SparkSession, keywords: Keywords | Watchlist) -> Watchlist:
+        """A job's watch list: the given one, or one of the given keywords."""
+        return keywords if isinstance(keywords, Watchlist) else cls(spark, keywords)
 
     @property
     def topics(self) -> DataFrame:
@@ -100,36 +112,47 @@ class Watchlist:
         if len(listed) <= self._max_inline and size <= MAX_INLINE_BYTES:
             steps = _probed_candidates(steps, haystacks, sorted(set(listed)))
         else:
-            steps = _anchored_candidates(steps, haystacks, needles.distinct())
+            steps = _anchored_candidates(steps, haystacks, needles.distinct(), self._joined)
 
         mentioned = " OR ".join(f"contains({name}, keyword.needle)" for name in haystacks)
         return steps.let(_found=f"filter(_candidates, keyword -> {mentioned})")
 
 
 def _probed_candidates(steps: RowSteps, haystacks: Collection[str], keywords: Sequence[Row]) -> RowSteps:
-    """The keywords that share a gram with a probe of the text, and those too short to probe for."""
-    needles = (keyword.needle.encode() for keyword in keywords)
-    indexed = {n: needle for n, needle in enumerate(needles) if len(needle) >= GRAM + STRIDE - 1}
+    """The keywords that share a gram with a probe of the text, and the few not worth probing for."""
+    by_probe: dict[tuple[int, int], dict[int, bytes]] = {probe: {} for probe in PROBES}
+    for number, keyword in enumerate(keywords):
+        needle = keyword.needle.encode()
+        by_probe[next(probe for probe in PROBES if sum(probe) - 1 <= len(needle))][number] = needle
+    tried, probed = [], []
+    for (gram, stride), needles in by_probe.items():
+        if len(needles) * stride < KEYWORDS_PER_FULL_PROBE:
+            tried += needles
+        else:
+            probed.append(_probe(needles, gram, stride))
+
     table = constant([keyword.asDict() for keyword in keywords], "array<struct<topic:string,needle:string>>")
-    if len(indexed) < MIN_INDEXED_KEYWORDS:
+    if not probed:
         return steps.let(_candidates=table)
-
-    slots: list[list[int]] = [[] for _ in range(SLOTS_PER_KEYWORD * len(indexed))]
-    for number, needle in indexed.items():
-        for start in range(STRIDE):
-            slots[zlib.crc32(needle[start : start + GRAM]) % len(slots)].append(number)
-    slot = f"int(crc32(substr(_bytes, start, {GRAM})) % {len(slots)})"
-    probes = f"""transform(
-        sequence(1, length(_bytes) + 1, {STRIDE}), start -> {constant(slots, "array<array<int>>")}[{slot}])"""
-    too_short = constant([n for n in range(len(keywords)) if n not in indexed], "array<int>")
     return steps.let(
         _bytes=f"binary(concat_ws('', {', '.join(haystacks)}))",
-        _numbers=f"sort_array(array_union({too_short}, flatten({probes})))",
+        _numbers=f"sort_array(array_union({constant(tried, 'array<int>')}, concat({', '.join(probed)})))",
         _candidates=f"transform(_numbers, number -> {table}[number])",
     )
 
 
-def _anchored_candidates(steps: RowSteps, haystacks: Collection[str], needles: DataFrame) -> RowSteps:
+def _probe(needles: Mapping[int, bytes], gram: int, stride: int) -> str:
+    """SQL: the numbers of the ``needles`` that may occur in ``_bytes``."""
+    slots: list[list[int]] = [[] for _ in range(SLOTS_PER_GRAM * stride * len(needles))]
+    for number, needle in needles.items():
+        for start in range(stride):
+            slots[zlib.crc32(needle[start : start + gram]) % len(slots)].append(number)
+    slot = f"int(crc32(substr(_bytes, start, {gram})) % {len(slots)})"
+    return f"""flatten(transform(
+        sequence(1, length(_bytes) + 1, {stride}), start -> {constant(slots, "array<array<int>>")}[{slot}]))"""
+
+
+def _anchored_candidates(steps: RowSteps, haystacks: Collection[str], needles: DataFrame, joined: bool) -> RowSteps:
     """The keywords whose anchor, a long beginning of one of a few lengths, occurs in the text."""
     fitting = F.expr(f"array_max(filter(array{ANCHOR_LENGTHS}, n -> n <= length(needle)))")
     needles = needles.withColumn("anchor_length", fitting)
@@ -144,6 +167,6 @@ def _anchored_candidates(steps: RowSteps, haystacks: Collection[str], needles: D
     )
     return (
         steps.let(_fragments=f"array_distinct(concat({fragments}))")
-        .look_up(Lookup(anchors), "_fragments", into="_anchored")
+        .look_up(Lookup(anchors, joined), "_fragments", into="_anchored")
         .let(_candidates="sort_array(flatten(filter(_anchored, entry -> entry IS NOT NULL)))")
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.polarity import COUNT_COLUMNS, POLARITIES, class_counts, percent
@@ -73,6 +73,14 @@ def top_examples(
     return extremes(scored, by, "compound_score", [subject.tie_break], k)
 
 
+def strongest_texts() -> list[Column]:
+    """Aggregates for a group's ``most_positive`` and ``most_negative`` text, the first among equals."""
+    return [
+        F.expr(f"(min(struct(-abs(compound_score), text)) FILTER (WHERE polarity = '{name}')).text AS most_{name}")
+        for name in ("positive", "negative")
+    ]
+
+
 def summary(
     scored: DataFrame, subject: Subject, by: Sequence[str] = ("topic",), k: int = TOP_EXAMPLES
 ) -> DataFrame:

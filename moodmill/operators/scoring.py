@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.polarity import SCORE_COLUMNS, polarity
@@ -17,8 +17,9 @@ from moodmill.functions.sentiment import (
 )
 from moodmill.functions.sql import quoted
 from moodmill.functions.tokens import ONLY_LETTERS, tokens
-from moodmill.operators.lookup import MAX_INLINE_ENTRIES, Lookup
+from moodmill.operators.lookup import Lookup
 from moodmill.operators.rowwise import RowSteps
+from moodmill.sources.lexicons import english_lexicon, english_rule_words
 
 
 def vocabulary(lexicon: DataFrame, rule_words: DataFrame | None) -> DataFrame:
@@ -47,8 +48,8 @@ class Scorer:
     """Scores any text column of any DataFrame.
 
     ``lexicon`` has the columns ``token`` and ``valence`` (-4 to 4). ``rule_words`` has ``word``
-    and ``kind``, of which ``booster``, ``dampener`` and ``negator`` affect scores. Unless the two
-    together exceed ``max_inline_words``, scoring is a map-only step.
+    and ``kind``, of which ``booster``, ``dampener`` and ``negator`` affect scores. Scoring is a
+    map-only step, unless ``joined`` is chosen for word lists too large to travel with the plan.
     """
 
     rules = ContextRules()
@@ -57,9 +58,14 @@ class Scorer:
         self,
         lexicon: DataFrame,
         rule_words: DataFrame | None = None,
-        max_inline_words: int = MAX_INLINE_ENTRIES,
+        joined: bool = False,
     ) -> None:
-        self._vocabulary = Lookup(vocabulary(lexicon, rule_words), max_inline_words)
+        self._vocabulary = Lookup(vocabulary(lexicon, rule_words), joined)
+
+    @classmethod
+    def english(cls, spark: SparkSession) -> Scorer:
+        """A scorer for general English, from word lists that come with the installation."""
+        return cls(english_lexicon(spark), english_rule_words(spark))
 
     def score(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Add, or replace, the three scores and ``polarity``. All four are null for null text."""
@@ -114,6 +120,11 @@ class Scorer:
         return steps.add(**SCORES, **more).withColumn("polarity", polarity())
 
 
+def score_english(rows: DataFrame, text: str = "text") -> DataFrame:
+    """:meth:`Scorer.score` for callers who have no word lists of their own."""
+    return Scorer.english(rows.sparkSession).score(rows, text)
+
+
 def _terms(keep_opinion_words: bool) -> str:
     listed = "_entries[i].kind" if keep_opinion_words else "_entries[i]"
     return f"filter(_words, (word, i) -> {listed} IS NULL AND word RLIKE r'{ONLY_LETTERS}')"

@@ -7,54 +7,48 @@ candidate words do end one.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from moodmill.functions.sql import constant, quoted
+from moodmill.functions.sql import quoted
 from moodmill.functions.tokens import NON_SPACE, SPACE
 from moodmill.operators.lookup import Lookup
 from moodmill.operators.rowwise import RowSteps
+from moodmill.sources.lexicons import english_rule_words
 
-# A pattern tries its alternatives one by one; beyond this many, looking words up is faster.
-MAX_PATTERN_ABBREVIATIONS = 300
+# Takes rows and the name of their text column, and gives what :func:`split_sentences` does.
+Splitter = Callable[[DataFrame, str], DataFrame]
 
 CLOSERS = r"[\x22\x27)]*+"
 ENDING = rf"[.!?]{CLOSERS}"
 
 # Text up to and including the next candidate word and the white space after it.
 _PIECE = rf"(?s)(?=.)(?:[^.!?]++|[.!?](?!{CLOSERS}{SPACE}))*+(?:{ENDING}{SPACE}++)?"
-_LAST_WORD = rf"(?<!{NON_SPACE})({NON_SPACE}++){SPACE}*+\z"
+_LAST_WORD = rf"(?s)\A.*(?<!{NON_SPACE})({NON_SPACE}++){SPACE}*+\z"
 _TRIMMED_LINE = rf"{NON_SPACE}(?:[^\r\n]*{NON_SPACE})?"
 
 
-def split_sentences(
-    rows: DataFrame,
-    text: str,
-    rule_words: DataFrame,
-    max_pattern_abbreviations: int = MAX_PATTERN_ABBREVIATIONS,
-) -> DataFrame:
+def split_sentences(rows: DataFrame, text: str, rule_words: DataFrame) -> DataFrame:
     """Replace the column ``text`` by one row per sentence, as ``sentence_no`` and ``text``.
 
-    Every candidate ends a sentence, except those that ``rule_words`` lists as an
+    Every candidate ends a sentence, except those whose lower-case form ``rule_words`` lists as an
     ``abbreviation``. Null and blank text gives no rows.
     """
-    abbreviations = rule_words.where("kind = 'abbreviation'").select("word")
-    listed = [row.word for row in abbreviations.limit(max_pattern_abbreviations + 1).collect()]
-    if len(listed) > max_pattern_abbreviations:
-        lookup = Lookup(abbreviations.distinct().selectExpr("word AS key", "array(true) AS entry"))
-        steps = (
-            candidate_pieces(rows, text)
-            .let(_keys="transform(_last_words, word -> lower(word))")
-            .look_up(lookup, "_keys", into="_abbreviated")
-        )
-        return split_pieces(steps, text, ends_sentence="_abbreviated[i] IS NULL")
-
-    spelled = "|".join(_any_case(word) for word in sorted(listed) if word == word.lower())
-    unless_listed = rf"(?<!(?<!{NON_SPACE})(?:{spelled}))" if spelled else ""
-    boundary = constant([rf"({ENDING}){unless_listed}{SPACE}"], "array<string>")
-    marked = rf"regexp_replace({quoted(text)}, {boundary}[0], '$1\n')"
-    return _split_lines(RowSteps(rows), text, marked)
+    abbreviations = rule_words.where("kind = 'abbreviation'").selectExpr("word AS key", "array(true) AS entry")
+    steps = (
+        candidate_pieces(rows, text)
+        .let(_keys="transform(_last_words, word -> lower(word))")
+        .look_up(Lookup(abbreviations), "_keys", into="_abbreviated")
+    )
+    return split_pieces(steps, text, ends_sentence="_abbreviated[i] IS NULL")
+
+
+def as_splitter(choice: Splitter | DataFrame | None) -> Splitter:
+    """A job's splitter: the given one, or that of the given rule words, or that for English."""
+    if callable(choice):
+        return choice
+    return lambda rows, text: split_sentences(rows, text, choice or english_rule_words(rows.sparkSession))
 
 
 def candidate_pieces(rows: DataFrame, text: str) -> RowSteps:
@@ -71,12 +65,6 @@ def split_pieces(steps: RowSteps, text: str, ends_sentence: str) -> DataFrame:
     return _split_lines(steps, text, f"array_join({marked}, '')")
 
 
-def _any_case(word: str) -> str:
-    """A pattern for the word with any of its letters in upper case."""
-    forms = (letter + letter.upper() if letter.upper().lower() == letter else letter for letter in word)
-    return "".join(f"[{re.escape(both)}]" for both in forms)
-
-
 def _split_lines(steps: RowSteps, text: str, marked: str) -> DataFrame:
     sentences = steps.explode(
         f"""transform(

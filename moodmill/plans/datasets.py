@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.operators.matching import Keywords, Watchlist
-from moodmill.operators.reports import TEXTS
+from moodmill.operators.matching import Keywords
 from moodmill.operators.scoring import Scorer
-from moodmill.operators.sentences import split_sentences
+from moodmill.operators.sentences import Splitter, as_splitter
 from moodmill.operators.text_column import detect_text_columns, text_in
-from moodmill.plans.report import Report
-from moodmill.sources.datasets import as_records, detect_format, read_dataset
+from moodmill.plans.stored import TextReport, score_prepared
+from moodmill.sources.datasets import detect_format, read_dataset
 from moodmill.sources.tables import spread
-from moodmill.storage.scratch import materialize
+from moodmill.storage.scratch import scratch_scope
 from moodmill.storage.store import Store
 from moodmill.storage.table import Table
 
@@ -25,54 +24,60 @@ def run_dataset_job(
     folder: str,
     keywords: Keywords,
     store_root: str,
-    scorer: Scorer,
-    rule_words: DataFrame,
+    scorer: Scorer | None = None,
+    splitter: Splitter | DataFrame | None = None,
     *,
+    spark: SparkSession | None = None,
     data_format: str | None = None,
     name: str | None = None,
     text_column: str | None = None,
     options: Mapping[str, str] | None = None,
     ignore_case: bool = False,
-) -> Report:
+    run_id: int | None = None,
+) -> TextReport:
     """Archive a dataset, find its texts, then match, score, store and report every keyword.
 
-    The texts of text files are their sentences; those of CSV and JSON files are the whole values
-    of ``text_column``. By default that is the column with the longest string, among those whose
-    inferred type is string. The format defaults to what the file names say and ``name`` to the
-    folder's. Every run appends the dataset to the raw and prepared stores again, and each step
-    reads what the one before has stored.
+    The texts of text files are their sentences, by ``splitter`` or a table of rule words; it and
+    ``scorer`` default to those for English. The texts of CSV and JSON files are the whole values of
+    ``text_column``, by default the string column with the longest value. The format defaults to
+    what the file names say and ``name`` to the folder's.
+
+    Every run appends the dataset to the raw and prepared stores again, and each step reads what
+    the one before has stored. A retry with the same ``run_id`` skips the steps that have ended.
     """
-    spark = rule_words.sparkSession
+    spark = spark or SparkSession.active()
     store = Store(spark, store_root)
     data_format = data_format or detect_format(spark, folder)
-    name = name or folder.rstrip("/").rpartition("/")[2]
-    run_id = time.time_ns()
-
-    def stored_by_this_run(table: Table) -> DataFrame:
-        return spread(table.read_where(format=data_format, file_name=name, upload_id=run_id))
+    run = {
+        "format": data_format,
+        "file_name": name or folder.rstrip("/").rpartition("/")[2],
+        "upload_id": time.time_ns() if run_id is None else run_id,
+    }
 
-    rows = read_dataset(spark, folder, data_format, options)
-    store.raw_files.append(as_records(rows, data_format, name, run_id), regroup=False)
-    records = stored_by_this_run(store.raw_files)
+    def stored_once(table: Table, compute: Callable[[], DataFrame]) -> DataFrame:
+        if run_id is None or table.read_where(**run).isEmpty():
+            # Across files, records and texts have no order and so no numbers.
+            constants = {**run, "record_no": None, "text_no": None}
+            with scratch_scope():
+                rows = compute().withColumns({column: F.lit(value) for column, value in constants.items()})
+                table.append(rows, regroup=False)
+        return spread(table.read_where(**run))
 
-    if data_format == "txt":
-        texts = split_sentences(records.withColumn("text", F.get("cells", 0)), "text", rule_words)
-    else:
-        column = text_column or _detected_column(records)
-        if column not in rows.columns:
-            raise ValueError(f"{folder} has no text column; its columns are {rows.columns}.")
-        texts = records.withColumn("text", text_in(str(rows.columns.index(column))))
-    store.prepared_texts.append(texts.withColumn("text_no", F.lit(None)), regroup=False)
+    def texts() -> DataFrame:
+        if data_format == "txt":
+            return as_splitter(splitter)(records.select(F.get("cells", 0).alias("text")), "text")
+        return _column_texts(records, text_column, data_format, folder)
 
-    watchlist = Watchlist(spark, keywords)
-    prepared = stored_by_this_run(store.prepared_texts).select("text")
-    matches = watchlist.tag(prepared, "text", ignore_case=ignore_case).where("size(topics) > 0")
-    scored = materialize(scorer.score(matches)).withColumn("topic", F.explode("topics"))
-    # A dataset has no place in the order of uploads, so any later upload may replace its scores.
-    store.scored_texts.replace(scored.withColumn("upload_id", F.lit(None)))
-    return Report(store.scored_texts.read_folders_of(scored), TEXTS, watchlist)
+    records = stored_once(store.raw_files, lambda: read_dataset(spark, folder, data_format, options))
+    return score_prepared(stored_once(store.prepared_texts, texts), keywords, store, scorer, ignore_case)
 
 
-def _detected_column(records: DataFrame) -> str | None:
-    choice = detect_text_columns(records).first()
-    return choice.column_name if choice else None
+def _column_texts(records: DataFrame, column: str | None, data_format: str, folder: str) -> DataFrame:
+    choice = None if column else detect_text_columns(records).where("column_name IS NOT NULL").first()
+    place = F.array_position("column_names", F.lit(choice.column_name if choice else column).cast("string"))
+    if not choice and records.where(place > 0).isEmpty():
+        raise ValueError(f"{folder} has no text column" + (f" named {column!r}." if column else "."))
+    if choice and data_format == "csv":
+        # A header may repeat a name.
+        place = F.lit(choice.column_no)
+    return records.withColumn("place", place.cast("int")).select(text_in("place - 1").alias("text"))

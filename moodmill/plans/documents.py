@@ -1,13 +1,15 @@
-"""Taking in posts that arrive as raw JSON."""
+"""Taking in posts and video search responses that arrive as raw JSON."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from moodmill.functions.polarity import SCORE_COLUMNS
+from moodmill.operators.ranking import newest
 from moodmill.operators.scoring import Scorer
 from moodmill.plans.posts import score_posts
 from moodmill.sources.posts import current_posts, parse_documents
+from moodmill.sources.videos import ITEM_ORDER, VIDEO_COLUMNS, parse_responses
 from moodmill.storage.scratch import materialize
 from moodmill.storage.store import Store
 
@@ -20,12 +22,12 @@ def screen_documents(documents: DataFrame, store: Store) -> DataFrame:
 
 
 def upsert_scores(parsed: DataFrame, store: Store, scorer: Scorer) -> None:
-    """Score the newest valid version of each post and merge it into the scored posts."""
+    """Score the newest valid version of each post and merge it into the feed's scores."""
     scored = score_posts(current_posts(parsed.where("defect IS NULL")), scorer)
-    store.scored_posts.upsert(scored, unique_keys=True)
+    store.scored_documents.upsert(scored, unique_keys=True)
 
 
-def ingest_documents(documents: DataFrame, store_root: str, scorer: Scorer) -> DataFrame:
+def ingest_documents(documents: DataFrame, store_root: str, scorer: Scorer | None = None) -> DataFrame:
     """Quarantine bad documents, archive the others unchanged and store their scores.
 
     Returns each document's ``outcome``: its defect, ``stored``, or ``replaced`` by a newer
@@ -34,10 +36,10 @@ def ingest_documents(documents: DataFrame, store_root: str, scorer: Scorer) -> D
     store = Store(documents.sparkSession, store_root)
     parsed = screen_documents(documents, store)
     store.raw_documents.upsert(parsed.where("defect IS NULL"))
-    upsert_scores(parsed, store, scorer)
+    upsert_scores(parsed, store, scorer or Scorer.english(store.spark))
 
     archived = store.raw_documents.read_folders_of(parsed).select("seq", "topic", "id", "payload")
-    scores = store.scored_posts.read_folders_of(parsed).select("seq", "topic", "id", *SCORE_COLUMNS)
+    scores = store.scored_documents.read_folders_of(parsed).select("seq", "topic", "id", *SCORE_COLUMNS)
     return (
         parsed.select("seq", "topic", "id", "defect")
         .dropDuplicates(["seq", "topic", "id"])
@@ -52,3 +54,33 @@ def ingest_documents(documents: DataFrame, store_root: str, scorer: Scorer) -> D
             *SCORE_COLUMNS,
         )
     )
+
+
+def ingest_video_documents(documents: DataFrame, store_root: str, scorer: Scorer | None = None) -> DataFrame:
+    """Archive the whole items of raw responses by topic and etag, and store the scores of their titles.
+
+    Returns each item's ``outcome``: ``stored``, with its archived JSON and scores, ``replaced`` by a
+    later one, or set aside for ``no_etag``. A response without items has one row, which is ``empty``
+    or, if it went into quarantine, ``malformed``. Copies count once, and a second run changes nothing.
+    """
+    store = Store(documents.sparkSession, store_root)
+    parsed = materialize(parse_responses(newest(documents, ["seq"])))
+    store.bad_responses.append_missing(parsed.where("defect IS NOT NULL"))
+    store.unkeyed_video_items.append_missing(parsed.where("item_no > 0 AND etag IS NULL"))
+
+    latest = newest(parsed.where("etag IS NOT NULL"), store.raw_video_items.key, ITEM_ORDER)
+    latest = materialize((scorer or Scorer.english(store.spark)).score(latest, "video_title"))
+    store.raw_video_items.upsert(latest, unique_keys=True)
+    store.scored_video_items.upsert(latest, unique_keys=True)
+
+    place = [*ITEM_ORDER, "topic"]
+    archived = store.raw_video_items.read_folders_of(latest).select(*place, "item", "etag")
+    scores = store.scored_video_items.read_folders_of(latest).select(*place, *VIDEO_COLUMNS, *SCORE_COLUMNS)
+    outcome = """CASE WHEN defect IS NOT NULL THEN 'malformed' WHEN item_no = 0 THEN 'empty'
+        WHEN unkeyed THEN 'no_etag' WHEN item IS NULL THEN 'replaced' ELSE 'stored' END AS outcome"""
+    return (
+        parsed.selectExpr(*place, "defect", "etag IS NULL AS unkeyed")
+        .join(archived, place, "left")
+        .join(scores, place, "left")
+        .selectExpr(*place, outcome, "item", "etag", *VIDEO_COLUMNS, *SCORE_COLUMNS)
+    )

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.polarity import mean_score
-from moodmill.operators.matching import Keywords, Watchlist
+from moodmill.operators.matching import Keywords, Watchlist, per_topic
 from moodmill.operators.reports import POSTS
 from moodmill.operators.scoring import Scorer
 from moodmill.plans.report import Report
 from moodmill.sources.lexicons import apply_edits
-from moodmill.sources.posts import current_posts, flatten_posts, search_posts
+from moodmill.sources.posts import current_posts, flatten_posts, search_posts, tag_posts
 from moodmill.sources.tables import spread
 from moodmill.storage.scratch import materialize
 from moodmill.storage.store import Store
@@ -26,7 +26,7 @@ def run_post_job(
     keywords: Keywords,
     posts: DataFrame,
     store_root: str,
-    scorer: Scorer,
+    scorer: Scorer | None = None,
     limit: int | None = None,
 ) -> Report:
     """Search ``posts`` for every keyword, then archive, score, store and report the matches.
@@ -35,10 +35,14 @@ def run_post_job(
     stored for a keyword without matches, and running the job twice changes nothing.
     """
     store = Store(posts.sparkSession, store_root)
-    watchlist = Watchlist(posts.sparkSession, keywords)
-    matches = materialize(search_posts(posts, watchlist, limit))
+    watchlist = Watchlist.of(store.spark, keywords)
+    scorer = scorer or Scorer.english(store.spark)
+    if limit is None:
+        matches = per_topic(materialize(scorer.score(tag_posts(posts, watchlist), "full_text")))
+    else:
+        matches = materialize(scorer.score(search_posts(posts, watchlist, limit), "full_text"))
     store.raw_posts.upsert(matches, unique_keys=True)
-    store.scored_posts.replace(score_posts(matches, scorer))
+    store.scored_posts.replace(flatten_posts(matches))
     return Report(store.scored_posts.read_folders_of(matches), POSTS, watchlist)
 
 

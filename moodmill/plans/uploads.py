@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.polarity import COUNT_COLUMNS, POLARITIES, class_counts, percent
 from moodmill.operators import reports
 from moodmill.operators.scoring import Scorer
-from moodmill.operators.sentences import split_sentences
+from moodmill.operators.sentences import Splitter, as_splitter
 from moodmill.operators.text_column import detect_text_columns, project_text
 from moodmill.sources.tables import spread
 from moodmill.sources.uploads import explode_records, parse_uploads
@@ -20,7 +20,7 @@ from moodmill.storage.store import Store
 _REJECTION = """CASE
     WHEN format = 'unsupported' THEN 'unsupported'
     WHEN keyword = '' THEN 'empty_keyword'
-    WHEN records IS NULL THEN 'malformed' END"""
+    ELSE defect END"""
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class UploadReport:
         return reports.score_points(self.matches, by=["upload_id"])
 
 
-def prepare_texts(parsed: DataFrame, rule_words: DataFrame) -> DataFrame:
+def prepare_texts(parsed: DataFrame, splitter: Splitter | DataFrame | None = None) -> DataFrame:
     """The numbered texts of parsed uploads, which are read three times.
 
     A text file gives its sentences. A CSV or JSON file gives one text per record, possibly
@@ -51,32 +51,33 @@ def prepare_texts(parsed: DataFrame, rule_words: DataFrame) -> DataFrame:
     prose = parsed.where("format = 'txt'").selectExpr(
         *upload, r"array_join(flatten(records.cells), '\n') AS text"
     )
-    sentences = split_sentences(prose, "text", rule_words).select(*upload, "sentence_no", "text")
+    sentences = as_splitter(splitter)(prose, "text").select(*upload, "sentence_no", "text")
     records = explode_records(parsed.where("format != 'txt'"))
     cells = project_text(records, detect_text_columns(records)).select(*upload, "record_no", "text")
     return sentences.union(cells).toDF(*upload, "text_no", "text")
 
 
-def archive_uploads(uploads: DataFrame, store_root: str, rule_words: DataFrame) -> None:
+def archive_uploads(uploads: DataFrame, store_root: str, splitter: Splitter | DataFrame | None = None) -> None:
     """Only the first half of :func:`run_upload_job`: fill the raw and prepared stores."""
-    _archive(uploads, Store(uploads.sparkSession, store_root), rule_words)
+    _archive(uploads, Store(uploads.sparkSession, store_root), splitter)
 
 
 def run_upload_job(
-    uploads: DataFrame, store_root: str, scorer: Scorer, rule_words: DataFrame
+    uploads: DataFrame, store_root: str, scorer: Scorer | None = None, splitter: Splitter | DataFrame | None = None
 ) -> UploadReport:
     """Archive, prepare, match, score and judge every upload that has no verdict yet.
 
     Unsupported and malformed files and empty keywords store nothing but their verdict. A keyword's
     scored texts are those of its last successful upload. Verdicts are written last and every
     earlier write skips what is already there, so after a stop at any point the job is simply
-    run again.
+    run again. ``splitter`` is a sentence splitter or a table of rule words; it and ``scorer``
+    default to those for English.
     """
     store = Store(uploads.sparkSession, store_root)
-    parsed, texts = _archive(store.upload_verdicts.missing(uploads), store, rule_words)
+    parsed, texts = _archive(store.upload_verdicts.missing(uploads), store, splitter)
 
     mentions = texts.where("contains(text, keyword)").selectExpr("keyword AS topic", "upload_id", "text")
-    matches = materialize(scorer.score(spread(mentions)))
+    matches = materialize((scorer or Scorer.english(store.spark)).score(spread(mentions)))
     store.scored_texts.replace(store.scored_texts.newer_than_stored(matches, F.col("upload_id")))
 
     store.upload_verdicts.append(_verdicts(parsed, texts, matches))
@@ -112,25 +113,17 @@ def archive_inventory(store: Store) -> DataFrame:
     )
 
 
-def _archive(uploads: DataFrame, store: Store, rule_words: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _archive(uploads: DataFrame, store: Store, splitter: Splitter | DataFrame | None) -> tuple[DataFrame, DataFrame]:
     parsed = materialize(parse_uploads(uploads).withColumn("rejection", F.expr(_REJECTION)))
     accepted = parsed.where("rejection IS NULL")
     store.raw_files.append_missing(explode_records(accepted))
-    texts = materialize(prepare_texts(accepted, rule_words))
+    texts = materialize(prepare_texts(accepted, splitter))
     store.prepared_texts.append_missing(texts)
     return parsed, texts
 
 
 def _verdicts(parsed: DataFrame, texts: DataFrame, matches: DataFrame) -> DataFrame:
-    outcomes = matches.groupBy("upload_id").agg(
-        *class_counts(),
-        *(
-            F.expr(
-                f"(min(struct(-abs(compound_score), text)) FILTER (WHERE polarity = '{name}')).text"
-            ).alias(f"most_{name}")
-            for name in ("positive", "negative")
-        ),
-    )
+    outcomes = matches.groupBy("upload_id").agg(*class_counts(), *reports.strongest_texts())
     status = """CASE
         WHEN rejection IS NOT NULL THEN rejection
         WHEN format != 'txt' AND n_texts IS NULL THEN 'no_text_column'

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from moodmill.operators.matching import Keywords, Watchlist
+from moodmill.operators.matching import Keywords, Watchlist, per_topic
 from moodmill.operators.reports import VIDEOS
 from moodmill.operators.scoring import Scorer
 from moodmill.plans.report import Report
-from moodmill.sources.videos import current_videos, search_videos
+from moodmill.sources.videos import current_videos, search_videos, tag_videos
 from moodmill.storage.scratch import materialize
 from moodmill.storage.store import Store
 
@@ -27,7 +27,7 @@ def run_video_job(
     keywords: Keywords,
     responses: DataFrame,
     store_root: str,
-    scorer: Scorer,
+    scorer: Scorer | None = None,
     limit: int | None = None,
 ) -> Report:
     """Search ``responses`` for every keyword, then archive, score, store and report the matches.
@@ -36,10 +36,14 @@ def run_video_job(
     a keyword without matches, and running the job twice changes nothing.
     """
     store = Store(responses.sparkSession, store_root)
-    watchlist = Watchlist(responses.sparkSession, keywords)
-    matches = materialize(search_videos(responses, watchlist, limit))
+    watchlist = Watchlist.of(store.spark, keywords)
+    scorer = scorer or Scorer.english(store.spark)
+    if limit is None:
+        matches = per_topic(materialize(scorer.score(tag_videos(responses, watchlist), "video_title")))
+    else:
+        matches = materialize(scorer.score(search_videos(responses, watchlist, limit), "video_title"))
     archive_items(matches, store)
-    store.scored_videos.replace(scorer.score(matches, "video_title"))
+    store.scored_videos.replace(matches)
     return Report(store.scored_videos.read_folders_of(matches), VIDEOS, watchlist)
 
 

@@ -8,6 +8,9 @@ from moodmill.analytics import engagement, overview
 from moodmill.functions.polarity import SCORE_COLUMNS
 from moodmill.operators import reports
 from moodmill.operators.scoring import Scorer
+from moodmill.plans import posts as post_jobs
+from moodmill.plans import videos as video_jobs
+from moodmill.plans.stored import report_from_store
 from moodmill.queries import shared_sql as sql
 from moodmill.queries.landed import Landed
 from moodmill.sources.posts import POST_COLUMNS, distinct_posts
@@ -142,3 +145,31 @@ ENGAGEMENT_GROWTH_SQL = f"""
         favorite_gain / ((epoch_us(z.fetched_at) - epoch_us(a.fetched_at)) / 3.6e9) AS favorites_per_hour,
         a.polarity AS first_polarity, z.polarity AS last_polarity
     FROM spans"""
+
+
+def stored_topic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Shares and strongest posts and videos of every watched topic, from scores stored beforehand."""
+    landed = Landed(spark, folder)
+    post_jobs.score_archive(landed.table("posts"), landed.store.root, landed.scorer)
+    video_jobs.score_archive(landed.table("video_responses"), landed.store.root, landed.scorer)
+
+    def summary(source: str, *example: str) -> DataFrame:
+        report = report_from_store(spark, landed.store.root, source, landed.table("topics"))
+        shares = f"'{source}' AS source", "topic", "polarity", "label", "n", "share_pct", "rank"
+        return report.summary.selectExpr(*shares, *example, "compound_score")
+
+    post = "string(id) AS item_id", "full_text AS text", "`user` AS author", "NULL AS description"
+    video = "video_id", "video_title", "channel_title", "description", "NULL", "NULL"
+    return summary("posts", *post, "retweet_count", "favorite_count").union(summary("videos", *video))
+
+
+_POST_EXAMPLE = """id::VARCHAR AS item_id, full_text AS text, "user" AS author, NULL::VARCHAR AS description,
+    retweet_count, favorite_count"""
+_VIDEO_EXAMPLE = "video_id, video_title, channel_title, description, NULL::INT, NULL::INT"
+
+STORED_TOPIC_REPORT_SQL = f"""
+    WITH {sql.WATCHED},
+    post_summary AS (WITH {sql.SCORED_POSTS} {sql.summary_of("Tweets", "id", _POST_EXAMPLE)}),
+    video_summary AS (WITH {sql.SCORED_VIDEOS} {sql.summary_of("Videos", "video_id", _VIDEO_EXAMPLE)})
+    FROM (SELECT 'posts' AS source, * FROM post_summary UNION ALL SELECT 'videos', * FROM video_summary)
+    WHERE topic IN (FROM watched)"""

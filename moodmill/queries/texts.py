@@ -8,6 +8,7 @@ from moodmill.analytics import mentions, overview
 from moodmill.operators import reports, sentences
 from moodmill.operators.idioms import IdiomScorer
 from moodmill.operators.matching import mentioning
+from moodmill.operators.scoring import score_english
 from moodmill.queries.landed import Landed
 from moodmill.queries.shared_sql import (
     SCORES,
@@ -92,6 +93,20 @@ def score_sentiment_idioms(spark: SparkSession, folder: str) -> DataFrame:
     return scorer.score(landed.texts("text_lines"), "line_text").drop("line_text")
 
 
+def score_casual_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The scores of casual speech, with the analysts' own tables of idioms and emoji names."""
+    landed = Landed(spark, folder)
+    own_tables = {name: landed.table(name) for name in ("idioms", "emoji_names")}
+    scorer = IdiomScorer(landed.table("lexicon"), landed.rule_words, **own_tables)
+    return scorer.score(landed.texts("casual_lines"), "line_text").drop("line_text")
+
+
+def score_without_setup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every airline message's scores by the English word lists that come with the installation."""
+    messages = Landed(spark, folder).texts("airline_messages").select("record_id", "message")
+    return score_english(messages, "message").drop("message")
+
+
 def polarity_label(spark: SparkSession, folder: str) -> DataFrame:
     """Every airline message's compound score and class; both are null if there is no message."""
     landed = Landed(spark, folder)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodmill.operators import text_column
 from moodmill.operators.batches import ordered_batches
+from moodmill.plans import stored
 from moodmill.plans import uploads as jobs
 from moodmill.queries import shared_sql as sql
 from moodmill.queries.landed import Landed
@@ -266,12 +267,16 @@ APPEND_RAW_SQL = f"""
     FROM raw_rows JOIN files USING (upload_id) GROUP BY format, file_name"""
 
 
+def _fill_prepared_store(landed: Landed) -> None:
+    texts = jobs.prepare_texts(materialize(_parsed(landed, *FORMATS)), landed.rule_words)
+    landed.store.prepared_texts.append(texts)
+
+
 def append_prepared(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared store once the texts of every readable upload are in it."""
     landed = Landed(spark, folder)
-    prepared = landed.store.prepared_texts
-    prepared.append(jobs.prepare_texts(materialize(_parsed(landed, *FORMATS)), landed.rule_words))
-    return prepared.read().select("upload_id", "text_no", "format", "file_name", "text")
+    _fill_prepared_store(landed)
+    return landed.store.prepared_texts.read().select("upload_id", "text_no", "format", "file_name", "text")
 
 
 APPEND_PREPARED_SQL = f"""
@@ -279,6 +284,25 @@ APPEND_PREPARED_SQL = f"""
     SELECT upload_id, text_no, format, file_name, text FROM prepared_texts JOIN files USING (upload_id)"""
 
 
+def backfill_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Opinion per watched keyword and file name, in texts that were prepared for other keywords."""
+    landed = Landed(spark, folder)
+    _fill_prepared_store(landed)
+    return stored.backfill_keywords(spark, landed.table("topics"), landed.store.root, landed.scorer).by_file
+
+
+BACKFILL_KEYWORDS_SQL = f"""
+    WITH {_STORED}, {sql.WATCHED},
+    matches AS (
+        SELECT topic, file_name, upload_id, text
+        FROM prepared_texts JOIN files USING (upload_id) JOIN watched ON contains(text, topic)),
+    {sql.scores_of("matches", "text")}
+    SELECT topic, file_name, count(DISTINCT upload_id) AS n_uploads, {sql.COUNTS},
+        first(text ORDER BY compound_score DESC, text) FILTER (compound_score > 0) AS most_positive,
+        first(text ORDER BY compound_score, text) FILTER (compound_score < 0) AS most_negative
+    FROM scored GROUP BY topic, file_name"""
+
+
 def _run_upload_job(landed: Landed) -> jobs.UploadReport:
     uploads = landed.texts("uploads")
     return jobs.run_upload_job(uploads, landed.store.root, landed.scorer, landed.rule_words)

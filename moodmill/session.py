@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +22,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_lock = threading.Lock()
+_default_users: WeakKeyDictionary[SparkSession, Counter] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -46,7 +52,23 @@ def override_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
                 spark.conf.set(key, value)
 
 
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
-    """Apply for one block those of the SQL settings that the session's owner has left open."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    return override_settings(spark, unset)
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply for one block those of the SQL settings that the session's owner has left open.
+
+    A setting is taken back when the last block of any thread that relies on it has ended.
+    """
+    with _lock:
+        users = _default_users.setdefault(spark, Counter())
+        ours = [key for key in settings if users[key] or spark.conf.get(key, None) is None]
+        users.update(ours)
+        for key in ours:
+            spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        with _lock:
+            users.subtract(ours)
+            for key in ours:
+                if not users[key]:
+                    spark.conf.unset(key)

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StructType
 
 from moodmill.functions.sql import quoted
-from moodmill.sources.uploads import FORMATS, file_format
-
-# Spark's defaults silently split quoted line breaks, misread doubled quotes and skip bad JSON.
-# With `multiLine` a file is read by one task; turn it off for huge files of one-line records.
-READER_OPTIONS = {
-    "txt": {},
-    "csv": {"header": "true", "multiLine": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'},
-    "json": {"multiLine": "true", "mode": "FAILFAST"},
+from moodmill.sources.csv_files import read_csv_records
+from moodmill.sources.uploads import FORMATS, explode_records, file_format, parse_bodies
+from moodmill.storage.scratch import materialize, materialize_with_metrics
+
+# For dialects that only Spark's CSV reader knows. Its defaults split quoted line breaks and misread doubled quotes.
+CSV_READER_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "enforceSchema": "false",
 }
 
 
@@ -43,48 +45,51 @@ def read_dataset(
     data_format: str,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Lines as ``value``, CSV records with every cell a string, or JSON records as inferred.
+    """Every line or record as ``column_names``, ``json_types`` and ``cells``, in no order.
 
-    ``options`` go to Spark's reader; ``{"inferSchema": "true"}`` gives typed CSV columns.
+    Files are read by the same rules as uploads, except that JSON Lines are welcome and that a file
+    that breaks the rules is an error. ``options`` hand CSV files to Spark's own, lenient reader,
+    for other separators or encodings.
     """
     if data_format not in FORMATS:
         raise ValueError(f"Unsupported format {data_format!r}; use one of {', '.join(FORMATS)}.")
-    options = {**READER_OPTIONS[data_format], **(options or {})}
-    if data_format == "csv" and _has_distinct_names(spark, folder, options):
-        # Fail on a file with another header rather than read its cells under the wrong names.
-        options.setdefault("enforceSchema", "false")
-    return spark.read.format("text" if data_format == "txt" else data_format).options(**options).load(folder)
-
-
-def as_records(rows: DataFrame, data_format: str, name: str, upload_id: int) -> DataFrame:
-    """A dataset's rows in the shape of uploaded records. Across files they have no order."""
-    fields = [(F.col(quoted(field.name)), field.dataType) for field in rows.schema]
-    json_types = F.lit(None)
+    if options and data_format != "csv":
+        raise ValueError("Reader options apply to CSV files only.")
     if data_format == "json":
-        json_types = F.array(
-            *(F.when(cell.isNull(), "null").otherwise(_json_type(kind)) for cell, kind in fields)
-        )
-    return rows.select(
-        F.lit(upload_id).cast("bigint").alias("upload_id"),
-        F.lit(data_format).alias("format"),
-        F.lit(name).alias("file_name"),
-        F.lit(None).cast("int").alias("record_no"),
-        F.lit(rows.columns).cast("array<string>").alias("column_names"),
-        json_types.cast("array<string>").alias("json_types"),
-        F.array(*(_as_string(*field) for field in fields)).cast("array<string>").alias("cells"),
+        return _json_records(spark, folder).select("column_names", "json_types", "cells")
+    if data_format == "txt":
+        records = _as_records(spark.read.text(folder))
+    elif options:
+        records = _as_records(spark.read.options(**{**CSV_READER_OPTIONS, **options}).csv(folder))
+    else:
+        records = read_csv_records(spark, folder)
+    return records.withColumn("json_types", F.lit(None).cast("array<string>"))
+
+
+def _as_records(rows: DataFrame) -> DataFrame:
+    cells = F.array(*(F.col(quoted(name)).cast("string") for name in rows.columns))
+    return rows.select(F.lit(rows.columns).cast("array<string>").alias("column_names"), cells.alias("cells"))
+
+
+def _json_records(spark: SparkSession, folder: str) -> DataFrame:
+    """A file whose lines are all documents is read in parallel, and any other as one document."""
+
+    def bodies(**options: bool) -> DataFrame:
+        text = spark.read.text(folder, **options)
+        return text.selectExpr("_metadata.file_path AS file", "'json' AS format", "value AS body")
+
+    # Most lines of a document that spans several need no parser to be ruled out.
+    plausible = r"IF(body RLIKE r'(?s)\A\s*+[\[{].*[\]}]\s*+\z', body, NULL)"
+    lines = bodies().where(r"body RLIKE r'\S'").withColumn("body", F.expr(plausible))
+    lines, found = materialize_with_metrics(parse_bodies(lines), spanning="any(defect IS NOT NULL)")
+    if not found["spanning"]:
+        return explode_records(lines)
+
+    spanning = materialize(lines.where("defect IS NOT NULL").select("file").distinct())
+    whole, found = materialize_with_metrics(
+        parse_bodies(bodies(wholetext=True).join(spanning, "file", "left_semi")),
+        broken="min(file || ' is ' || replace(defect, '_', ' '))",
     )
-
-
-def _has_distinct_names(spark: SparkSession, folder: str, options: Mapping[str, str]) -> bool:
-    """Spark renames empty and repeated column names, and can then no longer compare headers."""
-    header = spark.read.options(**{**options, "header": "false", "inferSchema": "false"}).csv(folder).first()
-    return header is not None and len({name.lower() for name in header if name}) == len(header)
-
-
-def _json_type(data_type: DataType) -> str:
-    names = {NumericType: "number", BooleanType: "boolean", StructType: "object", ArrayType: "array"}
-    return next((name for kind, name in names.items() if isinstance(data_type, kind)), "string")
-
-
-def _as_string(cell: Column, data_type: DataType) -> Column:
-    return F.to_json(cell) if isinstance(data_type, StructType | ArrayType) else cell.cast("string")
+    if found["broken"]:
+        raise ValueError(f"{found['broken']}; expected an object, an array of objects or JSON Lines.")
+    return explode_records(lines.join(spanning, "file", "left_anti").unionByName(whole))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+from importlib import resources
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +14,7 @@ from moodmill.operators.ranking import newest
 from moodmill.sources import schemas
 
 MAX_VALENCE = 4
+MAX_AFINN_RATING = 5
 
 # Common English rule words, by kind, for users who keep no list of their own.
 ENGLISH_RULE_WORDS = {
@@ -39,6 +44,17 @@ def english_rule_words(spark: SparkSession) -> DataFrame:
     return spark.sql(f"SELECT inline({constant(rows, f'array<struct<{schemas.RULE_WORDS}>>')})")
 
 
+def english_lexicon(spark: SparkSession) -> DataFrame:
+    """Nielsen's AFINN word list, which is installed with Spark, scaled to valences."""
+    homes = (resources.files("pyspark"), Path(os.environ.get("SPARK_HOME", ".")))
+    lists = [found for home in homes if (found := home / "data" / "streaming" / "AFINN-111.txt").is_file()]
+    if not lists:
+        raise ValueError("This installation of Spark lacks its AFINN word list, so a lexicon must be given.")
+    entries = (line.split("\t") for line in lists[0].read_text(encoding="utf-8").splitlines())
+    valences = {token: int(rating) * MAX_VALENCE / MAX_AFINN_RATING for token, rating in entries}
+    return spark.sql(f"SELECT explode({constant(valences, 'map<string,double>')}) AS (token, valence)")
+
+
 def read_word_list(spark: SparkSession, path: str, max_rating: float = MAX_VALENCE) -> DataFrame:
     """A lexicon from lines of token, tab and rating, the format of most published lists.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodmill.functions import json_values
-from moodmill.operators.matching import Watchlist
+from moodmill.operators.matching import Watchlist, per_topic
 from moodmill.operators.ranking import newest, top_k
 from moodmill.operators.rowwise import RowSteps
 from moodmill.sources import schemas
@@ -41,6 +41,12 @@ def flatten_posts(posts: DataFrame) -> DataFrame:
     )
 
 
+def tag_posts(posts: DataFrame, watchlist: Watchlist, language: str = SEARCH_LANGUAGE) -> DataFrame:
+    """The posts in ``language`` that mention any keyword in any case, once each, with their ``topics``."""
+    candidates = distinct_posts(posts).where(F.col("lang") == language)
+    return watchlist.tag(candidates, "full_text", ignore_case=True).where("size(topics) > 0")
+
+
 def search_posts(
     posts: DataFrame,
     watchlist: Watchlist,
@@ -51,8 +57,7 @@ def search_posts(
 
     With a ``limit``, only so many of the most popular per keyword, with ``popularity`` and ``rank``.
     """
-    candidates = distinct_posts(posts).where(F.col("lang") == language)
-    matches = watchlist.match(candidates, "full_text", ignore_case=True)
+    matches = per_topic(tag_posts(posts, watchlist, language))
     if limit is None:
         return matches
     popularity = F.expr("coalesce(retweet_count, 0L) + coalesce(favorite_count, 0L)")
@@ -65,13 +70,15 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
     ``defect`` is ``malformed`` unless the payload is exactly one JSON object, ``bad_id`` unless its
     id is an integer of at most 64 bits, and otherwise null. Any other field that is missing or
-    does not fit its declared type is null and leaves the rest intact.
+    does not fit its declared type is null and leaves the rest intact. A payload that is too much for
+    the JSON parser is ``over_limit``.
     """
     json_values.let_last_duplicate_key_win(documents.sparkSession)
     post = json_values.typed_value(StructType.fromDDL(schemas.POST_PAYLOAD))
     steps = RowSteps(documents).let(**json_values.document_steps("payload"), _post=post)
     defect = f"""CASE
-        WHEN _document IS NULL OR NOT {json_values.opens_object("payload")} THEN 'malformed'
+        WHEN _document IS NULL THEN {json_values.failure("payload")}
+        WHEN NOT {json_values.opens_object("payload")} THEN 'malformed'
         WHEN _post.id IS NULL THEN 'bad_id' END"""
     parsed = steps.add(defect=defect, post="_post")
     return parsed.selectExpr("* EXCEPT (post)", "post.*").withColumnRenamed("user", "author")

@@ -23,6 +23,9 @@ VIDEO_ITEM = """etag string, id struct<kind: string, video_id: string>,
 VIDEO_RESPONSES = f"""seq bigint, topic string, fetched_at timestamp_ntz,
     video_items array<struct<{VIDEO_ITEM}>>"""
 
+# Responses to video searches that are still unparsed JSON.
+VIDEO_DOCUMENTS = "seq bigint, topic string, payload string"
+
 # One row per request to analyse a file; `body` is the whole file.
 UPLOADS = "upload_id bigint, file_name string, keyword string, uploaded_at timestamp_ntz, body string"
 
@@ -43,4 +46,7 @@ BY_TABLE_NAME = {
     "lexicon": LEXICON,
     "rule_words": RULE_WORDS,
     "lexicon_edits": "edit_id bigint, token string, valence double",
+    "casual_lines": "line_id bigint, line_text string",
+    "idioms": "phrase string, valence double",
+    "emoji_names": "emoji string, emoji_name string",
 }

@@ -6,22 +6,30 @@ uploads are read in one map-only pass, and a bad file affects only its own row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions import json_values
 from moodmill.functions.sql import let
 from moodmill.operators.rowwise import RowSteps
+from moodmill.storage.filesystem import overlooked_files
+from moodmill.storage.scratch import materialize, materialize_with_metrics
 
 FORMATS = ("txt", "csv", "json")
 
+# An upload is one row. A larger file gets the verdict ``over_limit`` and is for the dataset job.
+MAX_UPLOAD_BYTES = 64 * 2**20
+
 _IDS_PER_SECOND = 10**9
+_OVERLOOKED_AT_ONCE = 256
 
 _LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"
 # A cell in double quotes, in which a quote is doubled, or a bare cell that opens with none.
-_CELL = r'(?>"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
-_CSV_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
-_CSV_FILE = rf"\A{_CELL}(?:[,\r\n]{_CELL})*+\z"
+CSV_CELL = r'(?>"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
+_CSV_RECORD = rf"(?=[^\r\n]){CSV_CELL}(?:,{CSV_CELL})*+"
+_CSV_FILE = rf"\A{CSV_CELL}(?:[,\r\n]{CSV_CELL})*+\z"
 
 
 def file_format(file_name: str) -> Column:
@@ -44,40 +52,49 @@ def read_upload_folder(spark: SparkSession, folder: str, keyword: str) -> DataFr
     thus follow the order of arrival, and a file keeps its id for as long as it is unchanged.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    uploads = files.withColumn("keyword", F.lit(keyword)).selectExpr(
-        f"unix_seconds(modificationTime) * {_IDS_PER_SECOND}"
-        f" + pmod(xxhash64(path, keyword), {_IDS_PER_SECOND}) AS upload_id",
-        "substring_index(path, '/', -1) AS file_name",
-        "keyword",
-        "convert_timezone('UTC', modificationTime) AS uploaded_at",
-        "make_valid_utf8(string(content)) AS body",
+    too_large = files.where(f"length > {MAX_UPLOAD_BYTES}").withColumn("content", F.lit(None))
+    files = files.where(f"length <= {MAX_UPLOAD_BYTES}").union(too_large).select("path", "modificationTime", "content")
+    for found in batched(overlooked_files(spark, folder, MAX_UPLOAD_BYTES), _OVERLOOKED_AT_ONCE):
+        listed = spark.createDataFrame(found, "path string, millis bigint, content binary")
+        files = files.union(materialize(listed.selectExpr("path", "timestamp_millis(millis) AS changed", "content")))
+    return files.join(_upload_ids(files, keyword), "path").select(
+        "upload_id",
+        F.expr("substring_index(path, '/', -1) AS file_name"),
+        F.lit(keyword).alias("keyword"),
+        F.expr("convert_timezone('UTC', modificationTime) AS uploaded_at"),
+        F.expr("make_valid_utf8(string(content)) AS body"),
     )
-    by_id = uploads.groupBy("upload_id").agg(F.count("*").alias("files"), F.min("file_name").alias("name"))
-    if clash := by_id.where("files > 1").first():
-        raise ValueError(f"{clash.name} would share its id with another file; touch it and run again.")
-    return uploads
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``format``, ``header`` and the array ``records``.
+    """Add each upload's ``format`` and read its body by :func:`parse_bodies`."""
+    return parse_bodies(route(uploads))
+
 
-    ``records`` is null for an unsupported or malformed file. ``header`` holds the column names
-    that all records share; a JSON record brings its own instead.
+def parse_bodies(files: DataFrame) -> DataFrame:
+    """Replace ``body`` by ``header``, the array ``records`` and ``defect``.
+
+    ``header`` holds the column names that all records share; a JSON record brings its own instead.
+    ``records`` is null if the ``format`` is unsupported, or if there is a ``defect``: ``malformed``,
+    or ``over_limit`` for a file too large to have a body or too much for the JSON parser.
     """
-    json_values.let_last_duplicate_key_win(uploads.sparkSession)
-    steps = RowSteps(route(uploads)).let(
+    json_values.let_last_duplicate_key_win(files.sparkSession)
+    steps = RowSteps(files).let(
         _content=r"regexp_replace(body, r'\A\x{FEFF}', '')",
         _file=f"""CASE format
             WHEN 'txt' THEN {_text_file()}
             WHEN 'csv' THEN {_csv_file()}
             WHEN 'json' THEN {_json_file()} END""",
     )
-    return steps.add(header="_file.header", records="_file.records").drop("body")
+    defect = f"""CASE WHEN _file.records IS NOT NULL OR format = 'unsupported' THEN NULL
+        WHEN body IS NULL THEN 'over_limit'
+        WHEN format = 'json' THEN {json_values.failure("_content")} ELSE 'malformed' END"""
+    return steps.add(header="_file.header", records="_file.records", defect=defect).drop("body")
 
 
 def malformed_uploads(parsed: DataFrame) -> DataFrame:
     """The parsed uploads that have a supported format but could not be read."""
-    return parsed.where("format != 'unsupported' AND records IS NULL").drop("header", "records")
+    return parsed.where("defect IS NOT NULL").drop("header", "records")
 
 
 def explode_records(parsed: DataFrame, keep_empty_files: bool = False) -> DataFrame:
@@ -99,6 +116,37 @@ def explode_records(parsed: DataFrame, keep_empty_files: bool = False) -> DataFr
     )
 
 
+def csv_rows(text: str) -> str:
+    """SQL: the unquoted cells of each record of CSV text, or null if its quotes are not in order."""
+    unquoted = """IF(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
+    rows = f"""transform(
+        regexp_extract_all({text}, r'{_CSV_RECORD}', 0),
+        line -> transform(regexp_extract_all(line || ',', r'({CSV_CELL}),', 1), cell -> {unquoted}))"""
+    return f"IF({text} RLIKE r'{_CSV_FILE}', {rows}, NULL)"
+
+
+def csv_cells(cells: str, width: str | int) -> str:
+    """SQL: the cells of a record that lie under a header of ``width`` names, with null for empty ones."""
+    return f"transform(slice({cells}, 1, {width}), cell -> IF(cell = '', NULL, cell))"
+
+
+def _upload_ids(files: DataFrame, keyword: str) -> DataFrame:
+    """Of files that draw the same id, the first path keeps it and the others draw again."""
+
+    def drawn(attempt: int) -> Column:
+        within_second = F.pmod(F.xxhash64("path", F.lit(keyword), F.lit(attempt)), F.lit(_IDS_PER_SECOND))
+        return F.unix_seconds("modificationTime") * _IDS_PER_SECOND + within_second
+
+    ids, attempt = files.select("path", "modificationTime", drawn(0).alias("upload_id")), 0
+    clashes = F.row_number().over(Window.partitionBy("upload_id").orderBy("path")) > 1
+    while True:
+        ids, found = materialize_with_metrics(ids.withColumn("clashes", clashes), clashes="any(clashes)")
+        if not found["clashes"]:
+            return ids.select("path", "upload_id")
+        attempt += 1
+        ids = ids.withColumn("upload_id", F.when(F.col("clashes"), drawn(attempt)).otherwise(F.col("upload_id")))
+
+
 def _file(header: str, records: str) -> str:
     return f"named_struct('header', {header}, 'records', {records})"
 
@@ -113,28 +161,22 @@ def _text_file() -> str:
 
 
 def _csv_file() -> str:
-    unquoted = """IF(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
-    rows = f"""transform(
-        regexp_extract_all(_content, r'{_CSV_RECORD}', 0),
-        line -> transform(regexp_extract_all(line || ',', r'({_CELL}),', 1), cell -> {unquoted}))"""
-    cells = "transform(slice(cells, 1, size(_rows[0])), cell -> IF(cell = '', NULL, cell))"
-    records = f"transform(slice(_rows, 2, size(_rows)), cells -> {_record(cells)})"
-    return let(
-        {"_rows": f"IF(_content RLIKE r'{_CSV_FILE}', {rows}, NULL)"},
-        _file("get(_rows, 0)", records),
-    )
+    records = f"transform(slice(_rows, 2, size(_rows)), cells -> {_record(csv_cells('cells', 'size(_rows[0])'))})"
+    return let({"_rows": csv_rows("_content")}, _file("get(_rows, 0)", records))
 
 
 def _json_file() -> str:
     objects = f"""IF({json_values.opens_object("_content")},
         array(try_variant_get(_document, '$[0]', 'map<string,variant>')),
         try_variant_get(_document, '$[0]', 'array<map<string,variant>>'))"""
-    record = _record(
-        cells="transform(map_values(members), member -> string(member))",
-        keys="map_keys(members)",
-        json_types=f"transform(map_values(members), member -> {json_values.json_type('member')})",
+    cell = f"""CASE kind WHEN 'string' THEN string(member) WHEN 'null' THEN NULL
+        ELSE {json_values.source_text("member")} END"""
+    record = let(
+        {"_kinds": f"transform(map_values(members), member -> {json_values.json_type('member')})"},
+        _record(f"zip_with(map_values(members), _kinds, (member, kind) -> {cell})", "map_keys(members)", "_kinds"),
     )
     records = f"""IF(forall(_objects, members -> members IS NOT NULL),
         transform(_objects, members -> {record}), NULL)"""
-    steps = {**json_values.document_steps("_content"), "_objects": objects}
+    exact = json_values.with_numbers_as_written("_content")
+    steps = {"_exact": exact, **json_values.document_steps("_exact"), "_objects": objects}
     return let(steps, _file("NULL", records))

@@ -4,15 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from moodmill.operators.matching import Watchlist
+from moodmill.functions import json_values
+from moodmill.operators.matching import Watchlist, per_topic
 from moodmill.operators.ranking import newest, top_k
+from moodmill.operators.rowwise import RowSteps
 
 VIDEO_COLUMNS = ("video_id", "video_title", "description", "channel_title")
 # Of two items, the newer comes from the later response, or later in the same list.
 ITEM_ORDER = ("seq", "item_no")
 SEARCH_RESULTS = 50
 
+# Where each column is in an item of a raw JSON response.
+_ITEM_PATHS = {
+    "etag": "$.etag",
+    "video_id": "$.id.videoId",
+    "video_title": "$.snippet.title",
+    "description": "$.snippet.description",
+    "channel_title": "$.snippet.channelTitle",
+    "channel_id": "$.snippet.channelId",
+}
+
 
 def explode_items(responses: DataFrame) -> DataFrame:
     """One row per element of ``video_items``, still nested, with its place ``item_no`` from 1."""
@@ -43,6 +56,12 @@ def current_videos(responses: DataFrame) -> DataFrame:
     return newest(video_sightings(responses), ["video_id", "topic"], ITEM_ORDER)
 
 
+def tag_videos(responses: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """The videos that mention any keyword in any case, once each, with their ``topics``."""
+    videos = newest(video_sightings(responses), ["video_id"], ITEM_ORDER)
+    return watchlist.tag(videos, "video_title", "description", ignore_case=True).where("size(topics) > 0")
+
+
 def search_videos(
     responses: DataFrame, watchlist: Watchlist, limit: int | None = SEARCH_RESULTS
 ) -> DataFrame:
@@ -50,10 +69,35 @@ def search_videos(
 
     With a ``limit``, only so many per keyword, title matches first, with ``title_hit`` and ``rank``.
     """
-    videos = newest(video_sightings(responses), ["video_id"], ITEM_ORDER)
-    matches = watchlist.match(videos, "video_title", "description", ignore_case=True)
+    matches = per_topic(tag_videos(responses, watchlist))
     if limit is None:
         return matches
     title_hit = F.expr("contains(lower(video_title), lower(topic)) IS TRUE")
     ranked = matches.withColumn("title_hit", title_hit)
     return top_k(ranked, ["topic"], [F.desc("title_hit"), "video_id"], limit)
+
+
+def parse_responses(documents: DataFrame) -> DataFrame:
+    """One row per element of ``items`` in each JSON ``payload``, with its ``item_no`` from 1.
+
+    ``item`` is the whole element as JSON; ``etag`` and the video columns are null unless they are
+    strings in it. A response without items gives one row with ``item_no`` 0, which alone keeps the
+    payload. Its ``defect`` is null for an empty list, and otherwise says why there is no list:
+    ``malformed``, ``over_limit``, ``not_an_object`` or ``no_items_array``.
+    """
+    json_values.let_last_duplicate_key_win(documents.sparkSession)
+    steps = RowSteps(documents.withColumnRenamed("payload", "_payload")).let(
+        _exact=json_values.with_numbers_as_written("_payload"),
+        **json_values.document_steps("_exact"),
+        _items="try_variant_get(_document, '$[0].items', 'array<variant>')",
+    )
+    defect = f"""CASE WHEN _document IS NULL THEN {json_values.failure("_payload")}
+        WHEN NOT {json_values.opens_object("_payload")} THEN 'not_an_object'
+        WHEN _items IS NULL THEN 'no_items_array' END"""
+    fields = ", ".join(
+        f"'{name}', {json_values.typed_value(StringType(), path, 'item')}" for name, path in _ITEM_PATHS.items()
+    )
+    items = f"transform(_items, item -> named_struct('item', {json_values.source_text('item')}, {fields}))"
+    parsed = steps.add(defect=defect, payload="IF(size(_items) > 0, NULL, _payload)", items=items)
+    exploded = parsed.selectExpr("* EXCEPT (_payload, items)", "posexplode_outer(items) AS (position, fields)")
+    return exploded.selectExpr("* EXCEPT (position, fields)", "coalesce(position + 1, 0) AS item_no", "fields.*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,14 @@ def _hadoop(spark: SparkSession, path: str):
     return to_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), to_path
 
 
+def _content(system, path) -> bytes:
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """Those of ``paths``, all on one file system, that exist."""
     if not paths:
@@ -21,6 +29,39 @@ def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return [path for path in paths if system.exists(to_path(path))]
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, to_path = _hadoop(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(to_path(pattern)) or ()]
+
+
+def overlooked_files(spark: SparkSession, folder: str, max_bytes: int) -> Iterator[tuple[str, int, bytes | None]]:
+    """Path, milliseconds of last change and content of the files that Spark's readers pass over.
+
+    Those are the empty files, and all at or below a name that begins with a dot or an underscore.
+    A file of more than ``max_bytes`` is listed without content.
+    """
+    system, to_path = _hadoop(spark, folder)
+    waiting = [(to_path(folder), False)]
+    while waiting:
+        parent, in_hidden = waiting.pop()
+        for status in system.listStatus(parent):
+            path = status.getPath()
+            name = path.getName()
+            hidden = in_hidden or name[0] == "." or (name[0] == "_" and "=" not in name)
+            if status.isDirectory():
+                waiting.append((path, hidden))
+            elif hidden or not status.getLen():
+                content = _content(system, path) if status.getLen() <= max_bytes else None
+                yield path.toString(), status.getModificationTime(), content
+
+
+def read_small_file(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a file, or None if there is no such file."""
+    system, to_path = _hadoop(spark, path)
+    return _content(system, to_path(path)) if system.exists(to_path(path)) else None
+
+
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file that must not exist yet."""
     system, to_path = _hadoop(spark, path)
@@ -36,17 +77,28 @@ def scanned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-class TemporaryFolder:
-    """A folder that is made here and now, and is removed at the latest when the application ends."""
+class NewFolder:
+    """A folder that is made here and now, which is why it may be removed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._system, to_path = _hadoop(spark, path)
         self._folder = to_path(path)
         if self._system.exists(self._folder):
             raise FileExistsError(path)
         self._system.mkdirs(self._folder)
-        self._system.deleteOnExit(self._folder)
 
     def remove(self) -> None:
         self._system.delete(self._folder, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._system.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        super().remove()
         self._system.cancelDeleteOnExit(self._folder)

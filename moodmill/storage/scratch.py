@@ -26,15 +26,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="moodmill-"))
+    root = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}/moodmill-{uuid.uuid4().hex}")
+    context.setCheckpointDir(root.path)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder on shared storage that lasts until its scope, or else the application, ends."""
-    path = f"{shared_folder(spark)}/moodmill-{label}-{uuid.uuid4().hex}"
-    _scope.get([]).append(TemporaryFolder(spark, path))
-    return path
+    return _new_folder(spark, label).path
 
 
 @contextmanager
@@ -69,9 +68,30 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
 
 def materialize_with_metrics(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """:func:`materialize`, also evaluating SQL ``aggregates`` over the rows as they are written."""
-    observation = Observation()
-    metrics = (F.expr(sql).alias(name) for name, sql in aggregates.items())
-    return materialize(rows.observe(observation, *metrics)), observation.get
+    return Iterations().write(rows, **aggregates)
+
+
+class Iterations:
+    """Materialises the steps of a loop, and frees each one's table once the next is written."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def write(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+        """:func:`materialize_with_metrics` for the next step."""
+        spent, self._latest = self._latest, _new_folder(rows.sparkSession, "stage")
+        observation = Observation()
+        metrics = (F.expr(sql).alias(name) for name, sql in aggregates.items())
+        written = _write_table(rows.observe(observation, *metrics), self._latest.path)
+        if spent:
+            spent.remove()
+        return written, observation.get
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/moodmill-{label}-{uuid.uuid4().hex}")
+    _scope.get([]).append(folder)
+    return folder
 
 
 def _write_table(rows: DataFrame, folder: str) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
 from moodmill.sources import schemas
 from moodmill.sources.posts import POST_KEY
 from moodmill.sources.videos import ITEM_ORDER
-from moodmill.storage.table import BY_FILE, BY_TOPIC, WHOLE, Layout, Table, by_week
-from moodmill.storage.upserts import UpsertTable
+from moodmill.storage.filesystem import matching, read_small_file, write_new_file
+from moodmill.storage.table import BY_FILE, BY_TOPIC, BY_TOPIC_BUCKET, WHOLE, Layout, Table, by_id_range, by_week
+from moodmill.storage.upserts import SharedTopicsTable, UpsertTable
 
 SCORES = "compound_score double, positive_score double, negative_score double, polarity string"
 COUNTS = "n_positive bigint, n_negative bigint, n_neutral bigint"
@@ -19,6 +22,8 @@ _FILE = "upload_id bigint, format string, file_name string"
 _RAW_DOCUMENTS = f"{schemas.POST_DOCUMENTS}, id bigint"
 _BAD_DOCUMENTS = f"{schemas.POST_DOCUMENTS}, defect string"
 _RAW_VIDEOS = f"seq bigint, topic string, fetched_at timestamp_ntz, item_no int, {schemas.VIDEO_ITEM}"
+_RAW_VIDEO_ITEMS = "seq bigint, topic string, item_no int, etag string, item string"
+_BAD_RESPONSES = f"{schemas.VIDEO_DOCUMENTS}, defect string"
 _RAW_FILES = f"""{_FILE}, record_no int,
     column_names array<string>, json_types array<string>, cells array<string>"""
 _PREPARED_TEXTS = f"{_FILE}, text_no int, text string"
@@ -33,40 +38,71 @@ _VERDICTS = f"""upload_id bigint, file_name string, keyword string, status strin
     positive_pct int, negative_pct int, neutral_pct int, most_positive string, most_negative string"""
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """How finely the topics of upserted tables are divided. A batch rewrites the buckets it touches.
+
+    The default range is three days of ids that hold the time in milliseconds above 22 other bits.
+    """
+
+    post_ids_per_bucket: int = 2**50
+    video_buckets: int = 4
+
+
 class Store:
-    """Raw archives, prepared texts and scores. Creating a store reads and writes nothing."""
+    """Raw archives, prepared texts and scores. Opening a store writes nothing."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.buckets = Buckets(**json.loads(read_small_file(spark, f"{self.root}/buckets.json") or "{}"))
+
+        posts = by_id_range(self.buckets.post_ids_per_bucket, BY_TOPIC), POST_KEY
+        etag_bucket = f"pmod(xxhash64(etag), {self.buckets.video_buckets})"
+        videos = BY_TOPIC.bucketed(etag_bucket=etag_bucket), ("etag", "topic"), ITEM_ORDER
 
-        self.raw_posts = self._upserted("raw/posts", schemas.POSTS, POST_KEY)
-        self.raw_documents = self._upserted("raw/documents", _RAW_DOCUMENTS, POST_KEY)
-        self.raw_videos = self._upserted("raw/videos", _RAW_VIDEOS, ("etag", "topic"), ITEM_ORDER)
+        self.raw_posts = self.upserted("raw/posts", schemas.POSTS, *posts)
+        self.raw_documents = self.upserted("raw/documents", _RAW_DOCUMENTS, *posts)
+        self.raw_videos = self.upserted("raw/videos", _RAW_VIDEOS, *videos)
+        self.raw_video_items = self.upserted("raw/video_items", _RAW_VIDEO_ITEMS, *videos)
         self.raw_files = self.table("raw/files", _RAW_FILES, BY_FILE, key=("upload_id", "record_no"))
         self.prepared_texts = self.table(
             "prepared/texts", _PREPARED_TEXTS, BY_FILE, key=("upload_id", "text_no")
         )
 
-        self.scored_posts = self._upserted("scored/posts", _SCORED_POSTS, POST_KEY)
+        # A search replaces a topic's scores, while a feed of raw JSON keeps adding to its own.
+        self.scored_posts = self.table("scored/posts", _SCORED_POSTS, BY_TOPIC)
         self.scored_videos = self.table("scored/videos", _SCORED_VIDEOS, BY_TOPIC)
-        self.scored_texts = self.table("scored/texts", _SCORED_TEXTS, BY_TOPIC)
+        self.scored_texts = SharedTopicsTable(spark, f"{self.root}/scored/texts", _SCORED_TEXTS, BY_TOPIC_BUCKET)
+        self.scored_documents = self.upserted("scored/documents", _SCORED_POSTS, *posts)
+        self.scored_video_items = self.upserted("scored/video_items", f"{_SCORED_VIDEOS}, etag string", *videos)
 
         self.bad_documents = self.table(
             "quarantine/documents", _BAD_DOCUMENTS, by_week("fetched_at"), key=("seq",)
         )
+        self.bad_responses = self.table("quarantine/responses", _BAD_RESPONSES, WHOLE, key=("seq",))
         self.unkeyed_videos = self.table(
             "quarantine/videos", _RAW_VIDEOS, by_week("fetched_at"), key=(*ITEM_ORDER, "topic")
         )
-        self.malformed_files = self.table("quarantine/files", _FILE, WHOLE, key=("upload_id",))
+        self.unkeyed_video_items = self.table("quarantine/video_items", _RAW_VIDEO_ITEMS, WHOLE, key=ITEM_ORDER)
+        self.malformed_files = self.table("quarantine/files", f"{_FILE}, defect string", WHOLE, key=("upload_id",))
         self.upload_verdicts = self.table("uploads/verdicts", _VERDICTS, WHOLE, key=("upload_id",))
         self.lexicon = self.table("lexicon/current", schemas.LEXICON, WHOLE)
 
+    @classmethod
+    def create(cls, spark: SparkSession, root: str, buckets: Buckets) -> Store:
+        """Begin a store with other than the default buckets. They can never be changed afterwards."""
+        if matching(spark, f"{root}/*"):
+            raise FileExistsError(root)
+        write_new_file(spark, f"{root}/buckets.json", json.dumps(asdict(buckets)).encode())
+        return cls(spark, root)
+
     def table(self, name: str, schema: str, layout: Layout, key: Sequence[str] = ()) -> Table:
         """A table of this store, for jobs that keep one of their own."""
         return Table(self.spark, f"{self.root}/{name}", schema, layout, key)
 
-    def _upserted(
-        self, name: str, schema: str, key: Sequence[str], version: Sequence[str] = ("seq",)
+    def upserted(
+        self, name: str, schema: str, layout: Layout, key: Sequence[str], version: Sequence[str] = ("seq",)
     ) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.root}/{name}", schema, BY_TOPIC, key, version)
+        """Likewise, a table that keeps the newest row of each key."""
+        return UpsertTable(self.spark, f"{self.root}/{name}", schema, layout, key, version)

@@ -28,10 +28,17 @@ Folder = Sequence[str]
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are placed: a SQL expression per folder level, and the order inside each file."""
+    """How rows are placed: a SQL expression per folder level, and the order inside each file.
+
+    Readers ask for the first ``named_levels`` levels, by default all; the others are mere buckets.
+    """
 
     folders: Mapping[str, str]
     order: Sequence[str] = ()
+    named_levels: int | None = None
+
+    def bucketed(self, order: Sequence[str] = (), **buckets: str) -> Layout:
+        return Layout({**self.folders, **buckets}, order, len(self.folders))
 
 
 # A topic is free text. Its folder is a readable ASCII stub plus a hash, which is safe on every
@@ -47,10 +54,21 @@ BY_FILE = Layout(
     {"file_format": "format", "name_bucket": "pmod(xxhash64(file_name), 8)"},
     order=("file_name", "upload_id"),
 )
-BY_BATCH = Layout({"batch": "batch_id"})
+# Keywords that users type are too many for a folder each as well.
+BY_TOPIC_BUCKET = Layout({"topic_bucket": "pmod(xxhash64(topic), 64)"}, order=("topic",))
 WHOLE = Layout({"part": "'all'"})
 
 
+def by_id_range(ids_per_folder: int, within: Layout = Layout({})) -> Layout:
+    """One folder per range of ids. Ids grow with time, so new rows fall in few and recent folders."""
+    return within.bucketed(order=("id",), id_range=f"id div {ids_per_folder}L")
+
+
+def by_day(time: str) -> Layout:
+    """One folder per calendar day."""
+    return Layout({"day": f"to_date({time})"})
+
+
 def by_week(time: str) -> Layout:
     """One folder per calendar week, so that late rows rewrite only the weeks they fall in."""
     return Layout({"week": f"trunc(to_date({time}), 'week')"})
@@ -86,11 +104,11 @@ class Table:
         return self.spark.range(0).where("false").select(row).select("row.*")
 
     def read_where(self, **values: object) -> DataFrame:
-        """Rows with the given values, which must name one folder. No other folder is even listed."""
+        """Rows with the given values, which must name a leading folder. No other folder is even listed."""
         wanted = self.spark.sql("VALUES (0)").select(
             *(F.lit(value).alias(name) for name, value in values.items())
         )
-        rows = self._read([wanted.selectExpr(*self._folder_columns).first()])
+        rows = self._read([wanted.selectExpr(*self._folder_columns[: self.layout.named_levels]).first()])
         for name, value in values.items():
             rows = rows.where(F.col(name) == value)
         return rows

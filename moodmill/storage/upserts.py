@@ -1,95 +1,99 @@
-"""Tables that keep the newest version of each row."""
+"""Tables in which a write merges new rows into the folders that they fall in."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.operators.ranking import newest
-from moodmill.storage.filesystem import scanned_bytes
+from moodmill.storage.filesystem import NewFolder, existing, matching, write_new_file
 from moodmill.storage.scratch import materialize, scratch_scope
-from moodmill.storage.table import WHOLE, Folder, Table
-
-# A merge rewrites folders. It is put off if they are larger than both of these bounds, which
-# keeps the bytes written proportional to the bytes received, however small the batches are.
-CHEAP_REWRITE_BYTES = 8 * 2**30
-MAX_REWRITE_PER_NEW_BYTE = 20
+from moodmill.storage.table import Folder, Table
 
 
 @dataclass(frozen=True)
-class UpsertTable(Table):
-    """A table with one row per key: of two, the one that is greater in ``version``.
+class MergedTable(Table):
+    """A table whose folders are rewritten from their own rows.
 
-    Batches that are tiny next to the folders they fall in wait in the table ``<path>.pending``
-    until there are enough of them to merge. Every read through this class includes them.
+    Spark swaps a folder by deleting it and then renaming another. So merged rows are first staged
+    in ``<path>.staged``, and stay there until all swaps have ended. If a run is killed in between,
+    reads take those folders from the staged rows, and the next write finishes the swap.
     """
 
+    def _merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Rewrite the folders of ``batch``, and no others, as ``combine(stored, batch)``."""
+        for left_behind in self._unswapped():
+            self._write(self._read_staged(left_behind), "overwrite")
+            write_new_file(self.spark, f"{left_behind}/_SWAPPED", b"")
+        if not self.exists():
+            self._write(batch, "overwrite")
+            return
+        staged = NewFolder(self.spark, f"{self.path}.staged/{uuid.uuid4().hex}")
+        with scratch_scope():
+            batch = materialize(batch.select(*self.columns).to(self._struct))
+            combine(self.read_folders_of(batch), batch).write.parquet(f"{staged.path}/rows")
+        write_new_file(self.spark, f"{staged.path}/_STAGED", b"")
+        self._write(self._read_staged(staged.path), "overwrite")
+        write_new_file(self.spark, f"{staged.path}/_SWAPPED", b"")
+        staged.remove()
+
+    def _unswapped(self) -> list[str]:
+        staged = (marker.rpartition("/")[0] for marker in matching(self.spark, f"{self.path}.staged/*/_STAGED"))
+        return [path for path in staged if not existing(self.spark, [f"{path}/_SWAPPED"])]
+
+    def _read_staged(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{path}/rows")
+
+    def _read(self, folders: Sequence[Folder] | None) -> DataFrame:
+        rows = super()._read(folders)
+        for left_behind in self._unswapped():
+            staged = self._read_staged(left_behind)
+            if folders is not None:
+                asked = self._folder_name(levels=max(map(len, folders), default=0))
+                staged = staged.where(asked.isin(["/".join(values) for values in folders]))
+            replaced = [name for (name,) in staged.select(self._folder_name()).distinct().collect()]
+            rows = rows.where(~self._folder_name().isin(replaced)).union(staged)
+        return rows
+
+    def _folder_name(self, levels: int | None = None) -> Column:
+        return F.concat_ws("/", *map(F.expr, list(self.layout.folders.values())[:levels]))
+
+
+@dataclass(frozen=True)
+class UpsertTable(MergedTable):
+    """A table with one row per key: of two, the one that is greater in ``version``."""
+
     version: Sequence[str] = ("seq",)
 
     def upsert(self, batch: DataFrame, unique_keys: bool = False) -> None:
-        """Keep the newest whole row of each key, be it stored or new.
+        """Keep the newest whole row of each key; the batch wins a tie.
 
         The outcome depends neither on how rows are cut into batches nor on how often a batch is
-        applied, and folders without new rows stay untouched. ``unique_keys`` saves a shuffle for a
-        batch that is known to hold no key twice.
+        applied. ``unique_keys`` saves a shuffle for a batch that is known to hold no key twice.
         """
-        batch = (batch if unique_keys else self._newest(batch)).select(*self.columns)
-        if not self.exists():
-            self._merged.replace(batch)
-            return
-        with scratch_scope():
-            batch = materialize(batch)
-            new = self._pending.read().union(batch) if self._has_pending() else batch
-            stored = self._merged.read_folders_of(new)
-            affordable = max(CHEAP_REWRITE_BYTES, MAX_REWRITE_PER_NEW_BYTE * scanned_bytes(new))
-            if scanned_bytes(stored) <= affordable:
-                self._merge(stored, new)
-            else:
-                self._pending.append(batch)
-
-    def merge_pending(self) -> None:
-        """Merge whatever is waiting, for readers that take the folders as plain Parquet."""
-        if self._has_pending():
-            new = self._pending.read()
-            self._merge(self._merged.read_folders_of(new), new)
+        self._merge(batch if unique_keys else newest(batch, self.key, self.version), self._winners)
 
-    def replace(self, rows: DataFrame) -> None:
-        with scratch_scope():
-            if self._has_pending():
-                rows = materialize(rows)
-                self.merge_pending()
-            self._merged.replace(rows)
-
-    @property
-    def _merged(self) -> Table:
-        return Table(self.spark, self.path, self.schema, self.layout)
+    def _winners(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """Only contested keys are ranked, so a small batch shuffles no other stored row to do so."""
+        key = list(self.key)
+        contested = stored.join(batch, key, "left_semi").withColumn("_incoming", F.lit(False))
+        contenders = contested.unionByName(batch.withColumn("_incoming", F.lit(True)))
+        winners = newest(contenders, key, [*self.version, "_incoming"]).drop("_incoming")
+        return stored.join(batch, key, "left_anti").unionByName(winners)
 
-    @property
-    def _pending(self) -> Table:
-        return Table(self.spark, f"{self.path}.pending", self.schema, WHOLE)
 
-    def _has_pending(self) -> bool:
-        return self._pending.exists() and not self._pending.read().isEmpty()
+@dataclass(frozen=True)
+class SharedTopicsTable(MergedTable):
+    """A table for more topics than could each have a folder."""
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return newest(rows, self.key, self.version)
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the topics of ``rows``. The others stay, be they in the same folders or not."""
+        self._merge(rows, lambda stored, new: new.unionByName(stored.join(_topics(new), "topic", "left_anti")))
 
-    def _merge(self, stored: DataFrame, new: DataFrame) -> None:
-        self._merged.replace(self._newest(stored.union(new)))
-        if self._has_pending():
-            self._pending.overwrite(self._pending.empty())
 
-    def _read(self, folders: Sequence[Folder] | None) -> DataFrame:
-        stored = super()._read(folders)
-        if not self._has_pending():
-            return stored
-        new = self._pending.read()
-        if folders is not None:
-            folder = F.concat_ws("/", *map(F.expr, self.layout.folders.values()))
-            new = new.where(folder.isin(["/".join(values) for values in folders]))
-        contested = stored.join(new, list(self.key), "left_semi").unionByName(new)
-        untouched = stored.join(new, list(self.key), "left_anti")
-        return untouched.unionByName(self._newest(contested)).select(*self.columns)
+def _topics(rows: DataFrame) -> DataFrame:
+    return materialize(rows.select("topic").distinct())

@@ -17,9 +17,9 @@ from moodmill.functions.polarity import COUNT_COLUMNS, POINTS_PER_SCORE, class_c
 from moodmill.operators.reports import POSTS, top_examples
 from moodmill.sources import schemas
 from moodmill.sources.posts import POST_KEY
-from moodmill.storage.scratch import materialize_with_metrics
+from moodmill.storage.scratch import materialize
 from moodmill.storage.store import COUNTS
-from moodmill.storage.table import BY_BATCH, WHOLE, Layout, Table, by_week
+from moodmill.storage.table import WHOLE, Table, by_day, by_week
 from moodmill.streaming.job import StreamJob, accumulate, sums
 
 
@@ -87,7 +87,8 @@ class NegativeAlerts(FirstSeenJob):
     name = "negative_alerts"
     window_length = "6 hours"
     window_step = "1 hour"
-    alarming = "n_negative >= 3 AND 3 * n_negative >= 2 * n"
+    enough_negatives = "n_negative >= 3"
+    mostly_negative = "3 * n_negative >= 2 * n"
 
     _WINDOW = "topic string, window_start timestamp_ntz, n bigint, n_negative bigint"
 
@@ -98,7 +99,8 @@ class NegativeAlerts(FirstSeenJob):
 
     @cached_property
     def alerts(self) -> Table:
-        return self.table("alerts", self._WINDOW, WHOLE)
+        """Every window with enough negative posts, and whether its alert is ``standing``."""
+        return self.table("alerts", f"{self._WINDOW}, standing boolean", by_week("window_start"))
 
     def apply_new(self, scored: DataFrame, batch_id: int) -> None:
         window = F.window("created_at", self.window_length, self.window_step)
@@ -107,11 +109,12 @@ class NegativeAlerts(FirstSeenJob):
             .groupBy("topic", window["start"].alias("window_start"))
             .agg(F.count("*").alias("n"), F.expr("count_if(polarity = 'negative') AS n_negative"))
         )
-        accumulate(self.windows, increments, batch_id, *sums("n", "n_negative"))
-        self.alerts.overwrite(self.windows.read().where(self.alarming))
+        touched = accumulate(self.windows, increments, batch_id, *sums("n", "n_negative"))
+        suspects = self.windows.read_folders_of(touched).where(self.enough_negatives)
+        self.alerts.replace(suspects.withColumn("standing", F.expr(self.mostly_negative)))
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().where("standing").drop("standing")
 
 
 class TopExamples(FirstSeenJob):
@@ -140,6 +143,7 @@ class ComplaintReplies(FirstSeenJob):
     """Every negative post with the replies that it drew within a day of being written.
 
     Either may arrive first, and arbitrarily long before the other, so both are kept in a log.
+    A batch reads and writes only the days within reach of its own posts.
     """
 
     name = "complaint_replies"
@@ -151,13 +155,13 @@ class ComplaintReplies(FirstSeenJob):
     def log(self) -> Table:
         schema = """id bigint, topic string, created_at timestamp_ntz, in_reply_to_id bigint,
             is_complaint boolean, batch_id bigint"""
-        return self.table("log", schema, Layout(BY_BATCH.folders, order=("created_at",)))
+        return self.table("log", schema, by_day("created_at"), key=("id",))
 
     @cached_property
     def complaints(self) -> Table:
         schema = """id bigint, topic string, created_at timestamp_ntz, n_answers bigint,
             first_answer struct<created_at: timestamp_ntz, id: bigint>, batch_id bigint"""
-        return self.table("complaints", schema, by_week("created_at"), key=("id", "topic", "created_at"))
+        return self.table("complaints", schema, by_day("created_at"), key=("id", "topic", "created_at"))
 
     def apply_new(self, scored: DataFrame, batch_id: int) -> None:
         entries = scored.selectExpr(
@@ -168,17 +172,12 @@ class ComplaintReplies(FirstSeenJob):
             "polarity = 'negative' AS is_complaint",
             f"{batch_id}L AS batch_id",
         ).where("created_at IS NOT NULL AND (is_complaint OR in_reply_to_id IS NOT NULL)")
-        new, span = materialize_with_metrics(
-            entries, first="string(min(created_at))", last="string(max(created_at))"
-        )
-        if span["first"] is None:
-            return
-        self.log.replace(new)
-        in_reach = F.col("created_at").between(
-            F.lit(span["first"]).cast("timestamp_ntz") - self.patience,
-            F.lit(span["last"]).cast("timestamp_ntz") + self.patience,
-        )
-        old = self.log.read().where(f"batch_id < {batch_id}").where(in_reach)
+        new = materialize(entries)
+        self.log.append_missing(new)
+        written = F.col("created_at")
+        in_reach = F.sequence(F.to_date(written - self.patience), F.to_date(written + self.patience))
+        old = self.log.read_folders_of(new.select(F.explode(in_reach).alias("created_at")))
+        old = old.where(f"batch_id < {batch_id}")
 
         opened = new.where("is_complaint").selectExpr("id", "topic", "created_at", "NULL AS answer")
         events = opened.union(self._answers(new, new.union(old))).union(self._answers(old, new))

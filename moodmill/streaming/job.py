@@ -78,17 +78,19 @@ class StreamJob(ABC):
             self.apply(batch, batch_id)
 
 
-def accumulate(table: Table, increments: DataFrame, batch_id: int, *totals: Column) -> None:
+def accumulate(table: Table, increments: DataFrame, batch_id: int, *totals: Column) -> DataFrame:
     """Fold one batch's ``increments`` into running totals by the table's key, exactly once.
 
     ``totals`` are aggregates that combine stored rows and increments alike. Each stored row
     remembers the last batch that it includes, and turns that batch down if it comes again.
+    Returns the increments in a form that can be read again.
     """
     increments = materialize(increments).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     stored = table.read_folders_of(increments)
     unapplied = increments.join(stored.where(f"batch_id >= {batch_id}"), list(table.key), "left_anti")
     rows = stored.unionByName(unapplied)
     table.replace(rows.groupBy(*table.key).agg(*totals, F.max("batch_id").alias("batch_id")))
+    return increments
 
 
 def sums(*columns: str) -> list[Column]:

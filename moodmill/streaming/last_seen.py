@@ -15,16 +15,17 @@ from moodmill.plans.videos import archive_items
 from moodmill.sources import schemas
 from moodmill.sources.posts import POST_KEY, current_posts
 from moodmill.sources.videos import explode_items, video_sightings
-from moodmill.storage.scratch import materialize, materialize_with_metrics
+from moodmill.storage.scratch import materialize
 from moodmill.storage.store import COUNTS
-from moodmill.storage.table import BY_BATCH, WHOLE, Layout, Table
+from moodmill.storage.table import WHOLE, Table, by_id_range
+from moodmill.storage.upserts import UpsertTable
 from moodmill.streaming.job import StreamJob, accumulate, sums
 
 _CLASSES = (*POLARITIES, "unscored")
 
 
 class PostScores(StreamJob):
-    """Keeps the store's scored posts up to date from raw JSON posts, and quarantines bad ones."""
+    """Keeps the scores of a feed of raw JSON posts up to date, and quarantines bad ones."""
 
     name = "post_scores"
     input_schema = schemas.POST_DOCUMENTS
@@ -33,23 +34,24 @@ class PostScores(StreamJob):
         upsert_scores(screen_documents(batch, self.store), self.store, self.scorer)
 
     def result(self) -> DataFrame:
-        return self.store.scored_posts.read()
+        return self.store.scored_documents.read()
 
 
 class PolarityCounts(StreamJob):
     """Live class counts per topic, in which an edited post moves to its new class.
 
-    An append-only log records each post's moves. A batch looks up its own posts there and adds
-    the net moves to the counts; nothing is rewritten but the counts.
+    A keyed table holds each post's last move. A batch reads and rewrites only the id ranges of
+    its own posts there, and adds its net moves to the counts.
     """
 
     name = "polarity_counts"
     input_schema = schemas.POSTS
 
     @cached_property
-    def moves(self) -> Table:
+    def moves(self) -> UpsertTable:
         schema = "id bigint, topic string, seq bigint, entered string, exited string, batch_id bigint"
-        return self.table("moves", schema, Layout(BY_BATCH.folders, order=("id",)))
+        layout = by_id_range(self.store.buckets.post_ids_per_bucket)
+        return self.store.upserted(f"streams/{self.name}/moves", schema, layout, POST_KEY)
 
     @cached_property
     def counts(self) -> Table:
@@ -60,32 +62,24 @@ class PolarityCounts(StreamJob):
         return stream.select(*POST_KEY, "seq", "full_text")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.moves.replace(self._moves_in(batch, batch_id))
+        scored = self.scorer.score(current_posts(batch), "full_text")
+        arrivals = materialize(scored.selectExpr(*POST_KEY, "seq", "coalesce(polarity, 'unscored') AS entered"))
+        self.moves.upsert(self._moves_of(arrivals, batch_id), unique_keys=True)
         net = (
             F.expr(f"count_if(entered = '{name}') - count_if(exited = '{name}') AS n_{name}")
             for name in _CLASSES
         )
-        increments = self.moves.read_where(batch_id=batch_id).groupBy("topic").agg(*net)
+        increments = self.moves.read_folders_of(arrivals).where(f"batch_id = {batch_id}").groupBy("topic").agg(*net)
         accumulate(self.counts, increments, batch_id, *sums(*(f"n_{name}" for name in _CLASSES)))
 
     def result(self) -> DataFrame:
         return self.counts.read().drop("batch_id")
 
-    def _moves_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _moves_of(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         """The batch's posts that are new or newer, with the class each enters and the one it exits."""
         key = list(POST_KEY)
-        scored = self.scorer.score(current_posts(batch), "full_text")
-        arrivals, ids = materialize_with_metrics(
-            scored.selectExpr(*key, "seq", "coalesce(polarity, 'unscored') AS entered"),
-            least="min(id)",
-            greatest="max(id)",
-        )
-        history = (
-            self.moves.read()
-            .where((F.col("batch_id") < batch_id) & F.col("id").between(ids["least"], ids["greatest"]))
-            .join(arrivals, key, "left_semi")
-        )
-        standing = newest(history, key).selectExpr(*key, "seq AS standing_seq", "entered AS exited")
+        known = self.moves.read_folders_of(arrivals).join(arrivals, key, "left_semi")
+        standing = known.selectExpr(*key, "seq AS standing_seq", "entered AS exited")
         return (
             arrivals.join(standing, key, "left")
             .where("standing_seq IS NULL OR seq > standing_seq")

@@ -12,8 +12,8 @@ from moodmill.operators.scoring import Scorer
 from moodmill.plans.uploads import run_upload_job
 from moodmill.sources import schemas
 from moodmill.storage.store import COUNTS, Store
-from moodmill.storage.table import WHOLE, Table
-from moodmill.streaming.job import StreamJob
+from moodmill.storage.table import WHOLE, Table, by_week
+from moodmill.streaming.job import StreamJob, accumulate, sums
 
 _FAILED = "status NOT IN ('ok', 'no_match')"
 
@@ -30,13 +30,21 @@ class UploadIntake(StreamJob):
 
     @cached_property
     def totals(self) -> Table:
-        schema = f"keyword string, n_ok bigint, n_no_match bigint, n_failed bigint, {COUNTS}"
-        return self.table("totals", schema, WHOLE)
+        schema = f"keyword string, n_ok bigint, n_no_match bigint, n_failed bigint, {COUNTS}, batch_id bigint"
+        return self.table("totals", schema, WHOLE, key=("keyword",))
+
+    @cached_property
+    def arrivals(self) -> Table:
+        """The batch that first brought each upload, so that one sent again is not counted again."""
+        schema = "upload_id bigint, uploaded_at timestamp_ntz, batch_id bigint"
+        return self.table("arrivals", schema, by_week("uploaded_at"), key=("upload_id",))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        run_upload_job(batch, self.store.root, self.scorer, self.rule_words)
-        totals = (
-            self.store.upload_verdicts.read()
+        self.arrivals.append_missing(batch.withColumn("batch_id", F.lit(batch_id)))
+        verdicts = run_upload_job(batch, self.store.root, self.scorer, self.rule_words).verdicts
+        new = self.arrivals.read_folders_of(batch).where(f"batch_id = {batch_id}")
+        increments = (
+            verdicts.join(new, "upload_id", "left_semi")
             .groupBy("keyword")
             .agg(
                 F.expr("count_if(status = 'ok') AS n_ok"),
@@ -45,10 +53,10 @@ class UploadIntake(StreamJob):
                 *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in COUNT_COLUMNS),
             )
         )
-        self.totals.replace(totals)
+        accumulate(self.totals, increments, batch_id, *sums("n_ok", "n_no_match", "n_failed", *COUNT_COLUMNS))
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().drop("batch_id")
 
     def failures(self) -> DataFrame:
         """The uploads that could not be analysed, with the ``status`` that says why."""

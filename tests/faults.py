@@ -10,9 +10,9 @@ def stop_at_write(patch: pytest.MonkeyPatch, table: str, after: bool = False) ->
     """Raise just before, or just ``after``, any write to the table whose path ends in ``table``."""
     write = DataFrameWriter.parquet
 
-    def interrupted(writer: DataFrameWriter, path: str) -> None:
+    def interrupted(writer: DataFrameWriter, path: str, **options: str) -> None:
         if after or not path.endswith(table):
-            write(writer, path)
+            write(writer, path, **options)
         if path.endswith(table):
             raise InterruptedError(f"stopped at {table}")
 

@@ -57,6 +57,9 @@ def odd_rows(seed: int = 1) -> dict[str, list]:
             (n, None, None, None, maker.maybe(maker.text()), maker.choice(ratings)) for n in range(-9, 90)
         ],
         "forum_posts": [(n, maker.maybe(maker.text()), None, 1, None) for n in range(60)],
+        "casual_lines": [(0, None), (1, ""), (2, "a dud \N{PARTY POPPER}\N{PARTY POPPER}")],
+        "idioms": [("a dud", -2.0), ("top notch", 1.0)],
+        "emoji_names": [("\N{PARTY POPPER}", "very good, noisy"), ("\N{HOT BEVERAGE}", "")],
         "documents": [(n, maker.maybe(maker.text())) for n in range(40)],
         "topics": list(TOPICS.items()),
         "lexicon": list(LEXICON.items()),

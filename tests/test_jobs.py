@@ -1,12 +1,25 @@
 import json
+from pathlib import Path
 
 import pytest
 
-from moodmill import ingest_documents, run_dataset_job, run_post_job, run_upload_job, run_video_job
+from moodmill import (
+    Scorer,
+    backfill_keywords,
+    ingest_documents,
+    ingest_video_documents,
+    report_from_store,
+    run_dataset_job,
+    run_post_job,
+    run_upload_job,
+    run_video_job,
+)
+from moodmill.learning.splitter import trained_splitter
 from moodmill.plans.posts import score_latest_batches
 from moodmill.plans.uploads import store_inventory
+from moodmill.sources import schemas
 from tests.faults import stop_at_write
-from tests.samples import at, documents, item, post, posts, response, responses, rows_of, uploads
+from tests.samples import at, documents, frame, item, post, posts, response, responses, rows_of, uploads
 
 
 class TestPosts:
@@ -64,8 +77,61 @@ class TestPosts:
             ]
         assert rows_of(store.bad_documents.read(), "seq", "defect") == [(3, "malformed"), (4, "bad_id")]
 
+    def test_a_rerun_with_another_lexicon_changes_the_stored_scores(self, store):
+        for valence, score in ((2.0, 0.4588), (-2.0, -0.4588)):
+            scorer = Scorer(frame(schemas.LEXICON, [("wicked", valence)]))
+            outcomes = ingest_documents(documents((1, "t", '{"id": 1, "full_text": "wicked"}')), store.root, scorer)
+            assert rows_of(outcomes, "compound_score") == [(score,)]
+
+    def test_a_post_is_scored_once_however_many_keywords_it_matches(self, store, scorer, monkeypatch):
+        seen, score = [], scorer.score
+        monkeypatch.setattr(scorer, "score", lambda rows, text: seen.append(rows.count()) or score(rows, text))
+        report = run_post_job(["a", "b", "c"], posts(post(1, 1, "abc"), post(2, 2, "x")), store.root, scorer)
+        assert (seen, report.scored.count()) == ([1], 3)
+
+
+class TestExistingStores:
+    def test_a_report_equals_the_jobs_own_and_touches_nothing_else(self, spark, store, scorer):
+        landed = posts(post(1, 1, "good tea"), post(2, 2, "bad tea cake"), post(3, 3, "cake"))
+        expected = rows_of(run_post_job(["tea", "cake"], landed, store.root, scorer).summary.where("topic = 'tea'"))
+        files = set(Path(store.root).rglob("*"))
+        report = report_from_store(spark, store.root, "posts", ["tea", "Tea"])
+        assert rows_of(report.summary) == expected and report.points.count() == 2
+        assert rows_of(report.keywords) == [("Tea", "no_match"), ("tea", "ok")]
+        assert ["scored/posts/topic_key=tea-" in path for path in report.summary.inputFiles()] == [True]
+        assert report_from_store(spark, store.root, "videos", "tea").summary.isEmpty()
+        assert set(Path(store.root).rglob("*")) == files
+
+    def test_later_keywords_are_found_in_the_prepared_texts(self, spark, store, scorer, rule_words):
+        files = [("a.txt", "soup", "Good tea. Bad tea. Hot soup."), *[("b.csv", "x", "t\nsad tea")] * 2]
+        run_upload_job(uploads(*files), store.root, scorer, rule_words)
+        for _ in range(2):
+            report = backfill_keywords(spark, ["tea", "jam", ""], store.root, scorer)
+            assert dict(rows_of(store.scored_texts.read().groupBy("topic").count())) == {"soup": 1, "tea": 4}
+        assert rows_of(report.by_file) == [
+            ("tea", "a.txt", 1, 1, 1, 0, "Good tea.", "Bad tea."),
+            ("tea", "b.csv", 2, 0, 2, 0, None, "sad tea"),
+        ]
+        assert rows_of(report.keywords) == [("", "empty_keyword"), ("jam", "no_match"), ("tea", "ok")]
+
 
 class TestVideos:
+    def test_raw_responses_keep_unknown_fields_and_bad_ones_are_set_aside(self, store, scorer):
+        whole = {"etag": "e", "id": {"videoId": "v"}, "snippet": {"title": "good", "channelTitle": 5}, "new": [1]}
+        # The broken responses are made up for this test.
+        payloads = [json.dumps({"items": [{"etag": "e"}, whole, None, {"etag": 5}]}), '{"items": []}']
+        payloads += ['{"items": "[]"}', "[]", '{"items": [', None]
+        arrived = frame(schemas.VIDEO_DOCUMENTS, [(n, "t", body) for n, body in enumerate(payloads)] * 2)
+        for _ in range(2):
+            outcomes = sorted(ingest_video_documents(arrived, store.root, scorer).collect())
+        expected = ["replaced", "stored", "no_etag", "no_etag", "empty", *["malformed"] * 4]
+        assert [row.outcome for row in outcomes] == expected
+        assert json.loads(outcomes[1].item) == whole and outcomes[1][5:] == ("e", "v", "good", None, None, 0.4588, 1, 0)
+        assert [defect for _, defect in rows_of(store.bad_responses.read(), "seq", "defect")] == [
+            *("no_items_array", "not_an_object", "malformed", "malformed")
+        ]
+        assert rows_of(store.unkeyed_video_items.read(), "item_no", "item") == [(3, "null"), (4, '{"etag":5}')]
+
     def test_only_titles_are_scored_and_each_etag_is_a_version(self, store, scorer):
         first = [item("a", "tea", "e1", description="awful"), item("b", None, None, description="tea")]
         report = run_video_job("tea", responses(response(1, first)), store.root, scorer)
@@ -137,14 +203,43 @@ class TestDatasets:
             "b.json": json.dumps({"body": "tea"}),
         }
         assert rows_of(run(files, ignore_case=True).scored, "text") == [("Good. TEA",), ("tea",)]
-        archived = store.raw_files.read().where("json_types[2] = 'object'").first()
-        assert json.loads(archived.cells[2]) == nested
+        archived = store.raw_files.read().where("array_contains(json_types, 'object')").first()
+        assert json.loads(archived.cells[archived.column_names.index("meta")]) == nested
+
+    def test_every_record_of_json_lines_is_read_with_its_own_types(self, run, store):
+        lines = [
+            {"id": 9007199254740993, "meta": "x", "body": "good tea"},
+            {"id": 1.5, "meta": {"note": "a very long nested text"}, "body": "bad tea"},
+            {"body": 1234567890123},
+        ]
+        report = run({"a.json": "\n".join(map(json.dumps, lines)) + "\n\n", "b.json": '[\n{"body": "tea"}\n]'})
+        assert rows_of(report.scored, "text") == [("bad tea",), ("good tea",), ("tea",)]
+        archived = [row.cells for row in store.raw_files.read().collect()]
+        assert len(archived) == 4 and ["good tea", "9007199254740993", "x"] in archived
+
+    def test_a_retry_with_the_same_run_id_doubles_nothing(self, run, store, monkeypatch):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            stop_at_write(patch, "prepared/texts")
+            run({"a.txt": "Good tea. Soup"}, run_id=7)
+        assert run({}, run_id=7).scored.count() == 1
+        assert (store.raw_files.read().count(), store.prepared_texts.read().count()) == (1, 2)
+
+    def test_another_dialect_is_read_with_options(self, run):
+        assert rows_of(run({"a.csv": "n;t\n1;tea, please"}, options={"sep": ";"}).scored, "text") == [("tea, please",)]
+
+    def test_sentences_can_be_split_by_a_trained_splitter_and_scored_by_default(self, tmp_path, store):
+        (tmp_path / "a.txt").write_text("Sgt. Lind likes tea. Soup.")
+        learned = frame("word string, is_abbreviation boolean, is_starter boolean", [("sgt", True, False)])
+        report = run_dataset_job(str(tmp_path / "a.txt"), "tea", store.root, splitter=trained_splitter(learned))
+        assert rows_of(report.scored, "text", "polarity") == [("Sgt. Lind likes tea.", "positive")]
 
     @pytest.mark.parametrize(
         ("files", "complaint"),
         [
             ({"a.csv": "n,empty\n1,\n"}, "no text column"),
             ({"a.json": "[]"}, "no text column"),
+            ({"a.json": '{"t": "tea"}\n{"t": '}, "a.json is malformed"),
+            ({"a.csv": 't\n"tea\nmore tea\n'}, "a.csv has a quote that is not closed"),
             ({"a.pdf": "tea"}, "found: unsupported"),
             ({"a.txt": "tea", "b.csv": "tea"}, "found: csv, txt"),
         ],

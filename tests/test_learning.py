@@ -108,3 +108,8 @@ class TestSplitter:
         ]
         split = split_learned(texts(" ".join(expected), None, " "), "text", model)
         assert [row[-1] for row in rows_of(split)] == expected
+
+    def test_a_long_abbreviation_is_learned_from_enough_uses_despite_rare_slips(self, spark):
+        line = "IF(id % 500 = 0, 'see the chromat notes', 'see the chromat. notes') || ' on it and on ' || id || '.'"
+        learned = learn_boundary_words(spark.range(20_000).selectExpr(f"{line} AS text"), "text")
+        assert "chromat" in {row.word for row in learned.where("is_abbreviation").collect()}

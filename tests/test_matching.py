@@ -49,3 +49,14 @@ def test_statuses_tell_why_a_keyword_has_no_report(spark):
 def test_a_single_string_is_one_keyword_and_no_keywords_match_nothing(spark):
     assert rows_of(Watchlist(spark, "ab").match(texts("a", "ab"), "text"), "id") == [(1,)]
     assert Watchlist(spark, []).match(texts("a"), "text").isEmpty()
+
+
+def test_many_short_keywords_are_probed_for_and_equal_brute_force(spark):
+    rng = random.Random(6)
+    keywords = {chr(code) for code in range(1, 128)}
+    keywords |= {"".join(rng.choices("abcdefghijklmé", k=2 + n % 4)) for n in range(2000)}
+    values = ["".join(rng.choices("abcdefghijklmé", k=rng.randrange(30))) for _ in range(300)]
+    matches = Watchlist(spark, keywords).match(texts(*values), "text")
+    assert rows_of(matches, "id", "topic") == sorted(
+        (n, keyword) for n, text in enumerate(values) for keyword in keywords if keyword in text
+    )

@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 
 from moodmill.functions.polarity import SCORE_COLUMNS
 from moodmill.operators.idioms import IdiomScorer
-from moodmill.operators.scoring import Scorer
+from moodmill.operators.scoring import Scorer, score_english
 from moodmill.sources import schemas
+from moodmill.sources.tables import read_table
 from tests import brute_force
 from tests.samples import LEXICON, RULE_WORDS, frame, rows_of, texts
 
@@ -104,13 +105,33 @@ def test_very_long_texts_and_words_are_read_whole(scorer):
     assert scores_of(scorer, values) == [brute_force.scores(text) for text in values]
 
 
-def test_a_lexicon_too_large_to_inline_is_joined_with_the_same_result(scorer, lexicon, rule_words):
+def test_a_joined_lexicon_gives_the_same_result(scorer, lexicon, rule_words):
     values = [*random_texts(300), "good", "good", "", None]
-    joining = Scorer(lexicon, rule_words, max_inline_words=3)
+    joining = Scorer(lexicon, rule_words, joined=True)
     assert scores_of(joining, values) == scores_of(scorer, values)
     assert joining.score(texts("good")).columns == scorer.score(texts("good")).columns
 
 
+def test_a_huge_lexicon_is_refused_unless_it_is_to_be_joined(spark):
+    huge = spark.range(50_001).selectExpr("'word' || id AS token", "2D AS valence")
+    with pytest.raises(ValueError, match="joined=True"):
+        Scorer(huge)
+    assert scores_of(Scorer(huge, joined=True), ["word50000"]) == [(0.4588, 1, 0)]
+
+
+def test_english_needs_no_word_lists():
+    rows = texts("very good", "good", "", "not good", "bad", None)
+    *scores, missing = (score for _, score in rows_of(score_english(rows), "id", "compound_score"))
+    assert scores == sorted(set(scores), reverse=True) and scores[2] == 0 and missing is None
+
+
+def test_the_english_defaults_agree_with_most_ratings_of_each_class(spark, data_dir):
+    messages = read_table(spark, f"{data_dir}/sf0.1", "airline_messages").dropna(subset=["message", "rating"])
+    scored = score_english(messages.where("rating != 'unsure'"), "message")
+    agreement = scored.selectExpr("rating", "int(polarity = rating) AS agrees").groupBy("rating").avg()
+    assert min(share for _, share in agreement.collect()) >= 0.5
+
+
 def test_an_empty_lexicon_finds_everything_neutral():
     assert scores_of(Scorer(frame(schemas.LEXICON, [])), ["good!"]) == [(0, 0, 0)]
 
@@ -146,15 +167,28 @@ class TestIdioms:
         "\N{HEAVY BLACK HEART}\N{VARIATION SELECTOR-16}it": [3.5],
     }
 
-    @pytest.mark.parametrize("max_inline_words", [50_000, 3])
-    def test_further_cases(self, rule_words, max_inline_words):
+    @pytest.mark.parametrize("joined", [False, True])
+    def test_further_cases(self, rule_words, joined):
         extended = {**LEXICON, "no": -1.2, "angry": -2.3, "\N{HEAVY BLACK HEART}": 3.5}
-        scorer = IdiomScorer(frame(schemas.LEXICON, extended.items()), rule_words, max_inline_words)
+        scorer = IdiomScorer(frame(schemas.LEXICON, extended.items()), rule_words, joined)
         found = {text: [] for text in self.CASES}
         for text, _, valence in rows_of(scorer.explain(texts(*found)), "text", "token_no", "valence"):
             found[text].append(float(valence))
         assert found == self.CASES
 
+    def test_listed_and_named_emoji_count_however_they_are_styled(self, rule_words):
+        heart, style, joiner = "\N{HEAVY BLACK HEART}", "\N{VARIATION SELECTOR-16}", "\N{ZERO WIDTH JOINER}"
+        patched, thumb = f"{heart}{style}{joiner}\N{ADHESIVE BANDAGE}", "\N{THUMBS UP SIGN}"
+        scorer = IdiomScorer(
+            frame(schemas.LEXICON, {**LEXICON, heart + style: 3.0, thumb: 1.5}.items()),
+            rule_words,
+            idioms=frame("phrase string, valence double", [("a dud", -2.0), ("top notch", 0.5)]),
+            emoji_names=frame("emoji string, emoji_name string", [(patched, "sad, patched"), (heart, "bad")]),
+        )
+        text = f"{heart}{style} it{heart} {patched}{thumb}\N{EMOJI MODIFIER FITZPATRICK TYPE-4} a dud, top notch"
+        valences = rows_of(scorer.explain(texts(text)), "token_no", "valence")
+        assert [float(valence) for _, valence in valences] == [3.0, 3.0, -2.5, 1.5, -2.0, 2.7]
+
     def test_texts_without_such_cases_score_as_usual(self, scorer, lexicon, rule_words):
         special = ("VERY", "top notch", "\N{BROKEN HEART}")
         plain = [text for text in random_texts(1000) if not any(case in text for case in special)]

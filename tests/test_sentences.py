@@ -24,8 +24,7 @@ def test_punctuation_capitals_and_emoticons_survive(rule_words):
     ]
 
 
-@pytest.mark.parametrize("max_pattern_abbreviations", [300, 0])
-def test_both_ways_of_finding_abbreviations_equal_brute_force(rule_words, max_pattern_abbreviations):
+def test_sentences_equal_brute_force(rule_words):
     rng = random.Random(3)
     lines = ["".join(rng.choices(PARTS, k=rng.randrange(25))) for _ in range(3000)]
     lines += ["word " * 50_000, "a." * 50_000, "Go. " * 20_000, "a" + " " * 50_000]
@@ -34,7 +33,7 @@ def test_both_ways_of_finding_abbreviations_equal_brute_force(rule_words, max_pa
         for n, line in enumerate(lines)
         for place, sentence in enumerate(brute_force.sentences(line), 1)
     ]
-    split = split_sentences(texts(*lines), "text", rule_words, max_pattern_abbreviations)
+    split = split_sentences(texts(*lines), "text", rule_words)
     assert rows_of(split) == expected
 
 
@@ -48,3 +47,9 @@ def test_abbreviations_are_literal_and_match_only_what_lower_cases_to_them():
     words = ["É.", "A^&]'$.", "STRAßE.", "m\N{LATIN SMALL LETTER LONG S}.", "Mr.", "end"]
     split = split_sentences(texts(" ".join(words)), "text", frame(schemas.RULE_WORDS, listed))
     assert [row[-1] for row in rows_of(split)] == [" ".join(words[:4]), "Mr.", "end"]
+
+
+@pytest.mark.parametrize("unrelated", [0, 400])
+def test_case_is_folded_alike_for_short_and_long_lists(unrelated):
+    listed = frame(schemas.RULE_WORDS, [(f"{word}.", "abbreviation") for word in ["uk", *range(unrelated)]])
+    assert split_sentences(texts("Ask the U\N{KELVIN SIGN}. office now."), "text", listed).count() == 1

@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodmill.session import default_settings
-from moodmill.storage import upserts
-from moodmill.storage.scratch import materialize, scratch_scope, shared_folder
-from moodmill.storage.table import BY_TOPIC, WHOLE
-from tests.samples import frame, rows_of
+from moodmill.storage.scratch import Iterations, materialize, materialize_result, scratch_scope, shared_folder
+from moodmill.storage.store import Buckets, Store
+from moodmill.storage.table import BY_TOPIC, WHOLE, by_id_range
+from tests.faults import stop_at_write
+from tests.samples import frame, post, posts, rows_of
 
 SCHEMA = "topic string, id bigint, seq bigint, text string"
 AWKWARD_TOPICS = ["007", "7", "a/b #c", "a b c", "tea", "Tea", "", " ", "ミラゾネ", "_x", "..", "x" * 400]
@@ -48,38 +50,58 @@ class TestUpserts:
     SECOND = (("a", 1, 4, None), ("a", 1, 3, "lost"), ("a", 2, 5, "late"), ("a", 3, 6, "x"))
     MERGED = (("a", 1, 4, None), ("a", 2, 9, "newest"), ("a", 3, 6, "x"), ("b", 1, 2, "other topic"))
 
-    @pytest.fixture(params=["merged at once", "left pending"])
-    def table(self, request, spark, tmp_path, monkeypatch):
-        if request.param == "left pending":
-            monkeypatch.setattr(upserts, "CHEAP_REWRITE_BYTES", 0)
-            monkeypatch.setattr(upserts, "MAX_REWRITE_PER_NEW_BYTE", 0)
-        table = upserts.UpsertTable(spark, str(tmp_path / "rows"), SCHEMA, BY_TOPIC, ("id", "topic"))
-        table.upsert(frame(SCHEMA, self.FIRST * 2))
-        before = set(table.read().inputFiles())
-        for batch in (self.SECOND, self.SECOND, ()):
+    @pytest.fixture
+    def table(self, store):
+        table = store.upserted("rows", SCHEMA, by_id_range(2, BY_TOPIC), ("id", "topic"))
+        for batch in (self.FIRST * 2, self.SECOND):
             table.upsert(frame(SCHEMA, batch))
-        rewritten = before - set(table.read().inputFiles())
-        assert ["topic_key=a-" in path for path in rewritten] == [True] * (request.param == "merged at once")
         return table
 
     def test_the_greatest_seq_wins_in_any_order_and_however_often(self, table):
+        for batch in (self.SECOND, ()):
+            table.upsert(frame(SCHEMA, batch))
         assert rows_of(table.read()) == list(self.MERGED)
         assert rows_of(table.read_where(topic="a")) == list(self.MERGED[:3])
         assert rows_of(table.read_folders_of(frame(SCHEMA, self.MERGED[3:]))) == list(self.MERGED[3:])
 
-    def test_plain_readers_see_everything_once_nothing_is_pending(self, spark, table):
-        table.merge_pending()
-        assert rows_of(spark.read.parquet(table.path), *table.columns) == list(self.MERGED)
-        assert not any("pending" in path for path in table.read().inputFiles())
-
-    def test_a_large_batch_takes_the_pending_rows_along(self, spark, table, monkeypatch):
-        monkeypatch.undo()
-        table.upsert(frame(SCHEMA, [("c", 1, 1, "x")]))
-        assert rows_of(spark.read.parquet(table.path), *table.columns) == [*self.MERGED, ("c", 1, 1, "x")]
-
-    def test_no_pending_row_outlives_the_replacement_of_its_topic(self, table):
-        table.replace(table.read().where("id = 3"))
-        assert rows_of(table.read()) == list(self.MERGED[2:])
+    def test_one_row_wins_a_tie_rewrites_one_bucket_and_shows_in_plain_parquet(self, spark, table):
+        before = set(table.read().inputFiles())
+        table.upsert(frame(SCHEMA, [("a", 1, 4, "tie")]))
+        (rewritten,) = before - set(table.read().inputFiles())
+        assert len(before) == 3 and "topic_key=a-" in rewritten and "id_range=0" in rewritten
+        assert rows_of(spark.read.parquet(table.path), *table.columns) == [("a", 1, 4, "tie"), *self.MERGED[1:]]
+        assert not any(Path(f"{table.path}.staged").iterdir())
+
+    def test_a_stop_in_the_middle_of_a_swap_loses_nothing(self, spark, table, monkeypatch):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            stop_at_write(patch, "store/rows")
+            table.upsert(frame(SCHEMA, [("b", 0, 7, "new")]))
+        # The old files of the bucket are gone, and the new ones have not arrived.
+        for file in Path(table.path).glob("topic_key=b-*/*/*.parquet"):
+            file.unlink()
+        expected = [*self.MERGED[:3], ("b", 0, 7, "new"), self.MERGED[3]]
+        assert rows_of(table.read()) == expected and rows_of(table.read_where(topic="b")) == expected[3:]
+        table.upsert(frame(SCHEMA, []))
+        assert rows_of(spark.read.parquet(table.path), *table.columns) == expected
+
+    def test_a_store_keeps_the_buckets_that_it_was_created_with(self, spark, store):
+        Store.create(spark, store.root, Buckets(post_ids_per_bucket=10))
+        reopened = Store(spark, store.root).raw_posts
+        reopened.upsert(posts(post(1, 9), post(2, 10)))
+        assert len(reopened.read().inputFiles()) == 2
+        with pytest.raises(FileExistsError):
+            Store.create(spark, store.root, Buckets())
+
+
+def test_ten_thousand_keywords_share_few_folders_and_are_replaced_one_by_one(spark, store):
+    def scored(keywords: int, text: str):
+        rows = spark.range(keywords).selectExpr("string(id) AS topic", f"'{text}' AS text")
+        return store.scored_texts.empty().unionByName(rows, allowMissingColumns=True)
+
+    store.scored_texts.replace(scored(10_000, "old").union(scored(5, "also old")))
+    store.scored_texts.replace(scored(2, "new"))
+    assert len(list(Path(store.scored_texts.path).glob("topic_bucket=*"))) == 64
+    assert dict(rows_of(store.scored_texts.read().groupBy("text").count())) == {"old": 9998, "also old": 3, "new": 2}
 
 
 def test_appending_doubles_rows_unless_only_missing_ones_are_asked_for(table):
@@ -132,6 +154,15 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert outer.count() == 3
 
 
+def test_loops_and_results_leave_only_their_last_table(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, steps, rows = set(shared.iterdir()), Iterations(), spark.range(3)
+    for _ in range(3):
+        rows, metrics = steps.write(rows.selectExpr("id + 1 AS id"), total="sum(id)")
+    result = materialize_result(spark, lambda: materialize(rows).where("id > 3"))
+    assert (metrics["total"], result.count(), len(set(shared.iterdir()) - before)) == (12, 2, 2)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -144,3 +175,13 @@ def test_defaults_respect_the_owners_settings_and_are_taken_back(spark):
     with default_settings(spark, {chosen: "3", left_open: "5"}):
         assert (spark.conf.get(chosen), spark.conf.get(left_open)) == ("8", "5")
     assert spark.conf.get(left_open, None) is None
+
+
+def test_overlapping_blocks_keep_a_default_until_the_last_has_ended(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as first, ExitStack() as second:
+        for block in (first, second):
+            block.enter_context(default_settings(spark, {key: "5"}))
+        first.close()
+        assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key, None) is None

@@ -1,8 +1,11 @@
 """Each job gets two batches. The second fails after its last write and is then run again."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from moodmill.storage.table import Table
 from moodmill.streaming.first_seen import ComplaintReplies, HourlySentiment, NegativeAlerts, TopExamples
 from moodmill.streaming.last_seen import PolarityCounts, PostScores, VideoReports
 from moodmill.streaming.uploads import UploadIntake
@@ -31,7 +34,7 @@ def test_post_scores_keep_the_newest_valid_document(store, scorer, deliver):
     deliver(job, documents((5, "t", '{"id": 1, "full_text": "good"}'), (6, "t", '{"id": 2, "lang": "en"}')))
     # The cut-off payload is made up for this test.
     later = documents((1, "t", '{"id": 1}'), (7, "t", '{"id": 2}'), (8, "t", '{"id": 1'))
-    result = deliver(job, later, failing_after="scored/posts")
+    result = deliver(job, later, failing_after="scored/documents")
     assert rows_of(result, "tweet_id", "seq", "lang", "polarity") == [
         ("1", 5, None, "positive"),
         ("2", 7, None, None),
@@ -121,3 +124,25 @@ def test_uploads_are_archived_and_counted_once(store, scorer, rule_words, delive
     ]
     assert rows_of(job.failures(), "upload_id", "status") == [(2, "malformed"), (3, "empty_keyword")]
     assert rows_of(store.raw_files.read(), "upload_id") == [(1,), (4,), (5,)]
+
+
+@pytest.mark.parametrize("kind", [PolarityCounts, NegativeAlerts, ComplaintReplies])
+def test_a_small_batch_reads_and_rewrites_little_of_a_long_history(store, scorer, deliver, monkeypatch, kind):
+    def complaint(seq: int, week: int) -> dict:
+        return post(seq, week * store.buckets.post_ids_per_bucket + seq, "bad", created_at=at(weeks=week, hours=12))
+
+    def files() -> set[Path]:
+        return set(Path(store.root).rglob("*.parquet"))
+
+    def recording_read(table: Table, folders):
+        rows = read(table, folders)
+        seen.update(Path(path.removeprefix("file://")) for path in rows.inputFiles())
+        return rows
+
+    job, seen, read = kind(store, scorer), set(), Table._read
+    deliver(job, posts(*(complaint(seq, seq // 3) for seq in range(60))))
+    history = files()
+    monkeypatch.setattr(Table, "_read", recording_read)
+    monkeypatch.setattr(job, "result", lambda: None)
+    deliver(job, posts(complaint(60, 0), complaint(61, 19)))
+    assert len(history) > 20 and len(history - files()) <= 4 and 0 < len(history & seen) <= 4

@@ -1,10 +1,11 @@
 """Reading uploads and finding their text. The broken files are made up for these tests."""
 
 import json
+import os
 import random
 
 from moodmill.operators.text_column import detect_text_columns, explode_cells, profile_columns
-from moodmill.plans.uploads import prepare_texts
+from moodmill.plans.uploads import prepare_texts, run_upload_job
 from moodmill.sources.uploads import (
     explode_records,
     malformed_uploads,
@@ -183,3 +184,44 @@ def test_a_folder_of_files_becomes_uploads(spark, tmp_path):
         ("b.pdf", "k", "x"),
         ("week 1 #2.txt", "k", "café \N{REPLACEMENT CHARACTER}"),
     ]
+
+
+def test_every_file_gets_a_verdict_even_if_hidden_empty_huge_or_drawing_the_same_id(
+    spark, tmp_path, store, monkeypatch
+):
+    monkeypatch.setattr("moodmill.sources.uploads._IDS_PER_SECOND", 12)
+    monkeypatch.setattr("moodmill.sources.uploads.MAX_UPLOAD_BYTES", 10)
+    bodies = {"a b#.txt": "tea", "_notes.txt": "tea", ".h.txt": "tea", "_old/c.txt": "tea", "empty.txt": ""}
+    for name, body in {**bodies, "huge.txt": "tea " * 3}.items():
+        file = tmp_path / "sent" / name
+        file.parent.mkdir(exist_ok=True)
+        file.write_text(body)
+        os.utime(file, (1000, 1000))
+    report = run_upload_job(read_upload_folder(spark, str(tmp_path / "sent"), "tea"), store.root)
+    ids, names, statuses = zip(*rows_of(report.verdicts, "upload_id", "file_name", "status"))
+    assert len(set(ids)) == 6 and dict(zip(names, statuses)) == {
+        **dict.fromkeys(["a b#.txt", "_notes.txt", ".h.txt", "c.txt"], "ok"),
+        "empty.txt": "no_match",
+        "huge.txt": "over_limit",
+    }
+
+
+def test_huge_strings_numbers_and_depths_are_read_and_what_is_beyond_is_named():
+    def nested(depth: int) -> str:
+        return '{"a":' + "[" * depth + "]" * depth + "}"
+
+    readable = [json.dumps({"a": "x" * 20_100_000}), '{"a":' + "7" * 1001 + "}", nested(1001)]
+    beyond = [nested(100_000), json.dumps({"k" * 50_001: 1})]
+    defects = rows_of(parsed("json", *readable, *beyond, nested(5)[:-1]), "upload_id", "defect")
+    assert [defect for _, defect in defects] == [None] * 3 + ["over_limit"] * 2 + ["malformed"]
+
+
+def test_extreme_numbers_are_kept_as_written():
+    long = "1234567890" * 4 + "123"
+    body = f'{{"a": 1e400, "b": -{long}, "c": [0.{long}, "1e5", 2], "d": "\\" 1e400"}}'
+    assert rows_of(explode_cells(records("json", body)), "column_name", "json_type", "cell") == [
+        ("a", "number", "1e400"),
+        ("b", "number", f"-{long}"),
+        ("c", "array", f'[0.{long},"1e5",2]'),
+        ("d", "string", '" 1e400'),
+    ]
