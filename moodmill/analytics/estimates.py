@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodmill.analytics.trends import dated
 from moodmill.functions.polarity import POLARITIES
 from moodmill.operators.reports import score_histogram
+from moodmill.operators.salting import salted_join
 from moodmill.operators.sampling import sample_per_group
 from moodmill.operators.scoring import Scorer
 from moodmill.sources.posts import current_posts
@@ -97,7 +98,8 @@ def audience_overlap(posts: DataFrame, topics: DataFrame) -> DataFrame:
         .join(topics, "topic")
         .select("sector", "topic", "audience")
     )
-    rivals = audiences.toDF("sector", "topic_a", "a").join(audiences.toDF("sector", "topic_b", "b"), "sector")
+    sides = audiences.toDF("sector", "topic_a", "a"), audiences.toDF("sector", "topic_b", "b")
+    rivals = salted_join(*sides, "sector", spread_by="topic_a")
     either = f"theta_sketch_estimate(theta_union(a, b, {SKETCH_BITS + 1}))"
     return rivals.where("topic_a < topic_b").selectExpr(
         "topic_a",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moodmill.functions.polarity import COUNT_COLUMNS, POINTS_PER_SCORE, class_counts, points
+from moodmill.operators.salting import salted_join
 from moodmill.storage.scratch import materialize
 
 DAYS_PER_WEEK = 7
@@ -116,7 +117,7 @@ def trend_fit(scored: DataFrame) -> DataFrame:
     latest = materialize(posts.groupBy("topic").agg(F.max("created_at").alias("latest")))
     days = F.expr(f"double(CAST(created_at - latest AS DECIMAL(20, 6))) / {SECONDS_PER_DAY}")
     fits = (
-        posts.join(latest, "topic")
+        salted_join(posts, latest, "topic", spread_by="created_at")
         .groupBy("topic")
         .agg(
             F.count("*").alias("n"),
