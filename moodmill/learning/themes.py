@@ -3,34 +3,38 @@
 A theme is a short list of weighted words. All topics are clustered at once, by alternating two
 steps: every complaint joins the theme with which it shares the most weight, and every theme takes
 the words that its complaints use far more than posts in general do. Themes start from the single
-words most typical of the topic's complaints, so nothing is random.
+words most typical of the complaints that have no theme yet, so nothing is random.
 """
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.polarity import mean_score
-from moodmill.operators.lookup import Lookup
 from moodmill.operators.ranking import top_k
-from moodmill.operators.rowwise import RowSteps
 from moodmill.operators.scoring import Scorer
-from moodmill.storage.scratch import materialize, materialize_with_metrics
+from moodmill.storage.scratch import Iterations, materialize, materialize_result, materialize_with_metrics
 
 NO_THEME = 0
 MIN_POSTS_PER_WORD = 2
 # The likelihood-ratio statistic that chance exceeds once in 10,000 words.
 MIN_EVIDENCE = 15.1
+# And once in 20, which is enough to try a word as a new theme.
+MIN_SEED_EVIDENCE = 3.84
+
+_MODEL = ("topic", "theme", "term", "weight", "rank")
 
 
-def complaint_themes(
-    posts: DataFrame, scorer: Scorer, themes: int = 8, words: int = 6, iterations: int = 2
-) -> DataFrame:
-    """Up to ``themes`` rows per topic, numbered by size, and theme 0 for complaints that fit none.
+def complaint_themes(posts: DataFrame, scorer: Scorer, seeds: int = 32, words: int = 6) -> DataFrame:
+    """Each topic's themes, numbered by size, and theme 0 for complaints that fit none.
 
     Gives each theme's ``typical_words``, its number ``n`` and ``share`` of the topic's complaints,
-    their mean score and the most negative of them as ``example_id``.
+    their mean score and the most negative of them as ``example_id``. Every pass tries up to
+    ``seeds`` new themes per topic, until a pass gives no further complaint a theme.
     """
     scored = scorer.score_with_terms(posts.where("full_text IS NOT NULL"), "full_text")
     without_keyword = "array_except(terms, split(lower(topic), ' ')) AS terms"
@@ -42,16 +46,27 @@ def complaint_themes(
         .groupBy("term")
         .agg(F.expr(f"try_divide(count(*), {corpus['size']}) AS usual_share"))
     )
-    complaints = posts.where("compound_score < 0")
+    complaints = materialize(posts.where("compound_score < 0"))
 
-    seeds = _overused_words(complaints.withColumn("theme", F.lit(1)), background, themes)
-    model = materialize(seeds.selectExpr("topic", "rank AS theme", "term", "weight", "1 AS rank"))
-    for _ in range(iterations):
+    def refined(model: DataFrame) -> DataFrame:
         members = _assign(complaints, model).where(f"theme != {NO_THEME}")
-        overused = _overused_words(members, background, words)
-        typical = overused.where(f"rank = 1 OR evidence >= {MIN_EVIDENCE}")
-        model = materialize(_without_echoes(typical))
-    return _describe(_assign(complaints, model), model)
+        typical = _overused_words(members, background, words).where(f"rank = 1 OR evidence >= {MIN_EVIDENCE}")
+        return _without_echoes(typical).select(*_MODEL)
+
+    def reseeded(model: DataFrame, assigned: DataFrame, themes_so_far: int) -> DataFrame:
+        found = _overused_words(assigned.where(f"theme = {NO_THEME}"), background, seeds)
+        fresh = found.where(f"evidence >= {MIN_SEED_EVIDENCE}").withColumn("theme", F.col("rank") + themes_so_far)
+        return refined(materialize(refined(materialize(model.union(fresh.select(*_MODEL))))))
+
+    spark, passes, themed = posts.sparkSession, Iterations(), 0
+    model = spark.sql("SELECT '', 0, '', 0D, 0 WHERE false").toDF(*_MODEL)
+    assigned = complaints.withColumn("theme", F.lit(NO_THEME))
+    for number in count():
+        model = materialize_result(spark, partial(reseeded, model, assigned, number * seeds))
+        assigned, found = passes.write(_assign(complaints, model), themed=f"count_if(theme != {NO_THEME})")
+        if found["themed"] <= themed:
+            return _describe(assigned, model)
+        themed = found["themed"]
 
 
 def _overused_words(members: DataFrame, background: DataFrame, limit: int) -> DataFrame:
@@ -88,21 +103,14 @@ def _without_echoes(model: DataFrame) -> DataFrame:
 
 def _assign(complaints: DataFrame, model: DataFrame) -> DataFrame:
     """Add each complaint's best ``theme``, the first among equals."""
-    votes = model.groupBy(F.expr("term || ' ' || topic AS key")).agg(
-        F.expr("sort_array(collect_list(struct(theme, weight))) AS entry")
-    )
-    affinity = "aggregate(_votes, 0D, (sum, vote) -> sum + IF(vote.theme = theme, vote.weight, 0))"
-    return (
-        RowSteps(complaints)
-        .let(_keys="transform(terms, term -> term || ' ' || topic)")
-        .look_up(Lookup(votes), "_keys", into="_found")
-        .let(
-            _votes="flatten(array_compact(_found))",
-            _ranking=f"""transform(array_distinct(_votes.theme),
-                theme -> named_struct('distance', -{affinity}, 'theme', theme))""",
-        )
-        .add(theme=f"coalesce(array_min(_ranking).theme, {NO_THEME})")
+    votes = complaints.select("topic", "id", F.explode("terms").alias("term")).join(model, ["topic", "term"])
+    best = (
+        votes.groupBy("topic", "id", "theme")
+        .agg(F.expr("sum(CAST(weight AS DECIMAL(18, 9))) AS affinity"))
+        .groupBy("topic", "id")
+        .agg(F.expr("min(struct(-affinity, theme)).theme AS theme"))
     )
+    return complaints.join(best, ["topic", "id"], "left").fillna({"theme": NO_THEME})
 
 
 def _describe(assigned: DataFrame, model: DataFrame) -> DataFrame:
