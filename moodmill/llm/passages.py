@@ -95,7 +95,9 @@ class RepeatedPassages:
             spans = materialize(spans)
 
         old = F.col("row")[text_column].cast("string")
-        marked = pack(docs, **keys).join(spans, list(keys), "left").withColumn("bytes", old.cast("binary"))
+        # The spans grow with the corpus, so they are never broadcast, however well they compress.
+        marked = pack(docs, **keys).join(spans.hint("merge"), list(keys), "left")
+        marked = marked.withColumn("bytes", old.cast("binary"))
         new = F.when(F.col("spans").isNull(), old).otherwise(F.expr(_TEXT_BETWEEN_SPANS))
         report = {spans_column: F.coalesce("spans", F.array())} if spans_column else {}
         return unpack(marked, {text_column: new, **report})
