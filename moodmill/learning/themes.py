@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.polarity import mean_score
 from moodmill.operators.ranking import top_k
 from moodmill.operators.scoring import Scorer
-from moodmill.storage.scratch import Iterations, materialize, materialize_result, materialize_with_metrics
+from moodmill.storage.scratch import Iterations, materialize, materialize_with_metrics
 
 NO_THEME = 0
 MIN_POSTS_PER_WORD = 2
@@ -58,11 +58,11 @@ def complaint_themes(posts: DataFrame, scorer: Scorer, seeds: int = 32, words: i
         fresh = found.where(f"evidence >= {MIN_SEED_EVIDENCE}").withColumn("theme", F.col("rank") + themes_so_far)
         return refined(materialize(refined(materialize(model.union(fresh.select(*_MODEL))))))
 
-    spark, passes, themed = posts.sparkSession, Iterations(), 0
+    spark, models, passes, themed = posts.sparkSession, Iterations(), Iterations(), 0
     model = spark.sql("SELECT '', 0, '', 0D, 0 WHERE false").toDF(*_MODEL)
     assigned = complaints.withColumn("theme", F.lit(NO_THEME))
     for number in count():
-        model = materialize_result(spark, partial(reseeded, model, assigned, number * seeds))
+        model = models.advance(spark, partial(reseeded, model, assigned, number * seeds))
         assigned, found = passes.write(_assign(complaints, model), themed=f"count_if(theme != {NO_THEME})")
         if found["themed"] <= themed:
             return _describe(assigned, model)

@@ -61,9 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """:func:`materialize` what ``compute`` returns, and free the tables that it made on the way."""
-    folder = scratch_folder(spark, "stage")
-    with scratch_scope():
-        return _write_table(compute(), folder)
+    return Iterations().advance(spark, compute)
 
 
 def materialize_with_metrics(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
@@ -77,15 +75,20 @@ class Iterations:
     def __init__(self) -> None:
         self._latest: TemporaryFolder | None = None
 
+    def advance(self, spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+        """:func:`materialize_result` for the next step."""
+        spent, self._latest = self._latest, _new_folder(spark, "stage")
+        with scratch_scope():
+            written = _write_table(compute(), self._latest.path)
+        if spent:
+            spent.remove()
+        return written
+
     def write(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
         """:func:`materialize_with_metrics` for the next step."""
-        spent, self._latest = self._latest, _new_folder(rows.sparkSession, "stage")
         observation = Observation()
         metrics = (F.expr(sql).alias(name) for name, sql in aggregates.items())
-        written = _write_table(rows.observe(observation, *metrics), self._latest.path)
-        if spent:
-            spent.remove()
-        return written, observation.get
+        return self.advance(rows.sparkSession, lambda: rows.observe(observation, *metrics)), observation.get
 
 
 def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
