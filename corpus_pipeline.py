@@ -7,6 +7,8 @@ repeated rows are treated as each stage says, and no documents give no documents
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from moodmill.llm.passages import RepeatedPassages
 from moodmill.llm.quality import QualityModel
 from moodmill.llm.queries import mix_by_words, read, tokenizer_file
 from moodmill.sources.tables import spread
-from moodmill.storage.scratch import materialize_result
+from moodmill.storage.scratch import Iterations
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +61,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each is written to shared storage and read by the next."""
-    docs = read(spark, sf_dir, "documents")
+    docs, tables = read(spark, sf_dir, "documents"), Iterations()
     for _, stage in STAGES:
-        docs = materialize_result(spark, lambda: stage(spark, docs, sf_dir))
+        docs = tables.advance(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
