@@ -32,6 +32,8 @@ ENDED_BY = {
 }
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A name such as "has-sidebar" or "tag-ads" does not say what its element is.
+_MODIFIER = re.compile(r"\b(?:has|with|without|no|is|category|tag)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _CUT_OFF_MARKUP = re.compile(r"<(?:[a-zA-Z/!?]|$)")
 
@@ -131,7 +133,7 @@ class _Reader(HTMLParser):
 
     def _step(self, parent: TagPath, tag: str, attributes: dict[str, str | None]) -> TagPath:
         named = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")) if attributes else ""
-        names = frozenset(word.lower() for word in _NAME_WORD.findall(named))
+        names = frozenset(word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", named)))
         # Only their place tells apart the nameless regions into which a page is laid out.
         place = len(self.paths) if tag == "div" and not names and parent.parent is None else None
         if (path := self.paths.get((parent, tag, names, place))) is None:

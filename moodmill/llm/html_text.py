@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +30,8 @@ FRAME_NAMES = set(
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies
     reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+# A header with one of these names is the article's own.
+ARTICLE_NAMES = {"article", "entry", "post", "story"}
 # Elements that structure an article from within.
 STRUCTURE_TAGS = set("blockquote dd dl figure li ol section table tbody tfoot thead tr ul".split())
 ARTICLE_BONUS = 10
@@ -64,18 +67,27 @@ def main_text(html: str, threshold: float = 0.8) -> str:
     fused = {
         path: found.fused(path) * (ARTICLE_BONUS if articles[path] else 1)
         for path, found in measures.items()
-        if path not in framed and (2 * found.link_chars <= found.chars or path.tag == "h1")
+        if path not in framed and not found.is_menu(path)
     }
     scores = _smoothed(fused, paths, articles)
     least = threshold * max(scores.values(), default=0)
+    eligible = [block for block in blocks if block.path in scores]
+    chosen = [place for place, block in enumerate(eligible) if scores[block.path] >= least]
+    if not chosen:
+        return ""
+    content = [*_opening(eligible[: chosen[0]], eligible[chosen[0]]), *(eligible[place] for place in chosen)]
+    return "\n\n".join(block.text for block in content)
 
-    content: list[Block] = []
-    leads_content = False
-    for block in reversed([block for block in blocks if block.path in scores]):
-        leads_content = scores[block.path] >= least or (leads_content and block.path.tag in HEADINGS)
-        if leads_content:
-            content.append(block)
-    return "\n\n".join(block.text for block in reversed(content))
+
+def _opening(before: list[Block], first: Block) -> list[Block]:
+    """A headline beside the content's container with the lead after it, or else the headings just above."""
+    around = first.path.parent and first.path.parent.parent
+    for place in reversed(range(len(before))):
+        if before[place].path.tag == "h1" and before[place].path.parent is around and around.parent:
+            return before[place:]
+    if first.path.tag == "h1":
+        return []
+    return list(takewhile(lambda block: block.path.tag in HEADINGS, reversed(before)))[::-1]
 
 
 @dataclass
@@ -91,6 +103,10 @@ class _Measures:
         self.link_chars += block.link_chars
         self.marks += len(_PUNCTUATION.findall(block.text))
 
+    def is_menu(self, path: TagPath) -> bool:
+        """Mostly links, other than headings, which often link to themselves."""
+        return 2 * self.link_chars > self.chars and (path.tag not in HEADINGS or path.parent.tag == "li")
+
     def fused(self, path: TagPath) -> float:
         """Text per containing element, weighted by the text and punctuation ratios per node.
 
@@ -114,7 +130,8 @@ def _articles(paths: list[TagPath]) -> dict[TagPath | None, TagPath | None]:
 def _framed(paths: list[TagPath], measures: dict[TagPath, _Measures], articles: dict) -> set[TagPath]:
     """The paths at or below an element that is declared to be part of the page's frame.
 
-    Names and forms say nothing about an element that wraps the headline and most of the text.
+    An article within an article is a comment on it. That, names and forms say nothing about an element
+    that wraps the headline and most of the text.
     """
     chars = Counter({path: found.chars for path, found in measures.items()})
     headed = {path for path in paths if path.tag in ("h1", "main")}
@@ -125,16 +142,20 @@ def _framed(paths: list[TagPath], measures: dict[TagPath, _Measures], articles:
 
     framed: set[TagPath] = set()
     for path in paths:
-        own_header = {"header"} if articles[path] else set()
+        own_header = {"header"} if articles[path] or path.names & ARTICLE_NAMES else set()
         wraps = path in headed and 2 * chars[path] > chars[None]
-        named = path.tag == "form" or path.names & FRAME_NAMES - own_header
+        comment = path.tag == "article" and articles[path] is not path
+        named = path.tag == "form" or comment or (path.tag not in HEADINGS and path.names & FRAME_NAMES - own_header)
         if path.parent in framed or path.tag in FRAME_TAGS - own_header or (named and not wraps):
             framed.add(path)
     return framed
 
 
 def _smoothed(fused: dict[TagPath, float], paths: list[TagPath], articles: dict) -> dict[TagPath, float]:
-    """Every path lends its score to its container, and takes the best one of those around it."""
+    """Every path lends its score to its container, and takes the best one of those around it.
+
+    Containers side by side under one headline also gain half of the best score among them.
+    """
     containers: dict[TagPath | None, TagPath] = {None: paths[0]}
     for path in paths:
         in_article = articles[path] and articles[path].tag == "article"
@@ -149,6 +170,15 @@ def _smoothed(fused: dict[TagPath, float], paths: list[TagPath], articles: dict)
     for path, score in fused.items():
         is_region = path.tag in ("article", "div", "main", "section", "td") and path.elements == 1
         lent[containers[path if is_region else path.parent]] += score
+
+    headed = {path.parent for path in fused if path.tag == "h1"} - {paths[0]}
+    parts = [path for path in lent if path.parent in headed]
+    best_part: dict[TagPath, float] = defaultdict(float)
+    for part in parts:
+        best_part[part.parent] = max(best_part[part.parent], lent[part])
+    for part in parts:
+        lent[part] = min(lent[part] + best_part[part.parent] / 2, best_part[part.parent])
+
     for path in paths:
         lent[path] = max(lent[path], lent[path.parent])
     return {path: lent[path] for path in fused}

@@ -26,6 +26,11 @@ LAYOUTS = {
     "meaningless names": f"""<div class="x1">{MENU}</div><div class="q"><h1>The mill</h1>
         <div class="k"><p>{FIRST}<p>Yes.<p>{SECOND}{MENU}</div></div>
         <div class="z">{f"<div class='c'><b>Ann</b><p>{REMARK}</p></div>" * 20}</div>""",
+    "lead": f"""<div class="with-ads"><h1>The mill</h1><div class="l"><p>{FIRST}</div><div class="b"><p>Yes.
+        <p>{SECOND}</div></div>""",
+    "own header": f"""<div><h2>Site</h2></div><div class="post tag-social"><div class="post-header">
+        <h1 id="related-work">The mill</h1></div><p>{FIRST}<p>Yes.<p>{SECOND}</div>""",
+    "nested comments": f"<article>{STORY}<article><p>{REMARK}</article></article>",
     "no names": f"<div>{MENU}<p>{REMARK}</p></div><div>{STORY}</div><div><p>{REMARK}</p></div>",
     "table": f"<table><tr><td>{MENU}<td class='m'>{STORY}<tr><td class='f'>{REMARK}</table>",
     "line breaks": f"<div>{MENU}</div><div><h1>The mill</h1>{FIRST}<br><br>Yes.<br> <br>{SECOND}</div><div>Bye</div>",
