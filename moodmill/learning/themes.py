@@ -1,9 +1,10 @@
 """Recurring themes in each topic's negative posts.
 
-A theme is a short list of weighted words. All topics are clustered at once, by alternating two
-steps: every complaint joins the theme with which it shares the most weight, and every theme takes
-the words that its complaints use far more than posts in general do. Themes start from the single
-words most typical of the complaints that have no theme yet, so nothing is random.
+A theme is a short list of weighted words that occur together. People complain about the same
+things under many topics, so themes are learned from all complaints at once, which also serves the
+topics that have few. Two steps alternate: every complaint joins the theme with which it shares the
+most weight, and every theme takes the words that its complaints use far more than posts in general
+do. New themes start from the words most typical of the complaints that have none yet.
 """
 
 from __future__ import annotations
@@ -20,64 +21,66 @@ from moodmill.operators.scoring import Scorer
 from moodmill.storage.scratch import Iterations, materialize, materialize_with_metrics
 
 NO_THEME = 0
-MIN_POSTS_PER_WORD = 2
+WORDS_PER_THEME = 16
+MIN_POSTS_PER_WORD = 4
+MIN_SHARE_OF_THEME = 0.03
 # The likelihood-ratio statistic that chance exceeds once in 10,000 words.
 MIN_EVIDENCE = 15.1
-# And once in 20, which is enough to try a word as a new theme.
-MIN_SEED_EVIDENCE = 3.84
+# Themes are stable once a pass gives a theme to less than this further share of all complaints.
+MIN_GAIN = 0.005
 
-_MODEL = ("topic", "theme", "term", "weight", "rank")
+_MODEL = ("theme", "term", "weight", "rank")
 
 
-def complaint_themes(posts: DataFrame, scorer: Scorer, seeds: int = 32, words: int = 6) -> DataFrame:
+def complaint_themes(posts: DataFrame, scorer: Scorer, seeds: int = 128, words: int = 6) -> DataFrame:
     """Each topic's themes, numbered by size, and theme 0 for complaints that fit none.
 
-    Gives each theme's ``typical_words``, its number ``n`` and ``share`` of the topic's complaints,
-    their mean score and the most negative of them as ``example_id``. Every pass tries up to
-    ``seeds`` new themes per topic, until a pass gives no further complaint a theme.
+    Gives the ``typical_words`` of each theme that the topic's complaints use most, their number ``n``
+    and ``share``, their mean score and the most negative of them as ``example_id``. Every pass tries
+    ``seeds`` new themes. Keywords are no words of a theme.
     """
     scored = scorer.score_with_terms(posts.where("full_text IS NOT NULL"), "full_text")
-    without_keyword = "array_except(terms, split(lower(topic), ' ')) AS terms"
     posts, corpus = materialize_with_metrics(
-        scored.selectExpr("topic", "id", "compound_score", without_keyword), size="count(*)"
+        scored.selectExpr("topic", "id", "compound_score", "array_distinct(terms) AS terms"),
+        size="count(*)",
+        complaints="count_if(compound_score < 0)",
     )
+    keywords = posts.select("topic").distinct().selectExpr("explode(split(lower(topic), ' ')) AS term")
     background = materialize(
         posts.select(F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.expr(f"try_divide(count(*), {corpus['size']}) AS usual_share"))
+        .count()
+        .where(f"count >= {MIN_POSTS_PER_WORD}")
+        .join(keywords, "term", "left_anti")
+        .selectExpr("term", f"try_divide(count, {corpus['size']}) AS usual_share")
     )
     complaints = materialize(posts.where("compound_score < 0"))
 
-    def refined(model: DataFrame) -> DataFrame:
-        members = _assign(complaints, model).where(f"theme != {NO_THEME}")
-        typical = _overused_words(members, background, words).where(f"rank = 1 OR evidence >= {MIN_EVIDENCE}")
-        return _without_echoes(typical).select(*_MODEL)
-
     def reseeded(model: DataFrame, assigned: DataFrame, themes_so_far: int) -> DataFrame:
         found = _overused_words(assigned.where(f"theme = {NO_THEME}"), background, seeds)
-        fresh = found.where(f"evidence >= {MIN_SEED_EVIDENCE}").withColumn("theme", F.col("rank") + themes_so_far)
-        return refined(materialize(refined(materialize(model.union(fresh.select(*_MODEL))))))
+        model = model.union(found.selectExpr(f"rank + {themes_so_far}", "term", "weight", "1"))
+        for _ in range(2):
+            model = _refined(_assign(complaints, materialize(model)), background)
+        return model
 
     spark, models, passes, themed = posts.sparkSession, Iterations(), Iterations(), 0
-    model = spark.sql("SELECT '', 0, '', 0D, 0 WHERE false").toDF(*_MODEL)
+    model = spark.sql("SELECT 0, '', 0D, 0 WHERE false").toDF(*_MODEL)
     assigned = complaints.withColumn("theme", F.lit(NO_THEME))
     for number in count():
         model = models.advance(spark, partial(reseeded, model, assigned, number * seeds))
         assigned, found = passes.write(_assign(complaints, model), themed=f"count_if(theme != {NO_THEME})")
-        if found["themed"] <= themed:
-            return _describe(assigned, model)
+        if found["themed"] - themed <= MIN_GAIN * corpus["complaints"]:
+            return _describe(assigned, model, words)
         themed = found["themed"]
 
 
 def _overused_words(members: DataFrame, background: DataFrame, limit: int) -> DataFrame:
     """The terms whose count in a theme is hardest to explain by their usual share of posts."""
     # Every post is also given the empty term, whose count is thus the size of the theme.
-    each_term = members.selectExpr("topic", "theme", "explode(array_append(terms, '')) AS term")
-    counts = materialize(each_term.groupBy("topic", "theme", "term").count())
-    sizes = counts.where("term = ''").selectExpr("topic", "theme", "count AS size")
+    each_term = members.selectExpr("theme", "explode(array_append(terms, '')) AS term")
+    counts = materialize(each_term.groupBy("theme", "term").count().where(f"count >= {MIN_POSTS_PER_WORD}"))
     overused = (
-        counts.where(f"count >= {MIN_POSTS_PER_WORD}")
-        .join(sizes, ["topic", "theme"])
+        counts.join(counts.where("term = ''").selectExpr("theme", "count AS size"), "theme")
         .join(background, "term")
         .selectExpr(
             "*",
@@ -87,23 +90,27 @@ def _overused_words(members: DataFrame, background: DataFrame, limit: int) -> Da
         )
         .where("count >= expected")
     )
-    return top_k(overused, ["topic", "theme"], [F.desc("evidence"), F.desc("count"), "term"], limit)
+    return top_k(overused, ["theme"], [F.desc("evidence"), F.desc("count"), "term"], limit)
 
 
-def _without_echoes(model: DataFrame) -> DataFrame:
-    """Drop each theme whose leading word belongs to an earlier one, which then takes it in."""
-    owner = F.min("theme").over(Window.partitionBy("topic", "term"))
-    original = F.bool_or(F.expr("rank = 1 AND owner = theme"))
+def _refined(assigned: DataFrame, background: DataFrame) -> DataFrame:
+    """Each theme's typical words. One word is no theme, nor is one whose leading word an earlier one has."""
+    overused = _overused_words(assigned.where(f"theme != {NO_THEME}"), background, WORDS_PER_THEME)
+    theme = Window.partitionBy("theme")
     return (
-        model.withColumn("owner", owner)
-        .withColumn("original", original.over(Window.partitionBy("topic", "theme")))
+        overused.where(f"evidence >= {MIN_EVIDENCE} AND count >= {MIN_SHARE_OF_THEME} * size")
+        .withColumn("n_words", F.count("*").over(theme))
+        .where("n_words > 1")
+        .withColumn("owner", F.min("theme").over(Window.partitionBy("term")))
+        .withColumn("original", F.bool_or(F.expr("rank = 1 AND owner = theme")).over(theme))
         .where("original")
+        .select(*_MODEL)
     )
 
 
 def _assign(complaints: DataFrame, model: DataFrame) -> DataFrame:
     """Add each complaint's best ``theme``, the first among equals."""
-    votes = complaints.select("topic", "id", F.explode("terms").alias("term")).join(model, ["topic", "term"])
+    votes = complaints.select("topic", "id", F.explode("terms").alias("term")).join(model, "term")
     best = (
         votes.groupBy("topic", "id", "theme")
         .agg(F.expr("sum(CAST(weight AS DECIMAL(18, 9))) AS affinity"))
@@ -113,14 +120,20 @@ def _assign(complaints: DataFrame, model: DataFrame) -> DataFrame:
     return complaints.join(best, ["topic", "id"], "left").fillna({"theme": NO_THEME})
 
 
-def _describe(assigned: DataFrame, model: DataFrame) -> DataFrame:
+def _describe(assigned: DataFrame, model: DataFrame, words: int) -> DataFrame:
     sizes = assigned.groupBy("topic", "theme").agg(
         F.count("*").alias("n"),
         mean_score().alias("mean_compound"),
         F.expr("min(struct(compound_score, id)).id AS example_id"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
-    labels = model.groupBy("topic", "theme").agg(F.array_join(in_order, " ").alias("typical_words"))
+    each_term = assigned.select("topic", "theme", F.explode("terms").alias("term"))
+    used = each_term.groupBy("topic", "theme", "term").count().join(model, ["theme", "term"])
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    labels = (
+        top_k(used, ["topic", "theme"], [F.desc("count"), "rank"], words, "place")
+        .groupBy("topic", "theme")
+        .agg(F.array_join(in_order, " ").alias("typical_words"))
+    )
     topic = Window.partitionBy("topic")
     themeless = F.col("theme") == NO_THEME
     by_size = F.row_number().over(topic.orderBy(themeless, F.desc("n"), "theme"))

@@ -72,6 +72,15 @@ class TestThemes:
         ]
         assert sum(row[3] for row in found) == pytest.approx(1)
 
+    def test_passes_go_on_until_all_themes_are_found_and_small_topics_share_them(self, scorer):
+        planted = [[f"{theme}x{word}" for word in "abc"] for theme in "abcdefghijkl"]
+        lines = [f"bad {words[n % 3]} {words[(n + 1) % 3]}" for words in planted for n in range(30)]
+        lines += ["good flight"] * 900
+        landed = posts(*(post(n, n, text) for n, text in enumerate(lines)), post(-1, -1, "bad lxa", "small"))
+        found = rows_of(complaint_themes(landed, scorer, seeds=18), "topic", "typical_words", "n")
+        assert found[0] == ("small", "lxa", 1)
+        assert [(sorted(words.split()), n) for _, words, n in found[1:]] == [(words, 30) for words in planted]
+
 
 class TestSplitter:
     def test_it_finds_the_listed_abbreviations_that_occur_without_seeing_the_list(self, spark, data_dir):
