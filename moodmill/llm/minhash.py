@@ -81,20 +81,17 @@ class NearDuplicates:
         # Rows without an id are placed by their text, or they would all meet in one task.
         rows = rows.withColumn("place", F.coalesce("id", "hash"))
         lost = (F.col("place") == F.col("loser")) & F.col("id").isNotNull()
-        left = rows.join(losers.where("NOT kept").selectExpr("id AS loser"), lost, "left_anti")
+        left = rows.join(losers.where("NOT kept").selectExpr("id AS loser").hint("merge"), lost, "left_anti")
         return unpack(top_k(left, ["place", "hash"], ["id"], 1))
 
     def _label(self, texts: DataFrame) -> DataFrame:
         sketches = materialize(texts.mapInArrow(self._sketch, _SKETCH))
         linkable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
-        firsts = linkable.groupBy("digest").agg(F.min("id").alias("first"))
-        copies = materialize(
-            linkable.join(firsts, "digest").where("id != first").selectExpr("id AS a", "first AS b", "digest")
-        )
-        classes = linkable.join(copies.selectExpr("a AS id", "digest"), ["id", "digest"], "left_anti")
+        copies = materialize(_with_pivots(linkable.select("id", "digest"), "digest").where("id != pivot"))
+        classes = _join(linkable, copies, ["id", "digest"], "left_anti")
 
         members = materialize(self._groups(classes))
-        candidates = materialize(texts.join(members.select("id").distinct(), "id", "left_semi"))
+        candidates = materialize(_join(texts, members.select("id"), ["id"], "left_semi"))
         blocks = members.withColumn(
             "block", F.expr("explode(IF(id = pivot, sequence(0, blocks - 1), array(pmod(hash(id), blocks))))")
         )
@@ -113,9 +110,7 @@ class NearDuplicates:
     def _groups(self, classes: DataFrame) -> DataFrame:
         """The members of each ``pivot``'s group, and the number of ``blocks`` that it needs."""
         entries = classes.select("id", "weight", F.explode("bands").alias("bucket"))
-        ends = entries.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-        shared = materialize(ends.where("pivot < last").drop("last"))
-        members = materialize(entries.join(shared, "bucket").select("pivot", "id", "weight").distinct())
+        members = materialize(_with_pivots(entries, "bucket").select("pivot", "id", "weight").distinct())
         blocks = F.ceil(F.sum("weight") / self.block_documents).cast("int")
         # Few but long texts need no more blocks than the pivot has partners.
         sizes = members.groupBy("pivot").agg(F.least(blocks, F.count("*") - 1).cast("int").alias("blocks"))
@@ -134,7 +129,7 @@ class NearDuplicates:
         return tiles(strays, divided, ["pivot"], self.tile_documents)
 
     def _verify(self, placed: DataFrame, texts: DataFrame, block: list[str]) -> DataFrame:
-        rows = placed.join(texts, "id").select(*block, "component", "text")
+        rows = _join(placed, texts, ["id"]).select(*block, "component", "text")
         return rows.groupBy(*block).applyInArrow(lambda rows: self._forest(rows), "a long, b long")
 
     def _sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,6 +236,20 @@ def super_min_hash(elements: np.ndarray, sizes: np.ndarray, length: int) -> np.n
     return signatures
 
 
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Both sides grow with the corpus, so neither is broadcast, however well it compresses."""
+    return left.join(right.hint("merge"), keys, how)
+
+
+def _with_pivots(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that share their ``key`` with another id, each with the least such id as ``pivot``.
+
+    The pivots are written first, so that adaptive execution can split a hot key in the join.
+    """
+    ends = rows.groupBy(key).agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
+    return _join(rows, materialize(ends.where("pivot < last").drop("last")), [key])
+
+
 def _with_components(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
