@@ -34,6 +34,7 @@ from moodmill.storage.scratch import materialize, materialize_result, materializ
 # A document weighs 1 in a block, and 1 more for every so many bytes.
 BYTES_PER_WEIGHT = 8192
 SHINGLES_AT_ONCE = 2048
+FEW_HOLDERS = 16
 
 _SKETCH = "id long, n_shingles long, weight int, digest binary, bands array<long>"
 
@@ -180,7 +181,7 @@ class NearDuplicates:
         return pa.table({"a": components[roots != components], "b": roots[roots != components]})
 
     def _overlaps(self, texts: Slab) -> tuple[np.ndarray, np.ndarray]:
-        """Set sizes, and the intersection sizes of different texts. Words are compared, not hashes."""
+        """Set sizes, and above the diagonal the intersection sizes. Words are compared, not hashes."""
         in_words = texts.in_words()
         starts, ends, word_bounds = texts.runs(in_words)
         numbers = _numbered(Slab(_lower(texts.data[in_words]), bounds_of(ends - starts))) + 1
@@ -188,17 +189,11 @@ class NearDuplicates:
         spelled = np.stack(words, axis=1).ravel().view(np.uint8)
         shingles = _numbered(Slab(spelled, np.arange(bounds[-1] + 1) * numbers.itemsize * len(words)))
         shingles, rows = np.divmod(_distinct(shingles * np.int64(len(texts)) + owners(bounds)), len(texts))
-        sizes = np.bincount(rows, minlength=len(texts))
-
-        is_shared = np.bincount(shingles) > 1
-        rows, places = rows[is_shared[shingles]], (np.cumsum(is_shared) - 1)[shingles[is_shared[shingles]]]
+        is_common = np.bincount(shingles)[shingles] > FEW_HOLDERS
         common = np.zeros((len(texts), len(texts)), np.int64)
-        for first in range(0, np.count_nonzero(is_shared), SHINGLES_AT_ONCE):
-            part = slice(*np.searchsorted(places, [first, first + SHINGLES_AT_ONCE]))
-            holds = np.zeros((len(texts), places[part][-1] - first + 1), np.float32)
-            holds[rows[part], places[part] - first] = 1
-            common += (holds @ holds.T).astype(np.int64)
-        return sizes, common
+        _count_by_neighbours(common, shingles[~is_common], rows[~is_common])
+        _count_by_products(common, shingles[is_common], rows[is_common])
+        return np.bincount(rows, minlength=len(texts)), common
 
 
 def super_min_hash(elements: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
@@ -236,6 +231,25 @@ def super_min_hash(elements: np.ndarray, sizes: np.ndarray, length: int) -> np.n
     return signatures
 
 
+def _count_by_neighbours(common: np.ndarray, shingles: np.ndarray, rows: np.ndarray) -> None:
+    """Add the sorted ``shingles`` that few ``rows`` hold: their holders lie side by side."""
+    for gap in range(1, FEW_HOLDERS):
+        first = np.flatnonzero(shingles[gap:] == shingles[:-gap])
+        if not len(first):
+            return
+        np.add.at(common.ravel(), rows[first] * len(common) + rows[first + gap], 1)
+
+
+def _count_by_products(common: np.ndarray, shingles: np.ndarray, rows: np.ndarray) -> None:
+    """Add the sorted ``shingles`` that many ``rows`` hold, by products of their incidence matrix."""
+    places = np.cumsum(np.diff(shingles, prepend=-1) > 0) - 1
+    for first in range(0, places.max(initial=-1) + 1, SHINGLES_AT_ONCE):
+        part = slice(*np.searchsorted(places, [first, first + SHINGLES_AT_ONCE]))
+        holds = np.zeros((len(common), places[part][-1] - first + 1), np.float32)
+        holds[rows[part], places[part] - first] = 1
+        common += (holds @ holds.T).astype(np.int64)
+
+
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Both sides grow with the corpus, so neither is broadcast, however well it compresses."""
     return left.join(right.hint("merge"), keys, how)
