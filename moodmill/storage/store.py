@@ -13,7 +13,7 @@ from moodmill.sources.posts import POST_KEY
 from moodmill.sources.videos import ITEM_ORDER
 from moodmill.storage.filesystem import matching, read_small_file, write_new_file
 from moodmill.storage.table import BY_FILE, BY_TOPIC, BY_TOPIC_BUCKET, WHOLE, Layout, Table, by_id_range, by_week
-from moodmill.storage.upserts import SharedTopicsTable, UpsertTable
+from moodmill.storage.upserts import MergedTable, SharedTopicsTable, UpsertTable
 
 SCORES = "compound_score double, positive_score double, negative_score double, polarity string"
 COUNTS = "n_positive bigint, n_negative bigint, n_neutral bigint"
@@ -101,6 +101,10 @@ class Store:
         """A table of this store, for jobs that keep one of their own."""
         return Table(self.spark, f"{self.root}/{name}", schema, layout, key)
 
+    def merged(self, name: str, schema: str, layout: Layout, key: Sequence[str] = ()) -> MergedTable:
+        """Likewise, a table that is rewritten from its own rows."""
+        return MergedTable(self.spark, f"{self.root}/{name}", schema, layout, key)
+
     def upserted(
         self, name: str, schema: str, layout: Layout, key: Sequence[str], version: Sequence[str] = ("seq",)
     ) -> UpsertTable:

@@ -24,8 +24,11 @@ class MergedTable(Table):
     reads take those folders from the staged rows, and the next write finishes the swap.
     """
 
-    def _merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the folders of ``batch``, and no others, as ``combine(stored, batch)``."""
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Rewrite the folders of ``batch``, and no others, as ``combine(stored, batch)``.
+
+        A table's first batch is written as it is. ``batch`` is read once.
+        """
         for left_behind in self._unswapped():
             self._write(self._read_staged(left_behind), "overwrite")
             write_new_file(self.spark, f"{left_behind}/_SWAPPED", b"")
@@ -33,9 +36,13 @@ class MergedTable(Table):
             self._write(batch, "overwrite")
             return
         staged = NewFolder(self.spark, f"{self.path}.staged/{uuid.uuid4().hex}")
-        with scratch_scope():
-            batch = materialize(batch.select(*self.columns).to(self._struct))
-            combine(self.read_folders_of(batch), batch).write.parquet(f"{staged.path}/rows")
+        try:
+            with scratch_scope():
+                batch = materialize(batch.select(*self.columns).to(self._struct))
+                combine(self.read_folders_of(batch), batch).write.parquet(f"{staged.path}/rows")
+        except Exception:
+            staged.remove()
+            raise
         write_new_file(self.spark, f"{staged.path}/_STAGED", b"")
         self._write(self._read_staged(staged.path), "overwrite")
         write_new_file(self.spark, f"{staged.path}/_SWAPPED", b"")
@@ -75,7 +82,7 @@ class UpsertTable(MergedTable):
         The outcome depends neither on how rows are cut into batches nor on how often a batch is
         applied. ``unique_keys`` saves a shuffle for a batch that is known to hold no key twice.
         """
-        self._merge(batch if unique_keys else newest(batch, self.key, self.version), self._winners)
+        self.merge(batch if unique_keys else newest(batch, self.key, self.version), self._winners)
 
     def _winners(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         """Only contested keys are ranked, so a small batch shuffles no other stored row to do so."""
@@ -92,7 +99,7 @@ class SharedTopicsTable(MergedTable):
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the topics of ``rows``. The others stay, be they in the same folders or not."""
-        self._merge(rows, lambda stored, new: new.unionByName(stored.join(_topics(new), "topic", "left_anti")))
+        self.merge(rows, lambda stored, new: new.unionByName(stored.join(_topics(new), "topic", "left_anti")))
 
 
 def _topics(rows: DataFrame) -> DataFrame:

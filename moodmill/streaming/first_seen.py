@@ -19,7 +19,8 @@ from moodmill.sources import schemas
 from moodmill.sources.posts import POST_KEY
 from moodmill.storage.scratch import materialize
 from moodmill.storage.store import COUNTS
-from moodmill.storage.table import WHOLE, Table, by_day, by_week
+from moodmill.storage.table import WHOLE, by_day, by_week
+from moodmill.storage.upserts import MergedTable
 from moodmill.streaming.job import StreamJob, accumulate, sums
 
 
@@ -60,7 +61,7 @@ class HourlySentiment(FirstSeenJob):
     name = "hourly_sentiment"
 
     @cached_property
-    def hours(self) -> Table:
+    def hours(self) -> MergedTable:
         schema = f"topic string, hour_start timestamp_ntz, {COUNTS}, points bigint, batch_id bigint"
         return self.table("hours", schema, by_week("hour_start"), key=("topic", "hour_start"))
 
@@ -93,12 +94,12 @@ class NegativeAlerts(FirstSeenJob):
     _WINDOW = "topic string, window_start timestamp_ntz, n bigint, n_negative bigint"
 
     @cached_property
-    def windows(self) -> Table:
+    def windows(self) -> MergedTable:
         schema = f"{self._WINDOW}, batch_id bigint"
         return self.table("windows", schema, by_week("window_start"), key=("topic", "window_start"))
 
     @cached_property
-    def alerts(self) -> Table:
+    def alerts(self) -> MergedTable:
         """Every window with enough negative posts, and whether its alert is ``standing``."""
         return self.table("alerts", f"{self._WINDOW}, standing boolean", by_week("window_start"))
 
@@ -109,7 +110,8 @@ class NegativeAlerts(FirstSeenJob):
             .groupBy("topic", window["start"].alias("window_start"))
             .agg(F.count("*").alias("n"), F.expr("count_if(polarity = 'negative') AS n_negative"))
         )
-        touched = accumulate(self.windows, increments, batch_id, *sums("n", "n_negative"))
+        touched = materialize(increments)
+        accumulate(self.windows, touched, batch_id, *sums("n", "n_negative"))
         suspects = self.windows.read_folders_of(touched).where(self.enough_negatives)
         self.alerts.replace(suspects.withColumn("standing", F.expr(self.mostly_negative)))
 
@@ -124,16 +126,16 @@ class TopExamples(FirstSeenJob):
     columns = ("full_text",)
 
     @cached_property
-    def board(self) -> Table:
+    def board(self) -> MergedTable:
         schema = """topic string, polarity string, rank int, id bigint, full_text string,
             compound_score double"""
         return self.table("board", schema, WHOLE)
 
     def apply_new(self, scored: DataFrame, batch_id: int) -> None:
-        shown = ["topic", "id", "full_text", "compound_score"]
-        challengers = top_examples(scored, POSTS).select(*shown)
-        contenders = self.board.read().select(*shown).union(challengers).distinct()
-        self.board.replace(top_examples(contenders, POSTS))
+        self.board.merge(
+            top_examples(scored, POSTS),
+            lambda board, challengers: top_examples(board.union(challengers).drop("rank").distinct(), POSTS),
+        )
 
     def result(self) -> DataFrame:
         return self.board.read()
@@ -152,13 +154,13 @@ class ComplaintReplies(FirstSeenJob):
     patience = timedelta(hours=24)
 
     @cached_property
-    def log(self) -> Table:
+    def log(self) -> MergedTable:
         schema = """id bigint, topic string, created_at timestamp_ntz, in_reply_to_id bigint,
             is_complaint boolean, batch_id bigint"""
         return self.table("log", schema, by_day("created_at"), key=("id",))
 
     @cached_property
-    def complaints(self) -> Table:
+    def complaints(self) -> MergedTable:
         schema = """id bigint, topic string, created_at timestamp_ntz, n_answers bigint,
             first_answer struct<created_at: timestamp_ntz, id: bigint>, batch_id bigint"""
         return self.table("complaints", schema, by_day("created_at"), key=("id", "topic", "created_at"))

@@ -15,9 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.operators.scoring import Scorer
 from moodmill.session import default_settings, override_settings
-from moodmill.storage.scratch import materialize, scratch_scope
+from moodmill.storage.scratch import scratch_scope
 from moodmill.storage.store import Store
-from moodmill.storage.table import Layout, Table
+from moodmill.storage.table import Layout
+from moodmill.storage.upserts import MergedTable
 
 # No row is ever too late, so state grows with the number of posts and must live off the heap.
 STATE_SETTINGS = {
@@ -66,9 +67,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
-    def table(self, name: str, schema: str, layout: Layout, key: Sequence[str] = ()) -> Table:
+    def table(self, name: str, schema: str, layout: Layout, key: Sequence[str] = ()) -> MergedTable:
         """One of the job's own tables."""
-        return self.store.table(f"streams/{self.name}/{name}", schema, layout, key)
+        return self.store.merged(f"streams/{self.name}/{name}", schema, layout, key)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful stream turns adaptive execution off. Its own plan is fixed by now, and what
@@ -78,19 +79,18 @@ class StreamJob(ABC):
             self.apply(batch, batch_id)
 
 
-def accumulate(table: Table, increments: DataFrame, batch_id: int, *totals: Column) -> DataFrame:
+def accumulate(table: MergedTable, increments: DataFrame, batch_id: int, *totals: Column) -> None:
     """Fold one batch's ``increments`` into running totals by the table's key, exactly once.
 
     ``totals`` are aggregates that combine stored rows and increments alike. Each stored row
     remembers the last batch that it includes, and turns that batch down if it comes again.
-    Returns the increments in a form that can be read again.
     """
-    increments = materialize(increments).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    stored = table.read_folders_of(increments)
-    unapplied = increments.join(stored.where(f"batch_id >= {batch_id}"), list(table.key), "left_anti")
-    rows = stored.unionByName(unapplied)
-    table.replace(rows.groupBy(*table.key).agg(*totals, F.max("batch_id").alias("batch_id")))
-    return increments
+
+    def added(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        unapplied = batch.join(stored.where(f"batch_id >= {batch_id}"), list(table.key), "left_anti")
+        return stored.unionByName(unapplied).groupBy(*table.key).agg(*totals, F.max("batch_id").alias("batch_id"))
+
+    table.merge(increments.withColumn("batch_id", F.lit(batch_id)), added)
 
 
 def sums(*columns: str) -> list[Column]:

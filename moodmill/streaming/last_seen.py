@@ -17,8 +17,8 @@ from moodmill.sources.posts import POST_KEY, current_posts
 from moodmill.sources.videos import explode_items, video_sightings
 from moodmill.storage.scratch import materialize
 from moodmill.storage.store import COUNTS
-from moodmill.storage.table import WHOLE, Table, by_id_range
-from moodmill.storage.upserts import UpsertTable
+from moodmill.storage.table import WHOLE, by_id_range
+from moodmill.storage.upserts import MergedTable, UpsertTable
 from moodmill.streaming.job import StreamJob, accumulate, sums
 
 _CLASSES = (*POLARITIES, "unscored")
@@ -54,7 +54,7 @@ class PolarityCounts(StreamJob):
         return self.store.upserted(f"streams/{self.name}/moves", schema, layout, POST_KEY)
 
     @cached_property
-    def counts(self) -> Table:
+    def counts(self) -> MergedTable:
         schema = f"topic string, {COUNTS}, n_unscored bigint, batch_id bigint"
         return self.table("counts", schema, WHOLE, key=("topic",))
 

@@ -12,7 +12,8 @@ from moodmill.operators.scoring import Scorer
 from moodmill.plans.uploads import run_upload_job
 from moodmill.sources import schemas
 from moodmill.storage.store import COUNTS, Store
-from moodmill.storage.table import WHOLE, Table, by_week
+from moodmill.storage.table import WHOLE, by_week
+from moodmill.storage.upserts import MergedTable
 from moodmill.streaming.job import StreamJob, accumulate, sums
 
 _FAILED = "status NOT IN ('ok', 'no_match')"
@@ -29,12 +30,12 @@ class UploadIntake(StreamJob):
         self.rule_words = rule_words
 
     @cached_property
-    def totals(self) -> Table:
+    def totals(self) -> MergedTable:
         schema = f"keyword string, n_ok bigint, n_no_match bigint, n_failed bigint, {COUNTS}, batch_id bigint"
         return self.table("totals", schema, WHOLE, key=("keyword",))
 
     @cached_property
-    def arrivals(self) -> Table:
+    def arrivals(self) -> MergedTable:
         """The batch that first brought each upload, so that one sent again is not counted again."""
         schema = "upload_id bigint, uploaded_at timestamp_ntz, batch_id bigint"
         return self.table("arrivals", schema, by_week("uploaded_at"), key=("upload_id",))
