@@ -20,6 +20,8 @@ MAX_DEPTH = 1200
 MAX_KEY_CHARS = 50_000
 MAX_BYTES = 128 * 2**20
 
+_PART_BYTES = 2**20
+_SPLITTABLE_DEPTH = 32
 _PARSER_OPTIONS = f"""map(
     'maxStringLen', '{MAX_BYTES}', 'maxNumLen', '{MAX_BYTES}', 'maxNestingDepth', '{MAX_DEPTH + 1}',
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"""
@@ -75,6 +77,22 @@ def source_text(value: str) -> str:
     return rf"""regexp_replace(to_json({value}), r'\{{{_NUMBER_KEY}:"([^"]++)"\}}', '$1')"""
 
 
+def array_parts(text: str) -> str:
+    """SQL: a long array of objects as several shorter arrays, and any other text as it is.
+
+    Only brackets and strings are matched here, so each part has yet to be parsed.
+    """
+    inside = rf'(?:[^"\[\]{{}}]++|{_STRING})*+'
+    for _ in range(_SPLITTABLE_DEPTH):
+        inside = rf'(?:[^"\[\]{{}}]++|{_STRING}|[\[{{]{inside}[\]}}])*+'
+    space, one = r"[ \t\r\n]*+", rf"\{{{inside}\}}"
+    another = f"(?:{space},{space}{one})"
+    return rf"""IF(
+        octet_length({text}) > {_PART_BYTES} AND {text} RLIKE r'\A{space}\[{space}{one}{another}*+{space}\]{space}\z',
+        transform(regexp_extract_all({text}, r'{one}{another}{{0,99}}+', 0), part -> '[' || part || ']'),
+        array({text}))"""
+
+
 def opens_object(text: str) -> str:
     """SQL test whether JSON text is an object, provided that it is well-formed."""
     return rf"{text} RLIKE r'\A[ \t\r\n]*\{{'"

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.functions.json_values import array_parts
 from moodmill.functions.sql import quoted
 from moodmill.sources.csv_files import read_csv_records
 from moodmill.sources.uploads import FORMATS, explode_records, file_format, parse_bodies
@@ -75,8 +76,10 @@ def _json_records(spark: SparkSession, folder: str) -> DataFrame:
     """A file whose lines are all documents is read in parallel, and any other as one document."""
 
     def bodies(**options: bool) -> DataFrame:
-        text = spark.read.text(folder, **options)
-        return text.selectExpr("_metadata.file_path AS file", "'json' AS format", "value AS body")
+        texts = spark.read.text(folder, **options).selectExpr(
+            "_metadata.file_path AS file", r"regexp_replace(value, r'\A\x{FEFF}', '') AS text"
+        )
+        return texts.selectExpr("file", "'json' AS format", f"explode({array_parts('text')}) AS body")
 
     # Most lines of a document that spans several need no parser to be ruled out.
     plausible = r"IF(body RLIKE r'(?s)\A\s*+[\[{].*[\]}]\s*+\z', body, NULL)"

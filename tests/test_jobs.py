@@ -18,6 +18,7 @@ from moodmill.learning.splitter import trained_splitter
 from moodmill.plans.posts import score_latest_batches
 from moodmill.plans.uploads import store_inventory
 from moodmill.sources import schemas
+from moodmill.sources.datasets import read_dataset
 from tests.faults import stop_at_write
 from tests.samples import at, documents, frame, item, post, posts, response, responses, rows_of, uploads
 
@@ -217,6 +218,13 @@ class TestDatasets:
         archived = [row.cells for row in store.raw_files.read().collect()]
         assert len(archived) == 4 and ["good tea", "9007199254740993", "x"] in archived
 
+    @pytest.mark.parametrize("indent", [None, 1])
+    def test_a_long_json_array_is_parsed_in_parts(self, spark, tmp_path, indent):
+        records = [{"n": n, "t": '},{"' * 30, "deep": [{"a": [{}]}]} for n in range(7001)]
+        (tmp_path / "a.json").write_text(json.dumps(records, indent=indent))
+        found = read_dataset(spark, str(tmp_path), "json").selectExpr("int(cells[1])", "cells[2]")
+        assert rows_of(found) == [(record["n"], record["t"]) for record in records]
+
     def test_a_retry_with_the_same_run_id_doubles_nothing(self, run, store, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             stop_at_write(patch, "prepared/texts")
