@@ -12,7 +12,7 @@ within its radius, and the keys to probe are enumerated there, so probes are nev
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial, reduce
 from itertools import combinations
@@ -98,7 +98,7 @@ class _Index:
     exclude_self: bool
 
     @classmethod
-    def sized_for(cls, rows: int, bits: int, cores: int, tile_rows: int, k: int, exclude_self: bool):
+    def sized_for(cls, rows: int, bits: int, cores: int, tile_rows: int, k: int, exclude_self: bool) -> _Index:
         """Segments of about log2(rows) bits, so that a key has about one row."""
         count = max(math.ceil(bits / 32), round(bits / math.log2(max(rows, 16))))
         widths = tuple((bits + place) // count for place in range(count))
@@ -107,6 +107,7 @@ class _Index:
         return cls(widths, cell_bits, tile_rows, k, exclude_self)
 
     def segmented(self, rows: DataFrame) -> DataFrame:
+        """Each row's ``segments``, and for a query the ``worst`` distance that can still be a result."""
         keys = []
         for place, width in enumerate(self.widths):
             word, shift = divmod(sum(self.widths[:place]), 64)
@@ -114,7 +115,7 @@ class _Index:
             if shift + width > 64:
                 key += f" | shiftleft(coalesce(get(code, {word + 1}), 0L), {64 - shift})"
             keys.append(f"({key}) & {2**width - 1}L")
-        return rows.selectExpr("id", f"array({', '.join(keys)}) AS segments")
+        return rows.selectExpr("id", f"array({', '.join(keys)}) AS segments", f"{sum(self.widths)} AS worst")
 
     def search(self, rows: DataFrame, queries: DataFrame) -> DataFrame:
         cell = ["segment", "cell"]
@@ -128,14 +129,16 @@ class _Index:
             )
             candidates = found if best is None else found.unionByName(best.drop("rank"))
             best = materialize(top_k(candidates, ["query_id"], ["distance", "neighbor_id"], self.k))
-            covered = best.where(f"rank = {self.k} AND distance < {len(self.widths) * (radius + 1)}")
+            kth = best.where(f"rank = {self.k}").selectExpr("query_id AS id", "distance AS worst")
+            bounded = waiting.drop("worst").join(kth, "id", "left").fillna({"worst": sum(self.widths)})
             waiting, left = materialize_with_metrics(
-                waiting.join(covered.selectExpr("query_id AS id"), "id", "left_anti"), queries="count(*)"
+                bounded.where(f"worst >= {len(self.widths) * (radius + 1)}"), queries="count(*)"
             )
             if not left["queries"]:
                 break
-            finished.append(best.join(covered, "query_id", "left_semi"))
-            best = best.join(covered, "query_id", "left_anti")
+            unproven = waiting.selectExpr("id AS query_id")
+            finished.append(best.join(unproven, "query_id", "left_anti"))
+            best = best.join(unproven, "query_id", "left_semi")
         results = reduce(DataFrame.unionByName, finished, best)
         return results.select("query_id", "rank", "neighbor_id", "distance")
 
@@ -146,12 +149,10 @@ class _Index:
         return (
             rows.selectExpr("*", "posexplode(segments) AS (segment, key)")
             .selectExpr("*", f"explode({constant(flips, 'array<int>')}) AS flip")
-            .selectExpr(
-                "id", "segments", "segment", f"shiftright(key, {shifts}[segment]) ^ flip AS cell", "1 AS weight"
-            )
+            .selectExpr(*rows.columns, "segment", f"shiftright(key, {shifts}[segment]) ^ flip AS cell", "1 AS weight")
         )
 
-    def _prober(self, radius: int):
+    def _prober(self, radius: int) -> Callable[[pa.Table], pa.Table]:
         return lambda tile: pa.concat_tables(self._probe(tile, radius))
 
     def _probe(self, tile: pa.Table, radius: int) -> Iterator[pa.Table]:
@@ -161,7 +162,7 @@ class _Index:
         queries, rows = np.flatnonzero(is_query), np.flatnonzero(~is_query)
         rows = rows[np.argsort(codes[rows, segment])]
         keys, firsts, sizes = np.unique(codes[rows, segment], return_index=True, return_counts=True)
-        verify = partial(self._verify, ids, codes, segment)
+        verify = partial(self._verify, ids, codes, tile["worst"].to_numpy(), segment)
         yield verify(queries[:0], rows[:0])
 
         free_bits = self.widths[segment] - self.cell_bits
@@ -181,15 +182,15 @@ class _Index:
                 yield verify(np.repeat(chunk[asking], sizes[hits]), rows[ranges(firsts[hits], sizes[hits])])
 
     def _verify(
-        self, ids: np.ndarray, codes: np.ndarray, segment: int, queries: np.ndarray, rows: np.ndarray
+        self, ids: np.ndarray, codes: np.ndarray, worst: np.ndarray, segment: int, queries: np.ndarray, rows: np.ndarray
     ) -> pa.Table:
         """Measure whole codes. A pair counts only in the first index in which it is nearest."""
         by_segment = np.bitwise_count(codes[queries] ^ codes[rows])
-        counts = by_segment.argmin(axis=1) == segment
+        distance = by_segment.sum(axis=1, dtype=np.int32)
+        counts = (by_segment.argmin(axis=1) == segment) & (distance <= worst[queries])
         if self.exclude_self:
             counts &= ids[queries] != ids[rows]
-        query, row = ids[queries[counts]], ids[rows[counts]]
-        distance = by_segment[counts].sum(axis=1, dtype=np.int32)
+        query, row, distance = ids[queries[counts]], ids[rows[counts]], distance[counts]
         order = np.lexsort((row, distance, query))
         best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < self.k]
         return pa.table({"query_id": query[best], "neighbor_id": row[best], "distance": distance[best]})
