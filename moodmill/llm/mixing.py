@@ -111,8 +111,8 @@ class Mix:
         text = F.col("row")[text_column]
         uses = (
             self._with_pieces(pack(docs, fingerprint=_fingerprint(docs)))
-            .selectExpr("*", "explode(array_distinct(transform(pieces, p -> (p.offset, p.epoch)))) AS use")
-            .selectExpr("row", "filter(pieces, p -> p.offset = use.offset AND p.epoch = use.epoch) AS pieces")
+            .selectExpr("*", "explode(array_distinct(pieces.epoch)) AS epoch")
+            .selectExpr("row", "filter(pieces, p -> p.epoch = epoch) AS pieces")
             .selectExpr("*", "aggregate(pieces, 0L, (n, p) -> n + p.length) = pieces[0].size AS whole")
             .withColumn("words", F.when(~F.col("whole"), F.regexp_extract_all(text, F.lit(_SPACED_WORD), 0)))
         )
@@ -120,8 +120,8 @@ class Mix:
         return unpack(uses, {text_column: F.when(F.col("whole"), text).otherwise(F.array_join(taken, ""))})
 
     def _with_pieces(self, rows: DataFrame) -> DataFrame:
-        """Each different row once, with its pieces in text order, so that no text is shuffled twice."""
-        piece = F.struct("skip", "length", "size", "offset", "epoch", "shard", "slot", "position", "source")
+        """Each measured row with its pieces in text order. Repeated rows travel as one."""
+        piece = F.struct("skip", "length", "size", "epoch", "shard", "slot", "position", "source")
         pieces = self.pieces.groupBy("fingerprint", "offset").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
         first = F.row_number().over(Window.partitionBy("fingerprint").orderBy("fingerprint"))
         return rows.withColumn("copy", first).where("copy = 1").join(pieces.drop("offset"), "fingerprint")
@@ -239,6 +239,7 @@ class Mixer:
         """The ``block`` in each ``slot`` of each ``shard``, and how many of its tokens are ``filled``."""
         shards = max(math.ceil(slots / self.shard_blocks), 1)
         counts = self._counts(sources, slots).withColumn("first", _before("count", ["source_no"], "shard"))
+        # The running sum has gathered each source's counts, which are about to become a row per draw.
         counts = materialize(counts.repartition("source_no", "shard"))
         drawn = counts.selectExpr("source_no", "shard", "explode(sequence(first, first + count - 1)) AS draw")
         lacking = (
