@@ -25,8 +25,10 @@ from moodmill.llm.byte_level import Vocabulary
 from moodmill.llm.cluster import ship_file, ship_library
 from moodmill.llm.frames import column, valid_text
 from moodmill.llm.transducer import MAX_WORD_BYTES, Transducer
+from moodmill.storage.scratch import materialize, scratch_scope
 
-WORDS_SLAB_BYTES = 2**21
+ENCODED_BYTES_AT_ONCE = 2**20
+COUNTED_BYTES_AT_ONCE = 2**24
 
 
 @dataclass(frozen=True)
@@ -45,8 +47,7 @@ class BpeCodec:
         ship_library(spark)
         merger = Merger(Vocabulary.load(tokenizer_file))
         counts = count_words(corpus.select(valid_text(text_column).alias("text")), merger.vocabulary)
-        short = counts.where(F.length("word") <= MAX_WORD_BYTES)
-        frequent = short.orderBy(F.desc("count"), "word").limit(lexicon_words).toArrow()["word"]
+        frequent = _most_frequent(counts.where(F.length("word") <= MAX_WORD_BYTES), lexicon_words)
         ids = to_lists(*merger.encode(Slab.of(frequent), Transducer.compile({})))
         lexicon = Transducer.compile(dict(zip(frequent.to_pylist(), map(tuple, ids.to_pylist()))))
         return cls(merger, ship_file(spark, "lexicon.fst", lexicon.to_bytes()))
@@ -59,9 +60,10 @@ class BpeCodec:
         codec = rows.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("array<int>")
-        def bpe_encode(texts: pa.Array) -> pa.Array:
-            slabs = Slab.of(texts).split(WORDS_SLAB_BYTES)
-            return pa.concat_arrays([codec.value._encode(slab) for _, slab in slabs])
+        def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                for _, slab in Slab.of(texts).split(ENCODED_BYTES_AT_ONCE):
+                    yield codec.value._encode(slab)
 
         # Spark would inline a deterministic function into each of its users, and so encode repeatedly.
         return rows.withColumn(into, bpe_encode.asNondeterministic()(valid_text(text_column)))
@@ -95,7 +97,7 @@ def count_words(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in Slab.of(batch["text"]).split(8 * WORDS_SLAB_BYTES):
+            for _, texts in Slab.of(batch["text"]).split(COUNTED_BYTES_AT_ONCE):
                 words = pa.chunked_array([shared.value.split(slab)[0].to_arrow() for _, slab in texts.split()])
                 distinct, counts = words.value_counts().flatten()
                 yield pa.record_batch({"word": distinct.cast(pa.binary()), "count": counts})
@@ -104,6 +106,16 @@ def count_words(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.ChunkedArray:
+    """A histogram gives the least count that can make the list, so no task offers its own top words."""
+    with scratch_scope():
+        counts = materialize(counts)
+        histogram = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count"))
+        levels, words = (values.to_numpy() for values in histogram.limit(limit).toArrow().columns)
+        least = levels[np.cumsum(words) >= limit].max(initial=0)
+        return counts.where(f"count >= {least}").orderBy(F.desc("count"), "word").limit(limit).toArrow()["word"]
+
+
 class Merger:
     """Exact BPE: of all neighbouring ids, the leftmost pair of the least rank is merged first."""
 
