@@ -42,6 +42,10 @@ class Slab:
         buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
+    def to_binary(self) -> pa.Array:
+        """In the Arrow type of Spark's binary columns."""
+        return self.to_arrow().cast(pa.binary())
+
     def split(self, max_bytes: int = SLAB_BYTES) -> Iterator[tuple[slice, Slab]]:
         """Runs of whole texts that keep working memory small, each with its range of rows."""
         first = 0

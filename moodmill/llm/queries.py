@@ -18,7 +18,6 @@ from moodmill.llm.minhash import NearDuplicates
 from moodmill.llm.mixing import Corpus, Mix, Mixer, word_count
 from moodmill.llm.passages import RepeatedPassages
 from moodmill.llm.quality import QualityModel
-from moodmill.llm.rans import checksum
 from moodmill.llm.token_files import TokenFiles
 from moodmill.sources.tables import spread
 from moodmill.storage.scratch import scratch_folder
@@ -87,13 +86,8 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""
     files = TokenFiles(spark, scratch_folder(spark, "tokens"))
     files.write(read(spark, sf_dir, "documents"), tokenizer_file(), END_OF_DOCUMENT)
-
-    @F.arrow_udf("long")
-    def ids_crc32(lists: pa.Array) -> pa.Array:
-        return pa.array((checksum(ids.values.to_numpy()) for ids in lists), pa.int64())
-
-    return files.read().select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32")
+    return files.read(packed=True).selectExpr(
+        "doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 

@@ -74,10 +74,11 @@ class TokenFiles:
             writer = blocks.sortWithinPartitions("shard", "start").write.partitionBy("shard")
             writer.parquet(f"{self.path}/blocks", compression="none")
 
-    def read(self, id_range: tuple[int, int] | None = None) -> DataFrame:
+    def read(self, id_range: tuple[int, int] | None = None, packed: bool = False) -> DataFrame:
         """Each document's ``doc_id``, ``start`` and ``ids``. Damaged blocks make the job fail.
 
         With an inclusive ``id_range``, only the segments that hold those documents are decoded.
+        ``packed`` gives the ids as bytes, little-endian unsigned 32-bit integers, instead of an array.
         """
         ship_library(self.spark)
         listed = self.spark.read.schema(_FREQUENCIES).parquet(f"{self.path}/frequencies").toArrow()
@@ -90,9 +91,9 @@ class TokenFiles:
         def decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block in batch.to_struct_array():
-                    yield from _decode(block.as_py(), table.value, id_range)
+                    yield from _decode(block.as_py(), table.value, id_range, packed)
 
-        return blocks.mapInArrow(decode_blocks, "doc_id long, start long, ids array<int>")
+        return blocks.mapInArrow(decode_blocks, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
 
 
 class _Encoder:
@@ -146,9 +147,7 @@ def _in_order(texts: DataFrame, encoder: _Encoder) -> DataFrame:
                 bounds = offset + tokens.bounds // shared.value.dtype.itemsize
                 offset = bounds[-1]
                 columns = {"id": batch["id"][rows], "shard": batch["shard"][rows], "offset": bounds[:-1]}
-                yield pa.record_batch(
-                    {**columns, "length": np.diff(bounds), "tokens": tokens.to_arrow().cast(pa.binary())}
-                )
+                yield pa.record_batch({**columns, "length": np.diff(bounds), "tokens": tokens.to_binary()})
 
     order = [F.asc_nulls_last("id"), F.xxhash64("text")]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -216,7 +215,9 @@ def _index_checksum(block: dict) -> int:
     return zlib.crc32(json.dumps([block["start"], block["ids"], block["lengths"]]).encode())
 
 
-def _decode(block: dict, table: FrequencyTable, id_range: tuple[int, int] | None) -> Iterator[pa.RecordBatch]:
+def _decode(
+    block: dict, table: FrequencyTable, id_range: tuple[int, int] | None, packed: bool
+) -> Iterator[pa.RecordBatch]:
     if _index_checksum(block) != block["index_crc32"]:
         raise CorruptBlock(f"The index of the block at token {block['start']} fails its checksum.")
     wanted = [
@@ -230,10 +231,11 @@ def _decode(block: dict, table: FrequencyTable, id_range: tuple[int, int] | None
     points = [Checkpoint(**point) for point in block["checkpoints"]]
     points = [point for point in points if point.token < bounds[-1] and point.token + point.n_tokens > bounds[0]]
     tokens = np.concatenate([table.decode(block["stream"], point) for point in points])
+    places = bounds - points[0].token
     yield pa.record_batch(
         {
             "doc_id": pa.array([block["ids"][place] for place in wanted], pa.int64()),
             "start": block["start"] + bounds[:-1],
-            "ids": to_lists(tokens[bounds[0] - points[0].token :], bounds - bounds[0]),
+            "ids": Slab(tokens.view(np.uint8), 4 * places).to_binary() if packed else to_lists(tokens, places),
         }
     )

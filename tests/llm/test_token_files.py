@@ -65,6 +65,7 @@ def test_files_give_back_the_ids_of_the_library_in_id_order(files, expected):
 
 def test_a_range_of_documents_is_read_alone(files, expected):
     assert sorted(map(tuple, files.read((20, 31)).collect())) == expected[21:33]
+    assert files.read((20, 20), packed=True).first().ids == np.array(expected[21][2], "<u4").tobytes()
 
 
 def test_blocks_lie_in_order_and_take_less_room_than_plain_ids(spark, files, expected):
