@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import threading
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -33,6 +34,9 @@ def build_session(
     builder = SparkSession.builder.appName("moodmill")
     if master:
         builder = builder.master(master)
+    if sys.platform == "linux":
+        # Without its native library, Hadoop starts several processes for every local file that it writes.
+        builder = builder.config("spark.driver.defaultJavaOptions", "-Djdk.lang.Process.launchMechanism=VFORK")
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 

@@ -190,6 +190,8 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, regroup: bool = True, scope: str = "dynamic") -> None:
         levels = list(self.layout.folders)
+        # With nothing to replace, appending spares Spark swapping the folders one by one.
+        mode = mode if self.exists() else "append"
         placed = rows.select(*self.columns).to(self._struct).selectExpr("*", *self._folder_columns)
         if regroup:
             # Rebalancing gathers each folder's rows but splits a large folder over many tasks.
