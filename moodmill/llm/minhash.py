@@ -8,7 +8,9 @@
    block on whole shingle sets and returns a spanning forest, never the pairs. For a group of near
    copies, however large, that linear work is all.
 4. If a group of several blocks is still not one component, the members outside its largest
-   component meet all members in bounded tiles. No candidate is dropped.
+   component meet all members in bounded tiles. Where they would fill more than one tile, as do
+   pages that share only a template, a count of the shingles that nobody else holds first rules out
+   the members that provably have no link. No possible link is dropped.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from moodmill.storage.scratch import materialize, materialize_result, materializ
 
 # A document weighs 1 in a block, and 1 more for every so many bytes.
 BYTES_PER_WEIGHT = 8192
+SKETCHED_BYTES_AT_ONCE = 2**21
 SHINGLES_AT_ONCE = 2048
 FEW_HOLDERS = 16
 
@@ -59,6 +62,10 @@ class NearDuplicates:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.rows_per_band) < 1:
             raise ValueError("The threshold must be in (0, 1], and shingles and bands cannot be empty.")
 
+    @property
+    def _least(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def components(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """For every row its id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -99,10 +106,15 @@ class NearDuplicates:
         links = self._verify(blocks.withColumn("component", F.col("id")), candidates, ["pivot", "block"])
         labels = materialize(connected_components(links.union(copies.drop("digest"))).toDF("id", "component"))
 
-        undecided, found = materialize_with_metrics(self._undecided(members, labels), size="count(*)")
         labelled = _with_components(sketches.select("id", "n_shingles"), labels)
-        if not found["size"]:
+        divided = materialize(_with_components(members.where("blocks > 1").drop("blocks"), labels))
+        strays, found = materialize_with_metrics(_outside_largest_component(divided), weight="sum(weight)")
+        if not found["weight"]:
             return labelled
+        if found["weight"] > self.tile_documents:
+            loners = materialize(self._loners(self._crowded(divided, strays), linkable, candidates))
+            strays, divided = (_join(side, loners, ["pivot", "id"], "left_anti") for side in (strays, divided))
+        undecided = materialize(tiles(strays, divided, ["pivot"], self.tile_documents))
         merges = connected_components(self._verify(undecided, candidates, ["pivot", *TILE]))
         return labelled.join(merges.toDF("component", "merged"), "component", "left").selectExpr(
             "id", "n_shingles", "coalesce(merged, component) AS component"
@@ -117,17 +129,44 @@ class NearDuplicates:
         sizes = members.groupBy("pivot").agg(F.least(blocks, F.count("*") - 1).cast("int").alias("blocks"))
         return members.join(materialize(sizes), "pivot")
 
-    def _undecided(self, members: DataFrame, labels: DataFrame) -> DataFrame:
-        """Tiles with every pair that lies in two components and may have been in two blocks."""
-        divided = materialize(_with_components(members.where("blocks > 1").drop("blocks"), labels))
-        largest = (
-            divided.groupBy("pivot", "component")
+    def _crowded(self, members: DataFrame, strays: DataFrame) -> DataFrame:
+        """The members of the groups whose ``strays`` overflow one tile."""
+        overflowing = strays.groupBy("pivot").agg((F.sum("weight") > self.tile_documents).alias("overflows"))
+        return materialize(members.join(materialize(overflowing.where("overflows")), "pivot", "left_semi"))
+
+    def _loners(self, members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+        """The members that cannot be linked within their group.
+
+        A document's ``own`` shingles, which no other holds, are in its unions but in none of its
+        intersections. So no similarity exceeds ``(size - own) / (size + the group's least own)``.
+        """
+        sketches, texts = (_join(side, members.select("id"), ["id"], "left_semi") for side in (sketches, texts))
+        owned = (
+            texts.mapInArrow(self._holders, "shingle long, id long")
+            .groupBy("shingle")
+            .agg(F.expr("IF(count(*) = 1, min(id), NULL) AS id"))
+            .dropna()
+            .groupBy("id")
             .count()
-            .groupBy("pivot")
-            .agg(F.max(F.struct("count", "component"))["component"].alias("component"))
         )
-        strays = materialize(divided.join(materialize(largest), ["pivot", "component"], "left_anti"))
-        return tiles(strays, divided, ["pivot"], self.tile_documents)
+        # The counts of an id with several texts belong to none of them.
+        counted = _join(sketches, owned, ["id"], "left").groupBy("id").agg(
+            F.max("n_shingles").alias("size"), F.expr("IF(count(*) = 1, zeroifnull(max(count)), 0) AS own")
+        )
+        counted = materialize(_join(members.select("pivot", "id"), counted, ["id"]))
+        floors = materialize(counted.groupBy("pivot").agg(F.min("own").alias("least_own")))
+        hopeless = f"{self._least.denominator} * (size - own) < {self._least.numerator} * (size + least_own)"
+        return counted.join(floors, "pivot").where(hopeless).select("pivot", "id")
+
+    def _holders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each shingle of a run of texts once, with the id of its holder, or null if it has several."""
+        for batch in batches:
+            for rows, slab in Slab.of(batch["text"]).split(SKETCHED_BYTES_AT_ONCE):
+                sets = self._hashed_sets(slab)
+                ids = np.repeat(batch["id"][rows].to_numpy(), [len(elements) for elements in sets])
+                shingles, firsts, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+                only_holder = pa.array(ids[firsts], mask=holders > 1)
+                yield pa.record_batch({"shingle": shingles.view(np.int64), "id": only_holder})
 
     def _verify(self, placed: DataFrame, texts: DataFrame, block: list[str]) -> DataFrame:
         rows = _join(placed, texts, ["id"]).select(*block, "component", "text")
@@ -135,7 +174,7 @@ class NearDuplicates:
 
     def _sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, slab in Slab.of(batch["text"]).split(2**21):
+            for rows, slab in Slab.of(batch["text"]).split(SKETCHED_BYTES_AT_ONCE):
                 sets = self._hashed_sets(slab)
                 sizes = np.array([len(elements) for elements in sets])
                 signatures = super_min_hash(np.concatenate(sets), sizes, self.bands * self.rows_per_band)
@@ -171,7 +210,7 @@ class NearDuplicates:
     def _forest(self, block: pa.Table) -> pa.Table:
         """Link every component that holds a similar pair of the block to the least one it reaches."""
         sizes, common = self._overlaps(Slab.of(block["text"]))
-        least = Fraction(self.threshold).limit_denominator(10**6)
+        least = self._least
         components, nodes = np.unique(block["component"].to_numpy(), return_inverse=True)
         union = sizes[:, None] + sizes - common
         a, b = np.nonzero(np.triu((common > 0) & (least.denominator * common >= least.numerator * union), 1))
@@ -264,6 +303,16 @@ def _with_pivots(rows: DataFrame, key: str) -> DataFrame:
     return _join(rows, materialize(ends.where("pivot < last").drop("last")), [key])
 
 
+def _outside_largest_component(members: DataFrame) -> DataFrame:
+    largest = (
+        members.groupBy("pivot", "component")
+        .count()
+        .groupBy("pivot")
+        .agg(F.max(F.struct("count", "component"))["component"].alias("component"))
+    )
+    return members.join(materialize(largest), ["pivot", "component"], "left_anti")
+
+
 def _with_components(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
 

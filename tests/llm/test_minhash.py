@@ -4,7 +4,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from moodmill.llm import minhash
 from moodmill.llm.arrays import GOLDEN, mix
+from moodmill.llm.grouping import tiles
 from moodmill.llm.minhash import NearDuplicates, super_min_hash
 from tests.llm import corpus
 from tests.samples import rows_of
@@ -45,6 +47,25 @@ def test_components_equal_brute_force(limits):
     assert rows_of(found) == brute_force(texts, 4)
 
 
+def test_pages_that_share_only_a_template_meet_in_no_tile_and_hide_no_link(monkeypatch):
+    template = corpus.prose(100, "template")
+    pages = [f"{template} {corpus.prose(40, n)}" for n in range(300)]
+    # These have 125 or 121 of their 137 shingles in common with a page, and a link needs 122.
+    cuts = enumerate([12, 16] * 5, 200)
+    twins = [" ".join([*pages[n].split()[:-cut], *corpus.words(cut, f"twin{n}")]) for n, cut in cuts]
+    tiled = set()
+
+    def watched(*arguments):
+        placed = tiles(*arguments)
+        tiled.update(row.id for row in placed.select("id").distinct().collect())
+        return placed
+
+    monkeypatch.setattr(minhash, "tiles", watched)
+    found = NearDuplicates(shingle_words=4, block_documents=8, tile_documents=8).components(corpus.docs(pages + twins))
+    assert rows_of(found) == brute_force(pages + twins, 4) and found.where("NOT kept").count() == 5
+    assert len(tiled) < 40
+
+
 def test_the_threshold_is_inclusive_and_exact():
     at, below = corpus.words(104, "at"), corpus.words(104, "below")
     texts = [" ".join(words) for words in (at, at[:84], below, below[:83])]
