@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.llm.frames import WHITE_SPACE, WORD, column, join_null_safe, pack, unpack
+from moodmill.operators.sequences import Sequences
 from moodmill.storage.scratch import materialize, materialize_with_metrics
 
 PERMUTATION_STEPS = 48
 TICKETS_PER_PAGE = 64
+PAGES_PER_BOOK = 4096
 
 _SPACED_WORD = f"{WORD}[{WHITE_SPACE}]*"
 
@@ -48,7 +50,8 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 class Corpus:
     """The ``id``, ``source`` and ``size`` of all documents, and each source's ``source_size``.
 
-    ``fingerprint`` tells apart different rows with one id.
+    ``fingerprint`` tells apart different rows with one id. ``source_no`` counts the sources from 1,
+    by code point and with null last.
     """
 
     documents: DataFrame
@@ -71,7 +74,9 @@ class Corpus:
             )
         )
         totals = F.sum("size").alias("source_size"), F.count("*").alias("n_documents")
-        return cls(documents, materialize(documents.groupBy("source").agg(*totals)))
+        sources = documents.groupBy("source").agg(*totals).withColumn("unnamed", F.col("source").isNull())
+        numbered = Sequences.of(sources, [], ["unnamed", "source"]).with_running_sum(F.lit(1), "source_no")
+        return cls(documents, materialize(numbered.rows.drop("unnamed")))
 
 
 @dataclass(frozen=True)
@@ -165,27 +170,31 @@ class Mixer:
     def targets(self, corpus: Corpus, weights: DataFrame) -> DataFrame:
         """Each source's ``target``: its share by weight, after resharing what capped sources cannot give.
 
-        If the first sources in the order of cap per weight are capped, the others get a level of
-        tokens per weight. The true level is the highest of those. One row per source is sorted.
+        Sources below their caps get one level of tokens per weight. Capping some raises it for the
+        others, and this repeats, at one aggregate each time, until no further source is capped.
         """
         stated = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
-        order = "ORDER BY try_divide(cap, weight), source ROWS BETWEEN"
-        return (
+        sources, found = materialize_with_metrics(
             join_null_safe(corpus.sources, stated, ["source"], "left")
             .fillna({"weight": 0})
-            .withColumn("cap", F.expr(f"IF(weight > 0, source_size * {self.max_epochs}, 0)"))
-            .selectExpr(
-                "*",
-                f"{self.share!r}D * sum(source_size) OVER () AS total",
-                f"sum(cap) OVER ({order} UNBOUNDED PRECEDING AND CURRENT ROW) - cap AS capped",
-                f"sum(weight) OVER ({order} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-                f" - sum(weight) OVER ({order} UNBOUNDED PRECEDING AND CURRENT ROW) + weight AS open_weight",
-            )
-            .selectExpr(
-                *corpus.sources.columns,
-                "least(double(cap), weight * max(try_divide(total - capped, open_weight)) OVER ()) AS target",
-            )
+            .withColumn("cap", F.expr(f"IF(weight > 0, source_size * {self.max_epochs}, 0)")),
+            tokens="zeroifnull(sum(source_size))",
+            weight="sum(weight)",
+            open="count_if(weight > 0)",
         )
+        level, capped, open_weight, n_open = 0.0, 0, found["weight"], found["open"]
+        while n_open:
+            level, open_before = (self.share * found["tokens"] - capped) / open_weight, n_open
+            is_open = F.col("cap") > F.col("weight") * level
+            capped, open_weight, n_open = sources.select(
+                F.sum(F.when(is_open, 0).otherwise(F.col("cap"))),
+                F.sum(F.when(is_open, F.col("weight"))),
+                F.count_if(is_open),
+            ).first()
+            if n_open >= open_before:
+                break
+        target = F.least(F.col("cap").cast("double"), F.col("weight") * level)
+        return sources.select(*corpus.sources.columns, target.alias("target"))
 
     def _quotas(self, corpus: Corpus, weights: DataFrame) -> DataFrame:
         """A source has ``blocks`` blocks, needs ``quota`` draws, and owns as many lottery tickets."""
@@ -194,14 +203,12 @@ class Mixer:
             return f"(({tokens} + {self.block_tokens - 1}) div {self.block_tokens})"
 
         quota = f"(wanted div source_size) * blocks + {blocks_for('wanted % source_size')}"
-        by_name = Window.orderBy("source").rowsBetween(Window.unboundedPreceding, 0)
-        return (
+        quotas = (
             self.targets(corpus, weights)
             .selectExpr("*", "bigint(round(target)) AS wanted", f"{blocks_for('source_size')} AS blocks")
             .withColumn("quota", F.expr(f"IF(wanted = 0, 0, {quota})"))
-            .withColumn("source_no", F.row_number().over(by_name))
-            .withColumn("first_ticket", F.sum("quota").over(by_name) - F.col("quota"))
         )
+        return _with_sum_before(quotas, "quota", [], "source_no", "first_ticket")
 
     def _laid_out(self, documents: DataFrame, sources: DataFrame) -> DataFrame:
         """Each document's ``offset`` in its source, in pseudorandom order.
@@ -222,14 +229,12 @@ class Mixer:
 
     def _counts(self, sources: DataFrame, slots: int) -> DataFrame:
         """The multinomial ``count`` of each source in each shard: every slot draws a ticket."""
-        pages = f"first_ticket div {TICKETS_PER_PAGE}, (first_ticket + quota - 1) div {TICKETS_PER_PAGE}"
-        owners = sources.selectExpr("source_no", "first_ticket", "quota", f"explode(sequence({pages})) AS page")
         tickets = sources.sparkSession.range(slots).selectExpr(
             f"id div {self.shard_blocks} AS shard", f"pmod(xxhash64(id, {self.seed}), {max(slots, 1)}L) AS ticket"
         )
         return (
             tickets.withColumn("page", F.expr(f"ticket div {TICKETS_PER_PAGE}"))
-            .join(owners, "page")
+            .join(_pages(sources), "page")
             .where("ticket >= first_ticket AND ticket < first_ticket + quota")
             .groupBy("source_no", "shard")
             .count()
@@ -238,8 +243,8 @@ class Mixer:
     def _draws(self, sources: DataFrame, slots: int) -> DataFrame:
         """The ``block`` in each ``slot`` of each ``shard``, and how many of its tokens are ``filled``."""
         shards = max(math.ceil(slots / self.shard_blocks), 1)
-        counts = self._counts(sources, slots).withColumn("first", _before("count", ["source_no"], "shard"))
-        # The running sum has gathered each source's counts, which are about to become a row per draw.
+        counts = _with_sum_before(self._counts(sources, slots), "count", ["source_no"], "shard", "first")
+        # The running sum has put a source's counts side by side, and they are about to become a row per draw.
         counts = materialize(counts.repartition("source_no", "shard"))
         drawn = counts.selectExpr("source_no", "shard", "explode(sequence(first, first + count - 1)) AS draw")
         lacking = (
@@ -270,7 +275,25 @@ def _fingerprint(docs: DataFrame) -> Column:
     return F.unhex(F.md5(F.to_json(F.struct(*map(column, docs.columns)), {"ignoreNullFields": "false"})))
 
 
+def _pages(sources: DataFrame) -> DataFrame:
+    """Each source once for every ``page`` with tickets of it. Many tasks unroll a large source's books."""
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first, last = f"first_ticket div {TICKETS_PER_PAGE}", f"(first_ticket + quota - 1) div {TICKETS_PER_PAGE}"
+    return (
+        sources.select("source_no", "first_ticket", "quota")
+        .selectExpr("*", f"explode(sequence({first}, {last}, {PAGES_PER_BOOK}L)) AS book")
+        .repartition(tasks, "book")
+        .selectExpr("* EXCEPT (book)", f"explode(sequence(book, least(book + {PAGES_PER_BOOK - 1}, {last}))) AS page")
+    )
+
+
+def _with_sum_before(rows: DataFrame, value: str, group: list[str], order: str, into: str) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of a group of any size."""
+    summed = Sequences.of(rows, group, [order]).with_running_sum(F.col(value), into).rows
+    return summed.withColumn(into, F.col(into) - F.col(value))
+
+
 def _before(value: str, group: list[str], order: str) -> Column:
-    """The sum of ``value`` over the earlier rows of a group."""
+    """The sum of ``value`` over the earlier rows of a group that fits one task."""
     so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum(value).over(so_far) - F.col(value)

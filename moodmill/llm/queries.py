@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.llm.bpe import BpeCodec
 from moodmill.llm.embedding_dedup import embedding_components
+from moodmill.llm.frames import WORD
 from moodmill.llm.hamming_search import nearest_codes, sign_code
 from moodmill.llm.html_text import extract_main_text
 from moodmill.llm.language import LanguageModel
@@ -25,6 +27,13 @@ from moodmill.storage.scratch import scratch_folder
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 
+# The statements here are DuckDB's, and compare all pairs. This part labels ``nodes`` by ``links`` both ways.
+_COMPONENTS = """
+    reach(id, other) AS (
+        SELECT id, id FROM nodes
+        UNION SELECT links.a, other FROM reach JOIN links ON links.b = reach.id WHERE other < links.a),
+    components AS (SELECT id, min(other) AS component_id FROM reach GROUP BY id)"""
+
 
 def tokenizer_file(folder: str | None = None) -> str:
     """The tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -41,8 +50,7 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def mix_by_words(docs: DataFrame) -> Mix:
     """A mix as large as ``docs``, whose sources weigh 1, 2, 3, 1, ... by code point, null last."""
     corpus = Corpus.measure(docs, word_count(F.col("text")))
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
-    return Mixer().mix(corpus, corpus.sources.select("source", ((place - 1) % 3 + 1).alias("weight")))
+    return Mixer().mix(corpus, corpus.sources.selectExpr("source", "(source_no - 1) % 3 + 1 AS weight"))
 
 
 def hamming_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,6 +61,20 @@ def hamming_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nearest_codes(codes, codes.where("id % 50 = 0"), bits, k=10, exclude_self=True)
 
 
+HAMMING_NEIGHBORS_SQL = """
+    WITH codes AS (
+        SELECT vec_id, list_filter(
+            range(1, len(embedding) + 1), lambda n: embedding[n] > 0 AND NOT isnan(embedding[n])) AS ones
+        FROM embeddings WHERE embedding IS NOT NULL),
+    pairs AS (
+        SELECT a.vec_id AS query_id, b.vec_id AS neighbor_id,
+            (len(a.ones) + len(b.ones) - 2 * len(list_intersect(a.ones, b.ones)))::INT AS distance
+        FROM codes a JOIN codes b ON a.vec_id != b.vec_id WHERE a.vec_id % 50 = 0)
+    SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY distance, neighbor_id))::INT AS rank,
+        neighbor_id, distance
+    FROM pairs QUALIFY rank <= 10"""
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's language, learned from four fifths of them; ``rejected`` marks doubtful ones."""
     docs = spread(read(spark, sf_dir, "documents"))
@@ -72,6 +94,29 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return NearDuplicates(shingle_words=4).components(spread(read(spark, sf_dir, "documents")))
 
 
+NEAR_DUPLICATE_DOCUMENTS_SQL = f"""
+    WITH RECURSIVE split AS (
+        SELECT doc_id AS id,
+            regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}') AS words
+        FROM documents),
+    placed AS (SELECT id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+    shingles AS (
+        SELECT DISTINCT id,
+            concat_ws(' ', word, lead(word, 1) OVER onward, lead(word, 2) OVER onward, lead(word, 3) OVER onward)
+                AS shingle
+        FROM placed WINDOW onward AS (PARTITION BY id ORDER BY place)
+        QUALIFY row_number() OVER onward <= greatest(n - 3, 1)),
+    nodes AS (SELECT id, count(shingle) AS n_shingles FROM split LEFT JOIN shingles USING (id) GROUP BY id),
+    links AS (
+        SELECT a, b
+        FROM (SELECT x.id AS a, y.id AS b, count(*) AS common
+              FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+        JOIN nodes x ON x.id = a JOIN nodes y ON y.id = b
+        WHERE 100 * common >= 80 * (x.n_shingles + y.n_shingles - common)),
+    {_COMPONENTS}
+    SELECT id AS doc_id, n_shingles, component_id, id = component_id AS kept FROM nodes JOIN components USING (id)"""
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's chance of being of good quality, learned from two thirds of the labels."""
     docs = spread(read(spark, sf_dir, "documents"))
@@ -132,5 +177,19 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return embedding_components(read(spark, sf_dir, "embeddings"), threshold=0.9)
 
 
+NEAR_DUPLICATE_EMBEDDINGS_SQL = f"""
+    WITH RECURSIVE nodes AS (SELECT vec_id AS id, embedding::DOUBLE[] AS vector FROM embeddings),
+    directed AS MATERIALIZED (
+        FROM nodes
+        WHERE len(list_filter(vector, lambda x: isfinite(x))) = len(vector)
+            AND len(list_filter(vector, lambda x: x != 0)) > 0),
+    links AS (
+        SELECT x.id AS a, y.id AS b FROM directed x JOIN directed y ON x.id != y.id
+        WHERE CASE WHEN len(x.vector) = len(y.vector) THEN list_cosine_similarity(x.vector, y.vector) END >= 0.9),
+    {_COMPONENTS}
+    SELECT id AS vec_id, count(b) AS n_links, component_id, id = component_id AS kept
+    FROM components LEFT JOIN links ON a = id GROUP BY id, component_id"""
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

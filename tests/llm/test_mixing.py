@@ -4,7 +4,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from moodmill.llm import mixing
 from moodmill.llm.mixing import Corpus, Mix, Mixer, permuted, word_count
+from moodmill.session import override_settings
 from tests.llm.corpus import assert_clashing_columns_intact, with_clashing_columns
 from tests.samples import frame, rows_of
 
@@ -93,6 +95,15 @@ def test_reruns_agree_under_any_partitioning_and_use_no_python(docs, usage, caps
     assert not any(node in capsys.readouterr().out for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
+def test_sources_counts_and_tickets_may_lie_in_many_tasks(spark, docs, usage, monkeypatch):
+    monkeypatch.setattr(mixing, "PAGES_PER_BOOK", 2)
+    with override_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        again = mixed(docs)
+    assert Counter(again.usage().collect()) == Counter(usage)
+    numbered = rows_of(again.documents.select("source_no", "source").distinct())
+    assert numbered == list(enumerate(["blank", "hot", "mid", "tiny", "unweighted", None], 1))
+
+
 def test_no_documents_give_an_empty_mix():
     nothing = frame(SCHEMA, [])
     mix = mixed(nothing)
