@@ -55,12 +55,14 @@ class LanguageModel:
         centroids_per_language: int = 4,
         texts_per_language: int = 1000,
         rejected_share: float = 0.01,
+        max_languages: int = 500,
     ) -> LanguageModel:
         """Learn from the rows that have a language and a letter.
 
         Document frequencies are counted over all of them. Centroids and their limits are fitted on
         at most ``texts_per_language`` distinct texts of each language, picked by their hashes, and
-        a limit rejects the farthest ``rejected_share`` of its centroid's texts.
+        a limit rejects the farthest ``rejected_share`` of its centroid's texts. A centroid takes 256 KB
+        on every executor, so more than ``max_languages`` languages raise a ``ValueError``.
         """
         ship_library(examples.sparkSession)
         examples = examples.select(
@@ -81,8 +83,8 @@ class LanguageModel:
             )
 
         with scratch_scope():
-            clusters = _sample(examples, texts_per_language).groupBy("language").applyInArrow(cluster, _CENTROID)
-            fitted = clusters.toArrow().sort_by("language")
+            sample = _sample(examples, texts_per_language, max_languages)
+            fitted = sample.groupBy("language").applyInArrow(cluster, _CENTROID).toArrow().sort_by("language")
         centroids = fitted["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, 2**FEATURE_BITS)
         return cls(idf, centroids.T.copy(), fitted["language"].to_numpy(), fitted["least_cosine"].to_numpy())
 
@@ -140,10 +142,12 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + frequencies[size]) / (1 + frequencies[:size]))).astype(np.float32)
 
 
-def _sample(examples: DataFrame, size: int) -> DataFrame:
+def _sample(examples: DataFrame, size: int, max_languages: int) -> DataFrame:
     """Up to ``size`` distinct texts of each language. Only those texts are shuffled."""
     hashed = examples.withColumn("hash", F.xxhash64("text"))
     distinct = materialize(hashed.select("language", "hash").distinct())
+    if (languages := distinct.select("language").distinct().count()) > max_languages:
+        raise ValueError(f"The examples have {languages} languages, and max_languages is {max_languages}.")
     chosen = sample_per_group(distinct, ["language"], "hash", size)
     return hashed.join(F.broadcast(chosen), ["language", "hash"]).distinct()
 

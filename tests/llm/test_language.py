@@ -73,3 +73,9 @@ def test_without_examples_everything_is_undetermined():
     untrained = LanguageModel.fit(frame(SCHEMA, []))
     assert rows_of(untrained.identify(docs(["kaki"])), "language") == [("und",)]
     assert untrained.identify(docs([])).isEmpty()
+
+
+def test_more_languages_than_a_model_may_hold_are_refused(spark):
+    examples = spark.range(3).selectExpr("'some text' AS text", "string(id) AS lang")
+    with pytest.raises(ValueError, match="3 languages"):
+        LanguageModel.fit(examples, max_languages=2)
