@@ -54,7 +54,17 @@ def complaint_themes(posts: DataFrame, scorer: Scorer, seeds: int = 128, words:
         .join(keywords, "term", "left_anti")
         .selectExpr("term", f"try_divide(count, {corpus['size']}) AS usual_share")
     )
-    complaints = materialize(posts.where("compound_score < 0"))
+    # Complaints are shuffled once and cached, so that assigning them to themes never moves one.
+    partitions = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    complaints = posts.where("compound_score < 0").repartition(partitions, "topic", "id").persist()
+    try:
+        return _describe(*_learn(complaints, corpus["complaints"], background, seeds), words)
+    finally:
+        complaints.unpersist()
+
+
+def _learn(complaints: DataFrame, size: int, background: DataFrame, seeds: int) -> tuple[DataFrame, DataFrame]:
+    """The ``size`` complaints with their themes, and the words of those themes."""
 
     def reseeded(model: DataFrame, assigned: DataFrame, themes_so_far: int) -> DataFrame:
         found = _overused_words(assigned.where(f"theme = {NO_THEME}"), background, seeds)
@@ -63,14 +73,14 @@ def complaint_themes(posts: DataFrame, scorer: Scorer, seeds: int = 128, words:
             model = _refined(_assign(complaints, materialize(model)), background)
         return model
 
-    spark, models, passes, themed = posts.sparkSession, Iterations(), Iterations(), 0
+    spark, models, passes, themed = complaints.sparkSession, Iterations(), Iterations(), 0
     model = spark.sql("SELECT 0, '', 0D, 0 WHERE false").toDF(*_MODEL)
     assigned = complaints.withColumn("theme", F.lit(NO_THEME))
     for number in count():
         model = models.advance(spark, partial(reseeded, model, assigned, number * seeds))
         assigned, found = passes.write(_assign(complaints, model), themed=f"count_if(theme != {NO_THEME})")
-        if found["themed"] - themed <= MIN_GAIN * corpus["complaints"]:
-            return _describe(assigned, model, words)
+        if found["themed"] - themed <= MIN_GAIN * size:
+            return assigned, model
         themed = found["themed"]
 
 
@@ -109,15 +119,18 @@ def _refined(assigned: DataFrame, background: DataFrame) -> DataFrame:
 
 
 def _assign(complaints: DataFrame, model: DataFrame) -> DataFrame:
-    """Add each complaint's best ``theme``, the first among equals."""
-    votes = complaints.select("topic", "id", F.explode("terms").alias("term")).join(model, "term")
+    """Add each complaint's best ``theme``, the first among equals.
+
+    The model does not grow with the posts: each of at most ``1 / MIN_GAIN`` passes adds a fixed number of words.
+    """
+    votes = complaints.select("topic", "id", F.explode("terms").alias("term")).join(F.broadcast(model), "term")
     best = (
         votes.groupBy("topic", "id", "theme")
-        .agg(F.expr("sum(CAST(weight AS DECIMAL(18, 9))) AS affinity"))
+        .agg(F.expr("sum(bigint(rint(weight * 1e9))) AS affinity"))
         .groupBy("topic", "id")
         .agg(F.expr("min(struct(-affinity, theme)).theme AS theme"))
     )
-    return complaints.join(best, ["topic", "id"], "left").fillna({"theme": NO_THEME})
+    return complaints.join(best.hint("merge"), ["topic", "id"], "left").fillna({"theme": NO_THEME})
 
 
 def _describe(assigned: DataFrame, model: DataFrame, words: int) -> DataFrame:
