@@ -70,7 +70,7 @@ def _learn(complaints: DataFrame, size: int, background: DataFrame, seeds: int)
         found = _overused_words(assigned.where(f"theme = {NO_THEME}"), background, seeds)
         model = model.union(found.selectExpr(f"rank + {themes_so_far}", "term", "weight", "1"))
         for _ in range(2):
-            model = _refined(_assign(complaints, materialize(model)), background)
+            model = _refined(assign_themes(complaints, materialize(model)), background)
         return model
 
     spark, models, passes, themed = complaints.sparkSession, Iterations(), Iterations(), 0
@@ -78,7 +78,7 @@ def _learn(complaints: DataFrame, size: int, background: DataFrame, seeds: int)
     assigned = complaints.withColumn("theme", F.lit(NO_THEME))
     for number in count():
         model = models.advance(spark, partial(reseeded, model, assigned, number * seeds))
-        assigned, found = passes.write(_assign(complaints, model), themed=f"count_if(theme != {NO_THEME})")
+        assigned, found = passes.write(assign_themes(complaints, model), themed=f"count_if(theme != {NO_THEME})")
         if found["themed"] - themed <= MIN_GAIN * size:
             return assigned, model
         themed = found["themed"]
@@ -118,7 +118,7 @@ def _refined(assigned: DataFrame, background: DataFrame) -> DataFrame:
     )
 
 
-def _assign(complaints: DataFrame, model: DataFrame) -> DataFrame:
+def assign_themes(complaints: DataFrame, model: DataFrame) -> DataFrame:
     """Add each complaint's best ``theme``, the first among equals.
 
     The model does not grow with the posts: each of at most ``1 / MIN_GAIN`` passes adds a fixed number of words.

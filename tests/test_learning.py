@@ -7,7 +7,7 @@ import pytest
 from moodmill.learning.classifier import run_classifier_job
 from moodmill.learning.ratings import learn_lexicon
 from moodmill.learning.splitter import learn_boundary_words, split_learned
-from moodmill.learning.themes import complaint_themes
+from moodmill.learning.themes import assign_themes, complaint_themes
 from moodmill.operators.scoring import Scorer
 from moodmill.queries import models
 from moodmill.sources.tables import read_table
@@ -81,6 +81,14 @@ class TestThemes:
         assert found[0] == ("small", "lxa", 1)
         assert [(sorted(words.split()), n) for _, words, n in found[1:]] == [(words, 30) for words in planted]
 
+    def test_placed_complaints_get_their_themes_without_a_shuffle(self, spark, capsys):
+        complaints = spark.sql("VALUES ('a', 1, array('bag', 'fee')), ('a', 2, array('gate'))")
+        model = spark.sql("VALUES (2, 'bag', 0.5D), (1, 'fee', 0.5D)").toDF("theme", "term", "weight")
+        assigned = assign_themes(complaints.toDF("topic", "id", "terms").repartition(8, "topic", "id"), model)
+        assigned.explain()
+        assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
+        assert rows_of(assigned, "id", "theme") == [(1, 1), (2, 0)]
+
 
 class TestSplitter:
     def test_it_finds_the_listed_abbreviations_that_occur_without_seeing_the_list(self, spark, data_dir):
