@@ -6,15 +6,16 @@ task. There a unit vector ``u`` is rounded to ``scale * codes`` with int8 codes,
 ``error_u + error_v + error_u * error_v`` of their cosine, so only pairs that this bound does not
 rule out are computed in double precision. A tile returns link counts and a spanning forest.
 
-No link is missed. The price is that tile products grow with the square of the distinct vectors.
+No link is missed. The price is that tile products grow with the square of the distinct vectors. The
+shuffle files do not: blocks meet in turns, and each job copies the vectors for a few turns only.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement, product
+from itertools import batched, combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.llm.arrays import to_matrix
-from moodmill.llm.cluster import ship_library
+from moodmill.llm.cluster import freeing_shuffles, ship_library
 from moodmill.llm.frames import column
 from moodmill.llm.grouping import UnionFind
 from moodmill.operators.graphs import connected_components
-from moodmill.storage.scratch import materialize, materialize_result, materialize_with_metrics
+from moodmill.storage.scratch import materialize, materialize_result, materialize_with_metrics, scratch_folder
 
 STRIP_ROWS = 1024
 VALUES_AT_ONCE = 2**20
 # More than all rounding in the single-precision arithmetic of a bound.
 ROUNDING_SLACK = 1e-5
 
+_LINKED = "first long, variant long, links long, root long"
 _HAS_DIRECTION = """id IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
@@ -43,6 +45,7 @@ def embedding_components(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     block_values: int = 2**22,
+    copies_at_once: int = 3,
 ) -> DataFrame:
     """For every row its id, ``n_links``, ``component_id`` and ``kept``.
 
@@ -50,7 +53,8 @@ def embedding_components(
     by its least id, which is kept. A vector that is null, empty, zero or holds a null or non-finite
     value links with nothing; so does a row without an id, which has a null component and is kept.
     Repeated rows count once, and each gets the result. Rows with one id share a component. Other
-    columns are ignored. A block holds about ``block_values`` numbers at most.
+    columns are ignored. A block holds about ``block_values`` numbers at most, and a job shuffles
+    ``copies_at_once`` copies of the vectors, or as many as it takes to keep all cores busy.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("The threshold is a cosine.")
@@ -59,12 +63,12 @@ def embedding_components(
     if dict(rows.dtypes)[vector_column] != "array<float>":
         vector = vector.cast("array<double>")
     vectors = rows.select(column(id_column).cast("long").alias("id"), vector.alias("vector"))
-    labelled = materialize_result(rows.sparkSession, lambda: _label(vectors, threshold, block_values))
+    labelled = materialize_result(rows.sparkSession, lambda: _label(vectors, threshold, block_values, copies_at_once))
     kept = F.col("id").eqNullSafe(F.col("component"))
     return labelled.select("*", kept).toDF(id_column, "n_links", "component_id", "kept")
 
 
-def _label(vectors: DataFrame, threshold: float, block_values: int) -> DataFrame:
+def _label(vectors: DataFrame, threshold: float, block_values: int, copies_at_once: int) -> DataFrame:
     usable = F.expr(_HAS_DIRECTION).eqNullSafe(True)
     directed = vectors.where(usable)
     classes, found = materialize_with_metrics(
@@ -77,7 +81,7 @@ def _label(vectors: DataFrame, threshold: float, block_values: int) -> DataFrame
     # Even a small table makes two tiles per core.
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil((found["values"] or 0) / block_values), math.isqrt(4 * cores) + 1)
-    linked = materialize(_link_tiles(classes, blocks, threshold))
+    linked = _link_blocks(classes, blocks, max(copies_at_once, math.ceil(4 * cores / blocks) + 1), threshold)
 
     links = linked.groupBy("first", "variant").agg(F.sum("links").alias("links"))
     counted = classes.join(links, ["first", "variant"], "left").selectExpr(
@@ -94,15 +98,28 @@ def _label(vectors: DataFrame, threshold: float, block_values: int) -> DataFrame
     )
 
 
-def _link_tiles(classes: DataFrame, blocks: int, threshold: float) -> DataFrame:
+def _link_blocks(classes: DataFrame, blocks: int, turns_at_once: int, threshold: float) -> DataFrame:
     """For each class and tile in which it has links: their number, and the least id that it reaches."""
+    spark = classes.sparkSession
+    table = f"{scratch_folder(spark, 'links')}/rows"
+    with freeing_shuffles(spark):
+        for turns in batched(range(blocks), turns_at_once):
+            _link_tiles(classes, blocks, turns, threshold).write.parquet(table, mode="append", compression="zstd")
+    return spark.read.schema(_LINKED).parquet(table)
+
+
+def _link_tiles(classes: DataFrame, blocks: int, turns: Sequence[int], threshold: float) -> DataFrame:
+    """In each of the consecutive ``turns``, a block meets the one whose number adds up with its own to the turn's."""
     tile = ["dimensions", "low", "high"]
     return (
-        classes.selectExpr("*", f"pmod(variant, {blocks}) AS own", f"explode(sequence(0, {blocks - 1})) AS other")
+        classes.withColumn("own", F.pmod("variant", F.lit(blocks)))
+        .withColumn("turn", F.expr(f"explode(sequence({turns[0]}, {turns[-1]}))"))
+        .withColumn("other", F.expr(f"pmod(turn - own, {blocks})"))
         .selectExpr("*", "size(vector) AS dimensions", "least(own, other) AS low", "greatest(own, other) AS high")
-        .repartition(min(blocks * blocks, 2**16), *tile)
+        .drop("turn", "other")
+        .repartition(min(blocks * len(turns), 2**16), *tile)
         .groupBy(*tile)
-        .applyInArrow(lambda rows: _link_tile(rows, threshold), "first long, variant long, links long, root long")
+        .applyInArrow(lambda rows: _link_tile(rows, threshold), _LINKED)
     )
 
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from moodmill.llm import embedding_dedup
 from moodmill.llm.embedding_dedup import Strip, embedding_components
 from tests.llm.corpus import components, with_clashing_columns
 from tests.samples import frame, rows_of
@@ -13,7 +14,8 @@ def cosines(vectors: np.ndarray) -> np.ndarray:
     return vectors @ vectors.T / np.outer(norms, norms)
 
 
-def test_links_and_components_equal_brute_force_near_the_threshold():
+@pytest.mark.parametrize("block_values", [2**22, 450, 500], ids=["one job", "eleven blocks", "ten blocks"])
+def test_links_and_components_equal_brute_force_near_the_threshold(block_values):
     rng = np.random.default_rng(10)
     centres = rng.normal(size=(6, 16))
     cloud = centres[rng.integers(0, 6, 300)] + 0.42 * rng.normal(size=(300, 16))
@@ -22,10 +24,22 @@ def test_links_and_components_equal_brute_force_near_the_threshold():
     vectors = rng.permutation(np.vstack([cloud, chain, 1000 * cloud[:5], np.tile(cloud[7], (150, 1))]))
     linked = (cosines(vectors) >= 0.9) & ~np.eye(len(vectors), dtype=bool)
     labels = components(range(len(vectors)), np.argwhere(linked).tolist())
-    found = embedding_components(frame(SCHEMA, enumerate(vectors.tolist())))
+    found = embedding_components(frame(SCHEMA, enumerate(vectors.tolist())), block_values=block_values)
     assert rows_of(found) == [(n, linked[n].sum(), label, n == label) for n, label in labels.items()]
 
 
+def test_many_blocks_meet_in_jobs_of_a_few_copies_each(monkeypatch):
+    jobs, link_tiles = [], embedding_dedup._link_tiles
+
+    def recorded(classes, blocks, turns, threshold):
+        jobs.append(turns)
+        return link_tiles(classes, blocks, turns, threshold).limit(0)
+
+    monkeypatch.setattr(embedding_dedup, "_link_tiles", recorded)
+    embedding_components(frame(SCHEMA, [(n, [1.0, float(n)]) for n in range(20)]), block_values=2)
+    assert max(map(len, jobs)) == 3 and [turn for turns in jobs for turn in turns] == list(range(20))
+
+
 @pytest.mark.parametrize("dimensions", [1, 3, 64, 2000])
 def test_the_bound_is_never_below_the_cosine_and_rules_most_pairs_out(dimensions):
     vectors = np.random.default_rng(dimensions).standard_t(5, size=(200, dimensions))
