@@ -81,8 +81,7 @@ def run_upload_job(
     store.scored_texts.replace(store.scored_texts.newer_than_stored(matches, F.col("upload_id")))
 
     store.upload_verdicts.append(_verdicts(parsed, texts, matches))
-    verdicts = store.upload_verdicts.read().join(uploads, "upload_id", "left_semi")
-    return UploadReport(verdicts, matches)
+    return UploadReport(store.upload_verdicts.read_keys_of(uploads), matches)
 
 
 def store_inventory(store: Store) -> DataFrame:

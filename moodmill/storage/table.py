@@ -119,25 +119,19 @@ class Table:
             return self.read()
         return self._read(rows.selectExpr(*self._folder_columns).distinct().collect())
 
+    def read_keys_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the key of one of ``rows``, which is read twice."""
+        return self._read_near(rows).join(rows, list(self.key), "left_semi")
+
     def append(self, rows: DataFrame, regroup: bool = True) -> None:
         """Add rows. Turn ``regroup`` off to save the shuffle when they all share one folder."""
         self._write(rows, "append", regroup)
 
     def missing(self, rows: DataFrame) -> DataFrame:
-        """The rows whose keys are not stored yet. ``rows`` is read twice.
-
-        Stored rows are only looked for in the range of the first key column that ``rows`` spans,
-        so when that column grows with time, Parquet statistics skip nearly the whole table.
-        """
+        """The rows whose keys are not stored yet. ``rows`` is read twice."""
         if not self.exists():
             return rows
-        lead = self.key[0]
-        placed = rows.selectExpr(f"struct({', '.join(self._folder_columns)}) AS folder", lead)
-        spans = placed.groupBy("folder").agg(F.min(lead), F.max(lead)).collect()
-        if not spans:
-            return rows
-        folders, lows, highs = zip(*spans)
-        nearby = self._read(folders).where(F.col(lead).between(min(lows), max(highs)))
+        nearby = self._read_near(rows)
         return rows if nearby.isEmpty() else rows.join(nearby, list(self.key), "left_anti")
 
     def append_missing(self, rows: DataFrame) -> None:
@@ -188,6 +182,19 @@ class Table:
         with default_settings(self.spark, {LISTING_TASKS_SETTING: cores}):
             return reader.parquet(*found).drop(*self.layout.folders)
 
+    def _read_near(self, rows: DataFrame) -> DataFrame:
+        """What is stored in the folders of ``rows``, within the range of the first key column that they span.
+
+        When that column grows with time, Parquet statistics skip nearly the whole table.
+        """
+        lead = self.key[0]
+        placed = rows.selectExpr(f"struct({', '.join(self._folder_columns)}) AS folder", lead)
+        spans = placed.groupBy("folder").agg(F.min(lead), F.max(lead)).collect()
+        if not spans:
+            return self.empty()
+        folders, lows, highs = zip(*spans)
+        return self._read(folders).where(F.col(lead).between(min(lows), max(highs)))
+
     def _write(self, rows: DataFrame, mode: str, regroup: bool = True, scope: str = "dynamic") -> None:
         levels = list(self.layout.folders)
         # With nothing to replace, appending spares Spark swapping the folders one by one.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodmill.session import default_settings
 from moodmill.storage.scratch import Iterations, materialize, materialize_result, scratch_scope, shared_folder
 from moodmill.storage.store import Buckets, Store
-from moodmill.storage.table import BY_TOPIC, WHOLE, by_id_range
+from moodmill.storage.table import BY_TOPIC, WHOLE, Table, by_id_range
 from tests.faults import stop_at_write
 from tests.samples import frame, post, posts, rows_of
 
@@ -185,3 +185,14 @@ def test_overlapping_blocks_keep_a_default_until_the_last_has_ended(spark):
         first.close()
         assert spark.conf.get(key) == "5"
     assert spark.conf.get(key, None) is None
+
+
+def test_reading_by_keys_pushes_their_range_down_to_the_scan(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "log"), "id bigint, note string", WHOLE, key=("id",))
+    wanted = frame("id bigint", [(205,), (205,), (230,), (400,)])
+    assert table.read_keys_of(wanted).isEmpty()
+    table.append(spark.range(300).selectExpr("id", "string(id) AS note"))
+    found = table.read_keys_of(wanted)
+    assert rows_of(found) == [(205, "205"), (230, "230")]
+    assert "GreaterThanOrEqual(id,205), LessThanOrEqual(id,400)" in found._jdf.queryExecution().toString()
+    assert table.read_keys_of(wanted.where("false")).isEmpty()
