@@ -19,6 +19,8 @@ UNREAD = set(
     """audio button canvas datalist iframe label noframes noscript object script select style svg
     template textarea title video""".split()
 )
+# Whole class names that mark an inline element as no part of the text around it.
+INSERT_CLASSES = {"ad", "ads", "advert", "advertisement", "share", "sponsored"}
 # The open elements that a start tag ends, besides a paragraph.
 ENDED_BY = {
     "li": {"li"},
@@ -81,7 +83,7 @@ class _Reader(HTMLParser):
         self._path = self.paths[()]
         self._parts: list[str] = []
         self._link_chars = 0
-        self._in_link = self._after_break = False
+        self._in_link = self._after_break = self._after_story = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes, reading = dict(attrs), self._stack[-1][2]
@@ -98,6 +100,10 @@ class _Reader(HTMLParser):
         elif tag == "a":
             self._in_link = "href" in attributes
         hidden = tag in UNREAD or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+        if tag in ("span", "ins"):
+            hidden = hidden or not INSERT_CLASSES.isdisjoint((attributes.get("class") or "").split())
+        elif tag == "h1" and self._open["article"]:
+            self._after_story = True
         if tag not in VOID and (tag in BLOCKS or hidden or self._open[tag]):
             _, outer, reading = self._stack[-1]
             path = self._step(outer, tag, attributes) if tag in BLOCKS else outer
@@ -136,6 +142,9 @@ class _Reader(HTMLParser):
         names = frozenset(word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", named)))
         # Only their place tells apart the nameless regions into which a page is laid out.
         place = len(self.paths) if tag == "div" and not names and parent.parent is None else None
+        if tag == "article":
+            # The articles that follow the one with the headline are comments or teasers.
+            place = self._after_story
         if (path := self.paths.get((parent, tag, names, place))) is None:
             path = self.paths[parent, tag, names, place] = TagPath(parent, tag, names)
         path.elements += 1

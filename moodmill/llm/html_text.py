@@ -30,11 +30,15 @@ FRAME_NAMES = set(
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies
     reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Declarations that are also given to an element around a whole page, as in "content-sidebar-wrap".
+LAYOUT_NAMES = {"form", "sidebar"}
 # A header with one of these names is the article's own.
 ARTICLE_NAMES = {"article", "entry", "post", "story"}
 # Elements that structure an article from within.
 STRUCTURE_TAGS = set("blockquote dd dl figure li ol section table tbody tfoot thead tr ul".split())
 ARTICLE_BONUS = 10
+# More characters than a site's name and motto have.
+STORY_CHARS = 200
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 
@@ -64,11 +68,9 @@ def main_text(html: str, threshold: float = 0.8) -> str:
         measures[block.path].add(block)
     articles = _articles(paths)
     framed = _framed(paths, measures, articles)
-    fused = {
-        path: found.fused(path) * (ARTICLE_BONUS if articles[path] else 1)
-        for path, found in measures.items()
-        if path not in framed and not found.is_menu(path)
-    }
+    candidates = {path: found for path, found in measures.items() if path not in framed and not found.is_menu(path)}
+    favoured = _favoured(candidates, articles)
+    fused = {path: found.fused(path) * (ARTICLE_BONUS if path in favoured else 1) for path, found in candidates.items()}
     scores = _smoothed(fused, paths, articles)
     least = threshold * max(scores.values(), default=0)
     eligible = [block for block in blocks if block.path in scores]
@@ -127,28 +129,68 @@ def _articles(paths: list[TagPath]) -> dict[TagPath | None, TagPath | None]:
     return articles
 
 
+def _favoured(candidates: dict[TagPath, _Measures], articles: dict) -> set[TagPath]:
+    """The paths in articles. If none has the headline, they may be teasers, and a story beside it is their equal."""
+    favoured = {path for path in candidates if articles[path]}
+    headed = {path.parent for path in candidates if path.tag == "h1"}
+    if favoured and not any(map(articles.get, headed)):
+        favoured |= {path for path, found in candidates.items() if path.parent in headed and found.chars > STORY_CHARS}
+    return favoured
+
+
 def _framed(paths: list[TagPath], measures: dict[TagPath, _Measures], articles: dict) -> set[TagPath]:
     """The paths at or below an element that is declared to be part of the page's frame.
 
     An article within an article is a comment on it. That, names and forms say nothing about an element
-    that wraps the headline and most of the text.
+    that wraps the story.
+    """
+    by_tag: set[TagPath] = set()
+    by_name: dict[TagPath, set[str]] = {}
+    for path in paths:
+        own_header = {"header"} if articles[path] or path.names & ARTICLE_NAMES else set()
+        names = set() if path.tag in HEADINGS else (FRAME_NAMES & path.names) - own_header
+        if path.tag == "form" or (path.tag == "article" and articles[path] is not path):
+            names.add(path.tag)
+        if path.tag in FRAME_TAGS - own_header:
+            by_tag.add(path)
+        elif names:
+            by_name[path] = names
+
+    framed = by_tag | (by_name.keys() - _wrappers(paths, measures, by_tag, by_name))
+    for path in paths:
+        if path.parent in framed:
+            framed.add(path)
+    return framed
+
+
+def _wrappers(
+    paths: list[TagPath], measures: dict[TagPath, _Measures], by_tag: set[TagPath], by_name: dict[TagPath, set[str]]
+) -> set[TagPath]:
+    """The elements that are named like a frame, but hold the story.
+
+    With the headline, it takes most of all text, or most of what lies in no other frame. Without it,
+    only a layout will do that has frames of its own and leaves no text outside.
     """
     chars = Counter({path: found.chars for path, found in measures.items()})
-    headed = {path for path in paths if path.tag in ("h1", "main")}
+    unframed = Counter({path: found.chars - found.link_chars for path, found in measures.items()})
+    headed, laid_out = {path for path in paths if path.tag in ("h1", "main")}, set(by_tag)
     for path in reversed(paths):
         chars[path.parent] += chars[path]
         if path in headed:
             headed.add(path.parent)
+        if path in laid_out:
+            laid_out.add(path.parent)
+        may_wrap = path not in by_name or path in headed or (path in laid_out and by_name[path] <= LAYOUT_NAMES)
+        if path in by_tag or not may_wrap:
+            unframed[path] = 0
+        unframed[path.parent] += unframed[path]
+
+    def wraps(path: TagPath) -> bool:
+        if path in headed:
+            return 2 * chars[path] > chars[None] or unframed[path] > max(STORY_CHARS, unframed[None] / 2)
+        return unframed[path] >= unframed[None] > STORY_CHARS
 
-    framed: set[TagPath] = set()
-    for path in paths:
-        own_header = {"header"} if articles[path] or path.names & ARTICLE_NAMES else set()
-        wraps = path in headed and 2 * chars[path] > chars[None]
-        comment = path.tag == "article" and articles[path] is not path
-        named = path.tag == "form" or comment or (path.tag not in HEADINGS and path.names & FRAME_NAMES - own_header)
-        if path.parent in framed or path.tag in FRAME_TAGS - own_header or (named and not wraps):
-            framed.add(path)
-    return framed
+    return set(filter(wraps, by_name))
 
 
 def _smoothed(fused: dict[TagPath, float], paths: list[TagPath], articles: dict) -> dict[TagPath, float]:

@@ -31,6 +31,13 @@ LAYOUTS = {
     "own header": f"""<div><h2>Site</h2></div><div class="post tag-social"><div class="post-header">
         <h1 id="related-work">The mill</h1></div><p>{FIRST}<p>Yes.<p>{SECOND}</div>""",
     "nested comments": f"<article>{STORY}<article><p>{REMARK}</article></article>",
+    "following comments": f"<main><article>{STORY}</article>{f'<article><p>{REMARK}</article>' * 3}</main>",
+    "one teaser": f"<div class='a'>{STORY}</div><div class='b'><article><h3>Next</h3><p>{REMARK * 2}</article></div>",
+    "teasers": f"<div class='a'>{STORY}</div><div class='b'>{f'<article><h3>Next</h3><p>{REMARK}</article>' * 5}</div>",
+    "inline inserts": f"<article>{STORY}<span class='small ad'>Buy now!</span><span class='share'>Share</span>",
+    "named like a frame": f"""<div class="layout sidebar-right"><article class="comments-open">{STORY}</article></div>
+        <div id="comments"><h2>Comments</h2>{f"<p>{REMARK}</p>" * 30}</div>""",
+    "long sidebar": f"<div class='a'>{STORY}</div><div class='sidebar'><nav>{MENU}</nav><p>{REMARK * 30}</div>",
     "no names": f"<div>{MENU}<p>{REMARK}</p></div><div>{STORY}</div><div><p>{REMARK}</p></div>",
     "table": f"<table><tr><td>{MENU}<td class='m'>{STORY}<tr><td class='f'>{REMARK}</table>",
     "line breaks": f"<div>{MENU}</div><div><h1>The mill</h1>{FIRST}<br><br>Yes.<br> <br>{SECOND}</div><div>Bye</div>",
@@ -45,6 +52,17 @@ def test_only_the_article_is_taken(layout):
     assert main_text(LAYOUTS[layout]) == EXPECTED
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class='content-sidebar-wrap'"])
+def test_a_wrapper_of_the_whole_page_needs_no_headline(wrapper):
+    page = f"<header><h1>Site</h1></header><{wrapper}><div>{STORY.replace('h1', 'h2')}</div><aside>{REMARK}</aside>"
+    assert main_text(page) == EXPECTED
+
+
+@pytest.mark.parametrize("name", ["sidebar", "comments", "footer"])
+def test_frames_do_not_stand_in_for_a_missing_article(name):
+    assert main_text(f"<div class='header'><h1>Site</h1><p>A motto.</div><div class='{name}'><p>{REMARK * 9}") == ""
+
+
 def test_short_blocks_gain_from_the_paragraphs_beside_them():
     parts = "<h2>More</h2><ul><li>one<li>two</ul><blockquote><p>Said</blockquote><table><tr><td>1<td>2</table>"
     found = main_text(f"<div class='a'>{STORY}{parts}</div><div class='b'><ul><li>one</ul></div>")
