@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodmill.sources.schemas import BY_TABLE_NAME
 from moodmill.storage.filesystem import scanned_bytes
 
 USUAL_ROW_GROUP_BYTES = 128 * 2**20
+# A task holds up its job if it reads more than this, and also more than this many cores' shares.
+LARGE_TASK_BYTES = 256 * 2**20
+LARGE_TASK_SHARES = 1.5
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,10 +22,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a scan that may hold too few row groups to keep all cores busy with text work.
 
-    A row group is read by one task however the file is split. Input of at least one row group or
-    file per core is returned as it is, without a shuffle.
+    A row group is read by one task however the file is split, and some writers put gigabytes into
+    one. The rows of each task of a large scan are therefore counted first. Input of at least one
+    usual row group or file per core is shuffled only if one task would hold up the rest.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if scanned_bytes(rows) >= cores * USUAL_ROW_GROUP_BYTES or len(rows.inputFiles()) >= cores:
-        return rows
-    return rows.repartition(cores)
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size, files = scanned_bytes(rows), len(rows.inputFiles())
+    if size < cores * USUAL_ROW_GROUP_BYTES and files < cores:
+        return rows.repartition(cores)
+    large_task = max(LARGE_TASK_BYTES, LARGE_TASK_SHARES * size / cores)
+    if files and size > large_task and size * _largest_share(rows) > large_task:
+        return rows.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return rows
+
+
+def _largest_share(rows: DataFrame) -> float:
+    """The fraction of the rows that the busiest task reads."""
+    per_task = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return per_task.agg(F.max("count") / F.sum("count")).first()[0] or 0

@@ -1,11 +1,14 @@
 """The properties of the plans that matter on a cluster."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodmill.operators.matching import mentioning
 from moodmill.queries.catalog import QUERIES
+from moodmill.session import override_settings
 from moodmill.sources.tables import read_table, spread
 from moodmill.sources.uploads import parse_uploads
+from tests.samples import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +69,34 @@ def test_only_input_of_few_row_groups_is_spread(spark, folder, plan_of, monkeypa
     assert "RoundRobinPartitioning" in plan_of(spread(rows))
     monkeypatch.setattr("moodmill.sources.tables.USUAL_ROW_GROUP_BYTES", 10)
     assert spread(rows) is rows
+
+
+@pytest.fixture
+def large_scan(spark, tmp_path, monkeypatch):
+    """Builds a scan of files with one row group each, where a kilobyte counts as a large one."""
+    monkeypatch.setattr("moodmill.sources.tables.USUAL_ROW_GROUP_BYTES", 500)
+    monkeypatch.setattr("moodmill.sources.tables.LARGE_TASK_BYTES", 1000)
+
+    def scan(*rows_per_file: int):
+        for count in rows_per_file:
+            rows = spark.range(count, numPartitions=1).selectExpr("id", "md5(string(id)) AS text")
+            rows.write.parquet(str(tmp_path / "rows"), mode="append")
+        return spark.read.parquet(str(tmp_path / "rows"))
+
+    return scan
+
+
+@pytest.mark.parametrize("rows_per_file", [[4000], [2000, 2000], [3992, *[1] * 8]])
+def test_oversized_row_groups_are_dealt_to_all_cores(large_scan, rows_per_file):
+    rows = large_scan(*rows_per_file)
+    dealt = spread(rows)
+    per_task = [n for _, n in rows_of(dealt.groupBy(F.spark_partition_id()).count())]
+    assert len(per_task) == 8 and max(per_task) < 520
+    assert rows_of(dealt) == rows_of(rows)
+
+
+def test_a_large_scan_of_even_tasks_or_without_rows_is_not_shuffled(spark, large_scan):
+    rows = large_scan(*[500] * 8)
+    nothing = rows.where("id < 0")
+    with override_settings(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        assert spread(rows) is rows and spread(nothing) is nothing
