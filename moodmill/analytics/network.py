@@ -79,8 +79,10 @@ def _authored(scored: DataFrame) -> DataFrame:
 
 
 def _author_totals(posts: DataFrame) -> DataFrame:
+    """Each account's ``n`` scored posts and their ``points``; too many rows to be broadcast in a join."""
     return (
         posts.where("compound_score IS NOT NULL")
         .groupBy("screen_name")
         .agg(F.count("*").alias("n"), F.sum(points()).alias("points"))
+        .hint("merge")
     )

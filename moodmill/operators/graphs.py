@@ -90,6 +90,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     Whatever does not travel along an edge, be it the undamped share or the rank of a node without
     edges, is dealt evenly to all nodes. That is one number per iteration, so only what nodes
     receive along edges is kept in a table.
+
+    Tables with a row per node are joined by merging. They compress so well that Spark would
+    otherwise take them for small, and gather and broadcast every rank in every iteration.
     """
     return materialize_result(edges.sparkSession, lambda: _ranks(edges, iterations, damping))
 
@@ -101,7 +104,7 @@ def _ranks(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     nodes, metrics = materialize_with_metrics(degrees, nodes="count(*)", hubs=f"count_if(degree > {HUB_DEGREE})")
     size = metrics["nodes"] or 1
     outgoing = materialize(
-        edges.join(nodes.toDF("source", "degree"), "source")
+        edges.join(nodes.toDF("source", "degree").hint("merge"), "source")
         .groupBy("source", "degree", F.expr(f"pmod(hash(target), degree div {TARGETS_PER_ROW} + 1) AS part"))
         .agg(F.collect_list("target").alias("targets"))
     )
@@ -110,14 +113,16 @@ def _ranks(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = outgoing.where(f"degree <= {HUB_DEGREE}").repartition(partitions, "source")
     placed = placed.sortWithinPartitions("source").persist()
-    senders = [placed, outgoing.where(f"degree > {HUB_DEGREE}")] if metrics["hubs"] else [placed]
+    has_hubs = bool(metrics["hubs"])
 
     received = nodes.selectExpr("node AS source", "0D AS received").limit(0)
     even_share, steps = 1 / size, Iterations()
     try:
         for _ in range(iterations):
             sent = f"{damping}D * ({even_share!r}D + coalesce(received, 0)) / degree AS sent"
-            ranked = reduce(DataFrame.union, (lists.join(received, "source", "left") for lists in senders))
+            ranked = placed.join(received.hint("merge"), "source", "left")
+            if has_hubs:
+                ranked = ranked.union(_ranked_hubs(outgoing, nodes, received))
             flows = ranked.selectExpr("explode(targets) AS target", sent)
             received, metrics = steps.write(
                 flows.groupBy("target").sum("sent").toDF("source", "received"), travelled="sum(received)"
@@ -125,6 +130,14 @@ def _ranks(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             even_share = (1 - (metrics["travelled"] or 0)) / size
     finally:
         placed.unpersist()
-    return nodes.join(received.toDF("node", "received"), "node", "left").selectExpr(
+    return nodes.join(received.toDF("node", "received").hint("merge"), "node", "left").selectExpr(
         "node", f"{even_share!r}D + coalesce(received, 0) AS rank"
     )
+
+
+def _ranked_hubs(outgoing: DataFrame, nodes: DataFrame, received: DataFrame) -> DataFrame:
+    """The lists of hubs with what each hub ``received``. There is at most one hub per ``HUB_DEGREE`` edges."""
+    is_hub = f"degree > {HUB_DEGREE}"
+    hubs = nodes.where(is_hub).selectExpr("node AS source")
+    by_hubs = received.join(F.broadcast(hubs), "source", "left_semi")
+    return outgoing.where(is_hub).join(F.broadcast(by_hubs), "source", "left")

@@ -79,3 +79,12 @@ def test_page_rank_equals_plain_iteration_with_dead_ends():
             for receiver in receivers:
                 ranks[receiver] += 0.85 * previous[node] / len(receivers)
     assert_same_rows(page_rank(frame("source int, target int", edges), 5).collect(), ranks.items())
+
+
+def test_page_rank_is_the_same_when_hubs_stay_spread(monkeypatch):
+    # Node 0 is a hub that receives rank, and node 1 a hub that receives none.
+    pairs = [(hub, n) for hub in (0, 1) for n in range(2, 600)] + [(n, 0) for n in range(2, 30)] + [(2, 3)]
+    edges = frame("source int, target int", pairs)
+    expected = page_rank(edges, 3).collect()
+    monkeypatch.setattr("moodmill.operators.graphs.HUB_DEGREE", 100)
+    assert_same_rows(page_rank(edges, 3).collect(), expected)

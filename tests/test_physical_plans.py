@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from moodmill.analytics.network import author_influence
 from moodmill.operators.matching import mentioning
 from moodmill.queries.catalog import QUERIES
 from moodmill.session import override_settings
 from moodmill.sources.tables import read_table, spread
 from moodmill.sources.uploads import parse_uploads
-from tests.samples import rows_of
+from moodmill.storage import scratch
+from tests.samples import frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +102,19 @@ def test_a_large_scan_of_even_tasks_or_without_rows_is_not_shuffled(spark, large
     nothing = rows.where("id < 0")
     with override_settings(spark, {"spark.sql.files.minPartitionNum": "8"}):
         assert spread(rows) is rows and spread(nothing) is nothing
+
+
+def test_influence_broadcasts_no_table_of_accounts(plan_of, monkeypatch):
+    plans, write_table = [], scratch._write_table
+
+    def explain_and_write(rows, folder):
+        plans.append(plan_of(rows))
+        return write_table(rows, folder)
+
+    monkeypatch.setattr(scratch, "_write_table", explain_and_write)
+    ring = [(f"a{n}", [f"a{(n + 1) % 50}"], 0.5) for n in range(50)]
+    influence = author_influence(frame("screen_name string, mentions array<string>, compound_score double", ring), 3)
+    plans.append(plan_of(influence))
+    assert sum("Join" in plan for plan in plans) >= 5
+    assert not any("Broadcast" in plan for plan in plans)
+    assert rows_of(influence, "influence", "mean_compound") == [(pytest.approx(1 / 50), 0.5)] * 50
