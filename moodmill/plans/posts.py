Shuffle posts once when scan_topic stores the archive

Symptom: scan_topic, like every query that stores the scored archive, shuffled 258 MB for 56 MB of posts.
Evidence: Whole posts were shuffled twice: 114 MB by id and topic to pick current versions, then 143 MB by topic folder for the write.
Fix: One shuffle into ranges of topic and id serves both steps. Keys are counted first, so hot posts are still cut down before it, and input that is mostly superseded versions keeps its two small shuffles.
Effect: at 1 GB of input CPU 497 -> 501 s, shuffle 2.57 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.22 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 252 -> 143 MB; at 6 GB of input CPU 1683 -> 1771 s, shuffle 15.41 -> 7.60 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 7.29 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 436 -> 285 MB; with hot keys, at 1 GB of input CPU 496 -> 522 s, shuffle 2.57 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.21 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 252 -> 143 MB.

@@ -9,13 +9,17 @@ from moodmill.functions.polarity import mean_score
 from moodmill.operators.matching import Keywords, Watchlist, per_topic
 from moodmill.operators.reports import POSTS
 from moodmill.operators.scoring import Scorer
+from moodmill.operators.skew import split_hot_keys
 from moodmill.plans.report import Report
 from moodmill.sources.lexicons import apply_edits
-from moodmill.sources.posts import current_posts, flatten_posts, search_posts, tag_posts
+from moodmill.sources.posts import POST_KEY, current_posts, flatten_posts, search_posts, tag_posts
 from moodmill.sources.tables import spread
 from moodmill.storage.scratch import materialize
 from moodmill.storage.store import Store
 
+# A task sorts its range twice, to pick versions and to write. Both sorts together hold less than one input split.
+RANGES_PER_SPLIT = 4
+
 
 def score_posts(posts: DataFrame, scorer: Scorer) -> DataFrame:
     """Flatten landed posts and score their text, links and handles included."""
@@ -47,9 +51,20 @@ def run_post_job(
 
 
 def score_archive(posts: DataFrame, store_root: str, scorer: Scorer) -> None:
-    """Store the scores of the current version of every post, by topic."""
+    """Store the scores of the current version of every post, by topic.
+
+    One shuffle into ranges of topic and id gathers both the versions of a post and the rows of a
+    folder, and spreads a large topic over many tasks. Posts with very many deliveries are cut down
+    before it. ``posts`` is read several times, so it should be a stored table.
+    """
     store = Store(posts.sparkSession, store_root)
-    store.scored_posts.replace(score_posts(current_posts(posts), scorer))
+    ranges = max(RANGES_PER_SPLIT * posts.rdd.getNumPartitions(), store.spark.sparkContext.defaultParallelism)
+    split = split_hot_keys(posts, POST_KEY, ranges)
+    # If over half of the rows are superseded within their split, shuffling the rest twice moves less.
+    mostly_superseded = split.rows_per_key > 2
+    if not mostly_superseded:
+        posts = split.usual.union(current_posts(split.hot)).repartitionByRange(ranges, "topic", "id")
+    store.scored_posts.replace(score_posts(current_posts(posts), scorer), regroup=mostly_superseded)
 
 
 def score_latest_batches(posts: DataFrame, store_root: str, scorer: Scorer) -> None:

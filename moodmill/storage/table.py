@@ -138,9 +138,12 @@ class Table:
         """Add the rows whose keys are not stored yet, so that a repeated call adds nothing."""
         self.append(self.missing(rows))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the folders that ``rows`` belong in. Others stay, so no rows means no change."""
-        self._write(rows, "overwrite")
+    def replace(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Replace the folders that ``rows`` belong in. Others stay, so no rows means no change.
+
+        Turn ``regroup`` off to save the shuffle when each task already holds the rows of few folders.
+        """
+        self._write(rows, "overwrite", regroup)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows``, even none, the whole content of a table that has a single folder."""

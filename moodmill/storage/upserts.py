@@ -97,8 +97,11 @@ class UpsertTable(MergedTable):
 class SharedTopicsTable(MergedTable):
     """A table for more topics than could each have a folder."""
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the topics of ``rows``. The others stay, be they in the same folders or not."""
+    def replace(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Replace the topics of ``rows``. The others stay, be they in the same folders or not.
+
+        The rows are merged with stored ones, and so are regrouped whatever ``regroup`` says.
+        """
         self.merge(rows, lambda stored, new: new.unionByName(stored.join(_topics(new), "topic", "left_anti")))
 
 

@@ -15,7 +15,7 @@ from moodmill import (
     run_video_job,
 )
 from moodmill.learning.splitter import trained_splitter
-from moodmill.plans.posts import score_latest_batches
+from moodmill.plans.posts import score_archive, score_latest_batches
 from moodmill.plans.uploads import store_inventory
 from moodmill.sources import schemas
 from moodmill.sources.datasets import read_dataset
@@ -64,6 +64,26 @@ class TestPosts:
         score_latest_batches(posts(post(3, 3, fetched_at=at(days=1))), store.root, scorer)
         assert rows_of(store.scored_posts.read(), "id") == [(2,)]
 
+    @pytest.mark.parametrize("copies", [1, 2, 1200])
+    def test_the_archive_keeps_the_last_version_of_odd_and_repeated_rows(self, store, scorer, copies):
+        deliveries = [
+            *(post(2, 1, None), post(1, 1), post(3, 1, "", topic="")),
+            *(post(4, None), post(5, None, "bad")),
+            *(post(7, 1, topic=None, by=None), post(6, 1, "bad", topic=None), post(None, 1, "bad", topic=None)),
+        ]
+        score_archive(posts(*deliveries * copies), store.root, scorer)
+        assert rows_of(store.scored_posts.read(), "seq", "topic", "tweet_id", "user", "polarity") == [
+            (2, "t", "1", "Ann", None),
+            (3, "", "1", "Ann", "neutral"),
+            (5, "t", None, "Ann", "negative"),
+            (7, None, "1", None, "positive"),
+        ]
+
+    def test_the_archive_replaces_only_its_own_topics_and_no_posts_change_nothing(self, store, scorer):
+        for landed in (posts(post(1, 1), post(2, 2, topic="kept")), posts(post(3, 3)), posts()):
+            score_archive(landed, store.root, scorer)
+        assert rows_of(store.scored_posts.read(), "topic", "id") == [("kept", 2), ("t", 3)]
+
     def test_documents_are_archived_unchanged_or_quarantined_once(self, store, scorer):
         # The broken payloads are made up for this test.
         whole = '{ "extra": [1.50], "id": 7, "full_text": "bad" }'

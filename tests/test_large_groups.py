@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from moodmill.operators.graphs import connected_components, find_roots, page_rank
 from moodmill.operators.sampling import sample_per_group
 from moodmill.operators.sequences import Sequences
+from moodmill.operators.skew import split_hot_keys
+from moodmill.plans.posts import score_archive
 from tests.comparison import assert_same_rows
-from tests.samples import frame, rows_of
+from tests.samples import frame, post, posts, rows_of
 
 
 def test_sequences_carry_values_across_slices_of_a_hot_group():
@@ -30,6 +32,35 @@ def test_sequences_carry_values_across_slices_of_a_hot_group():
     assert rows_of(result.rows, "key", "place", "value", "before", "so_far") == expected
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_hot_key_is_split_off_whole_and_no_row_is_lost(spark, hot_key):
+    rows = spark.range(20_000).selectExpr(f"IF(id % 5 = 0, {hot_key}, id div 2) AS key", "id")
+    split = split_hot_keys(rows, ["key"], tasks=20)
+    assert split.usual.where(f"key <=> {hot_key}").isEmpty() and split.hot.count() < 4100
+    assert split.usual.select("key").intersect(split.hot.select("key")).isEmpty()
+    assert rows_of(split.usual.union(split.hot)) == rows_of(rows)
+
+
+@pytest.mark.parametrize(("size", "key", "n_hot"), [(0, "id", 0), (2_000_000, "id div 3", 0), (2000, "1", 2000)])
+def test_only_uneven_keys_are_hot(spark, size, key, n_hot):
+    split = split_hot_keys(spark.range(size).selectExpr(f"{key} AS key"), ["key"], tasks=5000)
+    assert (split.usual.count(), split.hot.count()) == (size - n_hot, n_hot)
+
+
+@pytest.mark.parametrize(("key", "expected"), [("id div 4", 4), ("id % 10000", 1), ("IF(id % 2 = 0, -1, id)", 1)])
+def test_rows_per_key_counts_only_repeats_of_usual_keys_within_a_split(spark, key, expected):
+    rows = spark.range(40_000, numPartitions=4).selectExpr(f"{key} AS key")
+    assert split_hot_keys(rows, ["key"], tasks=20).rows_per_key == pytest.approx(expected, rel=0.1)
+
+
+def test_the_archive_spreads_a_hot_topic_and_keeps_small_ones_together(store, scorer):
+    topics = ["hot" if n % 2 else f"small {n % 40}" for n in range(4000)]
+    score_archive(posts(*(post(n, n, topic=topic) for n, topic in enumerate(topics))), store.root, scorer)
+    files = {topic: len(store.scored_posts.read_where(topic=topic).inputFiles()) for topic in set(topics)}
+    assert files.pop("hot") > 3 and max(files.values()) <= 2
+    assert rows_of(store.scored_posts.read(), "id", "topic") == list(enumerate(topics))
+
+
 def test_samples_have_the_exact_size_and_ignore_partitioning(spark):
     rows = spark.range(30_000).selectExpr("IF(id < 70, 'small', 'large') AS topic", "id")
     sample = rows_of(sample_per_group(rows, ["topic"], "id", 1000), "topic", "n", "id")

@@ -1,16 +1,20 @@
 """The properties of the plans that matter on a cluster."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from moodmill.analytics.network import author_influence
 from moodmill.operators.matching import mentioning
+from moodmill.plans.posts import score_archive
 from moodmill.queries.catalog import QUERIES
 from moodmill.session import override_settings
 from moodmill.sources.tables import read_table, spread
 from moodmill.sources.uploads import parse_uploads
 from moodmill.storage import scratch
-from tests.samples import frame, rows_of
+from tests.samples import frame, post, posts, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -118,3 +122,44 @@ def test_influence_broadcasts_no_table_of_accounts(plan_of, monkeypatch):
     assert sum("Join" in plan for plan in plans) >= 5
     assert not any("Broadcast" in plan for plan in plans)
     assert rows_of(influence, "influence", "mean_compound") == [(pytest.approx(1 / 50), 0.5)] * 50
+
+
+def shuffles(plan: str) -> list[str]:
+    """How each shuffle of a plan deals its rows, in the order in which they run."""
+    return re.findall(r"\) Exchange\n.*\nArguments: (\w+)", plan)
+
+
+@pytest.fixture
+def written_plans(plan_of, monkeypatch) -> list[str]:
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
+def test_the_archive_is_scored_and_stored_with_one_shuffle(spark, folder, store, scorer, written_plans):
+    score_archive(read_table(spark, folder, "posts"), store.root, scorer)
+    (plan,) = written_plans
+    assert shuffles(plan) == ["rangepartitioning"]
+    assert plan.count("ReadSchema") == 1 and "Broadcast" not in plan
+
+
+def test_a_hot_post_is_cut_down_before_the_archive_is_shuffled(store, scorer, written_plans):
+    deliveries = posts(*(post(seq, 7) for seq in range(1500)), post(1500, 7, "bad"), post(1501, 8))
+    score_archive(deliveries, store.root, scorer)
+    (plan,) = written_plans
+    assert shuffles(plan) == ["hashpartitioning", "rangepartitioning"]
+    assert plan.index("row_number(), 1, Partial") < plan.index("hashpartitioning")
+    assert rows_of(store.scored_posts.read(), "id", "polarity") == [(7, "negative"), (8, "positive")]
+
+
+def test_an_archive_of_mostly_superseded_rows_is_cut_down_before_it_is_shuffled(store, scorer, written_plans):
+    score_archive(posts(*(post(seq, seq // 10) for seq in range(300))), store.root, scorer)
+    (plan,) = written_plans
+    assert "rangepartitioning" not in plan
+    assert plan.index("row_number(), 1, Partial") < plan.index("hashpartitioning")
+    assert rows_of(store.scored_posts.read(), "id", "seq") == [(n, 10 * n + 9) for n in range(30)]
