Shuffle deliveries once in engagement_growth

Symptom: engagement_growth shuffled 163 MB for 56 MB of posts.
Evidence: Every text was shuffled by seq to drop copies (72 MB), and again by post inside both the first and the last fetch (91 MB).
Fix: Copies share their post, so one shuffle by post and one sort now drop them and find both fetches. Posts with too many deliveries for one task stay spread and are combined from partial results.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 270 -> 249 s, shuffle 1.66 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.44 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 302 -> 151 MB; at 6 GB of input CPU 815 -> 714 s, shuffle 10.08 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.63 GB, longest task 9 -> 17 s, peak JVM execution memory of a task 235 -> 151 MB; with hot keys, at 1 GB of input CPU 283 -> 241 s, shuffle 1.66 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.44 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 151 MB.

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from moodmill.functions.polarity import POINTS_PER_SCORE, mean_score, points, polarity
 from moodmill.operators.ranking import newest
 from moodmill.operators.scoring import Scorer
+from moodmill.operators.skew import split_hot_keys
+from moodmill.sources.posts import POST_KEY
 
 SECONDS_PER_HOUR = 3_600
 
@@ -33,13 +35,15 @@ def weighted_sentiment(scored: DataFrame) -> DataFrame:
 def engagement_growth(posts: DataFrame, scorer: Scorer) -> DataFrame:
     """What each post gained between its first and last fetch, and its polarity at both.
 
-    ``posts`` holds every delivery. Posts that were fetched at only one time are left out.
+    ``posts`` holds every delivery and is read more than once. Posts that were fetched at only one time
+    are left out. One shuffle by post serves both to drop copies and to find the first and last fetch.
+    Posts with too many deliveries for one task stay spread, and only their partial results meet.
     """
-    fetch = F.struct("fetched_at", "seq", "retweet_count", "favorite_count", "full_text")
+    tasks = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    split = split_hot_keys(posts, POST_KEY, tasks)
     spans = (
-        newest(posts, ["seq"])
-        .groupBy("id", "topic")
-        .agg(F.count("*").alias("n_fetches"), F.min(fetch).alias("first"), F.max(fetch).alias("last"))
+        _first_and_last_fetches(split.usual.repartition(*POST_KEY))
+        .union(_first_and_last_fetches(split.hot))
         .where("first.fetched_at < last.fetched_at")
         .selectExpr(
             "topic",
@@ -63,3 +67,13 @@ def engagement_growth(posts: DataFrame, scorer: Scorer) -> DataFrame:
         polarity("first_score").alias("first_polarity"),
         polarity("last_score").alias("last_polarity"),
     )
+
+
+def _first_and_last_fetches(deliveries: DataFrame) -> DataFrame:
+    """Each post's ``n_fetches``, and its ``first`` and ``last``. Rows with equal ``seq`` are copies of one fetch."""
+    fetch = F.struct("fetched_at", "seq", "retweet_count", "favorite_count", "full_text")
+    return (
+        newest(deliveries, [*POST_KEY, "seq"])
+        .groupBy(*POST_KEY)
+        .agg(F.count("*").alias("n_fetches"), F.min(fetch).alias("first"), F.max(fetch).alias("last"))
+    )

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from moodmill.analytics.engagement import engagement_growth
 from moodmill.analytics.network import author_influence
 from moodmill.operators.matching import mentioning
 from moodmill.plans.posts import score_archive
@@ -14,7 +15,7 @@ from moodmill.session import override_settings
 from moodmill.sources.tables import read_table, spread
 from moodmill.sources.uploads import parse_uploads
 from moodmill.storage import scratch
-from tests.samples import frame, post, posts, rows_of
+from tests.samples import at, frame, post, posts, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -163,3 +164,16 @@ def test_an_archive_of_mostly_superseded_rows_is_cut_down_before_it_is_shuffled(
     assert "rangepartitioning" not in plan
     assert plan.index("row_number(), 1, Partial") < plan.index("hashpartitioning")
     assert rows_of(store.scored_posts.read(), "id", "seq") == [(n, 10 * n + 9) for n in range(30)]
+
+
+def test_growth_takes_one_shuffle(spark, folder, plan_of):
+    plan = plan_of(QUERIES["engagement_growth"](spark, folder))
+    assert shuffles(plan) == ["hashpartitioning"]
+    assert plan.count("ReadSchema") == 1 and "Broadcast" not in plan
+
+
+def test_growth_spreads_the_fetches_of_a_hot_post(scorer, plan_of):
+    hot = (post(n, 7, fetched_at=at(hours=n), favorite_count=2 * n) for n in range(1500))
+    growth = engagement_growth(posts(*hot, post(1500, 8), post(1501, 8, fetched_at=at(hours=1))), scorer)
+    assert re.search(r"hashpartitioning\([^)]*seq#", plan_of(growth))
+    assert rows_of(growth, "id", "n_fetches", "favorites_per_hour") == [(7, 1500, 2.0), (8, 2, None)]
